@@ -1,0 +1,70 @@
+"""Backfilling all five landing tables: market data from the feed, and each day's portfolios from the last."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from datetime import date
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from fundlake.plans.lakehouse.silver import latest_snapshot
+from fundlake.plans.landing.backfill import Journal, market_loader, run_backfill
+from fundlake.plans.landing.market import MarketLoader
+from fundlake.plans.profiles import with_risk_profile_name
+from fundlake.plans.snapshots.cash import next_cash
+from fundlake.plans.snapshots.holdings import next_holdings
+from fundlake.plans.snapshots.policy import DEFAULT_POLICY, Policy
+from fundlake.plans.snapshots.storing import store_day
+from fundlake.sources.landing import LandingZone, current_rows
+from fundlake.sources.specs import CASH, CUSTOMERS, FUNDS, HOLDINGS, TableSpec
+
+
+@dataclass(frozen=True)
+class SeriesLoader:
+    """Both masters on a first of a month; trades, cash and holdings on every day."""
+
+    market: MarketLoader
+    customers: DataFrame
+    policy: Policy
+
+    def load_month(self, first: date) -> int:
+        """Replace both masters, and return how many rows they have together."""
+        master = with_risk_profile_name(self._customers_on(first))
+        return self.market.zone.overwrite(CUSTOMERS, master) + self.market.load_month(first)
+
+    def load_days(self, days: Sequence[date]) -> None:
+        """Replace consecutive days. A day builds on the stored one before it, so lineage stays short."""
+        zone = self.market.zone
+        self.market.load_days(days)
+        funds = zone.read_or_empty(FUNDS)
+        for day in days:
+            customers = self._customers_on(day)
+            store_day(zone, CASH, next_cash(self._before(CASH, day), customers, self.policy))
+            store_day(zone, HOLDINGS, next_holdings(self._before(HOLDINGS, day), customers, funds, self.policy))
+
+    def _customers_on(self, day: date) -> DataFrame:
+        known = current_rows(self.customers.where(F.col("bas_dd") <= str(day)), CUSTOMERS)
+        return latest_snapshot(known).withColumn("bas_dd", F.lit(str(day)))
+
+    def _before(self, spec: TableSpec, day: date) -> DataFrame:
+        return current_rows(self.market.zone.previous_snapshot(spec, day).rows, spec)
+
+
+def backfill_series(
+    responses: DataFrame,
+    customers: DataFrame,
+    zone: LandingZone,
+    start: date,
+    end: date,
+    policy: Policy = DEFAULT_POLICY,
+    **options,
+) -> list[date]:
+    """Fill a landing zone from stored feed responses and a customer master, for a what-if or test lakehouse.
+
+    It resumes and extends like any backfill, and ``options`` go to ``run_backfill``.
+    """
+
+    def loader_for(first: date, last: date) -> SeriesLoader:
+        return SeriesLoader(market_loader(responses, zone, first, last), customers, policy)
+
+    return run_backfill(Journal(zone.spark, f"{zone.root}/backfills/series"), start, end, loader_for, **options)
