@@ -124,13 +124,9 @@ class Table:
 
     def replace_partitions(self, rows: DataFrame, partitions: Collection = ()) -> None:
         """Replace each partition that has a row in ``rows``, and empty those of ``partitions`` with none."""
-        column = self.partitioning.column
         written = self._insert(rows, overwrite=True)
         for value in set(partitions).difference(written.partitions):
-            self.spark.sql(
-                f"INSERT OVERWRITE {self.name} PARTITION ({column} = {sql_text(value)}) "
-                f"SELECT * EXCEPT ({column}) FROM {self.name} WHERE false"
-            )
+            self._empty_partition(value)
 
     def missing(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The rows whose key is not stored. Only the keys of the partitions they belong in are read."""
@@ -176,6 +172,12 @@ class Table:
             return cluster_for_write(rows, self.partitioning.column)
         return rows
 
+    def _empty_partition(self, value: object) -> None:
+        """Overwrite with no rows. Dropping the partition would leave its files for ``ensure`` to adopt."""
+        partition = f"{self.partitioning.column} = {sql_text(value)}"
+        nulls = ", ".join("NULL" for _ in self.spark.table(self.name).columns[:-1])
+        self.spark.sql(f"INSERT OVERWRITE {self.name} PARTITION ({partition}) SELECT {nulls} WHERE false")
+
     def _insert(self, rows: DataFrame, overwrite: bool) -> Written:
         self.ensure(rows)
         measures = [F.expr("count(*) AS rows")]
