@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 def to_day(text: Column) -> Column:
     """The date that yyyy-mm-dd text names; null for any other text."""
-    return F.when(text.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), text.try_cast("date"))
+    return F.when(text.rlike(r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), text.try_cast("date"))
 
 
 def dashed_day(compact: Column) -> Column:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fundlake.operators.joins import lookup_join
 from fundlake.runtime import materialize
 
 
@@ -32,7 +33,7 @@ def consecutive_snapshots(df: DataFrame, keys: Sequence[str], day: str) -> DataF
     calendar = materialize(ordered_days.selectExpr(f"inline(transform(days, {neighbours}))"))
 
     history = Window.partitionBy(*keys).orderBy(day)
-    rows = df.join(calendar, day).select(*keys, day, "_prev", "_next", F.struct(*values).alias("_now"))
+    rows = lookup_join(df, calendar, [day]).select(*keys, day, "_prev", "_next", F.struct(*values).alias("_now"))
     linked = rows.withColumns(
         {
             "_before": F.when(F.lag(day).over(history) == F.col("_prev"), F.lag("_now").over(history)),

@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundlake.operators.joins import lookup_join
 from fundlake.operators.ranking import number_rows, top_k
 from fundlake.runtime import materialize
 
@@ -92,7 +93,7 @@ def top_partners(
     sizes = memberships.groupBy(item).agg(F.count("*").alias("member_cnt"))
     items = materialize(number_rows(sizes, [item]).drop("group_size"))
     slices = (
-        memberships.join(items, item)
+        lookup_join(memberships, items, [item])
         .groupBy(member, F.expr(f"position DIV {block_items}").alias("block"))
         .agg(F.collect_list(F.expr(f"int(position % {block_items})")).alias("offsets"))
     )

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fundlake.operators.joins import lookup_join
 from fundlake.runtime import materialize
 
 
@@ -73,7 +74,8 @@ def first_unowned(
     the owned positions and looked up; members are never paired with the whole ranking. The result has the
     member, the ranking's columns and ``pick``, from 1.
     """
-    owned_positions = owned.join(ranking, [*groups, item]).select(member, *groups, "position")
+    ranking = materialize(ranking)
+    owned_positions = lookup_join(owned, ranking, [*groups, item]).select(member, *groups, "position")
     taken = (
         members.select(member, *groups)
         .unionByName(owned_positions, allowMissingColumns=True)
@@ -83,4 +85,4 @@ def first_unowned(
     leading = F.sequence(F.lit(1).cast("bigint"), F.size("taken").cast("bigint") + k)
     free = F.slice(F.array_except(leading, "taken"), 1, k)
     picks = taken.select(member, *groups, F.posexplode(free).alias("pick", "position"))
-    return picks.join(ranking, [*groups, "position"]).withColumn("pick", F.col("pick") + 1)
+    return lookup_join(picks, ranking, [*groups, "position"]).withColumn("pick", F.col("pick") + 1)

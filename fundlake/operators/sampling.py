@@ -5,7 +5,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fundlake.operators.joins import lookup_join
 from fundlake.operators.ranking import number_rows
+from fundlake.runtime import materialize
 
 
 def _free_positions(count: Column, size: int, taken: Column, draw: Callable[[Column], Column]) -> Column:
@@ -36,13 +38,13 @@ def sample_per_member(
     turn. The universe is numbered once and members draw positions in it, so the work grows with the number
     of items drawn rather than with members times items.
     """
-    numbered = number_rows(universe.select(item).distinct(), [item]).drop("group_size")
+    numbered = materialize(number_rows(universe.select(item).distinct(), [item]).drop("group_size"))
     drawing = members.where(F.col(count) > 0)
     taken = F.array().cast("array<bigint>")
     if owned is not None:
-        held = owned.join(drawing, member, "left_semi").join(numbered, item)
+        held = lookup_join(owned.select(member, item).join(drawing, member, "left_semi"), numbered, [item])
         positions = held.groupBy(member).agg(F.collect_set("position").alias("_taken"))
         drawing = drawing.join(positions, member, "left")
         taken = F.coalesce("_taken", taken)
     picks = F.explode(_free_positions(F.col(count), numbered.count(), taken, draw)).alias("position")
-    return drawing.select(*members.columns, picks).join(numbered, "position").drop("position")
+    return lookup_join(drawing.select(*members.columns, picks), numbered, ["position"]).drop("position")

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from fundlake.operators.joins import lookup_join
 from fundlake.operators.matrices import to_matrix, unit_rows
 from fundlake.operators.ranking import top_k
 from fundlake.runtime import materialize
@@ -138,7 +139,7 @@ def _meet_in_tiles(
             for name, (side, rows) in sides.items()
         )
         grid = materialize(first.join(second, scope))
-        queries, items = queries.join(grid, scope), items.join(grid, scope)
+        queries, items = lookup_join(queries, grid, scope), lookup_join(items, grid, scope)
     else:
         shards = {name: F.lit(math.ceil(side.count() / rows) or 1) for name, (side, rows) in sides.items()}
         queries, items = queries.withColumns(shards), items.withColumns(shards)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from fundlake.functions.days import age_on
 from fundlake.functions.lookup import band
+from fundlake.operators.joins import lookup_join
 from fundlake.operators.ranking import exact_quantile, number_rows
 from fundlake.plans.lakehouse.silver import Silver
 from fundlake.plans.profiles import RISK_PROFILE_NAMES
@@ -25,7 +26,7 @@ def customer_assets(silver: Silver) -> DataFrame:
     silver = silver.on_master_days()
     prices = silver.trades.selectExpr("bas_dd", "isu_cd AS etf_code", "tdd_clsprc")
     invested = (
-        silver.holdings.join(prices, ["bas_dd", "etf_code"], "left")
+        lookup_join(silver.holdings, prices, ["etf_code", "bas_dd"], "left")
         .groupBy(*CUSTOMER_DAY)
         .agg(F.expr("count_if(qty > 0) AS holding_cnt"), F.expr("sum(qty * tdd_clsprc) AS etf_eval_amt"))
     )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundlake.runtime import spread_by
 from fundlake.sources.landing import LandingZone
 from fundlake.sources.specs import CASH, HOLDINGS
 
@@ -20,14 +21,15 @@ def holder_estimates(holdings: DataFrame) -> DataFrame:
     Rows are sketched once; the totals are unions of those sketches. Theta sketches keep the smallest hashes,
     so an estimate depends only on who the holders are and not on the order or repetition of rows.
     """
-    sketches = (
+    groups = ["bas_month", "etf_code"]
+    held = (
         holdings.dropna(subset=list(HOLDINGS.keys))
         .where("qty > 0")
-        .groupBy(F.substring("bas_dd", 1, len("yyyy-mm")).alias("bas_month"), "etf_code")
-        .agg(F.theta_sketch_agg(F.xxhash64("customer_id"), SKETCH_BITS).alias("holders"))
+        .withColumn("bas_month", F.substring("bas_dd", 1, len("yyyy-mm")))
     )
-    union = F.theta_union_agg("holders", SKETCH_BITS)
-    return sketches.cube("bas_month", "etf_code").agg(F.theta_sketch_estimate(union).alias("holder_est"))
+    sketch = F.theta_sketch_agg(F.xxhash64("customer_id"), SKETCH_BITS).alias("holders")
+    estimate = F.theta_sketch_estimate(F.theta_union_agg("holders", SKETCH_BITS)).alias("holder_est")
+    return spread_by(held, groups).groupBy(*groups).agg(sketch).cube(*groups).agg(estimate)
 
 
 def cash_quantiles(cash: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlake.operators.cooccurrence import top_partners
+from fundlake.operators.joins import lookup_join
 from fundlake.operators.ranking import first_unowned, number_rows, top_k
 from fundlake.plans.lakehouse import gold
 from fundlake.plans.lakehouse.silver import Silver
@@ -55,7 +56,7 @@ def holding_weights(silver: Silver) -> DataFrame:
     )
     day_values = values.groupBy("bas_dd").agg(F.sum("etf_eval_amt").alias("day_value"))
     weight = F.try_divide("etf_eval_amt", "day_value").alias("weight")
-    return values.join(day_values, "bas_dd").select(*values.columns, weight)
+    return lookup_join(values, day_values, ["bas_dd"]).select(*values.columns, weight)
 
 
 def segment_favourites(silver: Silver, k: int = 5) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from fundlake.functions.numbers import total
 from fundlake.operators.asof import asof_join
 from fundlake.operators.dedup import latest_rows
+from fundlake.operators.joins import lookup_join
 from fundlake.plans.lakehouse.silver import Silver
-from fundlake.runtime import materialize
 from fundlake.sources.catalog import Namespace
 
 SUMMARY_TABLE = "customer_portfolio_summary"
@@ -24,9 +24,9 @@ def daily_values(silver: Silver) -> DataFrame:
     """
     fund_day, customer_day = ["etf_code", "bas_dd"], ["bas_dd", "customer_id"]
     held = silver.holdings.select(*fund_day).distinct()
-    prices = materialize(asof_join(held, _known_prices(silver), ["etf_code"], "bas_dd"))
+    prices = asof_join(held, _known_prices(silver), ["etf_code"], "bas_dd")
     amounts = (
-        silver.holdings.join(prices, fund_day, "left")
+        lookup_join(silver.holdings, prices, fund_day, "left")
         .selectExpr(*customer_day, "qty * price AS value", "price IS NULL AS unpriced")
         .unionByName(silver.cash.select(*customer_day, "cash_amt"), allowMissingColumns=True)
         .groupBy(*customer_day)
@@ -62,7 +62,7 @@ def _latest_portfolios(silver: Silver) -> DataFrame:
     entry = "struct(etf_code, etf_name, qty, price)"
     return (
         latest_rows(silver.holdings.select(*position, "bas_dd", "qty"), position, ["bas_dd"])
-        .join(names.join(prices, "etf_code", "full"), "etf_code", "left")
+        .transform(lookup_join, names.join(prices, "etf_code", "full"), ["etf_code"], "left")
         .withColumn("holdings_dd", F.max("bas_dd").over(Window.partitionBy("customer_id")))
         .where("bas_dd = holdings_dd")
         .groupBy("customer_id", "holdings_dd")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlake.functions.text import content_id, normalize, paragraphs, strip
+from fundlake.operators.joins import lookup_join
 from fundlake.runtime import spread
 from fundlake.sources.landing import LandingZone
 from fundlake.sources.specs import PAGES
@@ -36,12 +37,14 @@ def parse_outcomes(parsed: DataFrame) -> DataFrame:
 def newest_pages(pages: DataFrame, before: datetime | None = None) -> DataFrame:
     """The pages of each file's newest parse, or newest before an instant, with repeated rows once.
 
-    The parse is chosen by an aggregate and a join, so the pages of a huge file stay spread over tasks.
+    Parses are chosen on the keys alone. The text is shuffled once, by page, so a huge file stays spread out.
     """
     if before is not None:
         pages = pages.where(F.col("parsed_at") < before)
     newest = pages.groupBy("source_path").agg(F.max("parsed_at").alias("parsed_at"))
-    return pages.join(newest, newest.columns, "left_semi").distinct()
+    page = list(PAGES.keys)
+    wanted = lookup_join(pages.select(*page).distinct(), newest, newest.columns)
+    return pages.dropDuplicates(page).join(wanted, page, "left_semi")
 
 
 def page_quality(pages: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from fundlake.plans.lakehouse import gold
 from fundlake.plans.lakehouse.bronze import DEFAULT_SOURCE, stamp_ingestion
 from fundlake.plans.lakehouse.load_log import LoadLog
 from fundlake.plans.lakehouse.silver import Silver, on_days, to_silver
-from fundlake.runtime import concurrently
+from fundlake.runtime import concurrently, literal_rows
 from fundlake.sources.catalog import SESSION_CATALOG, Namespace
 from fundlake.sources.landing import LandingZone
 from fundlake.sources.specs import LAKEHOUSE_TABLES, TableSpec, lakehouse_table
@@ -59,12 +59,32 @@ class Lakehouse:
 
     def merge(self, spec: TableSpec, bronze_rows: DataFrame) -> int:
         """Clean bronze rows and insert those with unknown keys into silver, and return how many."""
-        return self.silver_table(spec).insert_missing(to_silver(bronze_rows, spec), spec.keys).rows
+        return self.silver_table(spec).insert_missing(to_silver(bronze_rows, spec), spec.keys, bronze_rows).rows
 
     def publish(self, view: str) -> None:
         """Create or replace a gold view."""
         gold.create_view(self.spark, view, self.namespace.schema("gold"), self.namespace.schema("silver"))
 
+    def register_silver(self) -> None:
+        """Make all five silver tables known to the session's catalog, as empty ones if they were never loaded."""
+        for spec in LAKEHOUSE_TABLES.values():
+            table = self.silver_table(spec)
+            if not self.spark.catalog.tableExists(table.name):
+                table.ensure(to_silver(stamp_ingestion(literal_rows(self.spark, [], spec.schema)), spec))
+
+    def attach(self) -> "Lakehouse":
+        """Make silver and gold queryable by name in a session whose catalog does not remember them."""
+        self.register_silver()
+        for view in gold.VIEWS:
+            self.publish(view)
+        return self
+
+    def compact(self) -> dict[str, list]:
+        """Rewrite the fragmented days of the silver tables, and return those days by table."""
+        self.register_silver()
+        days = concurrently(self.spark, lambda spec: self.silver_table(spec).compact(), LAKEHOUSE_TABLES.values())
+        return dict(zip(LAKEHOUSE_TABLES, days))
+
     def run(
         self, landing: LandingZone, tables: Iterable[str] = LAKEHOUSE_TABLES, layers: Sequence[str] = LAYERS
     ) -> None:

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlake.functions.numbers import number_sql
+from fundlake.operators.joins import lookup_join
 from fundlake.operators.stacking import stack
 from fundlake.plans.lakehouse.silver import Silver
-from fundlake.runtime import spread
+from fundlake.runtime import spread, spread_by
 from fundlake.sources.catalog import Namespace
 from fundlake.sources.landing import LandingZone
 from fundlake.sources.specs import LAKEHOUSE_TABLES, MARKET_MEASURES, TRADES, TableSpec
@@ -20,7 +21,7 @@ def cleaning_account(landed: DataFrame, spec: TableSpec) -> DataFrame:
     """
     version = f"struct({', '.join(name for name in spec.columns if name not in (*spec.keys, 'load_ts'))})"
     keyed = " AND ".join(f"{key} IS NOT NULL" for key in spec.keys)
-    per_key = landed.groupBy(*spec.keys).agg(
+    per_key = spread_by(landed, spec.keys).groupBy(*spec.keys).agg(
         F.expr("count(*) AS copies"),
         F.expr(f"min({version}) != max({version}) AS conflicting"),
         F.expr("max(load_ts) AS load_ts"),
@@ -51,26 +52,22 @@ def malformed_numbers(trades: DataFrame) -> DataFrame:
     )
 
 
-def _flag_matches(rows: DataFrame, known: DataFrame, flag: str) -> DataFrame:
-    """Add a column that is true where ``known``, which has distinct rows, holds the row's values; else null."""
-    return rows.join(known.withColumn(flag, F.lit(True)), known.columns, "left")
-
-
 def unmatched_holdings(silver: Silver) -> DataFrame:
     """Per day, the holdings that gold drops, or cannot name or value, for lack of a master row or price.
 
     Funds are checked first, so that holdings are summed per customer before they meet the large master.
     """
-    listed = silver.funds.selectExpr("isu_cd AS etf_code").distinct()
-    priced = silver.trades.where("tdd_clsprc IS NOT NULL").selectExpr("bas_dd", "isu_cd AS etf_code")
+    customer_day = ["customer_id", "bas_dd"]
+    listed = silver.funds.selectExpr("isu_cd AS etf_code", "true AS listed").distinct()
+    priced = silver.trades.where("tdd_clsprc IS NOT NULL").selectExpr("isu_cd AS etf_code", "bas_dd", "true AS priced")
     return (
-        silver.holdings.select("bas_dd", "customer_id", "etf_code")
-        .transform(_flag_matches, listed, "listed")
-        .transform(_flag_matches, priced, "priced")
-        .groupBy("bas_dd", "customer_id")
+        silver.holdings.select(*customer_day, "etf_code")
+        .transform(lookup_join, listed, ["etf_code"], "left")
+        .transform(lookup_join, priced, ["etf_code", "bas_dd"], "left")
+        .groupBy(*customer_day)
         .agg(F.count("*").alias("held"), F.count("listed").alias("listed"), F.count("priced").alias("priced"))
-        .transform(_flag_matches, silver.customers.select("bas_dd", "customer_id"), "in_gold")
-        .transform(_flag_matches, silver.customers.select("customer_id").distinct(), "known")
+        .join(silver.customers.selectExpr(*customer_day, "true AS in_gold"), customer_day, "left")
+        .join(silver.customers.selectExpr("customer_id", "true AS known").distinct(), "customer_id", "left")
         .groupBy("bas_dd")
         .agg(
             F.expr("sum(held) AS holding_cnt"),

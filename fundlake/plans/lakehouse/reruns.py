@@ -51,8 +51,8 @@ def silver_insert_only_merge(
     lakehouse = Lakehouse.scratch(spark)
     table = lakehouse.silver_table(HOLDINGS)
     for run_no, as_of in enumerate([cutoff, None, None], start=1):
-        cleaned = to_silver(LandingZone(spark, data_dir, as_of=as_of).read(HOLDINGS), HOLDINGS)
-        table.insert_missing(cleaned.withColumn("run_no", F.lit(run_no)), HOLDINGS.keys)
+        landed = LandingZone(spark, data_dir, as_of=as_of).read(HOLDINGS)
+        table.insert_missing(to_silver(landed, HOLDINGS).withColumn("run_no", F.lit(run_no)), HOLDINGS.keys, landed)
     return table.read().select("customer_id", "bas_dd", "etf_code", "load_ts", "qty", "run_no")
 
 

@@ -42,11 +42,6 @@ def on_days(rows: DataFrame, days: Sequence[str] | None) -> DataFrame:
     return rows if days is None else rows.where(F.col("bas_dd").isin(list(days)))
 
 
-def latest_snapshot(rows: DataFrame) -> DataFrame:
-    """The rows of the greatest business day."""
-    return on_days(rows, [rows.agg(F.max("bas_dd")).first()[0]])
-
-
 @dataclass(frozen=True)
 class Silver:
     """The five silver tables, whether stored (``Lakehouse.silver``) or cleaned on the fly from landing."""

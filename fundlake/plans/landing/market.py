@@ -25,6 +25,7 @@ class MarketLoader:
 
     def __init__(self, responses: DataFrame, zone: LandingZone, fallback_codes: Sequence[str] = FALLBACK_CODES):
         self.parsed = materialize(feed.parse_responses(spread(responses)))
+        self.answered = dict(feed.answered_days(self.parsed).collect())
         self.zone = zone
         self.fallback_codes = list(fallback_codes)
 
@@ -34,8 +35,7 @@ class MarketLoader:
 
     def requested_firsts(self) -> list[date]:
         """The firsts of a month that the feed was asked for, in order."""
-        firsts = self.parsed.where(F.col("bas_dd").endswith("-01")).select("bas_dd").distinct()
-        return sorted(date.fromisoformat(row.bas_dd) for row in firsts.collect())
+        return sorted(date.fromisoformat(day) for day in self.answered if day.endswith("-01"))
 
     def load_days(self, days: Sequence[date] | None = None) -> None:
         """Replace the trades of the given days, or of all that were asked for. Repeated records stay."""
@@ -50,15 +50,11 @@ class MarketLoader:
 
     def _records(self, days: Sequence[date] | None) -> DataFrame:
         """The records of some days. A day without any gets the fallback codes, with null attributes."""
-        if days is None:
-            calls = self.parsed
-            wanted = calls.select("bas_dd").dropna().distinct()
-        else:
-            calls = self.parsed.where(F.col("bas_dd").isin([str(day) for day in days]))
-            wanted = literal_rows(self.zone.spark, [{"bas_dd": str(day)} for day in days], "bas_dd string")
-        answered = feed.final_pages(calls).where("record_cnt > 0").select("bas_dd").distinct()
-        unanswered = wanted.join(answered, "bas_dd", "left_anti")
-        fallback = unanswered.withColumn("isu_cd", F.explode(F.lit(self.fallback_codes)))
+        wanted = list(self.answered) if days is None else [str(day) for day in days]
+        calls = self.parsed if days is None else self.parsed.where(F.col("bas_dd").isin(wanted))
+        unanswered = [{"bas_dd": day, "codes": self.fallback_codes} for day in wanted if not self.answered.get(day)]
+        fallback = literal_rows(self.zone.spark, unanswered, "bas_dd string, codes array<string>")
+        fallback = fallback.selectExpr("bas_dd", "explode(codes) AS isu_cd")
         return stamp_load(feed.records(calls), FEED_SOURCE).unionByName(
             stamp_load(fallback, FALLBACK_SOURCE), allowMissingColumns=True
         )

@@ -5,9 +5,9 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundlake.operators.joins import lookup_join
 from fundlake.plans.profiles import with_risk_profile_name
 from fundlake.plans.replay import DEFAULT_CUTOFF, DEFAULT_RUN_DATE
-from fundlake.runtime import materialize
 from fundlake.sources.catalog import Namespace
 from fundlake.sources.landing import LandingZone, loaded_before
 from fundlake.sources.specs import CUSTOMERS, HOLDINGS, LOAD_COLUMNS, TRADES
@@ -16,8 +16,8 @@ from fundlake.sources.specs import CUSTOMERS, HOLDINGS, LOAD_COLUMNS, TRADES
 def latest_loads(rows: DataFrame) -> DataFrame:
     """All rows of each day's last load, where a load is the rows that share ``bas_dd`` and ``load_ts``."""
     dated = rows.where("bas_dd != ''")
-    last = materialize(dated.groupBy(F.col("bas_dd").alias("day")).agg(F.max("load_ts").alias("last_ts")))
-    return dated.join(last, F.expr("bas_dd = day AND load_ts <=> last_ts"), "left_semi")
+    last = dated.groupBy("bas_dd").agg(F.max("load_ts").alias("last_ts"))
+    return lookup_join(dated, last, ["bas_dd"]).where("load_ts <=> last_ts").select(*rows.columns)
 
 
 def trades_partition_replace(

@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlake.operators.cooccurrence import top_partners
+from fundlake.operators.joins import lookup_join
 from fundlake.operators.ranking import first_unowned, number_rows, top_k
 from fundlake.plans.analytics.popularity import holders
 from fundlake.plans.lakehouse.silver import Silver
 from fundlake.plans.replay import DEFAULT_CUTOFF
-from fundlake.runtime import materialize
 
 NEIGHBOURS = 20
 
@@ -34,7 +34,7 @@ def recommend(pairs: DataFrame, k: int = 10, neighbours: int = NEIGHBOURS) -> Da
     model = top_partners(pairs, "customer_id", "etf_code", neighbours).selectExpr(
         "etf_code", "partner", "shared_cnt / sqrt(member_cnt) / sqrt(partner_member_cnt) AS weight"
     )
-    votes = pairs.join(materialize(model), "etf_code").selectExpr("customer_id", "partner AS etf_code", "weight")
+    votes = lookup_join(pairs, model, ["etf_code"]).selectExpr("customer_id", "partner AS etf_code", "weight")
     popular = most_popular_unheld(pairs, k).select(*pair, (POPULARITY_WEIGHT / F.col("pick")).alias("weight"))
     scores = (
         votes.unionByName(popular)

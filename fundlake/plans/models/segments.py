@@ -74,9 +74,14 @@ class SegmentModel:
         return features.withColumn("_distances", distances).select(*features.columns, nearest)
 
 
-def investor_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn and store five segments, and return each customer's features and segment."""
-    features = materialize(segment_features(Silver.from_landing(spark, data_dir)))
+def learn_segments(namespace: Namespace, silver: Silver) -> DataFrame:
+    """Learn five segments, store the model in the namespace, and return each customer's features and segment."""
+    features = materialize(segment_features(silver))
     model = SegmentModel.fit(features)
-    model.save(Namespace.scratch(spark).table("models", "investor_segments"))
+    model.save(namespace.table("models", "investor_segments"))
     return model.assign(features)
+
+
+def investor_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Divide the customers of the latest master into five segments of similar investors."""
+    return learn_segments(Namespace.scratch(spark), Silver.from_landing(spark, data_dir))

@@ -7,11 +7,11 @@ from fundlake.functions.vectors import has_direction
 from fundlake.operators.dedup import latest_rows
 from fundlake.operators.similarity import Search, most_similar
 from fundlake.plans.documents.chunks import newest_chunks
-from fundlake.plans.lakehouse.silver import latest_snapshot
 from fundlake.sources.landing import LandingZone
 from fundlake.sources.specs import FUNDS, HOLDINGS, QUESTIONS
 
 HITS = 5
+PASSAGE_COLUMNS = ("source_file", "source_path", "page_num", "chunk_text")
 
 # The size of the vectors in the embedded chunks and the questions of a data folder.
 STORED_DIMENSIONS = 64
@@ -58,22 +58,28 @@ def best_funds(questions: DataFrame, chunks: DataFrame, fund_master: DataFrame,
     return named.selectExpr("question_id", "hit_rank AS fund_rank", "etf_code", "etf_name", "chunk_id", "score")
 
 
+def stored_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best chunks that have text for each question of a data folder, with where they come from."""
+    chunks = stored_chunks(spark, data_dir, *PASSAGE_COLUMNS).where("chunk_text != ''")
+    return best_chunks(stored_questions(spark, data_dir), chunks)
+
+
+def with_hits(questions: DataFrame, hits: DataFrame) -> DataFrame:
+    """Add to every question the list of its ``hits``, best first; empty if it has none."""
+    hit = F.struct("hit_rank", "chunk_id", *PASSAGE_COLUMNS)
+    found = hits.groupBy("question_id").agg(F.sort_array(F.collect_list(hit)).alias("hits"))
+    return questions.join(found, "question_id", "left").withColumn("hits", F.coalesce("hits", F.array()))
+
+
 def assemble_contexts(questions: DataFrame, hits: DataFrame) -> DataFrame:
     """One row per question, also without hits: its passages, best first, each headed by its file and page."""
-    block = "concat('[', source_file, ' p.', page_num, '] ', chunk_text) AS block"
-    found = hits.groupBy("question_id").agg(
-        F.expr(f"sort_array(collect_list(struct(hit_rank, chunk_id, source_path, {block}))) AS hits")
-    )
-    return (
-        questions.join(found, "question_id", "left")
-        .withColumn("hits", F.coalesce("hits", F.array()))
-        .selectExpr(
-            "question_id",
-            "question",
-            "hits.chunk_id AS chunk_ids",
-            "bigint(size(array_distinct(hits.source_path))) AS source_cnt",
-            r"array_join(hits.block, '\n\n') AS context",
-        )
+    block = "hit -> concat('[', hit.source_file, ' p.', hit.page_num, '] ', hit.chunk_text)"
+    return with_hits(questions, hits).selectExpr(
+        "question_id",
+        "question",
+        "hits.chunk_id AS chunk_ids",
+        "bigint(size(array_distinct(hits.source_path))) AS source_cnt",
+        rf"array_join(transform(hits, {block}), '\n\n') AS context",
     )
 
 
@@ -85,14 +91,12 @@ def question_topk_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def question_context_assembly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assemble each question's best passages into the context that a language model would be given."""
-    chunks = stored_chunks(spark, data_dir, "source_file", "source_path", "page_num", "chunk_text")
-    hits = best_chunks(stored_questions(spark, data_dir), chunks.where("chunk_text != ''"))
-    return assemble_contexts(LandingZone(spark, data_dir).read(QUESTIONS), hits)
+    return assemble_contexts(LandingZone(spark, data_dir).read(QUESTIONS), stored_passages(spark, data_dir))
 
 
 def question_search_own_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Search only the documents of the funds that the asking customer holds in the latest snapshot."""
-    holdings = latest_snapshot(LandingZone(spark, data_dir).current(HOLDINGS))
+    holdings = LandingZone(spark, data_dir).latest(HOLDINGS)
     chunks = stored_chunks(spark, data_dir, "source_file")
     return best_chunks_of_holdings(stored_questions(spark, data_dir), chunks, holdings)
 

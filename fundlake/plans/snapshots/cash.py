@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from fundlake.functions.draws import normal
 from fundlake.functions.numbers import clip
-from fundlake.plans.lakehouse.silver import latest_snapshot, on_days
 from fundlake.plans.snapshots.policy import DEFAULT_POLICY, Policy, drifted, on_next_day
-from fundlake.plans.snapshots.storing import store_day
-from fundlake.sources.landing import LandingZone
+from fundlake.plans.snapshots.storing import store_in_scratch
+from fundlake.sources.landing import LandingZone, snapshot_rows
 from fundlake.sources.specs import CASH, CUSTOMERS
 
 
@@ -65,18 +64,16 @@ def next_cash(previous: DataFrame, customers: DataFrame, policy: Policy = DEFAUL
 def cash_clip_by_grade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clip every daily balance to the range of the customer's latest grade, and flag those outside it."""
     landing = LandingZone(spark, data_dir)
-    return clip_cash(landing.current(CASH), latest_snapshot(landing.current(CUSTOMERS)))
+    return clip_cash(landing.current(CASH), landing.latest(CUSTOMERS))
 
 
 def cash_opening_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw and store an opening balance for each customer of the first master snapshot."""
-    customers = LandingZone(spark, data_dir).current(CUSTOMERS)
-    first_master = on_days(customers, [customers.agg(F.min("bas_dd")).first()[0]])
-    return store_day(LandingZone.scratch(spark), CASH, opening_cash(first_master))
+    first_master = snapshot_rows(LandingZone(spark, data_dir).read(CUSTOMERS), CUSTOMERS, pick=F.min)
+    return store_in_scratch(CASH, opening_cash(first_master))
 
 
 def cash_roll_forward(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll the latest cash snapshot forward one day and store it, showing each balance's change."""
     landing = LandingZone(spark, data_dir)
-    rolled = next_cash(latest_snapshot(landing.current(CASH)), latest_snapshot(landing.current(CUSTOMERS)))
-    return store_day(LandingZone.scratch(spark), CASH, rolled)
+    return store_in_scratch(CASH, next_cash(landing.latest(CASH), landing.latest(CUSTOMERS)))

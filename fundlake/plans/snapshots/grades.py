@@ -1,13 +1,16 @@
 """Assigning grades and risk levels by chance, weighted by age."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundlake.functions.draws import uniform
+from fundlake.functions.draws import integer_between, uniform
 from fundlake.functions.lookup import band, lookup
-from fundlake.plans.profiles import GENERAL_GRADE
+from fundlake.plans.profiles import GENERAL_GRADE, with_risk_profile_name
 from fundlake.plans.snapshots.policy import DEFAULT_POLICY, Policy
-from fundlake.sources.landing import LandingZone
+from fundlake.plans.snapshots.storing import SNAPSHOT_SOURCE
+from fundlake.sources.landing import LandingZone, stamp_load
 from fundlake.sources.specs import CUSTOMERS
 
 # The score of a uniform draw u. Earlier years of birth lower it, and low scores earn high grades.
@@ -17,6 +20,11 @@ GRADE_SCORE_BOUNDS = {"VVIP": 0.05, "VIP": 0.20, "GOLD": 0.50}
 # The two risk levels between which a customer of each grade is placed with even chances.
 RISK_LEVEL_CHOICES = {"VVIP": (1, 2), "VIP": (1, 2), "GOLD": (2, 4), GENERAL_GRADE: (3, 5)}
 
+# A made-up customer's id, and the inclusive ranges of their year of birth and of the days since they joined.
+CUSTOMER_ID_FORMAT = "C%06d"
+BIRTH_YEARS = (1950, 1990)
+DAYS_AS_CUSTOMER = (1, 3650)
+
 
 def draw_grades(customers: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """For master rows with a year of birth: the draws ``u`` and ``v``, and the grade and level they give."""
@@ -32,6 +40,22 @@ def draw_grades(customers: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFr
     )
 
 
+def drawn_customers(spark: SparkSession, count: int, day: date, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """A master snapshot of made-up customers, for a lakehouse that must hold no real ones."""
+
+    def within(bounds: tuple[int, int], purpose: str) -> Column:
+        return integer_between(uniform(policy.seed, purpose, "customer_id"), *map(F.lit, bounds))
+
+    people = spark.range(1, count + 1).select(F.format_string(CUSTOMER_ID_FORMAT, "id").alias("customer_id"))
+    born = people.withColumns({"bas_dd": F.lit(str(day)), "birth_year": within(BIRTH_YEARS, "birth")})
+    master = (
+        draw_grades(born, policy)
+        .withColumnsRenamed({"new_grade": "customer_grade", "new_risk_level": "risk_profile_level"})
+        .withColumn("join_date", F.date_sub(F.lit(day), within(DAYS_AS_CUSTOMER, "joining")))
+    )
+    return stamp_load(with_risk_profile_name(master), SNAPSHOT_SOURCE).select(*CUSTOMERS.columns)
+
+
 def age_weighted_grade_banding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw a new grade and risk level for every row of the customer master."""
     return draw_grades(LandingZone(spark, data_dir).current(CUSTOMERS))

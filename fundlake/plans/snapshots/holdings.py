@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 from fundlake.functions.draws import integer_between, uniform
 from fundlake.operators.sampling import sample_per_member
 from fundlake.operators.stacking import stack
-from fundlake.plans.lakehouse.silver import latest_snapshot
 from fundlake.plans.landing.market import FALLBACK_CODES
 from fundlake.plans.snapshots.policy import DEFAULT_POLICY, Policy, drifted, on_next_day
-from fundlake.plans.snapshots.storing import store_day
+from fundlake.plans.snapshots.storing import store_in_scratch
 from fundlake.runtime import literal_rows, materialize
 from fundlake.sources.landing import LandingZone
 from fundlake.sources.specs import CUSTOMERS, FUNDS, HOLDINGS
@@ -102,20 +101,18 @@ def next_holdings(
 def _latest_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The latest holdings, the latest customer master and the fund master of a data folder."""
     landing = LandingZone(spark, data_dir)
-    holdings, customers = (latest_snapshot(landing.current(spec)) for spec in (HOLDINGS, CUSTOMERS))
-    return holdings, customers, landing.read_or_empty(FUNDS)
+    return landing.latest(HOLDINGS), landing.latest(CUSTOMERS), landing.read_or_empty(FUNDS)
 
 
 def etf_sample_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sample an opening portfolio for each customer of the latest master."""
     landing = LandingZone(spark, data_dir)
-    customers = latest_snapshot(landing.current(CUSTOMERS))
-    return opening_holdings(customers, landing.read_or_empty(FUNDS)).drop("bas_dd")
+    return opening_holdings(landing.latest(CUSTOMERS), landing.read_or_empty(FUNDS)).drop("bas_dd")
 
 
 def holdings_roll_forward(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll the latest holdings forward one day and store them, showing each quantity's change."""
-    return store_day(LandingZone.scratch(spark), HOLDINGS, drift_holdings(*_latest_inputs(spark, data_dir)))
+    return store_in_scratch(HOLDINGS, drift_holdings(*_latest_inputs(spark, data_dir)))
 
 
 def holdings_topup_plan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,11 +125,11 @@ def holdings_topup_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 def holdings_topup_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry the latest holdings to the next day unchanged, add the planned funds, and store that day."""
     holdings, customers, funds = _latest_inputs(spark, data_dir)
-    stored = store_day(LandingZone.scratch(spark), HOLDINGS, top_up(on_next_day(holdings), customers, funds))
+    stored = store_in_scratch(HOLDINGS, top_up(on_next_day(holdings), customers, funds))
     return stored.select("customer_id", "etf_code", "origin", "qty")
 
 
 def holdings_next_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the complete nightly holdings job on the latest snapshot: drift, top up and store."""
-    stored = store_day(LandingZone.scratch(spark), HOLDINGS, next_holdings(*_latest_inputs(spark, data_dir)))
+    stored = store_in_scratch(HOLDINGS, next_holdings(*_latest_inputs(spark, data_dir)))
     return stored.select("customer_id", "etf_code", "bas_dd", "origin", "qty")

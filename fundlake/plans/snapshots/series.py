@@ -2,12 +2,11 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundlake.plans.lakehouse.silver import latest_snapshot
 from fundlake.plans.landing.backfill import Journal, market_loader, run_backfill
 from fundlake.plans.landing.market import MarketLoader
 from fundlake.plans.profiles import with_risk_profile_name
@@ -15,13 +14,14 @@ from fundlake.plans.snapshots.cash import next_cash
 from fundlake.plans.snapshots.holdings import next_holdings
 from fundlake.plans.snapshots.policy import DEFAULT_POLICY, Policy
 from fundlake.plans.snapshots.storing import store_day
-from fundlake.sources.landing import LandingZone, current_rows
+from fundlake.runtime import materialize
+from fundlake.sources.landing import LandingZone, current_rows, snapshot_rows
 from fundlake.sources.specs import CASH, CUSTOMERS, FUNDS, HOLDINGS, TableSpec
 
 
 @dataclass(frozen=True)
 class SeriesLoader:
-    """Both masters on a first of a month; trades, cash and holdings on every day."""
+    """Both masters on a first of a month and on the series' first day; trades, cash and holdings on every day."""
 
     market: MarketLoader
     customers: DataFrame
@@ -35,21 +35,33 @@ class SeriesLoader:
     def load_days(self, days: Sequence[date]) -> None:
         """Replace consecutive days. A day builds on the stored one before it, so lineage stays short."""
         zone = self.market.zone
+        if not zone.has(FUNDS):
+            self.load_month(days[0])
         self.market.load_days(days)
-        funds = zone.read_or_empty(FUNDS)
+        funds = zone.read(FUNDS)
         for day in days:
-            customers = self._customers_on(day)
+            customers = materialize(self._customers_on(day))
             store_day(zone, CASH, next_cash(self._before(CASH, day), customers, self.policy))
             store_day(zone, HOLDINGS, next_holdings(self._before(HOLDINGS, day), customers, funds, self.policy))
 
     def _customers_on(self, day: date) -> DataFrame:
-        known = current_rows(self.customers.where(F.col("bas_dd") <= str(day)), CUSTOMERS)
-        return latest_snapshot(known).withColumn("bas_dd", F.lit(str(day)))
+        known = self.customers.where(F.col("bas_dd") <= str(day))
+        return snapshot_rows(known, CUSTOMERS).withColumn("bas_dd", F.lit(str(day)))
 
     def _before(self, spec: TableSpec, day: date) -> DataFrame:
         return current_rows(self.market.zone.previous_snapshot(spec, day).rows, spec)
 
 
+def _journal(zone: LandingZone) -> Journal:
+    return Journal(zone.spark, f"{zone.root}/backfills/series")
+
+
+def series_start(zone: LandingZone, requested: date) -> date:
+    """The first day of a zone's series, or the requested day if it has none yet."""
+    progress = _journal(zone).latest()
+    return requested if progress is None else progress.cursor - timedelta(days=progress.day_counter)
+
+
 def backfill_series(
     responses: DataFrame,
     customers: DataFrame,
@@ -67,4 +79,4 @@ def backfill_series(
     def loader_for(first: date, last: date) -> SeriesLoader:
         return SeriesLoader(market_loader(responses, zone, first, last), customers, policy)
 
-    return run_backfill(Journal(zone.spark, f"{zone.root}/backfills/series"), start, end, loader_for, **options)
+    return run_backfill(_journal(zone), start, end, loader_for, **options)

@@ -9,8 +9,13 @@ from fundlake.sources.specs import TableSpec
 SNAPSHOT_SOURCE = "local"
 
 
-def store_day(zone: LandingZone, spec: TableSpec, snapshot: DataFrame) -> DataFrame:
-    """Write a snapshot in place of its day, and return it with the explanatory columns that the table lacks."""
-    snapshot = materialize(snapshot)
+def store_day(zone: LandingZone, spec: TableSpec, snapshot: DataFrame) -> None:
+    """Write a snapshot, with load metadata, in place of its day."""
     zone.replace_days(spec, stamp_load(snapshot, SNAPSHOT_SOURCE))
+
+
+def store_in_scratch(spec: TableSpec, snapshot: DataFrame) -> DataFrame:
+    """Store a snapshot in an empty zone, and return it with the explanatory columns that the table lacks."""
+    snapshot = materialize(snapshot)
+    store_day(LandingZone.scratch(snapshot.sparkSession), spec, snapshot)
     return snapshot

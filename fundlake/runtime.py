@@ -16,10 +16,11 @@ from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# Inputs below the first size per core cannot occupy the cluster through file splits alone; work below the
-# second size does not repay a task of its own.
-FULL_TASK_BYTES = 128 << 20
+# Sizes of input: too little to repay a task; what a task or two read alone, however many cores wait; and the
+# share per core below which whole Parquet row groups leave most cores idle.
 LEAST_TASK_BYTES = 128 << 10
+SINGLE_TASK_BYTES = 8 << 20
+BUSY_CORE_BYTES = 32 << 20
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -61,13 +62,25 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Deal a modest input out to all cores before heavy per-row work. Large inputs are not shuffled."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
+def _deal_out(df: DataFrame, below_bytes: int, keys: Sequence[str] = ()) -> DataFrame:
     size = estimated_bytes(df)
-    if size <= LEAST_TASK_BYTES or size >= cores * FULL_TASK_BYTES:
+    if not LEAST_TASK_BYTES < size < below_bytes:
         return df
-    return df.repartition(min(cores, math.ceil(size / LEAST_TASK_BYTES)))
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(min(cores, math.ceil(size / LEAST_TASK_BYTES)), *keys)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Deal a modest input out to all cores before heavy per-row work. Large inputs are not shuffled."""
+    return _deal_out(df, df.sparkSession.sparkContext.defaultParallelism * BUSY_CORE_BYTES)
+
+
+def spread_by(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Ahead of grouping by ``keys``, shuffle an input first if one task would otherwise sort all of it.
+
+    The grouping reuses that shuffle. Any larger input is left as it is, to be reduced before it is shuffled.
+    """
+    return _deal_out(df, SINGLE_TASK_BYTES, keys)
 
 
 def few_values(df: DataFrame, column: str, limit: int) -> list | None:

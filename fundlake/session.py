@@ -14,6 +14,9 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the call site of every column expression takes longer than many of the reports run.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Backfills and streams repeat the same plans; these let every repetition reuse the compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

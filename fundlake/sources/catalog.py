@@ -2,7 +2,8 @@
 
 import re
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import SparkSession
 
@@ -36,6 +37,7 @@ class Namespace:
     catalog: str = SESSION_CATALOG
     prefix: str = "sch"
     buckets: int = 16
+    _created: set[str] = field(default_factory=set, init=False, repr=False, compare=False)
 
     def __post_init__(self) -> None:
         for part in (self.usernumber, self.catalog, self.prefix):
@@ -51,16 +53,22 @@ class Namespace:
     def schema(self, layer: str) -> str:
         """The qualified name of a layer's schema, which is created if absent."""
         name = f"{self.catalog}.{self._schema_name(layer)}"
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} LOCATION {sql_text(self.folder(layer))}")
+        if name not in self._created:
+            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} LOCATION {sql_text(self.folder(layer))}")
+            self._created.add(name)
         return name
 
     def folder(self, layer: str) -> str:
         """Where a layer's files are kept."""
-        return files.qualified(self.spark, f"{self.root}/{self._schema_name(layer)}")
+        return f"{self._qualified_root}/{self._schema_name(layer)}"
 
     def table(self, layer: str, name: str, partitioning: Partitioning | None = None) -> Table:
         """A table in a layer's schema."""
         return Table(self.spark, f"{self.schema(layer)}.{name}", f"{self.folder(layer)}/{name}", partitioning)
 
+    @cached_property
+    def _qualified_root(self) -> str:
+        return files.qualified(self.spark, self.root).rstrip("/")
+
     def _schema_name(self, layer: str) -> str:
         return f"{self.prefix}_user{self.usernumber}_{layer}"

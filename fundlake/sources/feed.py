@@ -39,6 +39,13 @@ def final_pages(parsed: DataFrame) -> DataFrame:
     return top_k(parsed.where("problem IS NULL"), ["bas_dd", "page_no"], newest_first, 1, "answer_no")
 
 
+def answered_days(parsed: DataFrame) -> DataFrame:
+    """Each day that was asked for, and whether it was ``answered`` with a record on any of its final pages."""
+    final_count = "max_by(record_cnt, struct(fetched_ts, response_id)) FILTER (WHERE problem IS NULL) AS record_cnt"
+    pages = parsed.where("bas_dd IS NOT NULL").groupBy("bas_dd", "page_no").agg(F.expr(final_count))
+    return pages.groupBy("bas_dd").agg(F.expr("count_if(record_cnt > 0) > 0 AS answered"))
+
+
 def records(parsed: DataFrame) -> DataFrame:
     """One row per record of the final pages: day, page, ``record_no`` and its fields in lower case, as text."""
     numbered = F.posexplode("records").alias("record_no", "record")

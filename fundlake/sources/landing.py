@@ -1,5 +1,6 @@
 """The landing zone: one folder of raw files per table."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 from typing import NamedTuple
@@ -8,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fundlake.operators.dedup import latest_rows
-from fundlake.runtime import literal_rows, new_folder
+from fundlake.runtime import literal_rows, new_folder, spread_by
 from fundlake.sources import files
 from fundlake.sources.specs import TableSpec
 from fundlake.sources.tables import cluster_for_write
@@ -24,10 +25,22 @@ def stamp_load(rows: DataFrame, source_sys: str) -> DataFrame:
     return rows.withColumns({"load_ts": F.current_timestamp(), "source_sys": F.lit(source_sys)})
 
 
+def _keyed(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    return rows.where(" AND ".join(f"{key} IS NOT NULL" for key in spec.keys))
+
+
 def current_rows(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """One raw row per non-null key: the latest load, with ties going to the greatest values in column order."""
-    has_key = " AND ".join(f"{key} IS NOT NULL" for key in spec.keys)
-    return latest_rows(rows.where(has_key), spec.keys, ["load_ts"])
+    return latest_rows(spread_by(_keyed(rows, spec), spec.keys), spec.keys, ["load_ts"])
+
+
+def snapshot_rows(rows: DataFrame, spec: TableSpec, pick: Callable[[str], Column] = F.max) -> DataFrame:
+    """The current rows of the greatest business day, or of the day that another aggregate picks.
+
+    The day is looked up first, so that it reaches the scan as a filter and no other day is shuffled.
+    """
+    day = _keyed(rows, spec).agg(pick("bas_dd")).first()[0]
+    return current_rows(rows.where(F.col("bas_dd") == day), spec)
 
 
 class Snapshot(NamedTuple):
@@ -79,6 +92,10 @@ class LandingZone:
         """A table's current rows, in their raw types."""
         return current_rows(self.read(spec), spec)
 
+    def latest(self, spec: TableSpec) -> DataFrame:
+        """The current rows of a table's greatest business day; none if the table has not landed yet."""
+        return snapshot_rows(self.read_or_empty(spec), spec)
+
     def stream(self, spec: TableSpec) -> DataFrame:
         """A table's files as a stream. A file counts as new however old its modification time is."""
         limits = {"maxBytesPerTrigger": self.batch_bytes, "maxFileAge": "36500d"}

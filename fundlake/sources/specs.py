@@ -6,7 +6,10 @@ from dataclasses import dataclass, field
 
 @dataclass(frozen=True, eq=False)
 class TableSpec:
-    """An input table as it lands and, for the lakehouse's tables, how its silver form differs."""
+    """An input table as it lands and, for the lakehouse's tables, how its silver form differs.
+
+    ``keys`` begin with the id rather than the day, because Spark sorts fastest when the first key varies most.
+    """
 
     name: str
     columns: Mapping[str, str]
@@ -59,31 +62,31 @@ CUSTOMERS = TableSpec(
         "customer_grade": "string",
         **LOAD_COLUMNS,
     },
-    keys=("bas_dd", "customer_id"),
+    keys=("customer_id", "bas_dd"),
     silver_types={"join_date": "string"},
 )
 CASH = TableSpec(
     "customer_cash_portfolio",
     {"customer_id": "string", "bas_dd": "string", **LOAD_COLUMNS, "cash_amt": "bigint"},
-    keys=("bas_dd", "customer_id"),
+    keys=("customer_id", "bas_dd"),
     silver_types={"cash_amt": "double"},
 )
 HOLDINGS = TableSpec(
     "customer_etf_portfolio",
     {"customer_id": "string", "bas_dd": "string", **LOAD_COLUMNS, "etf_code": "string", "qty": "int"},
-    keys=("bas_dd", "customer_id", "etf_code"),
+    keys=("customer_id", "bas_dd", "etf_code"),
     silver_types={"qty": "double"},
 )
 FUNDS = TableSpec(
     "etf_master",
     {**dict.fromkeys(MARKET_LABELS, "string"), "list_shrs": "string", **LOAD_COLUMNS},
-    keys=("bas_dd", "isu_cd"),
+    keys=("isu_cd", "bas_dd"),
     silver_types={"list_shrs": "double"},
 )
 TRADES = TableSpec(
     "etf_trades",
     {**dict.fromkeys(MARKET_FIELDS, "string"), "bas_dd_api": "string", **LOAD_COLUMNS},
-    keys=("bas_dd", "isu_cd"),
+    keys=("isu_cd", "bas_dd"),
     silver_types=dict.fromkeys(MARKET_MEASURES, "double"),
     silver_names={"invstasst_netasst_totamt": "invstast_netast_totamt"},
     silver_omits=tuple(LOAD_COLUMNS),

@@ -1,7 +1,7 @@
 """Parquet tables in the catalog, and the ways jobs change them.
 
-Every change is an ordinary Spark write that becomes visible only after all its tasks have succeeded, so a
-lost executor costs a retry and nothing else. A table has one writer at a time.
+Every change is an ordinary Spark write whose rows become visible only after all its tasks have succeeded, so
+a lost executor costs a retry and nothing else. A table has one writer at a time.
 """
 
 from collections.abc import Collection, Sequence
@@ -11,11 +11,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from fundlake.runtime import estimated_bytes, materialize
+from fundlake.runtime import SINGLE_TASK_BYTES, estimated_bytes, materialize
 from fundlake.sources import files
 
-# Below this size a partitioned write spends its time opening files rather than filling them.
-SMALL_WRITE_BYTES = 8 << 20
+# A partition is worth rewriting when it has this many files and they are smaller than this on average.
+COMPACT_FILES = 4
+COMPACT_FILE_BYTES = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -51,8 +52,11 @@ def by_hash(column: str, buckets: int) -> Partitioning:
 
 
 def cluster_for_write(rows: DataFrame, column: str) -> DataFrame:
-    """Gather each partition's rows so that it gets few files. Large partitions are split between tasks."""
-    if estimated_bytes(rows) <= SMALL_WRITE_BYTES:
+    """Gather each partition's rows so that it gets few files. Large partitions are split between tasks.
+
+    A small write spends its time opening files rather than filling them, so it still gets every core.
+    """
+    if estimated_bytes(rows) <= SINGLE_TASK_BYTES:
         return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, column)
     return rows.hint("rebalance", column)
 
@@ -98,6 +102,8 @@ class Table:
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """The stored rows, of all partitions or of the given ones."""
+        if not self.spark.catalog.tableExists(self.name):
+            self.ensure(self.spark.read.parquet(self.path))
         self.spark.catalog.refreshTable(self.name)
         rows = self.spark.table(self.name)
         if partitions is not None:
@@ -113,7 +119,7 @@ class Table:
         return self._insert(rows, overwrite=False)
 
     def overwrite(self, rows: DataFrame) -> DataFrame:
-        """Replace the table, schema included, and return it as stored."""
+        """Replace the table, schema included, and return it as stored. For tables that a rerun can rebuild."""
         writer = self._laid_out(rows).write.format("parquet").mode("overwrite").option("path", self.path)
         if self.partitioning:
             writer = writer.partitionBy(self.partitioning.column)
@@ -128,14 +134,17 @@ class Table:
         for value in set(partitions).difference(written.partitions):
             self._empty_partition(value)
 
-    def missing(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The rows whose key is not stored. Only the keys of the partitions they belong in are read."""
-        stored = self.read(self.partitions_of(rows) if self.partitioning else None)
-        return rows.join(stored.select(*keys), list(keys), "left_anti").select(*rows.columns)
+    def missing(self, rows: DataFrame, keys: Sequence[str], raw: DataFrame | None = None) -> DataFrame:
+        """The rows whose key is not stored. Only the keys of the partitions they belong in are read.
+
+        Given the ``raw`` rows that they were cleaned from, finding those partitions scans a single column.
+        """
+        partitions = self.partitions_of(rows if raw is None else raw) if self.partitioning else None
+        return rows.join(self.read(partitions).select(*keys), list(keys), "left_anti").select(*rows.columns)
 
-    def insert_missing(self, rows: DataFrame, keys: Sequence[str]) -> Written:
+    def insert_missing(self, rows: DataFrame, keys: Sequence[str], raw: DataFrame | None = None) -> Written:
         """Insert-only merge of rows with distinct keys: known keys never change, so repeating it is safe."""
-        return self.append(self.missing(rows, keys) if self.ensure(rows) else rows)
+        return self.append(self.missing(rows, keys, raw) if self.ensure(rows) else rows)
 
     def newer(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
         """The rows that are new, or greater in ``order`` than the stored row, which comes as ``stored``."""
@@ -157,6 +166,20 @@ class Table:
             kept = self.read(touched).join(rows.select(*keys), list(keys), "left_anti")
             self.replace_partitions(kept, touched)
 
+    def compact(self) -> list:
+        """Rewrite the partitions that many small appends have fragmented, and return which they were."""
+        crowded = (
+            self.read()
+            .select(self.partitioning.value.alias("value"), "_metadata.file_path", "_metadata.file_size")
+            .distinct()
+            .groupBy("value")
+            .agg(F.count("*").alias("files"), F.avg("file_size").alias("bytes"))
+            .where(f"files >= {COMPACT_FILES} AND bytes < {COMPACT_FILE_BYTES}")
+        )
+        if fragmented := sorted(row.value for row in crowded.collect()):
+            self.replace_partitions(self.read(fragmented))
+        return fragmented
+
     @property
     def _derives_partition(self) -> bool:
         return self.partitioning is not None and self.partitioning.expression is not None

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from fundlake.plans.lakehouse import gold
 from fundlake.plans.lakehouse.bronze import stamp_ingestion
 from fundlake.plans.lakehouse.layers import Lakehouse
-from fundlake.plans.lakehouse.silver import MAX_FILTER_DAYS, to_silver
-from fundlake.runtime import concurrently, few_values, literal_rows
+from fundlake.plans.lakehouse.silver import MAX_FILTER_DAYS
+from fundlake.runtime import concurrently, few_values
 from fundlake.sources import files
 from fundlake.sources.landing import LandingZone
 from fundlake.sources.specs import CUSTOMERS, LAKEHOUSE_TABLES, TableSpec
@@ -75,10 +75,9 @@ def refresh_from_arrivals(lakehouse: Lakehouse, landing: LandingZone) -> None:
             rows.select("bas_dd").distinct().write.parquet(f"{notes}/{spec.name}", mode="append")
 
         ingest_arrivals(lakehouse, landing, spec, then=merge_and_note)
-        no_rows = stamp_ingestion(literal_rows(spark, [], spec.schema))
-        lakehouse.silver_table(spec).ensure(to_silver(no_rows, spec))
 
     concurrently(spark, load, LAKEHOUSE_TABLES.values())
+    lakehouse.register_silver()
     if files.exists(spark, notes):
         touched = spark.readStream.schema("bas_dd string").parquet(notes, recursiveFileLookup=True)
         process_available(touched, namespace, "allocation", lambda days, _: refresh_allocation(lakehouse, days))

@@ -6,7 +6,10 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from fundlake import runtime
+from fundlake.operators import joins
 from fundlake.session import build_session
+from fundlake.sources import tables
 from fundlake.sources.catalog import Namespace
 from fundlake.sources.landing import LandingZone
 from tests.support.odd_tables import write_odd_tables
@@ -18,8 +21,11 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session = build_session(
         "fundlake-tests",
         {
-            "spark.master": "local[*]",
+            # A task may fail once, as on a cluster.
+            "spark.master": "local[*, 2]",
             "spark.driver.memory": "4g",
+            # Thousands of tiny jobs finish sooner without the JVM's optimising compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
@@ -63,3 +69,16 @@ def namespace(spark) -> Namespace:
 @pytest.fixture
 def zone(spark) -> LandingZone:
     return LandingZone.scratch(spark)
+
+
+@pytest.fixture
+def nothing_is_small(spark, monkeypatch) -> Iterator[None]:
+    """Make jobs plan as they would for huge tables: no broadcasts of data, salted joins and rebalanced writes."""
+    monkeypatch.setattr(joins, "ESTIMATED_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(runtime, "BUSY_CORE_BYTES", 0)
+    for module in (runtime, tables):
+        monkeypatch.setattr(module, "SINGLE_TASK_BYTES", 0)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -8,8 +8,9 @@ from fundlake.plans.lakehouse import gold, silver
 from fundlake.plans.lakehouse.bronze import INGESTION_COLUMNS
 from fundlake.plans.lakehouse.layers import Lakehouse, run_lakehouse
 from fundlake.plans.lakehouse.load_log import LoadLog
+from fundlake.plans.lakehouse.reruns import apply_cash_corrections
 from fundlake.plans.operations.reports import failures, runs
-from fundlake.sources.landing import LandingZone
+from fundlake.sources.landing import LandingZone, loaded_before
 from fundlake.sources.specs import CASH, HOLDINGS, LAKEHOUSE_TABLES
 from tests.support.compare import assert_matches_definition, assert_same_rows, rows_of
 from tests.support.frames import at, executed_plan, frame, land
@@ -86,3 +87,11 @@ def test_one_missing_folder_does_not_hold_up_the_other_tables(namespace, zone):
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         Lakehouse(namespace).run(zone, tables=[HOLDINGS.name, CASH.name])
     assert Lakehouse(namespace).silver().cash.count() == 1
+
+
+def test_replaying_either_batch_of_corrections_changes_nothing(spark, namespace, odd_dir):
+    landed, table = LandingZone(spark, odd_dir).read(CASH), Lakehouse(namespace).silver_table(CASH)
+    first, second = landed.where(loaded_before(at(3, 1))), landed.where(~loaded_before(at(3, 1)))
+    for batch in (first, first, second, first, second):
+        apply_cash_corrections(table, batch)
+    assert_matches_definition(table.read().drop("source_sys"), "cash_correction_upsert", odd_dir)

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fundlake.functions.draws import uniform
+from fundlake.operators import joins
 from fundlake.operators.asof import asof_join
 from fundlake.operators.changes import change_feed, consecutive_snapshots
 from fundlake.operators.clustering import fit_centres
@@ -16,7 +17,7 @@ from fundlake.operators.cooccurrence import top_partners
 from fundlake.operators.dedup import earliest_rows, latest_rows
 from fundlake.operators.ranking import exact_quantile, first_unowned, number_rows, top_k
 from fundlake.operators.sampling import sample_per_member
-from tests.support.compare import rows_of
+from tests.support.compare import assert_same_rows, rows_of
 from tests.support.frames import executed_plan, frame
 
 
@@ -41,6 +42,28 @@ def test_hot_groups_shrink_before_the_shuffle(spark):
     assert "WindowGroupLimit" in executed_plan(top_k(df, ["key"], ["id"], 5, "rank")).split("Exchange")[-1]
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("exceeded", [0, 1, 2], ids=["estimated small", "measured small", "large"])
+def test_a_lookup_join_gives_the_rows_of_a_plain_join(spark, monkeypatch, exceeded, how):
+    for limit in ["ESTIMATED_BROADCAST_BYTES", "MAX_BROADCAST_ROWS"][:exceeded]:
+        monkeypatch.setattr(joins, limit, 0)
+    chance = random.Random(8)
+    rows = [(chance.randrange(50), chance.choice(["hot"] * 4 + ["cold", "unknown", None])) for _ in range(300)]
+    left = frame(spark, "value int, key string", rows)
+    lookup = frame(spark, "key string, name string", [("hot", "a"), ("hot", "b"), ("cold", None), (None, "c")])
+    joined = joins.lookup_join(left, lookup, ["key"], how)
+    assert ("_salt" in executed_plan(joined)) == (exceeded == 2)
+    assert_same_rows(joined, left.join(lookup, "key", how))
+    assert joins.lookup_join(left.limit(0), lookup, ["key"], how).isEmpty()
+
+
+def test_salting_shares_a_hot_key_between_tasks(spark, many_ranges, nothing_is_small):
+    rows = spark.range(90_000).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
+    joined = joins.lookup_join(rows, spark.range(90_000).selectExpr("id AS key", "-id AS name"), ["key"])
+    loads = [count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(loads) == 90_000 and len(loads) > 3 and max(loads) < 1.1 * min(loads)
+
+
 def test_positions_run_on_across_ranges(spark, many_ranges):
     chance = random.Random(1)
     rows = [(chance.choice(["hot"] * 8 + ["cold", None]), value) for value in chance.sample(range(900), 500)]

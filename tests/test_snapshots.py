@@ -6,7 +6,6 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from fundlake.plans.lakehouse.silver import latest_snapshot
 from fundlake.plans.landing.market import FALLBACK_CODES
 from fundlake.plans.snapshots import cash, grades, holdings
 from fundlake.plans.snapshots.policy import Policy
@@ -142,14 +141,14 @@ def test_grades_follow_the_age_weighted_score(spark, data_dir):
 
 def test_snapshots_depend_on_the_seed_and_not_on_the_layout(spark, odd_dir):
     landing = LandingZone(spark, odd_dir)
-    inputs = [latest_snapshot(landing.current(spec)) for spec in (HOLDINGS, CUSTOMERS, FUNDS)]
+    inputs = [landing.latest(spec) for spec in (HOLDINGS, CUSTOMERS, FUNDS)]
     expected = rows_of(holdings.next_holdings(*inputs))
     assert rows_of(holdings.next_holdings(*(rows.repartition(5) for rows in inputs))) == expected
     assert rows_of(holdings.next_holdings(*inputs, Policy(seed=1))) != expected
 
 
 def test_without_a_previous_day_a_series_is_opened(spark, odd_dir, zone):
-    customers = latest_snapshot(LandingZone(spark, odd_dir).current(CUSTOMERS))
+    customers = LandingZone(spark, odd_dir).latest(CUSTOMERS)
     no_cash, no_holdings, no_funds = (frame(spark, spec.schema, []) for spec in (CASH, HOLDINGS, FUNDS))
     for _ in range(2):
         store_day(zone, CASH, cash.next_cash(no_cash, customers))

@@ -5,13 +5,14 @@ from datetime import date
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from fundlake.runtime import CHECKPOINT_SETTING, few_values, materialize, shared_folder
 from fundlake.sources import files
 from fundlake.sources.catalog import Namespace
 from fundlake.sources.specs import CASH
-from fundlake.sources.tables import BY_DAY, by_hash
+from fundlake.sources.tables import BY_DAY, COMPACT_FILES, by_hash
 from tests.support.compare import rows_of
 from tests.support.frames import at, frame, land
 
@@ -76,6 +77,29 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
     assert rows_of(table.read()) == [(FIRST, "a", 1)]
 
 
+@pytest.mark.parametrize("gather", [False, True])
+def test_tasks_that_die_midway_and_are_retried_store_each_row_once(spark, table, gather):
+    def dies_on_the_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("lost")
+
+    table = replace(table, partitioning=replace(BY_DAY, gather=gather))
+    rows = spark.range(90, numPartitions=3).selectExpr(f"'{FIRST}' AS bas_dd", "string(id) AS id", "1 AS value")
+    assert table.append(rows.mapInArrow(dies_on_the_first_attempt, rows.schema)).rows == 90
+    assert rows_of(table.read()) == rows_of(rows)
+
+
+def test_compaction_rewrites_only_fragmented_partitions(spark, table):
+    table.append(frame(spark, SCHEMA, [(SECOND, "a", 0)]))
+    for value in range(COMPACT_FILES):
+        table.append(frame(spark, SCHEMA, [(FIRST, "a", value // 2)]))
+    before = rows_of(table.read())
+    assert [table.compact(), table.compact()] == [[date.fromisoformat(FIRST)], []]
+    assert rows_of(table.read()) == before
+    assert table.read().select(F.input_file_name()).distinct().count() == 2
+
+
 def test_a_missing_catalog_fails_before_any_write(spark, tmp_path):
     with pytest.raises(ValueError, match="nowhere"):
         Namespace(spark, str(tmp_path), catalog="nowhere")
