@@ -7,33 +7,33 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 
+from fundlake.runtime import materialize
+
 log = logging.getLogger(__name__)
 
+MAX_ITERATIONS = 200
+ROUGH_ITERATIONS = 8
 RESTARTS = 5
-# The default seeding ends with a step on one machine whose cost is quadratic in the number of centres.
-CAREFUL_SEEDING_LIMIT = 256
 
 
-def fit_centres(points: DataFrame, column: str, k: int, seed: int, max_iterations: int = 200) -> np.ndarray:
-    """Up to ``k`` centres for an array column, refined until they stop moving or the iterations run out.
+def fit_centres(points: DataFrame, column: str, k: int, seed: int, rough: bool = False) -> np.ndarray:
+    """Up to ``k`` centres for an array column. Copies of a point are trained on once, with a weight.
 
-    Copies of a point are trained on once, with a weight. A fit that leaves a centre without members is tried
-    again from other seeds. With at most ``k`` distinct points, these are the centres.
+    Centres start far apart and are refined until they stop moving; a fit that leaves one without members is
+    tried again from other seeds. ``rough`` ones start at random points and move a few times, which suits a large
+    ``k`` and gives crowded regions more centres. With at most ``k`` distinct points, these are the centres.
     """
-    weighted = points.groupBy(column).count().select(array_to_vector(column).alias("features"), "count")
-    weighted = weighted.persist()
-    try:
-        if weighted.count() <= k:
-            return np.array(sorted(tuple(row.features) for row in weighted.collect()))
-        seeding = "k-means||" if k <= CAREFUL_SEEDING_LIMIT else "random"
-        kmeans = KMeans(k=k, maxIter=max_iterations, initMode=seeding, weightCol="count")
-        for attempt in range(RESTARTS if k <= CAREFUL_SEEDING_LIMIT else 1):
-            model = kmeans.setSeed(seed + attempt).fit(weighted)
-            sizes = model.summary.clusterSizes
-            centres = [centre for centre, size in zip(model.clusterCenters(), sizes) if size > 0]
-            if len(centres) == k:
-                break
-        log.info("k-means found %d centres in %d iterations", len(centres), model.summary.numIter)
-        return np.array(centres)
-    finally:
-        weighted.unpersist()
+    distinct = materialize(points.groupBy(column).count())
+    if distinct.count() <= k:
+        return np.array(sorted(row[column] for row in distinct.collect()))
+    weighted = distinct.select(array_to_vector(column).alias("features"), "count")
+    kmeans = KMeans(k=k, seed=seed, maxIter=MAX_ITERATIONS, weightCol="count")
+    if rough:
+        return np.array(kmeans.setParams(initMode="random", maxIter=ROUGH_ITERATIONS).fit(weighted).clusterCenters())
+    for attempt in range(RESTARTS):
+        model = kmeans.setSeed(seed + attempt).fit(weighted)
+        centres = [centre for centre, size in zip(model.clusterCenters(), model.summary.clusterSizes) if size > 0]
+        if len(centres) == k:
+            break
+    log.info("k-means found %d centres in %d iterations", len(centres), model.summary.numIter)
+    return np.array(centres)

@@ -4,7 +4,7 @@ Scores are always true cosines. Only which cells are visited is approximate.
 """
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from fundlake.functions.vectors import euclidean_distance, mean_vector, unit_vector
 from fundlake.operators.clustering import fit_centres
+from fundlake.operators.joins import lookup_join
 from fundlake.operators.matrices import from_matrix, to_matrix, unit_rows
 from fundlake.operators.ranking import top_k
-from fundlake.operators.similarity import SCORES_AT_ONCE, Search, most_similar
+from fundlake.operators.similarity import SCORE_UNITS, SCORES_AT_ONCE, Search, most_similar
 from fundlake.plans.documents.store import DOCUMENT_LAYER
 from fundlake.plans.search.retrieval import HITS, stored_chunks, stored_questions
 from fundlake.runtime import materialize
@@ -29,12 +30,14 @@ MAX_CELLS = 32_768
 
 # Centres for searching need not be stable: a few iterations on a sample place them well enough.
 TRAINING_ROWS_PER_CELL = 256
-SEARCH_ITERATIONS = 8
 
-# Trial queries measure how many cells a query must visit to meet this share of its true neighbours.
+# Trial queries measure how many cells a chunk must visit for this share of its hits to be as good as exact ones.
 TRIAL_QUERIES = 200
 TARGET_RECALL = 0.98
 
+# Questions lie farther from their hits than chunks do and are few, so they visit this many times the cells.
+QUESTION_MARGIN = 2
+
 RELATED = Search("asking_id", "chunk_id", HITS, differ_in="source_path")
 
 
@@ -74,18 +77,21 @@ def _as_queries(chunks: DataFrame) -> DataFrame:
 
 
 def _visits_needed(members: DataFrame, cells: pa.Table) -> int:
-    """How many cells a query should visit, measured on chunks that look for neighbours in other documents."""
-    least = max(math.isqrt(len(cells)), HITS)
-    if least >= len(cells):
-        return least
-    trials = _as_queries(members.orderBy(F.xxhash64("chunk_id"), "chunk_id").limit(TRIAL_QUERIES)).toArrow()
-    truth = most_similar(members.sparkSession.createDataFrame(trials), members, RELATED)
-    farness = _farness(unit_rows(to_matrix(trials["embedding"])), to_matrix(cells["centre"]))
-    turns = farness.argsort(axis=1).argsort(axis=1) + 1
-    row_of = {asking_id: at for at, asking_id in enumerate(trials["asking_id"].to_pylist())}
-    column_of = {cell_id: at for at, cell_id in enumerate(cells["cell_id"].to_pylist())}
-    needed = [turns[row_of[hit.asking_id], column_of[hit.cell_id]] for hit in truth.collect()]
-    return max(least, math.ceil(np.quantile(needed or [len(cells)], TARGET_RECALL)))
+    """Double the cells that trial chunks visit until they find nearly what an exact search finds for them.
+
+    Hits are judged by score, not by id, so that a crowd of near copies does not call for visiting all its cells.
+    """
+    sample = members.orderBy(F.xxhash64("chunk_id"), "chunk_id").limit(TRIAL_QUERIES)
+    trials = members.sparkSession.createDataFrame(_as_queries(sample).toArrow())
+    worst_exact = dict(most_similar(trials, members, RELATED).groupBy("asking_id").min("score").collect())
+    visits = HITS
+    while worst_exact and visits < len(cells):
+        visiting = _visit(trials, cells, visits, avoid_own_document=True)
+        hits = most_similar(visiting, members, replace(RELATED, within="cell_id")).collect()
+        if np.mean([hit.score >= worst_exact[hit.asking_id] - 1 / SCORE_UNITS for hit in hits]) >= TARGET_RECALL:
+            break
+        visits *= 2
+    return visits
 
 
 def _without_surplus_copies(members: DataFrame, k: int) -> DataFrame:
@@ -117,7 +123,7 @@ class CellIndex:
         size = chunks.count()
         cell_cnt = min(max(math.isqrt(size), 2), MAX_CELLS)
         training = chunks.sample(min(cell_cnt * TRAINING_ROWS_PER_CELL / max(size, 1), 1.0), seed=SEED)
-        members, cells = self._fill(chunks, self._train(training, cell_cnt, max_iterations=SEARCH_ITERATIONS))
+        members, cells = self._fill(chunks, self._train(training, cell_cnt, rough=True))
         self._store(cells, _visits_needed(members, cells))
         return self
 
@@ -133,30 +139,31 @@ class CellIndex:
     def distances(self) -> DataFrame:
         """Each chunk's cell, and the distance from its unit vector to the cell's centre."""
         distance = euclidean_distance(unit_vector("embedding"), "centre").alias("distance")
-        return self.members.read().join(self.cells.read(), "cell_id").select("chunk_id", "cell_id", distance)
+        return lookup_join(self.members.read(), self.cells.read(), ["cell_id"]).select("chunk_id", "cell_id", distance)
 
     def search(self, questions: DataFrame, k: int = HITS) -> DataFrame:
         """About each question's ``k`` best chunks. Only the partitions of visited cells are read."""
-        visits = materialize(self._visits(questions.select("question_id", "embedding"), k))
+        cells, count = self._cells_and_visits(k)
+        count = max(QUESTION_MARGIN * count, math.isqrt(len(cells)))
+        visits = materialize(_visit(questions.select("question_id", "embedding"), cells, count))
         members = self.members.read(self.members.partitions_of(visits)).drop("source_path")
         return most_similar(visits, members, Search("question_id", "chunk_id", k, "cell_id")).drop("cell_id")
 
     def related(self, k: int = HITS) -> DataFrame:
         """About each indexed chunk's ``k`` best chunks in other documents."""
         members = self.members.read()
-        visits = materialize(self._visits(_as_queries(members), k, avoid_own_document=True))
-        search = Search("asking_id", "chunk_id", k, within="cell_id", differ_in="source_path")
-        hits = most_similar(visits, _without_surplus_copies(members, k), search)
+        visits = _visit(_as_queries(members), *self._cells_and_visits(k), avoid_own_document=True)
+        hits = most_similar(visits, _without_surplus_copies(members, k), replace(RELATED, k=k, within="cell_id"))
         return hits.selectExpr("asking_id AS chunk_id", "hit_rank", "chunk_id AS related_chunk_id", "score")
 
-    def _visits(self, queries: DataFrame, k: int, avoid_own_document: bool = False) -> DataFrame:
+    def _cells_and_visits(self, k: int) -> tuple[pa.Table, int]:
         """Every visited cell offers at least one candidate, so visiting ``k`` or more fills a query's list."""
         cells = self.cells.read().toArrow()
-        return _visit(queries, cells, max([k, *cells["visits"].to_pylist()]), avoid_own_document)
+        return cells, max([k, *cells["visits"].to_pylist()])
 
     @staticmethod
-    def _train(chunks: DataFrame, cell_cnt: int, **options) -> np.ndarray:
-        return fit_centres(chunks.select(unit_vector("embedding").alias("unit")), "unit", cell_cnt, SEED, **options)
+    def _train(chunks: DataFrame, cell_cnt: int, rough: bool = False) -> np.ndarray:
+        return fit_centres(chunks.select(unit_vector("embedding").alias("unit")), "unit", cell_cnt, SEED, rough)
 
     def _fill(self, chunks: DataFrame, centres: np.ndarray) -> tuple[DataFrame, pa.Table]:
         """Store each chunk in its nearest cell, and describe the cells that got any by their members."""
