@@ -1,6 +1,7 @@
 """Turning text into vectors with a replaceable model."""
 
 import hashlib
+import zlib
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -44,6 +45,12 @@ class HashingModel:
 DEFAULT_MODEL = HashingModel()
 
 
+def table_for_model(prefix: str, model: EmbeddingModel) -> str:
+    """The name of a table of vectors. Different models' vectors cannot be compared, so named ones get their own."""
+    name = getattr(model, "name", None)
+    return f"{prefix}_{zlib.crc32(name.encode()):08x}" if name else prefix
+
+
 def text_column_of(df: DataFrame, name: str | None = None) -> str:
     """The named column, else 'input', else 'text'."""
     for candidate in (name, *DEFAULT_TEXT_COLUMNS):

@@ -4,14 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlake.operators.dedup import latest_rows
-from fundlake.operators.embedding import DEFAULT_MODEL, TEXTS_PER_CALL, EmbeddingModel, embed
+from fundlake.operators.embedding import DEFAULT_MODEL, TEXTS_PER_CALL, EmbeddingModel, embed, table_for_model
 from fundlake.operators.ranking import number_rows
 from fundlake.plans.documents.chunks import newest_chunks
-from fundlake.plans.documents.store import DOCUMENT_LAYER
+from fundlake.plans.documents.pages import newest_pages
+from fundlake.plans.documents.store import DOCUMENT_LAYER, DocumentStore
 from fundlake.runtime import materialize, spread
 from fundlake.sources.catalog import Namespace
+from fundlake.sources.hosted_models import Endpoint, HostedEmbeddingModel
 from fundlake.sources.landing import LandingZone
-from fundlake.sources.model_service import parse_replies
+from fundlake.sources.model_replies import parse_replies
 from fundlake.sources.specs import EMBEDDED_CHUNKS, EMBEDDING_RESPONSES
 from fundlake.sources.tables import Table, by_hash
 
@@ -45,6 +47,15 @@ def append_embeddings(
     return sum(table.append(embed(spread(part), text_column, model)).rows for part in parts)
 
 
+def embed_with_endpoint(pages: DataFrame, namespace: Namespace, endpoint: Endpoint, commits: int = 1) -> DataFrame:
+    """Chunk each document's newest parse, have a hosted model embed the new chunks, and return the stored rows."""
+    model = HostedEmbeddingModel(endpoint)
+    table = namespace.table(DOCUMENT_LAYER, table_for_model(EMBEDDED_CHUNKS.name, model))
+    chunks = DocumentStore(namespace).store_chunks(newest_pages(pages))
+    append_embeddings(chunks.withColumn("model", F.lit(model.name)), table, model, commits=commits)
+    return table.read()
+
+
 def unpack_replies(replies: DataFrame, vectors: Table, quarantine: Table) -> None:
     """Append the vectors of valid calls, each chunk's from its last one, and quarantine the other calls.
 

@@ -15,7 +15,7 @@ from fundlake.plans.documents.pages import newest_pages, page_quality, page_rows
 from fundlake.plans.replay import DEFAULT_CUTOFF
 from fundlake.runtime import concurrently
 from fundlake.sources.catalog import Namespace
-from fundlake.sources.documents import PageReader, parse_files, read_folder
+from fundlake.sources.documents import PageReader, parse_files, read_folder, read_pdf
 from fundlake.sources.landing import LandingZone
 from fundlake.sources.specs import FILES, PAGES
 
@@ -110,6 +110,14 @@ def pdf_parse_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.store_pages(LandingZone(spark, data_dir).read(FILES)).drop("parsed_at")
 
 
+def pdf_binary_text_extract(spark: SparkSession, data_dir: str, reader: PageReader = read_pdf) -> DataFrame:
+    """Open every document's bytes with a reader on the executors: a row per page, and one per file that failed."""
+    store = DocumentStore(Namespace.scratch(spark))
+    pages = store.store_pages(LandingZone(spark, data_dir).read(FILES), reader).drop("parsed_at")
+    failed = store.namespace.table(DOCUMENT_LAYER, FAILED_FILE_TABLE).read()
+    return pages.unionByName(failed, allowMissingColumns=True)
+
+
 def pdf_parse_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report whether each document parsed and into how many pages, and quarantine the failures."""
     parsed = parse_files(LandingZone(spark, data_dir).read(FILES))

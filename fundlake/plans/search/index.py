@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlake.operators.changes import change_feed
-from fundlake.operators.embedding import DEFAULT_MODEL, EmbeddingModel, embed
+from fundlake.operators.embedding import DEFAULT_MODEL, EmbeddingModel, embed, table_for_model
 from fundlake.plans.documents.pages import newest_pages
 from fundlake.plans.documents.store import DOCUMENT_LAYER, DocumentStore
 from fundlake.plans.replay import DEFAULT_CUTOFF
@@ -33,23 +33,25 @@ class VectorIndex:
 
     @classmethod
     def open(cls, namespace: Namespace, model: EmbeddingModel = DEFAULT_MODEL) -> "VectorIndex":
-        """The index in a namespace's document schema."""
+        """A model's index in a namespace's document schema."""
         partitioning = by_hash("source_path", namespace.buckets)
-        return cls(namespace.table(DOCUMENT_LAYER, "chunk_index", partitioning), model)
+        return cls(namespace.table(DOCUMENT_LAYER, table_for_model("chunk_index", model), partitioning), model)
 
-    def sync(self, chunks: DataFrame, sync_no: int, documents: DataFrame | None = None) -> None:
+    def sync(self, chunks: DataFrame, sync_no: int | None = None, documents: DataFrame | None = None) -> None:
         """Make the index hold exactly ``chunks``, embedding only those it lacks.
 
-        With ``documents``, a frame of ``source_path`` values, only their entries are compared. Changes are
-        worked out against what is stored, so a sync that was stopped can simply be run again.
+        ``sync_no`` defaults to one more than the greatest stored. With ``documents``, a frame of ``source_path``
+        values, only their entries are compared. Changes are worked out against what is stored, so a sync that
+        was stopped can simply be run again.
         """
         chunks = chunks.select(*ENTRY_COLUMNS)
-        if self.table.ensure(self._entries(chunks, sync_no)):
+        if self.table.ensure(self._entries(chunks, 1)):
+            sync_no = sync_no or self.table.read().selectExpr("zeroifnull(max(sync_no)) + 1").first()[0]
             changes = materialize(change_feed(self._stored_keys(documents), chunks, "chunk_id"))
             self.table.delete(changes.where("change_type = 'delete'"), ["chunk_id"])
             chunks = changes.where("change_type = 'insert'").drop("change_type")
         if not chunks.isEmpty():
-            self.table.append(self._entries(spread(chunks), sync_no))
+            self.table.append(self._entries(spread(chunks), sync_no or 1))
 
     def search(self, questions: DataFrame, k: int = HITS) -> DataFrame:
         """The ``k`` best passages for the text of each ``question``, embedded by the index's own model."""
@@ -82,7 +84,7 @@ def search_documents(
 ) -> DataFrame:
     """Parse, chunk and index files, then retrieve passages for the questions from the stored index."""
     store, index = DocumentStore(namespace), VectorIndex.open(namespace, model)
-    index.sync(store.store_chunks(store.store_pages(documents)), sync_no=1)
+    index.sync(store.store_chunks(store.store_pages(documents)))
     return index.search(questions)
 
 

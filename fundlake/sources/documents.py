@@ -1,5 +1,6 @@
 """Document files as a source of pages."""
 
+import importlib.util
 import io
 from collections.abc import Callable
 from urllib.parse import unquote, urlsplit
@@ -13,6 +14,7 @@ from fundlake.runtime import literal_rows, materialize, spread
 from fundlake.sources import files
 
 PDF_SUFFIX = ".pdf"
+PDF_SIGNATURE = b"%PDF-"
 PAGE_BREAK = "\f"
 
 # A reader takes a file's bytes and returns the text of its pages. It is pickled and called on the executors.
@@ -36,13 +38,19 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     return filled.unionByName(empty.withColumn("content", F.lit(b"")))
 
 
-def pypdf_reader() -> PageReader:
-    """A reader for files in PDF syntax. It needs the optional package pypdf here and on the executors."""
-    try:
-        from pypdf import PdfReader
-    except ImportError as error:
-        raise ImportError("Reading PDF syntax needs pypdf: install fundlake[pdf]") from error
-    return lambda content: [page.extract_text() for page in PdfReader(io.BytesIO(content)).pages]
+def read_pdf(content: bytes) -> list[str]:
+    """A ``PageReader`` for PDF syntax, through the optional package pypdf. Any other file is taken as a text layer."""
+    if not content.lstrip().startswith(PDF_SIGNATURE):
+        return content.decode().split(PAGE_BREAK)
+    pypdf = importlib.import_module("pypdf")
+    return [page.extract_text() for page in pypdf.PdfReader(io.BytesIO(content)).pages]
+
+
+def checked_pdf_reader() -> PageReader:
+    """``read_pdf``, for a job that should fail at once rather than report every PDF as unreadable."""
+    if importlib.util.find_spec("pypdf") is None:
+        raise ImportError("Reading PDF syntax needs pypdf here and on the executors: install fundlake[pdf]")
+    return read_pdf
 
 
 def _read_text_layers(documents: DataFrame) -> DataFrame:

@@ -1,13 +1,5 @@
-"""A hosted embedding model: calling it from the executors, and reading its stored replies."""
+"""Stored calls to an embedding model as a source of vectors."""
 
-import json
-import time
-import urllib.error
-import urllib.request
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field
-
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,54 +8,6 @@ from fundlake.functions.payloads import HTTP_OK, body_field, parse_body
 
 # The keys under which a reply may hold its vectors; the first one present counts.
 VECTOR_KEYS = ("predictions", "data", "outputs")
-RETRIED_STATUSES = (429, 500, 502, 503, 504)
-TIMEOUT_SECONDS = 60
-
-
-def post_json(url: str, headers: Mapping[str, str], payload: bytes) -> tuple[int, bytes]:
-    """Send one request and return the reply's status and body."""
-    request = urllib.request.Request(url, payload, {"Content-Type": "application/json", **headers})
-    try:
-        with urllib.request.urlopen(request, timeout=TIMEOUT_SECONDS) as reply:
-            return reply.status, reply.read()
-    except urllib.error.HTTPError as reply:
-        return reply.code, reply.read()
-
-
-@dataclass(frozen=True)
-class HostedModel:
-    """An ``EmbeddingModel`` behind an endpoint that speaks the MLflow scoring protocol.
-
-    Calls that the service turns away for the moment are repeated after a pause that doubles each time.
-    """
-
-    url: str
-    headers: Mapping[str, str] = field(default_factory=dict, repr=False)
-    retries: int = 4
-    first_pause_seconds: float = 1.0
-    post: Callable[[str, Mapping[str, str], bytes], tuple[int, bytes]] = post_json
-
-    def __call__(self, texts: list[str]) -> np.ndarray:
-        table = {"columns": ["input"], "data": [[text] for text in texts]}
-        reply = json.loads(self._send(json.dumps({"dataframe_split": table}).encode()))
-        key = next((key for key in VECTOR_KEYS if isinstance(reply, dict) and key in reply), None)
-        if key is None:
-            raise ValueError(f"The model's reply has none of the keys {VECTOR_KEYS}")
-        vectors = np.array(reply[key], dtype=np.float64)
-        if vectors.ndim != 2 or not np.isfinite(vectors).all():
-            raise ValueError(f"The model's {key} are not lists of finite numbers")
-        return vectors
-
-    def _send(self, payload: bytes) -> bytes:
-        status, body = self.post(self.url, self.headers, payload)
-        for retry in range(self.retries):
-            if status not in RETRIED_STATUSES:
-                break
-            time.sleep(self.first_pause_seconds * 2**retry)
-            status, body = self.post(self.url, self.headers, payload)
-        if status != HTTP_OK:
-            raise ConnectionError(f"The model answered with status {status}")
-        return body
 
 
 def parse_replies(replies: DataFrame) -> DataFrame:

@@ -42,6 +42,7 @@ JOBS = [
     pages.page_quality_report,
     chunks.chunk_length_summary,
     store.chunk_change_feed,
+    store.pdf_binary_text_extract,
     embeddings.chunk_embed_append,
     embeddings.embedding_response_unpack,
     embeddings.embedding_batch_plan,
@@ -83,3 +84,22 @@ def test_job_matches_its_definition(spark, data_dir, job):
     assert_matches_definition(result, job.__name__, data_dir)
     plan = executed_plan(result)
     assert not [node for node in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython") if node in plan]
+
+
+JOBS_WITH_HOT_KEYS = [
+    assets.asset_composition,
+    valuation.portfolio_value_asof,
+    valuation.customer_portfolio_summary,
+    popularity.customer_etf_suggestions,
+    popularity.etf_coholding_neighbors,
+    quality.holdings_reference_check,
+    history.holdings_daily_changes,
+    reloads.trades_partition_replace,
+    reruns.cash_correction_upsert,
+    store.pdf_chunk_table,
+]
+
+
+@pytest.mark.parametrize("job", JOBS_WITH_HOT_KEYS, ids=lambda job: job.__name__)
+def test_the_plan_for_huge_tables_gives_the_same_rows(spark, odd_dir, nothing_is_small, job):
+    assert_matches_definition(job(spark, odd_dir), job.__name__, odd_dir)

@@ -1,6 +1,8 @@
 """The document job on real folders, and embedding with replaceable models."""
 
 import json
+import sys
+from types import SimpleNamespace
 
 import pytest
 
@@ -8,9 +10,8 @@ from fundlake.operators.embedding import HashingModel, embed, text_column_of
 from fundlake.plans.documents.embeddings import append_embeddings, unpack_replies
 from fundlake.plans.documents.pages import parse_outcomes
 from fundlake.plans.documents.store import DOCUMENT_LAYER, FAILED_FILE_TABLE, run_document_job, store_documents
-from fundlake.sources.documents import parse_files
+from fundlake.sources.documents import checked_pdf_reader, parse_files, read_pdf
 from fundlake.sources.landing import LandingZone
-from fundlake.sources.model_service import HostedModel
 from fundlake.sources.specs import EMBEDDING_RESPONSES, FILES
 from tests.support.compare import assert_matches_definition, rows_of
 from tests.support.frames import at, frame
@@ -58,6 +59,22 @@ def test_a_reader_that_fails_on_one_file_stops_no_other(spark):
     ]
 
 
+def test_only_pdf_syntax_goes_to_the_pdf_library(monkeypatch):
+    def open_pdf(stream):
+        return SimpleNamespace(pages=[SimpleNamespace(extract_text=lambda: f"{len(stream.read())} bytes")])
+
+    # The library is optional, so a made-up one takes its place.
+    monkeypatch.setitem(sys.modules, "pypdf", SimpleNamespace(PdfReader=open_pdf))
+    assert read_pdf(b"%PDF-1.7\n\xe2") == ["10 bytes"]
+    assert read_pdf(b"one\fabout %PDF-1.7") == ["one", "about %PDF-1.7"]
+
+
+def test_a_job_on_pdf_syntax_fails_early_without_the_library(monkeypatch):
+    monkeypatch.setitem(sys.modules, "pypdf", None)
+    with pytest.raises(ImportError, match="needs pypdf"):
+        checked_pdf_reader()
+
+
 def test_the_text_column_is_the_named_one_else_input_else_text(spark):
     df = frame(spark, "text string, input string, body string", [])
     assert [text_column_of(df, "body"), text_column_of(df, "x"), text_column_of(df.drop("input"))] == [
@@ -109,46 +126,3 @@ def test_invalid_replies_are_quarantined_once_with_a_reason(spark, namespace):
     assert rows_of(vectors.read()) == [("a", 0, [1.5])]
     reasons = ["failed call", "unknown format", "size mismatch", "bad number"]
     assert rows_of(quarantine.read(), "batch_id", "reason") == list(enumerate(reasons, start=1))
-
-
-def _hosted(*replies):
-    """A model whose made-up service gives these replies in turn, and the requests that it received."""
-    requests, pending = [], iter(replies)
-
-    def post(url, headers, payload):
-        requests.append(json.loads(payload))
-        return next(pending)
-
-    return HostedModel("https://model.example", retries=1, first_pause_seconds=0, post=post), requests
-
-
-def test_a_hosted_model_retries_a_busy_service():
-    model, requests = _hosted((429, b""), (200, b'{"outputs": [[0]], "data": [["1", 2]]}'))
-    assert model(["text"]).tolist() == [[1.0, 2.0]]
-    assert requests == [{"dataframe_split": {"columns": ["input"], "data": [["text"]]}}] * 2
-
-
-@pytest.mark.parametrize(
-    ("replies", "complaint"),
-    [
-        ([(401, b"")], "status 401"),
-        ([(503, b""), (503, b"")], "status 503"),
-        ([(200, b'{"vectors": [[1]]}')], "none of the keys"),
-        ([(200, b'{"data": [[null]]}')], "finite numbers"),
-    ],
-)
-def test_a_hosted_model_rejects_bad_replies(replies, complaint):
-    with pytest.raises((ConnectionError, ValueError), match=complaint):
-        _hosted(*replies)[0](["text"])
-
-
-def test_a_hosted_model_is_called_from_the_executors(spark):
-    def lengths(url, headers, payload):
-        texts = json.loads(payload)["dataframe_split"]["data"]
-        return 200, json.dumps({"predictions": [[len(text)] for (text,) in texts]}).encode()
-
-    texts = frame(spark, "text string", [("ab",), ("",), (None,), ("abcd",)])
-    assert rows_of(embed(texts, model=HostedModel("https://model.example", post=lengths))) == [
-        ("ab", [2.0]),
-        ("abcd", [4.0]),
-    ]
