@@ -16,7 +16,7 @@ from fundlake.plans.search.answers import answer_questions
 from fundlake.plans.search.index import VectorIndex
 from fundlake.plans.snapshots.grades import drawn_customers
 from fundlake.plans.snapshots.series import backfill_series, series_start
-from fundlake.runtime import literal_rows
+from fundlake.runtime import literal_rows, removing_steps
 from fundlake.session import build_session
 from fundlake.sources.catalog import SESSION_CATALOG, Namespace
 from fundlake.sources.documents import checked_pdf_reader
@@ -157,4 +157,6 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    options.run(spark or build_session(), options)
+    spark = spark or build_session()
+    with removing_steps(spark):
+        options.run(spark, options)

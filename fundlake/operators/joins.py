@@ -30,11 +30,16 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
 
 
 def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
-    """Give each key salts in proportion to its rows, and repeat its lookup rows once per salt."""
+    """Give each key salts in proportion to its rows, and repeat its lookup rows once per salt.
+
+    Rows with a null key match nothing, so they can take any salt.
+    """
     counts = materialize(rows.groupBy(*keys).agg(F.count("*").alias("_rows")))
     share = F.col("_rows") / counts.agg(F.sum("_rows")).first()[0]
     hot = F.broadcast(counts.select(*keys, F.ceil(share * SALT_SHARES).alias("_salts")).where("_salts > 1"))
     salts = F.coalesce("_salts", F.lit(1))
-    salted = rows.join(hot, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), salts))
+    keyless = F.expr(" OR ".join(f"`{key}` IS NULL" for key in keys))
+    salt = F.pmod(F.xxhash64(*rows.columns), F.when(keyless, SALT_SHARES).otherwise(salts))
+    salted = rows.join(hot, keys, "left").withColumn("_salt", salt)
     copies = lookup.join(hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.drop("_salts").join(copies.drop("_salts"), [*keys, "_salt"], how).drop("_salt")

@@ -57,6 +57,7 @@ class Limits:
 
 
 DEFAULT_LIMITS = Limits()
+ALWAYS_IN_TILES = Limits(broadcast_rows=0)
 
 
 class _Scorer:
@@ -114,6 +115,13 @@ def _split(table: pa.Table, column: str | None) -> dict[object, pa.Table]:
     return {table[column][at].as_py(): table[at:end] for at, end in zip(starts, [*starts[1:], len(table)])}
 
 
+def _few_enough_to_broadcast(queries: DataFrame, limits: Limits) -> pa.Table | None:
+    if limits.broadcast_rows == 0:
+        return None
+    head = queries.limit(limits.broadcast_rows + 1).toArrow()
+    return head if len(head) <= limits.broadcast_rows and head.nbytes <= limits.broadcast_bytes else None
+
+
 def _stream_past_queries(queries: pa.Table, items: DataFrame, search: Search, schema: StructType) -> DataFrame:
     shared = items.sparkSession.sparkContext.broadcast(queries)
 
@@ -179,9 +187,8 @@ def most_similar(
     schema = StructType([*described, queries.schema[search.query_id], StructField("score", DoubleType())])
     schema = schema.toNullable()
 
-    head = queries.limit(limits.broadcast_rows + 1).toArrow()
-    if len(head) <= limits.broadcast_rows and head.nbytes <= limits.broadcast_bytes:
-        hits = _stream_past_queries(head, items, search, schema)
+    if (few := _few_enough_to_broadcast(queries, limits)) is not None:
+        hits = _stream_past_queries(few, items, search, schema)
     else:
         hits = _meet_in_tiles(queries, items, search, schema, limits)
 

@@ -14,7 +14,7 @@ from fundlake.plans.profiles import RISK_PROFILE_NAMES
 ASSET_BANDS = {"under_10m": 10e6, "under_50m": 50e6, "under_100m": 100e6, "under_500m": 500e6}
 TOP_ASSET_BAND = "from_500m"
 
-CUSTOMER_DAY = ["bas_dd", "customer_id"]
+CUSTOMER_DAY = ["customer_id", "bas_dd"]
 AMOUNTS = ["cash_amt", "etf_eval_amt", "total_asset"]
 
 
@@ -49,7 +49,8 @@ def _pooled_etf_share() -> Column:
 def composition(silver: Silver) -> DataFrame:
     """Per customer and master day, the assets and the shares of cash and funds in them."""
     return customer_assets(silver).selectExpr(
-        *CUSTOMER_DAY,
+        "bas_dd",
+        "customer_id",
         "holding_cnt",
         *AMOUNTS,
         "try_divide(cash_amt, total_asset) AS cash_share",

@@ -21,7 +21,7 @@ def holder_estimates(holdings: DataFrame) -> DataFrame:
     Rows are sketched once; the totals are unions of those sketches. Theta sketches keep the smallest hashes,
     so an estimate depends only on who the holders are and not on the order or repetition of rows.
     """
-    groups = ["bas_month", "etf_code"]
+    groups = ["etf_code", "bas_month"]
     held = (
         holdings.dropna(subset=list(HOLDINGS.keys))
         .where("qty > 0")
@@ -29,7 +29,7 @@ def holder_estimates(holdings: DataFrame) -> DataFrame:
     )
     sketch = F.theta_sketch_agg(F.xxhash64("customer_id"), SKETCH_BITS).alias("holders")
     estimate = F.theta_sketch_estimate(F.theta_union_agg("holders", SKETCH_BITS)).alias("holder_est")
-    return spread_by(held, groups).groupBy(*groups).agg(sketch).cube(*groups).agg(estimate)
+    return spread_by(held, groups).groupBy(*groups).agg(sketch).cube("bas_month", "etf_code").agg(estimate)
 
 
 def cash_quantiles(cash: DataFrame) -> DataFrame:

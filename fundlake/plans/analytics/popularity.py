@@ -11,7 +11,7 @@ from fundlake.plans.lakehouse.silver import Silver
 from fundlake.plans.profiles import SEGMENT, with_default_profile
 from fundlake.runtime import materialize
 
-CUSTOMER_DAY = ["bas_dd", "customer_id"]
+CUSTOMER_DAY = ["customer_id", "bas_dd"]
 FUND_DAY = ["bas_dd", "etf_code"]
 
 

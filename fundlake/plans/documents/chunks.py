@@ -39,7 +39,7 @@ def length_summary(chunks: DataFrame) -> DataFrame:
         "avg(len) AS mean_len",
         "stddev_samp(len) AS std_len",
         "min(len) AS min_len",
-        *(f"percentile(len, {share / 100}) AS p{share}_len" for share in (25, 50, 75)),
+        *(f"percentile(len, array(0.25, 0.5, 0.75))[{at}] AS p{share}_len" for at, share in enumerate((25, 50, 75))),
         "max(len) AS max_len",
     )
 

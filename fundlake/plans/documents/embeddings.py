@@ -33,10 +33,12 @@ def append_embeddings(
     model: EmbeddingModel = DEFAULT_MODEL,
     text_column: str | None = "chunk_text",
     commits: int = 1,
+    callers: int | None = None,
 ) -> int:
     """Embed the chunks that the table lacks, append them, and return how many.
 
     The work is stored in ``commits`` equal parts, so a stop wastes the model's work on one part at most.
+    ``callers`` limits how many tasks call the model at once, for a service that a whole cluster would swamp.
     """
     if table.ensure(embed(chunks, text_column, model)):
         chunks = table.missing(chunks, ["chunk_id"])
@@ -44,15 +46,19 @@ def append_embeddings(
     if commits > 1:
         pending = Namespace.scratch(table.spark).table(DOCUMENT_LAYER, "pending", by_hash("chunk_id", commits))
         parts = [pending.read([bucket]) for bucket in sorted(pending.append(chunks).partitions)]
-    return sum(table.append(embed(spread(part), text_column, model)).rows for part in parts)
+    dealt = (part.repartition(callers) if callers else spread(part) for part in parts)
+    return sum(table.append(embed(part, text_column, model)).rows for part in dealt)
 
 
-def embed_with_endpoint(pages: DataFrame, namespace: Namespace, endpoint: Endpoint, commits: int = 1) -> DataFrame:
-    """Chunk each document's newest parse, have a hosted model embed the new chunks, and return the stored rows."""
+def embed_with_endpoint(pages: DataFrame, namespace: Namespace, endpoint: Endpoint, **options) -> DataFrame:
+    """Chunk each document's newest parse, have a hosted model embed the new chunks, and return the stored rows.
+
+    ``options`` go to ``append_embeddings``.
+    """
     model = HostedEmbeddingModel(endpoint)
     table = namespace.table(DOCUMENT_LAYER, table_for_model(EMBEDDED_CHUNKS.name, model))
     chunks = DocumentStore(namespace).store_chunks(newest_pages(pages))
-    append_embeddings(chunks.withColumn("model", F.lit(model.name)), table, model, commits=commits)
+    append_embeddings(chunks.withColumn("model", F.lit(model.name)), table, model, **options)
     return table.read()
 
 

@@ -1,8 +1,9 @@
 """Bronze: every landed row, unchanged, with a record of when and whence it was ingested."""
 
 from collections.abc import Mapping
+from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundlake.operators.stacking import stack
@@ -10,6 +11,25 @@ from fundlake.operators.stacking import stack
 INGESTION_COLUMNS = ("_ingestion_ts", "_bronze_source")
 DEFAULT_SOURCE = "landing"
 
+LOAD_COLUMN = "_load"
+BATCH_PREFIX = "batch-"
+
+
+def batch_load(started: datetime) -> str:
+    """The name of a batch run's load. These names sort by time."""
+    return f"{BATCH_PREFIX}{started.astimezone(UTC):%Y%m%dT%H%M%S.%f}"
+
+
+def arrival_load(batch_id: int) -> str:
+    """The name of a stream's load. A batch that is repeated after a failure gets the same name again."""
+    return f"arrival-{batch_id}"
+
+
+def loads_since(instant: datetime) -> Column:
+    """Whether a load may have begun at or after an instant. Only a batch run's name can rule that out."""
+    load = F.col(LOAD_COLUMN)
+    return ~load.startswith(BATCH_PREFIX) | (load >= batch_load(instant))
+
 
 def stamp_ingestion(rows: DataFrame, source: str = DEFAULT_SOURCE) -> DataFrame:
     """Add the ingestion metadata."""

@@ -16,18 +16,18 @@ VIEWS = (PORTFOLIO_VIEW, ALLOCATION_VIEW, MARKET_VIEW)
 PORTFOLIO_SQL = """
 WITH quotes AS (
     SELECT bas_dd, isu_cd AS etf_code, listed.isu_nm AS etf_name, listed.idx_ind_nm, traded.tdd_clsprc
-    FROM {etf_master} AS listed FULL JOIN {etf_trades} AS traded USING (bas_dd, isu_cd)
+    FROM {etf_master} AS listed FULL JOIN {etf_trades} AS traded USING (isu_cd, bas_dd)
 ), positions AS (
     SELECT bas_dd, customer_id, etf_code, etf_name, idx_ind_nm, qty, tdd_clsprc,
         qty * tdd_clsprc AS etf_eval_amt
-    FROM {customer_etf_portfolio} AS holdings LEFT JOIN quotes USING (bas_dd, etf_code)
+    FROM {customer_etf_portfolio} AS holdings LEFT JOIN quotes USING (etf_code, bas_dd)
 )
 SELECT bas_dd, customer_id, customer_grade, risk_profile_level, risk_profile_name, cash_amt,
     etf_code, etf_name, idx_ind_nm, qty, tdd_clsprc, etf_eval_amt,
     zeroifnull(cash_amt) + zeroifnull(etf_eval_amt) AS est_total_asset
 FROM {customer_master} AS customers
-LEFT JOIN positions USING (bas_dd, customer_id)
-LEFT JOIN {customer_cash_portfolio} AS cash USING (bas_dd, customer_id)
+LEFT JOIN positions USING (customer_id, bas_dd)
+LEFT JOIN {customer_cash_portfolio} AS cash USING (customer_id, bas_dd)
 """
 
 # Sums over the portfolio view, so cash counts once per holding. The asset reports count it once.

@@ -2,14 +2,14 @@
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlake.plans.lakehouse import gold
-from fundlake.plans.lakehouse.bronze import DEFAULT_SOURCE, stamp_ingestion
+from fundlake.plans.lakehouse.bronze import DEFAULT_SOURCE, LOAD_COLUMN, batch_load, loads_since, stamp_ingestion
 from fundlake.plans.lakehouse.load_log import LoadLog
 from fundlake.plans.lakehouse.silver import Silver, on_days, to_silver
 from fundlake.runtime import concurrently, literal_rows
@@ -37,9 +37,10 @@ class Lakehouse:
     def spark(self) -> SparkSession:
         return self.namespace.spark
 
-    def bronze_table(self, spec: TableSpec, load: str = "batch") -> Table:
-        """A bronze table. Writes go to the partition ``load``, which lets a stream replace a repeated batch."""
-        return self.namespace.table("bronze", spec.name, Partitioning("_load", sql_text(load), gather=False))
+    def bronze_table(self, spec: TableSpec, load: str | None = None) -> Table:
+        """A bronze table, with one partition per load. Writes go to the named load, else to a new one."""
+        by_load = Partitioning(LOAD_COLUMN, sql_text(load or batch_load(datetime.now(UTC))), gather=False)
+        return self.namespace.table("bronze", spec.name, by_load)
 
     def silver_table(self, spec: TableSpec) -> Table:
         """A silver table."""
@@ -113,8 +114,10 @@ class Lakehouse:
                     log.record("gold", view, partial(self.publish, view))
 
     def _ingested(self, spec: TableSpec, since: datetime | None) -> DataFrame:
-        rows = self.bronze_table(spec).read()
-        return rows if since is None else rows.where(F.col("_ingestion_ts") >= since)
+        bronze = self.bronze_table(spec)
+        if since is None:
+            return bronze.read()
+        return bronze.read(loads_since(since)).where(F.col("_ingestion_ts") >= since)
 
     def _read_silver(self, spec: TableSpec, days: Sequence[str] | None) -> DataFrame:
         return on_days(self.silver_table(spec).read(None if days is None else day_partitions(days)), days)

@@ -5,6 +5,7 @@ import secrets
 from collections.abc import Callable
 from datetime import UTC, datetime
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundlake.runtime import literal_rows
@@ -59,5 +60,5 @@ class LoadLog:
         latest = succeeded.groupBy("table_name").agg(F.max("start_ts"))
         return {name: started.astimezone(UTC) for name, started in latest.collect()}
 
-    def _rows(self):
+    def _rows(self) -> DataFrame:
         return literal_rows(self.namespace.spark, self._entries, TASK_RUNS.schema)

@@ -18,7 +18,7 @@ MISSING = -1e30
 
 def grade_features(silver: Silver) -> DataFrame:
     """Each master row's grade, and as ``features`` its age, seniority and same-day cash and holdings."""
-    silver, key = silver.on_master_days(), ["bas_dd", "customer_id"]
+    silver, key = silver.on_master_days(), ["customer_id", "bas_dd"]
     positions = (
         silver.holdings.where("qty > 0")
         .groupBy(*key)

@@ -16,9 +16,6 @@ from fundlake.sources.specs import QUESTIONS
 
 ANSWER_TABLE = "answers"
 
-# The number of tasks that call the model, and so the most requests that its service sees at once.
-CONCURRENT_CALLS = 8
-
 STATUS_SQL = """
     CASE WHEN blank THEN 'no question'
          WHEN size(hits) = 0 THEN 'no passages'
@@ -28,22 +25,21 @@ STATUS_SQL = """
 
 
 def answer_questions(
-    questions: DataFrame,
-    hits: DataFrame,
-    model: LanguageModel = quoting_model,
-    concurrent_calls: int = CONCURRENT_CALLS,
+    questions: DataFrame, hits: DataFrame, model: LanguageModel = quoting_model, callers: int | None = None
 ) -> DataFrame:
     """One row per question: its ``status``, ``answer``, the ``sources`` that it cites and the model's ``error``.
 
     An answer is 'grounded' if it cites passages, and only ones that it was given. Questions that recur with
     the same passages share one call, and the model is not called for a blank question or without passages.
+    ``callers`` limits how many tasks call the model at once; by default there is one per core.
     """
     asked = with_hits(questions.select("question_id", "question"), hits).withColumn("blank", strip("question") == "")
     prompt_id = "if(blank OR size(hits) = 0, NULL, sha2(to_json(struct(question, hits.chunk_text)), 256))"
     asked = materialize(asked.withColumn("prompt_id", F.expr(prompt_id)))
 
     prompts = asked.where("prompt_id IS NOT NULL").selectExpr("prompt_id", "question", "hits.chunk_text AS passages")
-    replies = write_answers(prompts.distinct().repartition(concurrent_calls, "prompt_id"), model)
+    callers = callers or questions.sparkSession.sparkContext.defaultParallelism
+    replies = write_answers(prompts.distinct().repartition(callers, "prompt_id"), model)
     replies = materialize(replies.select("prompt_id", "answer", "error"))
 
     numbers = F.array_distinct(F.regexp_extract_all("answer", F.lit(CITATION)))

@@ -16,7 +16,7 @@ from fundlake.operators.clustering import fit_centres
 from fundlake.operators.joins import lookup_join
 from fundlake.operators.matrices import from_matrix, to_matrix, unit_rows
 from fundlake.operators.ranking import top_k
-from fundlake.operators.similarity import SCORE_UNITS, SCORES_AT_ONCE, Search, most_similar
+from fundlake.operators.similarity import ALWAYS_IN_TILES, SCORE_UNITS, SCORES_AT_ONCE, Search, most_similar
 from fundlake.plans.documents.store import DOCUMENT_LAYER
 from fundlake.plans.search.retrieval import HITS, stored_chunks, stored_questions
 from fundlake.runtime import materialize
@@ -153,7 +153,8 @@ class CellIndex:
         """About each indexed chunk's ``k`` best chunks in other documents."""
         members = self.members.read()
         visits = _visit(_as_queries(members), *self._cells_and_visits(k), avoid_own_document=True)
-        hits = most_similar(visits, _without_surplus_copies(members, k), replace(RELATED, k=k, within="cell_id"))
+        search = replace(RELATED, k=k, within="cell_id")
+        hits = most_similar(visits, _without_surplus_copies(members, k), search, ALWAYS_IN_TILES)
         return hits.selectExpr("asking_id AS chunk_id", "hit_rank", "chunk_id AS related_chunk_id", "score")
 
     def _cells_and_visits(self, k: int) -> tuple[pa.Table, int]:

@@ -3,8 +3,9 @@
 import math
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import cache
 from typing import Any, TypeVar
 
@@ -14,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from fundlake.sources import files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # Sizes of input: too little to repay a task; what a task or two read alone, however many cores wait; and the
@@ -25,6 +28,9 @@ BUSY_CORE_BYTES = 32 << 20
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# The folders that ``materialize`` has created in this process, oldest first.
+_own_steps: list[str] = []
+
 
 @cache
 def _local_folder() -> tempfile.TemporaryDirectory:
@@ -53,10 +59,26 @@ def materialize(df: DataFrame) -> DataFrame:
     The copy outlives any executor, and Spark knows its true size when it decides whether to broadcast it.
     """
     path = new_folder(df.sparkSession, "step")
-    df.write.parquet(path)
+    df.write.parquet(path, mode="errorifexists")
+    _own_steps.append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def removing_steps(spark: SparkSession) -> Iterator[None]:
+    """At the end of the block, remove what ``materialize`` stored during it, in any thread.
+
+    Put it around a whole job: results that were not written or collected by then cannot be read afterwards.
+    """
+    earlier = len(_own_steps)
+    try:
+        yield
+    finally:
+        while len(_own_steps) > earlier:
+            system, location = files.locate(spark, _own_steps.pop())
+            system.delete(location, True)
+
+
 def estimated_bytes(df: DataFrame) -> int:
     """The optimiser's estimate of the size of ``df``. It starts no job."""
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

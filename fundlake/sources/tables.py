@@ -100,13 +100,15 @@ class Table:
             self.spark.catalog.recoverPartitions(self.name)
         return existed
 
-    def read(self, partitions: Collection | None = None) -> DataFrame:
-        """The stored rows, of all partitions or of the given ones."""
+    def read(self, partitions: Collection | Column | None = None) -> DataFrame:
+        """The stored rows: of all partitions, of the listed ones, or of those that meet a condition."""
         if not self.spark.catalog.tableExists(self.name):
             self.ensure(self.spark.read.parquet(self.path))
         self.spark.catalog.refreshTable(self.name)
         rows = self.spark.table(self.name)
-        if partitions is not None:
+        if isinstance(partitions, Column):
+            rows = rows.where(partitions)
+        elif partitions is not None:
             rows = rows.where(F.col(self.partitioning.column).isin(list(partitions)))
         return rows.drop(self.partitioning.column) if self._derives_partition else rows
 
@@ -140,6 +142,8 @@ class Table:
         Given the ``raw`` rows that they were cleaned from, finding those partitions scans a single column.
         """
         partitions = self.partitions_of(rows if raw is None else raw) if self.partitioning else None
+        if partitions:
+            self._register(partitions)
         return rows.join(self.read(partitions).select(*keys), list(keys), "left_anti").select(*rows.columns)
 
     def insert_missing(self, rows: DataFrame, keys: Sequence[str], raw: DataFrame | None = None) -> Written:
@@ -195,6 +199,11 @@ class Table:
             return cluster_for_write(rows, self.partitioning.column)
         return rows
 
+    def _register(self, partitions: Collection) -> None:
+        """Make the catalog know partitions, since a stopped write may have left files in some that it does not."""
+        named = " ".join(f"PARTITION ({self.partitioning.column} = {sql_text(value)})" for value in partitions)
+        self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {named}")
+
     def _empty_partition(self, value: object) -> None:
         """Overwrite with no rows. Dropping the partition would leave its files for ``ensure`` to adopt."""
         partition = f"{self.partitioning.column} = {sql_text(value)}"

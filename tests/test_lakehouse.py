@@ -1,5 +1,7 @@
 """The lakehouse job: its log, its recovery after a failure, and reports on what it stored."""
 
+from pathlib import Path
+
 import pytest
 
 from fundlake.plans.analytics.assets import composition
@@ -10,6 +12,7 @@ from fundlake.plans.lakehouse.layers import Lakehouse, run_lakehouse
 from fundlake.plans.lakehouse.load_log import LoadLog
 from fundlake.plans.lakehouse.reruns import apply_cash_corrections
 from fundlake.plans.operations.reports import failures, runs
+from fundlake.sources import files
 from fundlake.sources.landing import LandingZone, loaded_before
 from fundlake.sources.specs import CASH, HOLDINGS, LAKEHOUSE_TABLES
 from tests.support.compare import assert_matches_definition, assert_same_rows, rows_of
@@ -82,6 +85,18 @@ def test_a_rerun_completes_what_a_failed_run_left(spark, namespace, zone, monkey
     assert rows_of(failed) == [("silver", "ZeroDivisionError", True)]
 
 
+def test_silver_opens_only_the_bronze_files_of_new_loads(namespace, zone):
+    lakehouse, options = Lakehouse(namespace), {"tables": [CASH.name], "layers": ["bronze", "silver"]}
+    land(zone, CASH, [("a", "2026-01-01", None, "local", 1)])
+    lakehouse.run(zone, **options)
+    (merged,) = Path(files.path_part(zone.spark, lakehouse.bronze_table(CASH).path)).rglob("*.parquet")
+    # Deliberately corrupted, so that opening the file again would fail the run.
+    merged.write_text("no Parquet")
+    land(zone, CASH, [("b", "2026-01-02", None, "local", 2)])
+    lakehouse.run(zone, **options)
+    assert rows_of(lakehouse.silver().cash, "customer_id") == [("a",), ("b",)]
+
+
 def test_one_missing_folder_does_not_hold_up_the_other_tables(namespace, zone):
     land(zone, CASH, [("a", "2026-01-01", None, "local", 1)])
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):

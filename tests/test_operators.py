@@ -57,8 +57,9 @@ def test_a_lookup_join_gives_the_rows_of_a_plain_join(spark, monkeypatch, exceed
     assert joins.lookup_join(left.limit(0), lookup, ["key"], how).isEmpty()
 
 
-def test_salting_shares_a_hot_key_between_tasks(spark, many_ranges, nothing_is_small):
-    rows = spark.range(90_000).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
+@pytest.mark.parametrize("hot_key", ["0", "NULL"])
+def test_salting_shares_a_hot_key_between_tasks(spark, many_ranges, nothing_is_small, hot_key):
+    rows = spark.range(90_000).selectExpr("id", f"if(id % 3 = 0, {hot_key}, id) AS key")
     joined = joins.lookup_join(rows, spark.range(90_000).selectExpr("id AS key", "-id AS name"), ["key"])
     loads = [count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(loads) == 90_000 and len(loads) > 3 and max(loads) < 1.1 * min(loads)

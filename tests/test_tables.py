@@ -8,7 +8,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from fundlake.runtime import CHECKPOINT_SETTING, few_values, materialize, shared_folder
+from fundlake.runtime import CHECKPOINT_SETTING, few_values, materialize, removing_steps, shared_folder
 from fundlake.sources import files
 from fundlake.sources.catalog import Namespace
 from fundlake.sources.specs import CASH
@@ -39,6 +39,14 @@ def test_insert_only_merge_never_changes_a_known_key(spark, table):
     assert rows_of(table.read()) == [(FIRST, "a", 1), (FIRST, "b", 1), (SECOND, "c", 2)]
 
 
+def test_files_of_a_write_that_stopped_before_telling_the_catalog_are_not_doubled(spark, table):
+    rows = frame(spark, SCHEMA, [(FIRST, "a", 1), (SECOND, "b", 1)])
+    table.ensure(rows)
+    rows.where("id = 'a'").write.parquet(f"{table.path}/{BY_DAY.column}={FIRST}")
+    assert table.insert_missing(rows, KEYS).rows == 1
+    assert rows_of(table.read()) == rows_of(rows)
+
+
 def test_upsert_rewrites_only_the_partitions_it_touches(spark, table):
     def first_day_files():
         return rows_of(table.read([FIRST]).select(F.input_file_name()))
@@ -149,6 +157,14 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(spark.conf.get(CHECKPOINT_SETTING) in path for path in stored.inputFiles())
 
 
+def test_a_job_removes_its_own_intermediate_results_only(spark):
+    earlier = materialize(spark.range(3))
+    with removing_steps(spark):
+        own_files = materialize(spark.range(3)).inputFiles()
+    assert own_files and not any(files.exists(spark, path) for path in own_files)
+    assert earlier.count() == 3
+
+
 def test_only_a_local_session_may_lack_a_shared_folder():
     def session(master):
         return SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
