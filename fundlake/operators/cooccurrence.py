@@ -1,13 +1,14 @@
 """Which items share the most members.
 
-The counts are the product of the member-by-item matrix with its transpose. It is computed tile by tile:
-items are numbered and cut into blocks, and a member contributes two short lists to each tile they touch. So
-a member of very many items is spread over many tasks instead of being expanded into pairs, the members of a
-popular item are spread over shards, and only each tile's few best pairs ever become rows.
+The counts are the sparse product of the member-by-item matrix with its transpose. It is cut into tiles of about
+equal work: a band of items against a block of partners. A member sends one list of items and one of partners to
+each tile they touch, the tile is summed inside a task, and only each item's few best partners become rows.
+
+A member of very many items touches many tiles. An item with too much work for one band is shared between several,
+each with some of its members; it passes on all its partial counts, for Spark to add up.
 """
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,99 +17,79 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundlake.operators.joins import lookup_join
-from fundlake.operators.ranking import number_rows, top_k
+from fundlake.operators.ranking import top_k
 from fundlake.runtime import materialize
 
-BLOCK_ITEMS = 512
-MEMBERS_AT_ONCE = 4096
-SHARD_MEMBERSHIPS = 100_000
-MAX_SHARDS = 256
-
-
-def _indicators(offsets: pa.Array, width: int) -> np.ndarray:
-    matrix = np.zeros((len(offsets), width), np.float32)
-    matrix[pc.list_parent_indices(offsets).to_numpy(), pc.list_flatten(offsets).to_numpy()] = 1
-    return matrix
-
-
-def _count_shards(tiles: DataFrame, width: int) -> DataFrame:
-    """Per tile and shard, the non-zero cells of the partial count matrix."""
-
-    def count(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((width, width))
-        for batch in batches:
-            for at in range(0, len(batch), MEMBERS_AT_ONCE):
-                part = batch.slice(at, MEMBERS_AT_ONCE)
-                counts += _indicators(part["rows"], width).T @ _indicators(part["columns"], width)
-        cells = np.flatnonzero(counts)
-        sparse = {"cells": [cells.astype(np.int32)], "counts": [counts.ravel()[cells].astype(np.int64)]}
-        yield pa.record_batch({"row_block": [key[0]], "column_block": [key[1]], **sparse})
-
-    schema = "row_block bigint, column_block bigint, cells array<int>, counts array<bigint>"
-    return tiles.groupBy("row_block", "column_block", "shard").applyInArrow(count, schema)
-
-
-def _best_of_tiles(shards: DataFrame, width: int, k: int) -> DataFrame:
-    """Per tile, each item's ``k`` best partners in it. Only one of two mirrored tiles exists; it serves both."""
-
-    def best(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((width, width), np.int64)
-        for batch in batches:
-            np.add.at(counts.ravel(), batch["cells"].flatten().to_numpy(), batch["counts"].flatten().to_numpy())
-        first_row, first_column = (block.as_py() * width for block in key)
-        views = [(counts, first_row, first_column)]
-        if first_row == first_column:
-            np.fill_diagonal(counts, 0)
-        else:
-            views.append((counts.T, first_column, first_row))
-        for view, first_item, first_partner in views:
-            partners = np.argsort(-view, axis=1, kind="stable")[:, :k]
-            shared = np.take_along_axis(view, partners, axis=1)
-            found = shared > 0
-            yield pa.record_batch(
-                {
-                    "position": first_item + found.nonzero()[0],
-                    "partner_position": first_partner + partners[found],
-                    "shared_cnt": shared[found],
-                }
-            )
-
-    schema = "position bigint, partner_position bigint, shared_cnt bigint"
-    return shards.groupBy("row_block", "column_block").applyInArrow(best, schema)
+# The additions that a tile aims at, the longest list of partners in a row, and the tiles per task.
+TILE_WORK = 2_000_000
+BLOCK_ITEMS = 10_000
+TILES_PER_TASK = 32
+
+
+def _tile_counts(tile: pa.Table, k: int) -> pa.Table:
+    """Sum a tile. Items are numbered in their own order, so a stable sort by count also settles the ties."""
+    own, partners = pc.list_flatten(tile["items"]).combine_chunks(), tile["partners"].combine_chunks()
+    names = pc.unique(pa.chunked_array([own.field("item"), partners.flatten()])).sort()
+    own_numbers = pc.index_in(own.field("item"), names).to_numpy().astype(np.int64)
+    numbered = pa.ListArray.from_arrays(partners.offsets, pc.index_in(partners.values, names))
+    met = numbered.take(pc.list_parent_indices(tile["items"]).combine_chunks())
+
+    cells = np.repeat(own_numbers * len(names), met.value_lengths()) + met.flatten().to_numpy()
+    cells, counts = np.unique(cells, return_counts=True)
+    rows, columns = np.divmod(cells, len(names))
+    counts[rows == columns] = 0
+    best_first = np.lexsort((-counts, rows))
+    columns, counts = columns[best_first], counts[best_first]
+
+    rank = np.arange(len(rows)) - np.searchsorted(rows, rows)
+    is_partial = np.isin(rows, own_numbers[own.field("shares").to_numpy() > 1])
+    kept = (counts > 0) & ((rank < k) | is_partial)
+    return pa.table({"item": names.take(rows[kept]), "partner": names.take(columns[kept]), "count": counts[kept]})
 
 
 def top_partners(
-    memberships: DataFrame,
-    member: str,
-    item: str,
-    k: int,
-    block_items: int = BLOCK_ITEMS,
-    shard_memberships: int = SHARD_MEMBERSHIPS,
+    memberships: DataFrame, member: str, item: str, k: int, block_items: int = BLOCK_ITEMS, tile_work: int = TILE_WORK
 ) -> DataFrame:
     """For each item, exactly the ``k`` others that share the most members with it, ties by ascending item.
 
     ``memberships`` holds distinct pairs and is read several times. The result has the item, its
     ``member_cnt``, ``partner_rank``, ``partner``, ``partner_member_cnt`` and ``shared_cnt``.
     """
-    sizes = memberships.groupBy(item).agg(F.count("*").alias("member_cnt"))
-    items = materialize(number_rows(sizes, [item]).drop("group_size"))
-    slices = (
-        lookup_join(memberships, items, [item])
-        .groupBy(member, F.expr(f"position DIV {block_items}").alias("block"))
-        .agg(F.collect_list(F.expr(f"int(position % {block_items})")).alias("offsets"))
+    pairs = memberships.select(F.col(member).alias("member"), F.col(item).alias("item"))
+    items = materialize(
+        pairs.join(pairs.groupBy("member").agg(F.count("*").alias("degree")), "member")
+        .groupBy("item")
+        .agg(F.count("*").alias("member_cnt"), F.sum("degree").alias("work"), F.max("degree").alias("degree"))
     )
-    shards = min(math.ceil(memberships.count() / shard_memberships) or 1, MAX_SHARDS)
+    totals = items.selectExpr("sum(work)", "sum(member_cnt)", "max(degree)").first()
+    work, pair_cnt, degree = (total or 1 for total in totals)
+    cores = pairs.sparkSession.sparkContext.defaultParallelism
+    blocks = math.ceil(degree / block_items)
+    bands = max(math.ceil(max(work / blocks, pair_cnt) / tile_work), cores)
+
+    # The block of a partner that everybody has costs an addition per member, however many blocks there are.
+    shares = items.selectExpr("item", f"ceil(greatest(work / {blocks}, member_cnt) / {tile_work}) AS shares")
+    band = F.expr(f"pmod(xxhash64(item, pmod(xxhash64(member), shares)), {bands}) AS band")
+    block = F.expr(f"pmod(xxhash64(item), {blocks}) AS block")
     tiles = (
-        slices.toDF(member, "row_block", "rows")
-        .join(slices.toDF(member, "column_block", "columns"), member)
-        .where("row_block <= column_block")
-        .withColumn("shard", F.pmod(F.xxhash64(member), F.lit(shards)))
-        .drop(member)
+        lookup_join(pairs, shares, ["item"])
+        .groupBy("member", band)
+        .agg(F.collect_list(F.struct("item", "shares")).alias("items"))
+        .join(pairs.groupBy("member", block).agg(F.collect_list("item").alias("partners")), "member")
+        .drop("member")
+        .repartition(max(bands * blocks // TILES_PER_TASK, cores), "band", "block")
     )
-    candidates = _best_of_tiles(_count_shards(tiles, block_items), block_items, k)
-    best = top_k(candidates, ["position"], [F.desc("shared_cnt"), "partner_position"], k, "partner_rank")
+
+    def count(tile: pa.Table) -> pa.Table:
+        return _tile_counts(tile, k)
+
+    item_type = pairs.schema["item"].dataType.simpleString()
+    counts = tiles.groupBy("band", "block").applyInArrow(count, f"item {item_type}, partner {item_type}, count bigint")
+    shared = counts.groupBy("item", "partner").agg(F.sum("count").alias("shared_cnt"))
+    sizes = items.select("item", "member_cnt")
     return (
-        best.join(items, "position")
-        .join(items.toDF("partner", "partner_member_cnt", "partner_position"), "partner_position")
-        .select(item, "member_cnt", "partner_rank", "partner", "partner_member_cnt", "shared_cnt")
+        top_k(shared, ["item"], [F.desc("shared_cnt"), "partner"], k, "partner_rank")
+        .join(sizes, "item")
+        .transform(lookup_join, sizes.toDF("partner", "partner_member_cnt"), ["partner"])
+        .select(F.col("item").alias(item), "member_cnt", "partner_rank", "partner", "partner_member_cnt", "shared_cnt")
     )

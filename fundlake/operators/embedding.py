@@ -38,7 +38,7 @@ class HashingModel:
         }
         counts = np.zeros((len(texts), self.dimensions))
         for row, text_words in zip(counts, words):
-            np.add.at(row, [slots[word] for word in text_words if word], 1)
+            row += np.bincount([slots[word] for word in text_words if word], minlength=self.dimensions)
         return unit_rows(counts)
 
 

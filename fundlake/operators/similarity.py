@@ -124,6 +124,9 @@ def _few_enough_to_broadcast(queries: DataFrame, limits: Limits) -> pa.Table | N
 
 def _stream_past_queries(queries: pa.Table, items: DataFrame, search: Search, schema: StructType) -> DataFrame:
     shared = items.sparkSession.sparkContext.broadcast(queries)
+    if search.within:
+        scopes = items.sparkSession.createDataFrame(queries.select([search.within]))
+        items = items.join(F.broadcast(scopes), search.within, "left_semi").select(*items.columns)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorers = {scope: _Scorer(part, search) for scope, part in _split(shared.value, search.within).items()}

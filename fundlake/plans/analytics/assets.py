@@ -24,11 +24,10 @@ def customer_assets(silver: Silver) -> DataFrame:
     Missing amounts count 0. Holdings are summed per customer before they meet the master and the cash.
     """
     silver = silver.on_master_days()
-    prices = silver.trades.selectExpr("bas_dd", "isu_cd AS etf_code", "tdd_clsprc")
     invested = (
-        lookup_join(silver.holdings, prices, ["etf_code", "bas_dd"], "left")
+        lookup_join(silver.holdings, silver.prices, ["etf_code", "bas_dd"], "left")
         .groupBy(*CUSTOMER_DAY)
-        .agg(F.expr("count_if(qty > 0) AS holding_cnt"), F.expr("sum(qty * tdd_clsprc) AS etf_eval_amt"))
+        .agg(F.expr("count_if(qty > 0) AS holding_cnt"), F.expr("sum(qty * price) AS etf_eval_amt"))
     )
     return (
         silver.customers.join(silver.cash.select(*CUSTOMER_DAY, "cash_amt"), CUSTOMER_DAY, "left")

@@ -18,7 +18,8 @@ def price_summary(silver: Silver) -> DataFrame:
         "total_volume": total("acc_trdvol"),
         "total_value": total("acc_trdval"),
     }
-    summary = silver.trades.groupBy("isu_cd").agg(
+    trades = silver.trades_through("acc_trdval")
+    summary = trades.groupBy("isu_cd").agg(
         F.expr(f"max({quote}) FILTER (WHERE tdd_clsprc IS NOT NULL) AS quote"),
         *(measure.alias(name) for name, measure in measures.items()),
     )
@@ -32,7 +33,8 @@ def stability(silver: Silver) -> DataFrame:
     series = Window.partitionBy("isu_cd").orderBy("bas_dd")
     price = F.col("tdd_clsprc")
     return (
-        silver.trades.where(price > 0)
+        silver.trades_through("tdd_clsprc")
+        .where(price > 0)
         .withColumns(
             {
                 "daily_return": price / F.lag(price).over(series) - 1,

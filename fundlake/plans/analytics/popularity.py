@@ -43,15 +43,14 @@ def most_held(spark: SparkSession, gold_schema: str, k: int = 10) -> DataFrame:
 def holding_weights(silver: Silver) -> DataFrame:
     """Per master day and fund: holders, units, their value, and its share of the day's value in all funds."""
     silver = silver.on_master_days()
-    prices = silver.trades.selectExpr("bas_dd", "isu_cd AS etf_code", "tdd_clsprc")
     values = materialize(
         _open_positions(silver)
         .join(silver.customers, CUSTOMER_DAY, "left_semi")
         .groupBy(*FUND_DAY)
         .agg(F.count("*").alias("holder_cnt"), F.sum("qty").alias("total_qty"))
         .join(_fund_names(silver), FUND_DAY, "left")
-        .join(prices, FUND_DAY, "left")
-        .withColumn("etf_eval_amt", F.expr("zeroifnull(total_qty * tdd_clsprc)"))
+        .join(silver.prices, FUND_DAY, "left")
+        .withColumn("etf_eval_amt", F.expr("zeroifnull(total_qty * price)"))
         .select(*FUND_DAY, "etf_name", "holder_cnt", "total_qty", "etf_eval_amt")
     )
     day_values = values.groupBy("bas_dd").agg(F.sum("etf_eval_amt").alias("day_value"))

@@ -13,10 +13,6 @@ from fundlake.sources.catalog import Namespace
 SUMMARY_TABLE = "customer_portfolio_summary"
 
 
-def _known_prices(silver: Silver) -> DataFrame:
-    return silver.trades.selectExpr("isu_cd AS etf_code", "bas_dd", "tdd_clsprc AS price").dropna()
-
-
 def daily_values(silver: Silver) -> DataFrame:
     """Each customer's assets on every day with cash or holdings, at the last price and grade known by then.
 
@@ -24,7 +20,7 @@ def daily_values(silver: Silver) -> DataFrame:
     """
     fund_day, customer_day = ["etf_code", "bas_dd"], ["bas_dd", "customer_id"]
     held = silver.holdings.select(*fund_day).distinct()
-    prices = asof_join(held, _known_prices(silver), ["etf_code"], "bas_dd")
+    prices = asof_join(held, silver.prices, ["etf_code"], "bas_dd")
     amounts = (
         lookup_join(silver.holdings, prices, fund_day, "left")
         .selectExpr(*customer_day, "qty * price AS value", "price IS NULL AS unpriced")
@@ -58,7 +54,7 @@ def _latest_portfolios(silver: Silver) -> DataFrame:
     """
     position = ["customer_id", "etf_code"]
     listings = silver.funds.selectExpr("isu_cd AS etf_code", "bas_dd", "isu_nm AS etf_name")
-    names, prices = _latest(listings, "etf_code", "etf_name"), _latest(_known_prices(silver), "etf_code", "price")
+    names, prices = _latest(listings, "etf_code", "etf_name"), _latest(silver.prices, "etf_code", "price")
     entry = "struct(etf_code, etf_name, qty, price)"
     return (
         latest_rows(silver.holdings.select(*position, "bas_dd", "qty"), position, ["bas_dd"])

@@ -24,8 +24,8 @@ def chunk_pages(pages: DataFrame, sizes: ChunkSizes = DEFAULT_SIZES) -> DataFram
 
 
 def newest_chunks(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """The id and some columns of each embedded chunk's newest row. Other columns are never read."""
-    appended = LandingZone(spark, data_dir).read(EMBEDDED_CHUNKS).select("chunk_id", "chunked_at", *columns)
+    """The id and some columns or SQL expressions of each embedded chunk's newest row. No others are read."""
+    appended = LandingZone(spark, data_dir).read(EMBEDDED_CHUNKS).selectExpr("chunk_id", "chunked_at", *columns)
     return latest_rows(appended, ["chunk_id"], ["chunked_at"]).drop("chunked_at")
 
 
@@ -45,7 +45,7 @@ def length_summary(chunks: DataFrame) -> DataFrame:
 
 
 def chunk_length_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise the lengths of the embedded chunks, to judge the chunking settings."""
+    """Summarise the lengths of the embedded chunks, to assess the chunking settings."""
     return length_summary(newest_chunks(spark, data_dir, "chunk_char_len"))
 
 

@@ -21,9 +21,9 @@ READING_ORDER = ["source_file", "page_num", "source_path", "chunk_seq"]
 
 
 def plan_batches(chunks: DataFrame, size: int = TEXTS_PER_CALL) -> DataFrame:
-    """Each chunk's position ``rn`` in reading order and its ``batch_no``, both from 1, among those with text."""
-    with_text = chunks.where("chunk_text != ''").select(*READING_ORDER, "chunk_id")
-    numbered = number_rows(with_text, with_text.columns)
+    """Each chunk's position ``rn`` in reading order and its ``batch_no``, both from 1."""
+    order = [*READING_ORDER, "chunk_id"]
+    numbered = number_rows(chunks.select(*order), order)
     return numbered.selectExpr("chunk_id", "position AS rn", f"(position - 1) DIV {size} + 1 AS batch_no")
 
 
@@ -81,7 +81,8 @@ def unpack_replies(replies: DataFrame, vectors: Table, quarantine: Table) -> Non
 
 def embedding_batch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number all chunks with text in reading order and assign them to the model's batches."""
-    return plan_batches(newest_chunks(spark, data_dir, *READING_ORDER, "chunk_text"))
+    chunks = newest_chunks(spark, data_dir, *READING_ORDER, "chunk_text != '' AS has_text")
+    return plan_batches(chunks.where("has_text"))
 
 
 def chunk_embed_append(spark: SparkSession, data_dir: str, model: EmbeddingModel = DEFAULT_MODEL) -> DataFrame:

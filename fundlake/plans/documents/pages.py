@@ -1,4 +1,4 @@
-"""Pages: out of files, cleaned, and judged for how well they parsed."""
+"""Pages: out of files, cleaned, and checked for how well they parsed."""
 
 from datetime import datetime
 
@@ -47,11 +47,15 @@ def newest_pages(pages: DataFrame, before: datetime | None = None) -> DataFrame:
     return pages.dropDuplicates(page).join(wanted, page, "left_semi")
 
 
-def page_quality(pages: DataFrame) -> DataFrame:
+def page_lengths(pages: DataFrame) -> DataFrame:
+    """The pages with the ``length`` of their stripped text in place of the text."""
+    return pages.withColumn("length", F.length(strip("text"))).drop("text")
+
+
+def page_quality(lengths: DataFrame) -> DataFrame:
     """Per file name, in order: pages, empty pages and mean length. Many empty pages suggest a scan."""
     return (
-        pages.select("source_file", F.length(strip("text")).alias("length"))
-        .groupBy("source_file")
+        lengths.groupBy("source_file")
         .agg(
             F.expr("count(*) AS page_cnt"),
             F.expr("count_if(length = 0) AS empty_page_cnt"),
@@ -80,4 +84,4 @@ def page_paragraphs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report on the newest parse of every file, to spot documents that parsed badly."""
-    return page_quality(newest_pages(LandingZone(spark, data_dir).read(PAGES)))
+    return page_quality(newest_pages(page_lengths(LandingZone(spark, data_dir).read(PAGES))))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fundlake.operators.changes import change_feed
 from fundlake.operators.chunking import DEFAULT_SIZES, ChunkSizes
 from fundlake.plans.documents.chunks import chunk_pages, length_summary
-from fundlake.plans.documents.pages import newest_pages, page_quality, page_rows, parse_outcomes
+from fundlake.plans.documents.pages import newest_pages, page_lengths, page_quality, page_rows, parse_outcomes
 from fundlake.plans.replay import DEFAULT_CUTOFF
 from fundlake.runtime import concurrently
 from fundlake.sources.catalog import Namespace
@@ -91,7 +91,7 @@ def store_documents(
     pages = store.store_pages(documents, reader)
     chunks = store.store_chunks(pages)
     quality, lengths = store.overwrite(
-        {"page_quality": page_quality(pages), "chunk_lengths": length_summary(chunks)}
+        {"page_quality": page_quality(page_lengths(pages)), "chunk_lengths": length_summary(chunks)}
     )
     preview = chunks.orderBy("source_file", "page_num", "chunk_seq", "source_path").limit(PREVIEW_CHUNKS)
     return DocumentRun(pages, chunks, quality.orderBy("source_file"), lengths, preview)

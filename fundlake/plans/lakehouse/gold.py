@@ -73,7 +73,7 @@ def portfolio(silver: Silver) -> DataFrame:
         customer_cash_portfolio=silver.cash,
         customer_etf_portfolio=silver.holdings,
         etf_master=silver.funds,
-        etf_trades=silver.trades,
+        etf_trades=silver.trades_through("tdd_clsprc"),
     )
 
 

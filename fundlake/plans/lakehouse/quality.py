@@ -59,7 +59,7 @@ def unmatched_holdings(silver: Silver) -> DataFrame:
     """
     customer_day = ["customer_id", "bas_dd"]
     listed = silver.funds.selectExpr("isu_cd AS etf_code", "true AS listed").distinct()
-    priced = silver.trades.where("tdd_clsprc IS NOT NULL").selectExpr("isu_cd AS etf_code", "bas_dd", "true AS priced")
+    priced = silver.prices.selectExpr("etf_code", "bas_dd", "true AS priced")
     return (
         silver.holdings.select(*customer_day, "etf_code")
         .transform(lookup_join, listed, ["etf_code"], "left")

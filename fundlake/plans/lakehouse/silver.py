@@ -75,6 +75,16 @@ class Silver:
     def trades(self) -> DataFrame:
         return self.read(specs.TRADES, self.days)
 
+    def trades_through(self, column: str) -> DataFrame:
+        """The trades for a report that uses no column after this one, so that cleaning need not read those."""
+        return self.read(specs.TRADES.through(column), self.days)
+
+    @cached_property
+    def prices(self) -> DataFrame:
+        """The known closing prices: ``etf_code``, ``bas_dd`` and ``price``."""
+        closes = self.trades_through("tdd_clsprc").where("tdd_clsprc IS NOT NULL")
+        return closes.selectExpr("isu_cd AS etf_code", "bas_dd", "tdd_clsprc AS price")
+
     def on_master_days(self) -> "Silver":
         """For reports that join to the same day's customer master: skip the days that cannot match.
 

@@ -1,5 +1,5 @@
 -- The records of each day's final pages as JSON, or fallback records for a requested day without any.
-WITH calls AS {{judged_responses}},
+WITH calls AS {{checked_responses}},
 final_pages AS (
     SELECT bas_dd, page_no, json_extract(try_cast(body AS JSON), '$.OutBlock_1[*]') AS records
     FROM calls

@@ -79,7 +79,7 @@ def _as_queries(chunks: DataFrame) -> DataFrame:
 def _visits_needed(members: DataFrame, cells: pa.Table) -> int:
     """Double the cells that trial chunks visit until they find nearly what an exact search finds for them.
 
-    Hits are judged by score, not by id, so that a crowd of near copies does not call for visiting all its cells.
+    Hits are compared by score, not by id, so that a crowd of near copies does not call for visiting all its cells.
     """
     sample = members.orderBy(F.xxhash64("chunk_id"), "chunk_id").limit(TRIAL_QUERIES)
     trials = members.sparkSession.createDataFrame(_as_queries(sample).toArrow())

@@ -41,17 +41,20 @@ class VectorIndex:
         """Make the index hold exactly ``chunks``, embedding only those it lacks.
 
         ``sync_no`` defaults to one more than the greatest stored. With ``documents``, a frame of ``source_path``
-        values, only their entries are compared. Changes are worked out against what is stored, so a sync that
-        was stopped can simply be run again.
+        values, only their entries are compared. Changes are worked out on the keys alone, against what is
+        stored, so a sync that was stopped can simply be run again.
         """
         chunks = chunks.select(*ENTRY_COLUMNS)
         if self.table.ensure(self._entries(chunks, 1)):
             sync_no = sync_no or self.table.read().selectExpr("zeroifnull(max(sync_no)) + 1").first()[0]
-            changes = materialize(change_feed(self._stored_keys(documents), chunks, "chunk_id"))
+            stored = self._stored_keys(documents)
+            changes = materialize(change_feed(stored, chunks.select(*stored.columns), "chunk_id"))
             self.table.delete(changes.where("change_type = 'delete'"), ["chunk_id"])
-            chunks = changes.where("change_type = 'insert'").drop("change_type")
-        if not chunks.isEmpty():
-            self.table.append(self._entries(spread(chunks), sync_no or 1))
+            inserted = changes.where("change_type = 'insert'")
+            if inserted.isEmpty():
+                return
+            chunks = chunks.join(inserted, "chunk_id", "left_semi")
+        self.table.append(self._entries(spread(chunks), sync_no or 1))
 
     def search(self, questions: DataFrame, k: int = HITS) -> DataFrame:
         """The ``k`` best passages for the text of each ``question``, embedded by the index's own model."""

@@ -1,7 +1,7 @@
 """Names, schemas and keys of the input tables."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 
 @dataclass(frozen=True, eq=False)
@@ -22,6 +22,12 @@ class TableSpec:
     def schema(self) -> str:
         return ", ".join(f"{name} {data_type}" for name, data_type in self.columns.items())
 
+    def through(self, last: str) -> "TableSpec":
+        """The table without its values after ``last``. Ties go by column order, so the others stay as they are."""
+        names = list(self.columns)
+        kept = {*names[: names.index(last) + 1], *self.keys, "load_ts"}
+        return replace(self, columns={name: self.columns[name] for name in names if name in kept})
+
 
 LOAD_COLUMNS = {"load_ts": "timestamp", "source_sys": "string"}
 

@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 from fundlake.runtime import SINGLE_TASK_BYTES, estimated_bytes, materialize
 from fundlake.sources import files
 
+# Snapshot keys compress so well that Spark would broadcast many millions of them. Sorting instead costs little,
+# as choosing one row per key has already shuffled and sorted the other side.
+STORED_KEYS_JOIN = "merge"
+
 # A partition is worth rewriting when it has this many files and they are smaller than this on average.
 COMPACT_FILES = 4
 COMPACT_FILE_BYTES = 4 << 20
@@ -144,7 +148,8 @@ class Table:
         partitions = self.partitions_of(rows if raw is None else raw) if self.partitioning else None
         if partitions:
             self._register(partitions)
-        return rows.join(self.read(partitions).select(*keys), list(keys), "left_anti").select(*rows.columns)
+        stored = self.read(partitions).select(*keys).hint(STORED_KEYS_JOIN)
+        return rows.join(stored, list(keys), "left_anti").select(*rows.columns)
 
     def insert_missing(self, rows: DataFrame, keys: Sequence[str], raw: DataFrame | None = None) -> Written:
         """Insert-only merge of rows with distinct keys: known keys never change, so repeating it is safe."""
@@ -154,7 +159,7 @@ class Table:
         """The rows that are new, or greater in ``order`` than the stored row, which comes as ``stored``."""
         stored = self.read(self.partitions_of(rows)).select(*keys, F.struct(*order).alias("stored"))
         wins = F.col("stored").isNull() | (F.struct(*order) > F.col("stored"))
-        return rows.join(stored, list(keys), "left").where(wins)
+        return rows.join(stored.hint(STORED_KEYS_JOIN), list(keys), "left").where(wins)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Store rows with distinct keys in place of those with the same key, rewriting only their partitions."""

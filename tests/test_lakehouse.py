@@ -56,6 +56,11 @@ def test_master_days_reach_the_scan_of_the_holdings(spark, odd_dir):
     assert "PushedFilters: [In(bas_dd" in executed_plan(holdings)
 
 
+def test_prices_are_cleaned_without_reading_the_other_measures(spark, odd_dir):
+    plan = executed_plan(silver.Silver.from_landing(spark, odd_dir).prices)
+    assert "tdd_clsprc" in plan and "acc_trdvol" not in plan
+
+
 def test_too_many_master_days_for_a_filter_change_nothing(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(silver, "MAX_FILTER_DAYS", 1)
     assert_matches_definition(composition(silver.Silver.from_landing(spark, odd_dir)), "asset_composition", odd_dir)

@@ -60,7 +60,7 @@ def test_a_lookup_join_gives_the_rows_of_a_plain_join(spark, monkeypatch, exceed
 @pytest.mark.parametrize("hot_key", ["0", "NULL"])
 def test_salting_shares_a_hot_key_between_tasks(spark, many_ranges, nothing_is_small, hot_key):
     rows = spark.range(90_000).selectExpr("id", f"if(id % 3 = 0, {hot_key}, id) AS key")
-    joined = joins.lookup_join(rows, spark.range(90_000).selectExpr("id AS key", "-id AS name"), ["key"])
+    joined = joins.lookup_join(rows, spark.range(90_000).selectExpr("id AS key", "-id AS name"), ["key"], "left")
     loads = [count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(loads) == 90_000 and len(loads) > 3 and max(loads) < 1.1 * min(loads)
 
@@ -163,8 +163,9 @@ def test_sampling_ends_when_the_universe_is_used_up(spark):
     assert _sample(spark, members=20, wanted=9, owned_items=list("abcdefg")) == {}
 
 
+@pytest.mark.parametrize("tile_work", [20, 100, 10**6])
 @pytest.mark.parametrize("block_items", [7, 512])
-def test_partners_are_exact_across_tiles_and_shards(spark, block_items):
+def test_partners_are_exact_however_the_work_is_tiled(spark, block_items, tile_work):
     chance, items = random.Random(5), [f"item {number}" for number in range(30)]
     baskets = [{items[4], *chance.sample(items, chance.randrange(4))} for _ in range(200)]
     baskets += [set(items), {"alone"}]
@@ -174,7 +175,7 @@ def test_partners_are_exact_across_tiles_and_shards(spark, block_items):
         partners = sorted((-count, other) for (one, other), count in shared.items() if one == item)
         expected += [(item, rank, other, -count) for rank, (count, other) in enumerate(partners[:4], start=1)]
     pairs = frame(spark, "member int, item string", [(m, i) for m, basket in enumerate(baskets) for i in basket])
-    found = top_partners(pairs, "member", "item", 4, block_items, shard_memberships=100)
+    found = top_partners(pairs, "member", "item", 4, block_items, tile_work)
     assert rows_of(found, "item", "partner_rank", "partner", "shared_cnt") == expected
 
 

@@ -4,7 +4,6 @@ import math
 
 import numpy as np
 import pandas as pd
-import pytest
 
 from fundlake.plans.landing.market import FALLBACK_CODES
 from fundlake.plans.snapshots import cash, grades, holdings

@@ -46,7 +46,8 @@ def test_bronze_takes_each_file_exactly_once(namespace, zone, odd_dir):
 
 def test_silver_gets_one_landed_row_for_every_key(spark, namespace, zone, odd_dir):
     lakehouse = Lakehouse(namespace)
-    scatter(zone, odd_dir, HOLDINGS, namespace, HOLDINGS.name, partial(layers.merge_arrivals, lakehouse, zone, HOLDINGS))
+    run = partial(layers.merge_arrivals, lakehouse, zone, HOLDINGS)
+    scatter(zone, odd_dir, HOLDINGS, namespace, HOLDINGS.name, run)
     stored = lakehouse.silver().holdings
     keys = "SELECT DISTINCT bas_dd, customer_id, etf_code FROM customer_etf_portfolio"
     assert_matches_sql(stored.select(*HOLDINGS.keys), f"FROM ({keys}) WHERE COLUMNS(*) IS NOT NULL", odd_dir)
