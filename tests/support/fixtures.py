@@ -14,6 +14,8 @@ from fundlake.sources.catalog import Namespace
 from fundlake.sources.landing import LandingZone
 from tests.support.odd_tables import write_odd_tables
 
+JVM_OPTIONS = "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=1g -XX:MetaspaceSize=1g"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
@@ -24,8 +26,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
             # A task may fail once, as on a cluster.
             "spark.master": "local[*, 2]",
             "spark.driver.memory": "4g",
-            # Thousands of tiny jobs finish sooner without the JVM's optimising compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),

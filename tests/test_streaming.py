@@ -49,7 +49,7 @@ def test_silver_gets_one_landed_row_for_every_key(spark, namespace, zone, odd_di
     run = partial(layers.merge_arrivals, lakehouse, zone, HOLDINGS)
     scatter(zone, odd_dir, HOLDINGS, namespace, HOLDINGS.name, run)
     stored = lakehouse.silver().holdings
-    keys = "SELECT DISTINCT bas_dd, customer_id, etf_code FROM customer_etf_portfolio"
+    keys = "SELECT DISTINCT customer_id, bas_dd, etf_code FROM customer_etf_portfolio"
     assert_matches_sql(stored.select(*HOLDINGS.keys), f"FROM ({keys}) WHERE COLUMNS(*) IS NOT NULL", odd_dir)
     assert stored.select(*HOLDINGS.columns).exceptAll(LandingZone(spark, odd_dir).read(HOLDINGS)).isEmpty()
 
