@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from fundlake.plans.analytics import assets, estimates, history, market, popularity, valuation
+from fundlake.plans.analytics import assets, estimates, history, market, popularity, suitability, valuation
 from fundlake.plans.lakehouse import quality
 from fundlake.plans.lakehouse.layers import Lakehouse
 from fundlake.plans.lakehouse.load_log import LoadLog
@@ -35,6 +35,7 @@ REPORTS: dict[str, Callable[[Lakehouse], DataFrame]] = {
     "grade-migration": lambda house: history.grade_migration(house.silver().customers),
     "prices": lambda house: market.price_summary(house.silver()),
     "stability": lambda house: market.stability(house.silver()),
+    "suitability": lambda house: suitability.suitability(house.silver()),
     "segments": lambda house: segments.learn_segments(house.namespace, house.silver()),
     "recommendations": lambda house: recommender.recommend(popularity.holders(house.silver().holdings)),
     "predicted-grades": lambda house: grades.predict_latest_grades(house.silver()),

@@ -1,6 +1,6 @@
 """Chunks: the passages that are embedded and retrieved."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlake.functions.text import content_id
@@ -23,9 +23,9 @@ def chunk_pages(pages: DataFrame, sizes: ChunkSizes = DEFAULT_SIZES) -> DataFram
     )
 
 
-def newest_chunks(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """The id and some columns or SQL expressions of each embedded chunk's newest row. No others are read."""
-    appended = LandingZone(spark, data_dir).read(EMBEDDED_CHUNKS).selectExpr("chunk_id", "chunked_at", *columns)
+def newest_chunks(spark: SparkSession, data_dir: str, *columns: Column | str) -> DataFrame:
+    """The id and some columns or expressions of each embedded chunk's newest row. No others are read."""
+    appended = LandingZone(spark, data_dir).read(EMBEDDED_CHUNKS).select("chunk_id", "chunked_at", *columns)
     return latest_rows(appended, ["chunk_id"], ["chunked_at"]).drop("chunked_at")
 
 

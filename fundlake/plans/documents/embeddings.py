@@ -20,11 +20,15 @@ from fundlake.sources.tables import Table, by_hash
 READING_ORDER = ["source_file", "page_num", "source_path", "chunk_seq"]
 
 
+def _in_batches(rows: DataFrame, order: list[str], size: int) -> DataFrame:
+    batch_no = f"(position - 1) DIV {size} + 1 AS batch_no"
+    return number_rows(rows, order).selectExpr(*rows.columns, "position AS rn", batch_no)
+
+
 def plan_batches(chunks: DataFrame, size: int = TEXTS_PER_CALL) -> DataFrame:
     """Each chunk's position ``rn`` in reading order and its ``batch_no``, both from 1."""
     order = [*READING_ORDER, "chunk_id"]
-    numbered = number_rows(chunks.select(*order), order)
-    return numbered.selectExpr("chunk_id", "position AS rn", f"(position - 1) DIV {size} + 1 AS batch_no")
+    return _in_batches(chunks.select(*order), order, size).drop(*READING_ORDER)
 
 
 def append_embeddings(
@@ -79,9 +83,30 @@ def unpack_replies(replies: DataFrame, vectors: Table, quarantine: Table) -> Non
     vectors.insert_missing(last.select("chunk_id", "batch_id", "embedding"), ["chunk_id"])
 
 
+def plan_retries(replies: DataFrame, size: int = TEXTS_PER_CALL) -> DataFrame:
+    """The chunks that were sent in invalid calls only: how often, when last, and the ``batch_no`` to resend them in.
+
+    Chunks that failed least often come first, so one that spoils every call does not keep spoiling theirs.
+    """
+    chunk_id = F.explode(F.array_distinct(F.array_compact("chunk_ids"))).alias("chunk_id")
+    lost = (
+        parse_replies(spread(replies))
+        .select(chunk_id, "requested_ts", "reason")
+        .groupBy("chunk_id")
+        .agg(
+            F.count("*").alias("call_cnt"),
+            F.count("reason").alias("invalid_cnt"),
+            F.max("requested_ts").alias("last_requested_ts"),
+        )
+        .where("invalid_cnt = call_cnt")
+        .drop("invalid_cnt")
+    )
+    return _in_batches(lost, ["call_cnt", "chunk_id"], size).drop("rn")
+
+
 def embedding_batch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number all chunks with text in reading order and assign them to the model's batches."""
-    chunks = newest_chunks(spark, data_dir, *READING_ORDER, "chunk_text != '' AS has_text")
+    chunks = newest_chunks(spark, data_dir, *READING_ORDER, F.expr("chunk_text != '' AS has_text"))
     return plan_batches(chunks.where("has_text"))
 
 
@@ -99,3 +124,8 @@ def embedding_response_unpack(spark: SparkSession, data_dir: str) -> DataFrame:
     replies = LandingZone(spark, data_dir).read(EMBEDDING_RESPONSES)
     unpack_replies(replies, vectors, namespace.table("quarantine", EMBEDDING_RESPONSES.name))
     return vectors.read()
+
+
+def embedding_retry_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plan new calls for the chunks that the model's stored replies left without a vector."""
+    return plan_retries(LandingZone(spark, data_dir).read(EMBEDDING_RESPONSES))

@@ -13,7 +13,7 @@ from fundlake.operators.chunking import DEFAULT_SIZES, ChunkSizes
 from fundlake.plans.documents.chunks import chunk_pages, length_summary
 from fundlake.plans.documents.pages import newest_pages, page_lengths, page_quality, page_rows, parse_outcomes
 from fundlake.plans.replay import DEFAULT_CUTOFF
-from fundlake.runtime import concurrently
+from fundlake.runtime import concurrently, materialize
 from fundlake.sources.catalog import Namespace
 from fundlake.sources.documents import PageReader, parse_files, read_folder, read_pdf
 from fundlake.sources.landing import LandingZone
@@ -120,9 +120,9 @@ def pdf_binary_text_extract(spark: SparkSession, data_dir: str, reader: PageRead
 
 def pdf_parse_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report whether each document parsed and into how many pages, and quarantine the failures."""
-    parsed = parse_files(LandingZone(spark, data_dir).read(FILES))
-    DocumentStore(Namespace.scratch(spark)).overwrite({FAILED_FILE_TABLE: failed_files(parsed)})
-    return parse_outcomes(parsed)
+    outcomes = materialize(parse_outcomes(parse_files(LandingZone(spark, data_dir).read(FILES))))
+    DocumentStore(Namespace.scratch(spark)).overwrite({FAILED_FILE_TABLE: failed_files(outcomes)})
+    return outcomes
 
 
 def pdf_chunk_table(spark: SparkSession, data_dir: str, sizes: ChunkSizes = DEFAULT_SIZES) -> DataFrame:

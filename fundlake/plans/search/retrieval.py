@@ -16,6 +16,9 @@ PASSAGE_COLUMNS = ("source_file", "source_path", "page_num", "chunk_text")
 # The size of the vectors in the embedded chunks and the questions of a data folder.
 STORED_DIMENSIONS = 64
 
+# A file's name begins with its fund's code.
+FUND_OF_FILE = "substring_index(source_file, '_', 1) AS etf_code"
+
 
 def usable(rows: DataFrame, dimensions: int | None = None) -> DataFrame:
     """The rows whose ``embedding`` can be compared."""
@@ -33,8 +36,7 @@ def stored_questions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _by_fund(chunks: DataFrame) -> DataFrame:
-    """A file's name begins with its fund's code."""
-    return chunks.selectExpr("chunk_id", "substring_index(source_file, '_', 1) AS etf_code", "embedding")
+    return chunks.selectExpr("chunk_id", FUND_OF_FILE, "embedding")
 
 
 def best_chunks(questions: DataFrame, chunks: DataFrame, k: int = HITS) -> DataFrame:

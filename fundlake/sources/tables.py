@@ -39,7 +39,8 @@ class Partitioning:
         return F.expr(self.expression or self.column)
 
 
-_DAY_OF = "coalesce(try_cast({} AS date), DATE '1970-01-01')"
+# Text that names no plausible date is filed under one of the two bounds.
+_DAY_OF = "least(greatest(try_cast({} AS date), DATE '1970-01-01'), DATE '9999-12-31')"
 
 # bas_dd itself stays in the files because a folder name cannot tell empty text from null.
 BY_DAY = Partitioning("_day", _DAY_OF.format("bas_dd"))

@@ -14,7 +14,8 @@ from fundlake.sources.catalog import Namespace
 from fundlake.sources.landing import LandingZone
 from tests.support.odd_tables import write_odd_tables
 
-JVM_OPTIONS = "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=1g -XX:MetaspaceSize=1g"
+# Thousands of tiny jobs finish sooner without the JVM's optimising compiler.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:MetaspaceSize=1g -XX:+UseParallelGC"
 
 
 @pytest.fixture(scope="session")

@@ -2,13 +2,13 @@
 
 import pytest
 
-from fundlake.plans.analytics import assets, history, popularity, valuation
+from fundlake.plans.analytics import assets, history, popularity, suitability, valuation
 from fundlake.plans.analytics import market as market_reports
 from fundlake.plans.documents import chunks, embeddings, pages, store
 from fundlake.plans.lakehouse import loads, quality, reruns
 from fundlake.plans.landing import backfill, market, reloads
 from fundlake.plans.operations import reports
-from fundlake.plans.search import index, retrieval
+from fundlake.plans.search import coverage, index, retrieval
 from fundlake.plans.snapshots import cash
 from tests.support.compare import assert_matches_definition
 from tests.support.frames import executed_plan
@@ -75,6 +75,9 @@ JOBS = [
     popularity.etf_coholding_neighbors,
     cash.cash_clip_by_grade,
     market.market_feed_problems,
+    suitability.portfolio_risk_suitability,
+    embeddings.embedding_retry_plan,
+    coverage.fund_document_coverage,
 ]
 
 

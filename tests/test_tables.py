@@ -27,8 +27,9 @@ def table(namespace):
 
 
 def test_any_day_text_survives_partitioning(spark, table):
-    rows = frame(spark, SCHEMA, [(day, "a", 1) for day in (None, "", " ", "a/b=c", "2026-1-1", FIRST)])
-    assert table.append(rows).rows == 6
+    days = [None, "", " ", "a/b=c", "2026-1-1", "0000-01-01", "202603", FIRST]
+    rows = frame(spark, SCHEMA, [(day, "a", 1) for day in days])
+    assert table.append(rows).rows == len(days)
     assert rows_of(table.read()) == rows_of(rows)
 
 
