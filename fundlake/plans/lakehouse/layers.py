@@ -12,7 +12,7 @@ from fundlake.plans.lakehouse import gold
 from fundlake.plans.lakehouse.bronze import DEFAULT_SOURCE, LOAD_COLUMN, batch_load, loads_since, stamp_ingestion
 from fundlake.plans.lakehouse.load_log import LoadLog
 from fundlake.plans.lakehouse.silver import Silver, on_days, to_silver
-from fundlake.runtime import concurrently, literal_rows
+from fundlake.runtime import concurrently, literal_rows, spread_by
 from fundlake.sources.catalog import SESSION_CATALOG, Namespace
 from fundlake.sources.landing import LandingZone
 from fundlake.sources.specs import LAKEHOUSE_TABLES, TableSpec, lakehouse_table
@@ -54,9 +54,13 @@ class Lakehouse:
         """The stored silver tables as input for reports, on all business days or the given ones."""
         return Silver(self._read_silver, days)
 
+    def to_bronze(self, spec: TableSpec, landed: DataFrame) -> DataFrame:
+        """Landed rows, ready to be written to bronze."""
+        return stamp_ingestion(spread_by(landed, spec.keys[:1]), self.source)
+
     def ingest(self, spec: TableSpec, landing: LandingZone) -> int:
         """Append all of a table's landed rows to bronze, and return how many."""
-        return self.bronze_table(spec).append(stamp_ingestion(landing.read(spec), self.source)).rows
+        return self.bronze_table(spec).append(self.to_bronze(spec, landing.read(spec))).rows
 
     def merge(self, spec: TableSpec, bronze_rows: DataFrame) -> int:
         """Clean bronze rows and insert those with unknown keys into silver, and return how many."""

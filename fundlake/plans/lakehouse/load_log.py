@@ -50,7 +50,7 @@ class LoadLog:
             raise
         finally:
             self._entries.append({**entry, "end_ts": datetime.now(UTC)})
-            log.info("%(layer)s %(table_name)s: %(status)s, rows written: %(rows_written)s", entry)
+            log.info("%s %s: %s, %d rows written", layer, table_name, entry["status"], entry["rows_written"] or 0)
 
     def last_successes(self, layer: str) -> dict[str, datetime]:
         """For each table of a layer, when its last successful load in an earlier run began."""

@@ -98,9 +98,9 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def spread_by(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Ahead of grouping by ``keys``, shuffle an input first if one task would otherwise sort all of it.
+    """Deal an input out by key if it is so small that one task would otherwise sort or encode all of it.
 
-    The grouping reuses that shuffle. Any larger input is left as it is, to be reduced before it is shuffled.
+    A grouping by the keys reuses that shuffle. Any larger input is left as it is, to be reduced before its own.
     """
     return _deal_out(df, SINGLE_TASK_BYTES, keys)
 

@@ -30,6 +30,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def ensure_folder(spark: SparkSession, path: str) -> bool:
+    """Create a folder if needed, and tell whether it existed before."""
+    system, location = locate(spark, path)
+    existed = system.exists(location)
+    if not existed:
+        system.mkdirs(location)
+    return existed
+
+
 def last_match(spark: SparkSession, pattern: str) -> str | None:
     """The path that sorts last among those matching a glob pattern."""
     system, location = locate(spark, pattern)

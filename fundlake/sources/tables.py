@@ -94,7 +94,7 @@ class Table:
         """
         if self.spark.catalog.tableExists(self.name):
             return True
-        existed = files.exists(self.spark, self.path)
+        existed = files.ensure_folder(self.spark, self.path)
         columns = self._with_partition(like).schema.toNullable().toDDL()
         layout = f"PARTITIONED BY ({self.partitioning.column})" if self.partitioning else ""
         self.spark.sql(

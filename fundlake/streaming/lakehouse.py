@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from fundlake.plans.lakehouse import gold
-from fundlake.plans.lakehouse.bronze import arrival_load, stamp_ingestion
+from fundlake.plans.lakehouse.bronze import arrival_load
 from fundlake.plans.lakehouse.layers import Lakehouse
 from fundlake.plans.lakehouse.silver import MAX_FILTER_DAYS
 from fundlake.runtime import concurrently, few_values
@@ -34,7 +34,7 @@ def ingest_arrivals(
     def handle(batch: DataFrame, batch_id: int) -> None:
         load = arrival_load(batch_id)
         bronze = lakehouse.bronze_table(spec, load)
-        bronze.replace_partitions(stamp_ingestion(batch, lakehouse.source))
+        bronze.replace_partitions(lakehouse.to_bronze(spec, batch))
         if then is not None:
             then(bronze.read([load]))
 
