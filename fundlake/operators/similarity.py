@@ -7,6 +7,7 @@ that can still be among a query's best, which Spark then merges.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -55,6 +56,11 @@ class Limits:
     tile_queries: int = 8192
     tile_items: int = 32768
 
+    @classmethod
+    def for_vectors_of(cls, dimensions: int) -> "Limits":
+        """Where the vectors' size is known, as many rows may be broadcast as fit into the bytes."""
+        return cls(broadcast_rows=cls.broadcast_bytes // (8 * dimensions + 64))
+
 
 DEFAULT_LIMITS = Limits()
 ALWAYS_IN_TILES = Limits(broadcast_rows=0)
@@ -129,11 +135,12 @@ def _stream_past_queries(queries: pa.Table, items: DataFrame, search: Search, sc
         items = items.join(F.broadcast(scopes), search.within, "left_semi").select(*items.columns)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scorers = {scope: _Scorer(part, search) for scope, part in _split(shared.value, search.within).items()}
+        asked = _split(shared.value, search.within)
+        scorer = cache(lambda scope: _Scorer(asked[scope], search))
         for batch in batches:
             for scope, part in _split(pa.table(batch), search.within).items():
-                if scope in scorers:
-                    yield from scorers[scope].hits(part).combine_chunks().to_batches()
+                if scope in asked:
+                    yield from scorer(scope).hits(part).combine_chunks().to_batches()
 
     return items.mapInArrow(scan, schema)
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from fundlake.functions.days import compact_day
 from fundlake.operators.dedup import earliest_rows
+from fundlake.operators.joins import lookup_join
 from fundlake.runtime import literal_rows, materialize, spread
 from fundlake.sources import feed
 from fundlake.sources.catalog import Namespace
@@ -21,7 +22,10 @@ FALLBACK_CODES = tuple(f"ETF{number:04d}" for number in range(1, 21))
 
 
 class MarketLoader:
-    """Writes stored feed responses to a landing zone. Bodies are parsed once, however many loads follow."""
+    """Writes stored feed responses to a landing zone.
+
+    Bodies are parsed once, however many loads follow. Only one flag per calendar day is collected.
+    """
 
     def __init__(self, responses: DataFrame, zone: LandingZone, fallback_codes: Sequence[str] = FALLBACK_CODES):
         self.parsed = materialize(feed.parse_responses(spread(responses)))
@@ -90,4 +94,4 @@ def market_feed_problems(spark: SparkSession, data_dir: str) -> DataFrame:
     page = ["bas_dd_api", "page_no"]
     outcomes = parsed.groupBy(*page).agg(F.bool_or(F.isnull("problem")).alias("recovered"))
     failed = feed.problems(parsed)
-    return failed.join(outcomes, page).select(*failed.columns, "recovered")
+    return lookup_join(failed, outcomes, page).select(*failed.columns, "recovered")

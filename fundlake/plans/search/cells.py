@@ -16,7 +16,7 @@ from fundlake.operators.clustering import fit_centres
 from fundlake.operators.joins import lookup_join
 from fundlake.operators.matrices import from_matrix, to_matrix, unit_rows
 from fundlake.operators.ranking import top_k
-from fundlake.operators.similarity import ALWAYS_IN_TILES, SCORE_UNITS, SCORES_AT_ONCE, Search, most_similar
+from fundlake.operators.similarity import ALWAYS_IN_TILES, SCORE_UNITS, SCORES_AT_ONCE, Limits, Search, most_similar
 from fundlake.plans.documents.store import DOCUMENT_LAYER
 from fundlake.plans.search.retrieval import HITS, stored_chunks, stored_questions
 from fundlake.runtime import materialize
@@ -147,7 +147,8 @@ class CellIndex:
         count = max(QUESTION_MARGIN * count, math.isqrt(len(cells)))
         visits = materialize(_visit(questions.select("question_id", "embedding"), cells, count))
         members = self.members.read(self.members.partitions_of(visits)).drop("source_path")
-        return most_similar(visits, members, Search("question_id", "chunk_id", k, "cell_id")).drop("cell_id")
+        limits = Limits.for_vectors_of(len(cells["centre"][0]) if len(cells) else 0)
+        return most_similar(visits, members, Search("question_id", "chunk_id", k, "cell_id"), limits).drop("cell_id")
 
     def related(self, k: int = HITS) -> DataFrame:
         """About each indexed chunk's ``k`` best chunks in other documents."""
