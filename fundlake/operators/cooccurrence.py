@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundlake.operators.balancing import core_count
 from fundlake.operators.joins import lookup_join
 from fundlake.operators.ranking import top_k
 from fundlake.runtime import materialize
@@ -63,7 +64,7 @@ def top_partners(
     )
     totals = items.selectExpr("sum(work)", "sum(member_cnt)", "max(degree)").first()
     work, pair_cnt, degree = (total or 1 for total in totals)
-    cores = pairs.sparkSession.sparkContext.defaultParallelism
+    cores = core_count(pairs)
     blocks = math.ceil(degree / block_items)
     bands = max(math.ceil(max(work / blocks, pair_cnt) / tile_work), cores)
 

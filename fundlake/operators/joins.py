@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundlake.runtime import estimated_bytes, materialize
+from fundlake.operators.balancing import estimated_bytes
+from fundlake.runtime import materialize
 
 # A lookup is broadcast if the optimiser's estimate is within the first limit, or its true size within the others.
 ESTIMATED_BROADCAST_BYTES = 8 << 20

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundlake.runtime import spread_by
+from fundlake.operators.balancing import spread_by
 from fundlake.sources.landing import LandingZone
 from fundlake.sources.specs import CASH, HOLDINGS
 

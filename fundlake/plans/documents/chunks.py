@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlake.functions.text import content_id
+from fundlake.operators.balancing import spread
 from fundlake.operators.chunking import DEFAULT_SIZES, ChunkSizes, chunk_texts, split_long_texts
 from fundlake.operators.dedup import latest_rows
-from fundlake.runtime import spread
 from fundlake.sources.landing import LandingZone
 from fundlake.sources.specs import EMBEDDED_CHUNKS, PLAIN_DOCUMENTS
 

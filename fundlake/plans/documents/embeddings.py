@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundlake.operators.balancing import spread
 from fundlake.operators.dedup import latest_rows
 from fundlake.operators.embedding import DEFAULT_MODEL, TEXTS_PER_CALL, EmbeddingModel, embed, table_for_model
 from fundlake.operators.ranking import number_rows
 from fundlake.plans.documents.chunks import newest_chunks
 from fundlake.plans.documents.pages import newest_pages
 from fundlake.plans.documents.store import DOCUMENT_LAYER, DocumentStore
-from fundlake.runtime import materialize, spread
+from fundlake.runtime import materialize
 from fundlake.sources.catalog import Namespace
 from fundlake.sources.hosted_models import Endpoint, HostedEmbeddingModel
 from fundlake.sources.landing import LandingZone

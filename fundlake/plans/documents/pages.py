@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlake.functions.text import content_id, normalize, paragraphs, strip
+from fundlake.operators.balancing import spread
 from fundlake.operators.joins import lookup_join
-from fundlake.runtime import spread
 from fundlake.sources.landing import LandingZone
 from fundlake.sources.specs import PAGES
 

@@ -8,11 +8,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundlake.operators.balancing import spread_by
 from fundlake.plans.lakehouse import gold
 from fundlake.plans.lakehouse.bronze import DEFAULT_SOURCE, LOAD_COLUMN, batch_load, loads_since, stamp_ingestion
 from fundlake.plans.lakehouse.load_log import LoadLog
 from fundlake.plans.lakehouse.silver import Silver, on_days, to_silver
-from fundlake.runtime import concurrently, literal_rows, spread_by
+from fundlake.runtime import concurrently, literal_rows
 from fundlake.sources.catalog import SESSION_CATALOG, Namespace
 from fundlake.sources.landing import LandingZone
 from fundlake.sources.specs import LAKEHOUSE_TABLES, TableSpec, lakehouse_table

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlake.functions.numbers import number_sql
+from fundlake.operators.balancing import spread, spread_by
 from fundlake.operators.joins import lookup_join
 from fundlake.operators.stacking import stack
 from fundlake.plans.lakehouse.silver import Silver
-from fundlake.runtime import spread, spread_by
 from fundlake.sources.catalog import Namespace
 from fundlake.sources.landing import LandingZone
 from fundlake.sources.specs import LAKEHOUSE_TABLES, MARKET_MEASURES, TRADES, TableSpec

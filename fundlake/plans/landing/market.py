@@ -1,5 +1,6 @@
 """Landing the market feed: daily trades and the monthly fund master."""
 
+import logging
 from collections.abc import Sequence
 from datetime import date
 
@@ -7,14 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlake.functions.days import compact_day
+from fundlake.operators.balancing import spread
 from fundlake.operators.dedup import earliest_rows
 from fundlake.operators.joins import lookup_join
-from fundlake.runtime import literal_rows, materialize, spread
+from fundlake.runtime import literal_rows, materialize
 from fundlake.sources import feed
 from fundlake.sources.catalog import Namespace
 from fundlake.sources.landing import LandingZone, stamp_load
 from fundlake.sources.specs import FUNDS, MARKET_RESPONSES, TRADES
 
+log = logging.getLogger(__name__)
+
 # The source_sys of rows from the feed, and of the placeholder funds that stand in on days without any.
 FEED_SOURCE = "krx_api"
 FALLBACK_SOURCE = "local_fallback"
@@ -56,8 +60,11 @@ class MarketLoader:
         """The records of some days. A day without any gets the fallback codes, with null attributes."""
         wanted = list(self.answered) if days is None else [str(day) for day in days]
         calls = self.parsed if days is None else self.parsed.where(F.col("bas_dd").isin(wanted))
-        unanswered = [{"bas_dd": day, "codes": self.fallback_codes} for day in wanted if not self.answered.get(day)]
-        fallback = literal_rows(self.zone.spark, unanswered, "bas_dd string, codes array<string>")
+        unanswered = sorted(day for day in wanted if not self.answered.get(day))
+        if unanswered:
+            log.info("The feed gave no records for %s; landing the fallback codes", ", ".join(unanswered))
+        placeholders = [{"bas_dd": day, "codes": self.fallback_codes} for day in unanswered]
+        fallback = literal_rows(self.zone.spark, placeholders, "bas_dd string, codes array<string>")
         fallback = fallback.selectExpr("bas_dd", "explode(codes) AS isu_cd")
         return stamp_load(feed.records(calls), FEED_SOURCE).unionByName(
             stamp_load(fallback, FALLBACK_SOURCE), allowMissingColumns=True

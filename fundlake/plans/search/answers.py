@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from fundlake.functions.text import strip
 from fundlake.operators.answering import CITATION, LanguageModel, quoting_model, write_answers
+from fundlake.operators.balancing import core_count
 from fundlake.operators.joins import lookup_join
 from fundlake.plans.documents.store import DOCUMENT_LAYER
 from fundlake.plans.search.retrieval import stored_passages, with_hits
@@ -38,8 +39,7 @@ def answer_questions(
     asked = materialize(asked.withColumn("prompt_id", F.expr(prompt_id)))
 
     prompts = asked.where("prompt_id IS NOT NULL").selectExpr("prompt_id", "question", "hits.chunk_text AS passages")
-    callers = callers or questions.sparkSession.sparkContext.defaultParallelism
-    replies = write_answers(prompts.distinct().repartition(callers, "prompt_id"), model)
+    replies = write_answers(prompts.distinct().repartition(callers or core_count(prompts), "prompt_id"), model)
     replies = materialize(replies.select("prompt_id", "answer", "error"))
 
     numbers = F.array_distinct(F.regexp_extract_all("answer", F.lit(CITATION)))

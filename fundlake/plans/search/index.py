@@ -6,18 +6,20 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundlake.operators.balancing import spread
 from fundlake.operators.changes import change_feed
 from fundlake.operators.embedding import DEFAULT_MODEL, EmbeddingModel, embed, table_for_model
 from fundlake.plans.documents.pages import newest_pages
 from fundlake.plans.documents.store import DOCUMENT_LAYER, DocumentStore
 from fundlake.plans.replay import DEFAULT_CUTOFF
 from fundlake.plans.search.retrieval import HITS, best_chunks, usable
-from fundlake.runtime import materialize, spread
+from fundlake.runtime import materialize
 from fundlake.sources.catalog import Namespace
 from fundlake.sources.landing import LandingZone
 from fundlake.sources.specs import FILES, PAGES, QUESTIONS
 from fundlake.sources.tables import Table, by_hash
 
+INDEX_TABLE = "chunk_index"
 ENTRY_COLUMNS = ("chunk_id", "source_file", "source_path", "page_num", "chunk_seq", "chunk_text")
 
 
@@ -35,7 +37,7 @@ class VectorIndex:
     def open(cls, namespace: Namespace, model: EmbeddingModel = DEFAULT_MODEL) -> "VectorIndex":
         """A model's index in a namespace's document schema."""
         partitioning = by_hash("source_path", namespace.buckets)
-        return cls(namespace.table(DOCUMENT_LAYER, table_for_model("chunk_index", model), partitioning), model)
+        return cls(namespace.table(DOCUMENT_LAYER, table_for_model(INDEX_TABLE, model), partitioning), model)
 
     def sync(self, chunks: DataFrame, sync_no: int | None = None, documents: DataFrame | None = None) -> None:
         """Make the index hold exactly ``chunks``, embedding only those it lacks.

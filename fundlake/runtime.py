@@ -1,6 +1,5 @@
-"""What jobs need from the cluster: shared storage, size checks and concurrent submission."""
+"""What jobs need from the cluster: shared storage, bounded collects and concurrent submission."""
 
-import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
@@ -19,12 +18,6 @@ from fundlake.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# Sizes of input: too little to repay a task; what a task or two read alone, however many cores wait; and the
-# share per core below which whole Parquet row groups leave most cores idle.
-LEAST_TASK_BYTES = 128 << 10
-SINGLE_TASK_BYTES = 8 << 20
-BUSY_CORE_BYTES = 32 << 20
-
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -79,32 +72,6 @@ def removing_steps(spark: SparkSession) -> Iterator[None]:
             system.delete(location, True)
 
 
-def estimated_bytes(df: DataFrame) -> int:
-    """The optimiser's estimate of the size of ``df``. It starts no job."""
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def _deal_out(df: DataFrame, below_bytes: int, keys: Sequence[str] = ()) -> DataFrame:
-    size = estimated_bytes(df)
-    if not LEAST_TASK_BYTES < size < below_bytes:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(min(cores, math.ceil(size / LEAST_TASK_BYTES)), *keys)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Deal a modest input out to all cores before heavy per-row work. Large inputs are not shuffled."""
-    return _deal_out(df, df.sparkSession.sparkContext.defaultParallelism * BUSY_CORE_BYTES)
-
-
-def spread_by(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Deal an input out by key if it is so small that one task would otherwise sort or encode all of it.
-
-    A grouping by the keys reuses that shuffle. Any larger input is left as it is, to be reduced before its own.
-    """
-    return _deal_out(df, SINGLE_TASK_BYTES, keys)
-
-
 def few_values(df: DataFrame, column: str, limit: int) -> list | None:
     """The distinct values of a column, or None if there are more than ``limit``."""
     rows = df.select(column).distinct().take(limit + 1)

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlake.functions.text import file_name
-from fundlake.runtime import literal_rows, materialize, spread
+from fundlake.operators.balancing import spread
+from fundlake.runtime import literal_rows, materialize
 from fundlake.sources import files
 
 PDF_SUFFIX = ".pdf"

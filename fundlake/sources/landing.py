@@ -8,11 +8,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from fundlake.operators.balancing import cluster_for_write, spread_by
 from fundlake.operators.dedup import latest_rows
-from fundlake.runtime import literal_rows, new_folder, spread_by
+from fundlake.runtime import literal_rows, new_folder
 from fundlake.sources import files
 from fundlake.sources.specs import TableSpec
-from fundlake.sources.tables import cluster_for_write
 
 
 def loaded_before(instant: datetime) -> Column:

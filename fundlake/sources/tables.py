@@ -11,7 +11,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from fundlake.runtime import SINGLE_TASK_BYTES, estimated_bytes, materialize
+from fundlake.operators.balancing import cluster_for_write
+from fundlake.runtime import materialize
 from fundlake.sources import files
 
 # Snapshot keys compress so well that Spark would broadcast many millions of them. Sorting instead costs little,
@@ -56,16 +57,6 @@ def by_hash(column: str, buckets: int) -> Partitioning:
     return Partitioning("_bucket", f"int(pmod(xxhash64({column}), {buckets}))")
 
 
-def cluster_for_write(rows: DataFrame, column: str) -> DataFrame:
-    """Gather each partition's rows so that it gets few files. Large partitions are split between tasks.
-
-    A small write spends its time opening files rather than filling them, so it still gets every core.
-    """
-    if estimated_bytes(rows) <= SINGLE_TASK_BYTES:
-        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, column)
-    return rows.hint("rebalance", column)
-
-
 def sql_text(value: object) -> str:
     """A value as a quoted SQL string."""
     return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"

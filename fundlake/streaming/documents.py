@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 
 from fundlake.operators.chunking import DEFAULT_SIZES, ChunkSizes
-from fundlake.operators.embedding import DEFAULT_MODEL, EmbeddingModel
+from fundlake.operators.embedding import DEFAULT_MODEL, EmbeddingModel, table_for_model
 from fundlake.plans.documents.chunks import chunk_pages
 from fundlake.plans.documents.pages import newest_pages
 from fundlake.plans.documents.store import DOCUMENT_LAYER
-from fundlake.plans.search.index import VectorIndex
+from fundlake.plans.search.index import INDEX_TABLE, VectorIndex
 from fundlake.runtime import materialize
 from fundlake.sources.catalog import Namespace
 from fundlake.sources.landing import LandingZone
@@ -25,6 +25,7 @@ def update_index(
 
     All arrived pages are kept, and a touched document is chunked again from its newest parse among them. So a
     parse may come in parts, twice or after a newer one, and one of only blank pages still retires the old.
+    Progress is kept per index, so a new hosted model starts again from the first file.
     """
     index = VectorIndex.open(namespace, model)
     arrived = namespace.table(DOCUMENT_LAYER, "arrived_pages", index.table.partitioning)
@@ -35,5 +36,5 @@ def update_index(
         pages = newest_pages(arrived.read(buckets).join(documents, "source_path", "left_semi"))
         index.sync(materialize(chunk_pages(pages, sizes)), batch_id + 1, documents)
 
-    process_available(landing.stream(PAGES), namespace, "chunk_index", handle)
+    process_available(landing.stream(PAGES), namespace, table_for_model(INDEX_TABLE, model), handle)
     return index

@@ -6,10 +6,8 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from fundlake import runtime
-from fundlake.operators import joins
+from fundlake.operators import balancing, joins
 from fundlake.session import build_session
-from fundlake.sources import tables
 from fundlake.sources.catalog import Namespace
 from fundlake.sources.landing import LandingZone
 from tests.support.odd_tables import write_odd_tables
@@ -78,9 +76,8 @@ def nothing_is_small(spark, monkeypatch) -> Iterator[None]:
     """Make jobs plan as they would for huge tables: no broadcasts of data, salted joins and rebalanced writes."""
     monkeypatch.setattr(joins, "ESTIMATED_BROADCAST_BYTES", 0)
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
-    monkeypatch.setattr(runtime, "BUSY_CORE_BYTES", 0)
-    for module in (runtime, tables):
-        monkeypatch.setattr(module, "SINGLE_TASK_BYTES", 0)
+    monkeypatch.setattr(balancing, "BUSY_CORE_BYTES", 0)
+    monkeypatch.setattr(balancing, "SINGLE_TASK_BYTES", 0)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

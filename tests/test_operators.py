@@ -9,12 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from fundlake.functions.draws import uniform
-from fundlake.operators import joins
+from fundlake.operators import balancing, joins
 from fundlake.operators.asof import asof_join
 from fundlake.operators.changes import change_feed, consecutive_snapshots
 from fundlake.operators.clustering import fit_centres
 from fundlake.operators.cooccurrence import top_partners
 from fundlake.operators.dedup import earliest_rows, latest_rows
+from fundlake.operators.embedding import embed
 from fundlake.operators.ranking import exact_quantile, first_unowned, number_rows, top_k
 from fundlake.operators.sampling import sample_per_member
 from tests.support.compare import assert_same_rows, rows_of
@@ -65,6 +66,21 @@ def test_salting_shares_a_hot_key_between_tasks(spark, many_ranges, nothing_is_s
     assert sum(loads) == 90_000 and len(loads) > 3 and max(loads) < 1.1 * min(loads)
 
 
+def test_a_modest_write_shares_a_hot_day_between_tasks_and_still_makes_few_files(spark):
+    rows = spark.range(900_000).selectExpr("id", "if(id % 3 = 0, 0, id % 50) AS day")
+    clustered = balancing.cluster_for_write(rows, "day")
+    files = clustered.groupBy(F.spark_partition_id().alias("task"), "day").count().toPandas()
+    cores = balancing.core_count(rows)
+    assert files.groupby("task")["count"].sum().max() < 1.5 * 900_000 / cores and len(files) < 50 + cores
+
+
+def test_a_write_never_samples_rows_that_cost_a_call_to_a_model(spark, monkeypatch):
+    monkeypatch.setattr(balancing, "SINGLE_TASK_BYTES", 0)
+    texts = spark.range(1000).selectExpr("string(id) AS text", "id % 3 AS bucket")
+    assert "rangepartitioning" in executed_plan(balancing.cluster_for_write(texts, "bucket"))
+    assert "REBALANCE" in executed_plan(balancing.cluster_for_write(embed(texts), "bucket"))
+
+
 def test_positions_run_on_across_ranges(spark, many_ranges):
     chance = random.Random(1)
     rows = [(chance.choice(["hot"] * 8 + ["cold", None]), value) for value in chance.sample(range(900), 500)]
