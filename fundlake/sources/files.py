@@ -30,6 +30,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file, rather than a folder or nothing, at the path."""
+    system, location = locate(spark, path)
+    return system.exists(location) and system.getFileStatus(location).isFile()
+
+
 def ensure_folder(spark: SparkSession, path: str) -> bool:
     """Create a folder if needed, and tell whether it existed before."""
     system, location = locate(spark, path)

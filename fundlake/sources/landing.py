@@ -98,8 +98,12 @@ class LandingZone:
 
     def stream(self, spec: TableSpec) -> DataFrame:
         """A table's files as a stream. A file counts as new however old its modification time is."""
+        path = self.path(spec)
+        if files.is_file(self.spark, path):
+            # Spark streams only folders and patterns, so name the file by a pattern that matches nothing else.
+            path = f"{path[:-1]}[{path[-1]}]"
         limits = {"maxBytesPerTrigger": self.batch_bytes, "maxFileAge": "36500d"}
-        rows = self.spark.readStream.load(self.path(spec), self.file_format, spec.schema, **limits)
+        rows = self.spark.readStream.load(path, self.file_format, spec.schema, **limits)
         return rows.selectExpr(*spec.columns)
 
     def previous_snapshot(self, spec: TableSpec, run_date: date) -> Snapshot:

@@ -64,14 +64,14 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame) -> None:
     _assert_equal_tables(actual.toArrow(), expected.toArrow())
 
 
-def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
+def assert_matches_sql(actual: DataFrame | pa.Table, sql: str, data_dir: str) -> None:
     """The result has the columns, types and rows of a statement that returns at least one."""
     expected = _database(data_dir).sql(sql).to_arrow_table()
     assert len(expected) > 0
-    _assert_equal_tables(actual.toArrow(), expected)
+    _assert_equal_tables(actual if isinstance(actual, pa.Table) else actual.toArrow(), expected)
 
 
-def assert_matches_definition(actual: DataFrame, name: str, data_dir: str) -> None:
+def assert_matches_definition(actual: DataFrame | pa.Table, name: str, data_dir: str) -> None:
     """The result is what the named SQL definition says."""
     assert_matches_sql(actual, definition(name), data_dir)
 

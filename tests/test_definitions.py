@@ -1,5 +1,7 @@
 """Every job with a fixed result returns what its SQL definition says, on typical and on odd tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from fundlake.plans.analytics import assets, history, popularity, suitability, valuation
@@ -81,11 +83,24 @@ JOBS = [
 ]
 
 
+@pytest.fixture(scope="module")
+def outcomes(request, spark, data_dir):
+    """The future rows and plan of each selected job. They run side by side, as one alone leaves most cores idle."""
+
+    def run(job):
+        result = job(spark, data_dir)
+        return result.toArrow(), executed_plan(result)
+
+    selected = [test.callspec.params["job"] for test in request.session.items if "outcomes" in test.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {job: pool.submit(run, job) for job in dict.fromkeys(selected)}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
-def test_job_matches_its_definition(spark, data_dir, job):
-    result = job(spark, data_dir)
-    assert_matches_definition(result, job.__name__, data_dir)
-    plan = executed_plan(result)
+def test_job_matches_its_definition(outcomes, data_dir, job):
+    rows, plan = outcomes[job].result()
+    assert_matches_definition(rows, job.__name__, data_dir)
     assert not [node for node in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython") if node in plan]
 
 

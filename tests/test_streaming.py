@@ -14,7 +14,7 @@ from fundlake.sources.specs import CASH, CUSTOMERS, HOLDINGS, LAKEHOUSE_TABLES,
 from fundlake.streaming import documents, summaries
 from fundlake.streaming import lakehouse as layers
 from tests.support.compare import assert_matches_definition, assert_matches_sql, rows_of
-from tests.support.frames import at, land
+from tests.support.frames import at, frame, land
 
 ARRIVALS = 3
 
@@ -44,6 +44,20 @@ def test_bronze_takes_each_file_exactly_once(namespace, zone, odd_dir):
     assert_matches_definition(lakehouse.bronze_table(CASH).read().drop("_ingestion_ts"), "bronze_cash", odd_dir)
 
 
+def test_a_table_that_is_one_file_can_be_streamed(spark, namespace, odd_dir):
+    lakehouse = Lakehouse(namespace)
+    layers.ingest_arrivals(lakehouse, LandingZone(spark, odd_dir), CASH)
+    assert_matches_definition(lakehouse.bronze_table(CASH).read().drop("_ingestion_ts"), "bronze_cash", odd_dir)
+
+
+def test_days_that_land_as_partitions_are_streamed_with_their_day(spark, namespace, zone):
+    lakehouse, rows = Lakehouse(namespace), [("007", f"2026-01-0{day}", None, "local", day) for day in (1, 2)]
+    for row in rows:
+        zone.replace_days(CASH, frame(spark, CASH.schema, [row]))
+        layers.ingest_arrivals(lakehouse, zone, CASH)
+    assert rows_of(lakehouse.bronze_table(CASH).read(), *CASH.columns) == rows
+
+
 def test_silver_gets_one_landed_row_for_every_key(spark, namespace, zone, odd_dir):
     lakehouse = Lakehouse(namespace)
     run = partial(layers.merge_arrivals, lakehouse, zone, HOLDINGS)
