@@ -4,8 +4,13 @@ The counts are the sparse product of the member-by-item matrix with its transpos
 equal work: a band of items against a block of partners. A member sends one list of items and one of partners to
 each tile they touch, the tile is summed inside a task, and only each item's few best partners become rows.
 
-A member of very many items touches many tiles. An item with too much work for one band is shared between several,
-each with some of its members; it passes on all its partial counts, for Spark to add up.
+Two kinds of hot key get special treatment, and the result stays exact with both:
+
+- An item with too much work for one band is shared between several, each with some of its members. It passes on
+  all its partial counts, for Spark to add up.
+- A giant, a member of very many items, would cost the square of their number. But items that belong to the same
+  giants tie on that account, so only the first few of them can win by it alone. Giants list just those as partners,
+  and are added from a bit mask to the pairs that other members bring up.
 """
 
 import math
@@ -16,36 +21,92 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundlake.functions.lookup import lookup
 from fundlake.operators.balancing import core_count
 from fundlake.operators.joins import lookup_join
 from fundlake.operators.ranking import top_k
 from fundlake.runtime import materialize
 
-# The additions that a tile aims at, the longest list of partners in a row, and the tiles per task.
+# The additions that a tile aims at, the tiles per task, and the length that a list of partners aims to stay within.
 TILE_WORK = 2_000_000
-BLOCK_ITEMS = 10_000
 TILES_PER_TASK = 32
+BLOCK_ITEMS = 4096
+
+# Giants are the largest of the members with more items than a block. Any further ones are tiled like the rest.
+MAX_GIANTS = 63
+
+
+def _degrees(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy("member").agg(F.count("*").alias("degree"))
 
 
-def _tile_counts(tile: pa.Table, k: int) -> pa.Table:
-    """Sum a tile. Items are numbered in their own order, so a stable sort by count also settles the ties."""
-    own, partners = pc.list_flatten(tile["items"]).combine_chunks(), tile["partners"].combine_chunks()
-    names = pc.unique(pa.chunked_array([own.field("item"), partners.flatten()])).sort()
-    own_numbers = pc.index_in(own.field("item"), names).to_numpy().astype(np.int64)
-    numbered = pa.ListArray.from_arrays(partners.offsets, pc.index_in(partners.values, names))
-    met = numbered.take(pc.list_parent_indices(tile["items"]).combine_chunks())
+def _mark_giants(pairs: DataFrame, k: int, block_items: int) -> DataFrame:
+    """Add whether the member ``lists`` the item as a partner, and as masks its ``giants`` and the ``silent`` ones."""
+    largest = _degrees(pairs).where(F.col("degree") > block_items).orderBy(F.desc("degree")).take(MAX_GIANTS)
+    if not largest:
+        return pairs.selectExpr("*", "true AS lists", "0L AS giants", "0L AS silent")
+    bits = {row.member: 1 << at for at, row in enumerate(largest)}
+    pairs = pairs.withColumn("bit", lookup("member", bits, 0).cast("bigint"))
+    masks = pairs.where("bit != 0").groupBy("item").agg(F.bit_or("bit").alias("giants"))
+    leading = top_k(masks, ["giants"], ["item"], k + 1, "place").select("item", "place")
+    marks = masks.join(leading, "item", "left").selectExpr("item", "giants", "if(place IS NULL, giants, 0) AS silent")
+    marked = lookup_join(pairs, marks, ["item"], "left").fillna(0, ["giants", "silent"])
+    return materialize(marked.selectExpr("member", "item", "(bit & silent) = 0 AS lists", "giants", "silent"))
 
-    cells = np.repeat(own_numbers * len(names), met.value_lengths()) + met.flatten().to_numpy()
+
+def _item_loads(marked: DataFrame) -> DataFrame:
+    """Per item: its members, the ``work`` of adding up their lists of partners, and the longest such list."""
+    return (
+        marked.join(_degrees(marked.where("lists")), "member")
+        .groupBy("item")
+        .agg(F.count("*").alias("member_cnt"), F.sum("degree").alias("work"), F.max("degree").alias("degree"))
+    )
+
+
+def _tiles(marked: DataFrame, loads: DataFrame, block_items: int, tile_work: int) -> DataFrame:
+    """One row per member and tile that they touch: ``band``, ``block``, and their ``items`` and ``partners`` there."""
+    totals = loads.selectExpr("sum(work)", "sum(member_cnt)", "max(degree)").first()
+    work, pair_cnt, degree = (total or 1 for total in totals)
+    blocks = math.ceil(degree / block_items)
+    bands = max(math.ceil(max(work / blocks, pair_cnt) / tile_work), core_count(marked))
+
+    # The block of a partner that everybody has costs an addition per member, however many blocks there are.
+    shares = loads.selectExpr("item", f"ceil(greatest(work / {blocks}, member_cnt) / {tile_work}) AS shares")
+    items = (
+        lookup_join(marked, shares, ["item"])
+        .groupBy("member", F.expr(f"pmod(xxhash64(item, pmod(xxhash64(member), shares)), {bands}) AS band"))
+        .agg(F.collect_list(F.struct("item", "giants", "shares")).alias("items"))
+    )
+    partners = (
+        marked.where("lists")
+        .groupBy("member", F.expr(f"pmod(xxhash64(item), {blocks}) AS block"))
+        .agg(F.collect_list(F.struct("item", "silent")).alias("partners"))
+    )
+    tasks = max(bands * blocks // TILES_PER_TASK, core_count(marked))
+    return items.join(partners, "member").drop("member").repartition(tasks, "band", "block")
+
+
+def _sum_tile(tile: pa.Table, k: int) -> pa.Table:
+    """Each item's best partners in a tile. Items are numbered in their own order, so a stable sort settles ties."""
+    items, partners = tile["items"].combine_chunks(), tile["partners"].combine_chunks()
+    own, listed = items.flatten(), partners.values
+    names = pc.unique(pa.chunked_array([own.field("item"), listed.field("item")])).sort()
+    own_numbers, listed_numbers = (pc.index_in(side.field("item"), names).to_numpy() for side in (own, listed))
+    giants, shares, silent = np.zeros((3, len(names)), np.int64)
+    giants[own_numbers], shares[own_numbers] = own.field("giants"), own.field("shares")
+    silent[listed_numbers] = listed.field("silent")
+
+    met = pa.ListArray.from_arrays(partners.offsets, listed_numbers).take(items.value_parent_indices())
+    cells = np.repeat(own_numbers.astype(np.int64) * len(names), met.value_lengths()) + met.flatten().to_numpy()
     cells, counts = np.unique(cells, return_counts=True)
     rows, columns = np.divmod(cells, len(names))
-    counts[rows == columns] = 0
-    best_first = np.lexsort((-counts, rows))
-    columns, counts = columns[best_first], counts[best_first]
+    uncounted = np.bitwise_count(giants[rows] & silent[columns]).astype(np.int64)
 
+    best_first = np.lexsort((np.where(rows == columns, 0, -counts - uncounted), rows))
     rank = np.arange(len(rows)) - np.searchsorted(rows, rows)
-    is_partial = np.isin(rows, own_numbers[own.field("shares").to_numpy() > 1])
-    kept = (counts > 0) & ((rank < k) | is_partial)
-    return pa.table({"item": names.take(rows[kept]), "partner": names.take(columns[kept]), "count": counts[kept]})
+    kept = best_first[((rank < k) | (shares[rows] > 1)) & (rows != columns[best_first])]
+    found = {"item": names.take(rows[kept]), "partner": names.take(columns[kept])}
+    return pa.table(found | {"counted": counts[kept], "uncounted": uncounted[kept]})
 
 
 def top_partners(
@@ -56,38 +117,21 @@ def top_partners(
     ``memberships`` holds distinct pairs and is read several times. The result has the item, its
     ``member_cnt``, ``partner_rank``, ``partner``, ``partner_member_cnt`` and ``shared_cnt``.
     """
-    pairs = memberships.select(F.col(member).alias("member"), F.col(item).alias("item"))
-    items = materialize(
-        pairs.join(pairs.groupBy("member").agg(F.count("*").alias("degree")), "member")
-        .groupBy("item")
-        .agg(F.count("*").alias("member_cnt"), F.sum("degree").alias("work"), F.max("degree").alias("degree"))
-    )
-    totals = items.selectExpr("sum(work)", "sum(member_cnt)", "max(degree)").first()
-    work, pair_cnt, degree = (total or 1 for total in totals)
-    cores = core_count(pairs)
-    blocks = math.ceil(degree / block_items)
-    bands = max(math.ceil(max(work / blocks, pair_cnt) / tile_work), cores)
 
-    # The block of a partner that everybody has costs an addition per member, however many blocks there are.
-    shares = items.selectExpr("item", f"ceil(greatest(work / {blocks}, member_cnt) / {tile_work}) AS shares")
-    band = F.expr(f"pmod(xxhash64(item, pmod(xxhash64(member), shares)), {bands}) AS band")
-    block = F.expr(f"pmod(xxhash64(item), {blocks}) AS block")
-    tiles = (
-        lookup_join(pairs, shares, ["item"])
-        .groupBy("member", band)
-        .agg(F.collect_list(F.struct("item", "shares")).alias("items"))
-        .join(pairs.groupBy("member", block).agg(F.collect_list("item").alias("partners")), "member")
-        .drop("member")
-        .repartition(max(bands * blocks // TILES_PER_TASK, cores), "band", "block")
+    def sum_tile(tile: pa.Table) -> pa.Table:
+        return _sum_tile(tile, k)
+
+    marked = _mark_giants(memberships.select(member, item).toDF("member", "item"), k, block_items)
+    loads = materialize(_item_loads(marked))
+    item_type = marked.schema["item"].dataType.simpleString()
+    shared = (
+        _tiles(marked, loads, block_items, tile_work)
+        .groupBy("band", "block")
+        .applyInArrow(sum_tile, f"item {item_type}, partner {item_type}, counted bigint, uncounted bigint")
+        .groupBy("item", "partner")
+        .agg(F.expr("sum(counted) + max(uncounted) AS shared_cnt"))
     )
-
-    def count(tile: pa.Table) -> pa.Table:
-        return _tile_counts(tile, k)
-
-    item_type = pairs.schema["item"].dataType.simpleString()
-    counts = tiles.groupBy("band", "block").applyInArrow(count, f"item {item_type}, partner {item_type}, count bigint")
-    shared = counts.groupBy("item", "partner").agg(F.sum("count").alias("shared_cnt"))
-    sizes = items.select("item", "member_cnt")
+    sizes = loads.select("item", "member_cnt")
     return (
         top_k(shared, ["item"], [F.desc("shared_cnt"), "partner"], k, "partner_rank")
         .join(sizes, "item")

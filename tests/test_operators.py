@@ -13,7 +13,7 @@ from fundlake.operators import balancing, joins
 from fundlake.operators.asof import asof_join
 from fundlake.operators.changes import change_feed, consecutive_snapshots
 from fundlake.operators.clustering import fit_centres
-from fundlake.operators.cooccurrence import top_partners
+from fundlake.operators.cooccurrence import MAX_GIANTS, top_partners
 from fundlake.operators.dedup import earliest_rows, latest_rows
 from fundlake.operators.embedding import embed
 from fundlake.operators.ranking import exact_quantile, first_unowned, number_rows, top_k
@@ -179,22 +179,33 @@ def test_sampling_ends_when_the_universe_is_used_up(spark):
     assert _sample(spark, members=20, wanted=9, owned_items=list("abcdefg")) == {}
 
 
-@pytest.mark.parametrize("tile_work", [20, 100, 10**6])
-@pytest.mark.parametrize("block_items", [7, 512])
-def test_partners_are_exact_however_the_work_is_tiled(spark, block_items, tile_work):
-    chance, items = random.Random(5), [f"item {number}" for number in range(30)]
-    baskets = [{items[4], *chance.sample(items, chance.randrange(4))} for _ in range(200)]
-    baskets += [set(items), {"alone"}]
+def assert_exact_partners(spark, baskets, k, *tiling):
     shared = Counter(pair for basket in baskets for pair in permutations(basket, 2))
     expected = []
-    for item in sorted(items):
+    for item in sorted(set().union(*baskets)):
         partners = sorted((-count, other) for (one, other), count in shared.items() if one == item)
-        expected += [(item, rank, other, -count) for rank, (count, other) in enumerate(partners[:4], start=1)]
+        expected += [(item, rank, other, -count) for rank, (count, other) in enumerate(partners[:k], start=1)]
     pairs = frame(spark, "member int, item string", [(m, i) for m, basket in enumerate(baskets) for i in basket])
-    found = top_partners(pairs, "member", "item", 4, block_items, tile_work)
+    found = top_partners(pairs, "member", "item", k, *tiling)
     assert rows_of(found, "item", "partner_rank", "partner", "shared_cnt") == expected
 
 
+@pytest.mark.parametrize("tile_work", [20, 100, 10**6])
+@pytest.mark.parametrize("block_items", [7, 512])
+def test_partners_are_exact_however_the_work_is_tiled(spark, block_items, tile_work):
+    chance, items = random.Random(5), [f"item {number}" for number in range(30)]
+    baskets = [{items[4], *chance.sample(items, chance.randrange(4))} for _ in range(200)]
+    assert_exact_partners(spark, [*baskets, set(items), {"alone"}], 4, block_items, tile_work)
+
+
+@pytest.mark.parametrize("giants", [3, MAX_GIANTS + 2])
+def test_partners_are_exact_where_mostly_giants_decide_them(spark, giants):
+    chance, items = random.Random(9), [f"item {number}" for number in range(120)]
+    baskets = [{items[77], *chance.sample(items, 2)} for _ in range(40)]
+    baskets += [set(chance.sample(items, 80 if giant < 3 else 11)) for giant in range(giants)]
+    assert_exact_partners(spark, baskets, 3, 10, 50)
+
+
 def test_centres_are_weighted_means_of_their_points(spark):
     points = frame(spark, "p array<double>", [([x, 0.0],) for x in (0.0, 0.0, 0.0, 4.0, 100.0, 102.0)])
     assert sorted(fit_centres(points, "p", 2, seed=1).tolist()) == [[1, 0], [101, 0]]
