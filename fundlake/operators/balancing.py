@@ -1,7 +1,7 @@
-"""Sharing rows evenly between tasks.
+"""Sharing rows evenly between tasks, files and commits.
 
 Spark sizes tasks by bytes, which is right for large inputs but leaves most cores idle on modest, well compressed
-ones. These functions correct that, and add no work to a large input.
+ones. The corrections here add no work to a large input.
 """
 
 import math
@@ -10,6 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundlake.runtime import materialize
+
 # Sizes of input: too little to repay a task; Spark's smallest file split, which one task reads alone; and the
 # share per core below which whole row groups and shuffle partitions are too few to occupy the cluster.
 LEAST_TASK_BYTES = 128 << 10
@@ -63,3 +65,13 @@ def cluster_for_write(rows: DataFrame, column: str) -> DataFrame:
     if size < cores * BUSY_CORE_BYTES and rows._jdf.queryExecution().optimizedPlan().deterministic():
         return rows.repartitionByRange(cores, column, F.xxhash64(*rows.columns))
     return rows.hint("rebalance", column)
+
+
+def in_parts(rows: DataFrame, part_bytes: int) -> list[DataFrame]:
+    """The rows as parts of about a size, for work that commits part by part. Each part reads only its own files."""
+    if estimated_bytes(rows) <= part_bytes:
+        return [rows]
+    stored = materialize(rows)
+    paths = sorted(stored.inputFiles())
+    count = min(math.ceil(estimated_bytes(stored) / part_bytes), len(paths))
+    return [rows.sparkSession.read.schema(stored.schema).parquet(*paths[at::count]) for at in range(count)]

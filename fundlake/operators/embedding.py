@@ -18,6 +18,9 @@ EmbeddingModel = Callable[[list[str]], Sequence[Sequence[float]] | np.ndarray]
 TEXTS_PER_CALL = 200
 DEFAULT_TEXT_COLUMNS = ("input", "text")
 
+# Jobs store their vectors after this much text, which is all of the model's work that a stop can waste.
+COMMIT_BYTES = 64 << 30
+
 
 @dataclass(frozen=True)
 class HashingModel:

@@ -3,9 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundlake.operators.balancing import spread
+from fundlake.operators.balancing import in_parts, spread
 from fundlake.operators.dedup import latest_rows
-from fundlake.operators.embedding import DEFAULT_MODEL, TEXTS_PER_CALL, EmbeddingModel, embed, table_for_model
+from fundlake.operators.embedding import (
+    COMMIT_BYTES,
+    DEFAULT_MODEL,
+    TEXTS_PER_CALL,
+    EmbeddingModel,
+    embed,
+    table_for_model,
+)
 from fundlake.operators.ranking import number_rows
 from fundlake.plans.documents.chunks import newest_chunks
 from fundlake.plans.documents.pages import newest_pages
@@ -16,7 +23,7 @@ from fundlake.sources.hosted_models import Endpoint, HostedEmbeddingModel
 from fundlake.sources.landing import LandingZone
 from fundlake.sources.model_replies import parse_replies
 from fundlake.sources.specs import EMBEDDED_CHUNKS, EMBEDDING_RESPONSES
-from fundlake.sources.tables import Table, by_hash
+from fundlake.sources.tables import Table
 
 READING_ORDER = ["source_file", "page_num", "source_path", "chunk_seq"]
 
@@ -37,21 +44,17 @@ def append_embeddings(
     table: Table,
     model: EmbeddingModel = DEFAULT_MODEL,
     text_column: str | None = "chunk_text",
-    commits: int = 1,
+    commit_bytes: int = COMMIT_BYTES,
     callers: int | None = None,
 ) -> int:
     """Embed the chunks that the table lacks, append them, and return how many.
 
-    The work is stored in ``commits`` equal parts, so a stop wastes the model's work on one part at most.
+    The work is stored in parts of ``commit_bytes``, so a stop wastes the model's work on one part at most.
     ``callers`` limits how many tasks call the model at once, for a service that a whole cluster would swamp.
     """
     if table.ensure(embed(chunks, text_column, model)):
         chunks = table.missing(chunks, ["chunk_id"])
-    parts = [chunks]
-    if commits > 1:
-        pending = Namespace.scratch(table.spark).table(DOCUMENT_LAYER, "pending", by_hash("chunk_id", commits))
-        parts = [pending.read([bucket]) for bucket in sorted(pending.append(chunks).partitions)]
-    dealt = (part.repartition(callers) if callers else spread(part) for part in parts)
+    dealt = (part.repartition(callers) if callers else spread(part) for part in in_parts(chunks, commit_bytes))
     return sum(table.append(embed(part, text_column, model)).rows for part in dealt)
 
 

@@ -53,15 +53,11 @@ def page_lengths(pages: DataFrame) -> DataFrame:
 
 
 def page_quality(lengths: DataFrame) -> DataFrame:
-    """Per file name, in order: pages, empty pages and mean length. Many empty pages suggest a scan."""
-    return (
-        lengths.groupBy("source_file")
-        .agg(
-            F.expr("count(*) AS page_cnt"),
-            F.expr("count_if(length = 0) AS empty_page_cnt"),
-            F.expr("avg(length) AS avg_char_len"),
-        )
-        .orderBy("source_file")
+    """Per file name: pages, empty pages and mean length. Many empty pages suggest a scan."""
+    return lengths.groupBy("source_file").agg(
+        F.expr("count(*) AS page_cnt"),
+        F.expr("count_if(length = 0) AS empty_page_cnt"),
+        F.expr("avg(length) AS avg_char_len"),
     )
 
 

@@ -6,9 +6,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundlake.operators.balancing import spread
+from fundlake.operators.balancing import in_parts, spread
 from fundlake.operators.changes import change_feed
-from fundlake.operators.embedding import DEFAULT_MODEL, EmbeddingModel, embed, table_for_model
+from fundlake.operators.embedding import COMMIT_BYTES, DEFAULT_MODEL, EmbeddingModel, embed, table_for_model
 from fundlake.plans.documents.pages import newest_pages
 from fundlake.plans.documents.store import DOCUMENT_LAYER, DocumentStore
 from fundlake.plans.replay import DEFAULT_CUTOFF
@@ -56,7 +56,8 @@ class VectorIndex:
             if inserted.isEmpty():
                 return
             chunks = chunks.join(inserted, "chunk_id", "left_semi")
-        self.table.append(self._entries(spread(chunks), sync_no or 1))
+        for part in in_parts(chunks, COMMIT_BYTES):
+            self.table.append(self._entries(spread(part), sync_no or 1))
 
     def search(self, questions: DataFrame, k: int = HITS) -> DataFrame:
         """The ``k`` best passages for the text of each ``question``, embedded by the index's own model."""

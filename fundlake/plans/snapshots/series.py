@@ -25,6 +25,7 @@ class SeriesLoader:
 
     market: MarketLoader
     customers: DataFrame
+    first_day: date
     policy: Policy
 
     def load_month(self, first: date) -> int:
@@ -35,8 +36,8 @@ class SeriesLoader:
     def load_days(self, days: Sequence[date]) -> None:
         """Replace consecutive days. A day builds on the stored one before it, so lineage stays short."""
         zone = self.market.zone
-        if not zone.has(FUNDS):
-            self.load_month(days[0])
+        if self.first_day in days and self.first_day.day != 1:
+            self.load_month(self.first_day)
         self.market.load_days(days)
         funds = zone.read(FUNDS)
         for day in days:
@@ -77,6 +78,6 @@ def backfill_series(
     """
 
     def loader_for(first: date, last: date) -> SeriesLoader:
-        return SeriesLoader(market_loader(responses, zone, first, last), customers, policy)
+        return SeriesLoader(market_loader(responses, zone, first, last), customers, series_start(zone, start), policy)
 
     return run_backfill(_journal(zone), start, end, loader_for, **options)

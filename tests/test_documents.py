@@ -104,13 +104,13 @@ def test_a_model_that_drops_a_vector_fails_the_job(spark):
 
 def test_a_rerun_after_a_stop_embeds_only_the_missing_chunks(spark, namespace):
     table = namespace.table(DOCUMENT_LAYER, "vectors")
-    chunks = spark.range(30).selectExpr("string(id) AS chunk_id", "string(pmod(xxhash64(string(id)), 3)) AS text")
+    chunks = spark.range(30, numPartitions=3).selectExpr("string(id) AS chunk_id", "string(id DIV 10) AS text")
 
     def stops_in_the_last_part(texts):
         return [[1 / (2 - int(text))] for text in texts]
 
     with pytest.raises(Exception, match="ZeroDivisionError"):
-        append_embeddings(chunks, table, stops_in_the_last_part, commits=3)
+        append_embeddings(chunks, table, stops_in_the_last_part, commit_bytes=1)
     left = chunks.where("text = '2'").count()
     assert append_embeddings(chunks, table, lambda texts: [[9.0]] * len(texts)) == left
     assert table.read().count() == 30
