@@ -1,5 +1,7 @@
 """Which funds are held: overall, by value, by customer segment and together."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,10 +29,10 @@ def _segments(silver: Silver) -> DataFrame:
     return with_default_profile(silver.customers).select(*CUSTOMER_DAY, *SEGMENT)
 
 
-def most_held(spark: SparkSession, gold_schema: str, k: int = 10) -> DataFrame:
+def most_held(spark: SparkSession, gold_schema: str, k: int = 10, view: str = gold.PORTFOLIO_VIEW) -> DataFrame:
     """The ``k`` fund-days with the most holders in a gold schema's portfolio view, among named funds."""
     return (
-        spark.table(f"{gold_schema}.{gold.PORTFOLIO_VIEW}")
+        spark.table(f"{gold_schema}.{view}")
         .where("qty > 0 AND etf_name IS NOT NULL")
         .groupBy(*FUND_DAY, "etf_name", "idx_ind_nm")
         # The view has one row per day, customer and fund, so rows are distinct holders.
@@ -106,9 +108,12 @@ def held_together(silver: Silver, k: int = 5) -> DataFrame:
 
 def top_held_etfs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the ten fund-days with the most holders, through a portfolio view laid directly over landing."""
-    view = gold.portfolio(Silver.from_landing(spark, data_dir).on_master_days())
-    view.createOrReplaceGlobalTempView(gold.PORTFOLIO_VIEW)
-    return most_held(spark, spark.conf.get("spark.sql.globalTempDatabase"))
+    view = f"{gold.PORTFOLIO_VIEW}_{uuid.uuid4().hex}"
+    gold.portfolio(Silver.from_landing(spark, data_dir).on_master_days()).createGlobalTempView(view)
+    try:
+        return most_held(spark, spark.conf.get("spark.sql.globalTempDatabase"), view=view)
+    finally:
+        spark.catalog.dropGlobalTempView(view)
 
 
 def etf_holding_weight(spark: SparkSession, data_dir: str) -> DataFrame:
