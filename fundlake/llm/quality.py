@@ -40,9 +40,14 @@ BYTE_CLASSES = (
     "#$%&*+/<=>@[\\]^_`{|}~",
 )
 
-STEPS = 400
-RATE = 0.05
-WEIGHT_DECAY = 2e-4
+# A statistic is unusual beyond this many standard deviations of the trusted documents.
+USUAL_DEVIATIONS = 2.0
+
+# Being unusual never raises a score, and costs this much where the corpus says nothing else.
+DEFAULT_WEIGHT = -0.5
+WEIGHT_DECAY = 1e-3
+STEPS = 300
+RATE = 0.1
 
 # The prior is read from a histogram with this many bins, at a cut that is chosen with this risk of error.
 PRIOR_BINS = 1000
@@ -85,7 +90,7 @@ def text_statistics(texts: pa.Array) -> np.ndarray:
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Weights on how far each statistic lies from the trusted documents' ``centre``, and to which side."""
+    """An intercept, and weights on how far each statistic lies above and below what is usual in trusted text."""
 
     centre: np.ndarray
     spread: np.ndarray
@@ -95,7 +100,8 @@ class QualityModel:
     def inputs(self, statistics: np.ndarray) -> np.ndarray:
         """The rows that the weights apply to."""
         deviation = (statistics - self.centre) / self.spread
-        return np.column_stack([np.ones(len(deviation)), np.arcsinh(deviation), np.log1p(deviation**2)])
+        excess = np.maximum(np.hstack([deviation, -deviation]) - USUAL_DEVIATIONS, 0)
+        return np.column_stack([np.ones(len(excess)), np.log1p(excess)])
 
     def probabilities(self, statistics: np.ndarray) -> pa.Array:
         """The scores, from 0 to 1, of texts with these statistics."""
@@ -114,7 +120,9 @@ def _minimise(gradient: Callable[[np.ndarray], np.ndarray], start: np.ndarray) -
     weights = start.copy()
     optimiser = Adam([weights])
     for step in range(STEPS):
-        optimiser.step([gradient(weights) + WEIGHT_DECAY * np.append(0, weights[1:])], RATE * (1 - step / STEPS))
+        decay = WEIGHT_DECAY * np.append(0, weights[1:] - DEFAULT_WEIGHT)
+        optimiser.step([gradient(weights) + decay], RATE * (1 - step / STEPS))
+        weights[1:] = np.minimum(weights[1:], 0)
     return weights
 
 
