@@ -9,7 +9,7 @@ from typing import NamedTuple
 # Elements by their role in HTML: without content, holding no prose, starting a block, and grouping blocks.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW_TAGS = "script style title textarea noscript iframe template".split()
-CONTAINER_TAGS = frozenset("article aside body center div footer form header main nav section table td".split())
+CONTAINER_TAGS = frozenset("article aside center div footer form header main nav section table td".split())
 BLOCK_TAGS = CONTAINER_TAGS | frozenset(
     "address blockquote br caption dd details dialog dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hr li menu "
     "ol p pre summary th tr ul".split()
@@ -89,6 +89,8 @@ class _Reader:
     def tag(self, tag: str, closes: bool, attributes: str) -> None:
         if tag in BLOCK_TAGS and self.blocks[-1]:
             self.blocks.append([])
+        if tag in ("html", "body"):
+            return
         if closes:
             self._close(tag)
         elif tag not in VOID_TAGS and (tag in BLOCK_TAGS or tag == "a" or not attributes.endswith("/")):
