@@ -2,13 +2,14 @@
 
 A word is embedded through several hashes, two of itself and one of each of its beginnings, so no vocabulary is
 kept, collisions are diluted and inflections share what is learned. An embedding has two channels. One is learned.
-The other is fixed, and tells how much likelier each hash makes a positive text; without it, max pooling would
-have to stumble on the few decisive words of a long text.
+The other is fixed, and tells how much likelier each hash, and that of the word with the one before it, makes a
+positive text; without it, max pooling would have to stumble on the few decisive words of a long text.
 """
 
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,7 @@ from fundlake.llm.training import Adam, sigmoid
 BUCKETS = 1 << 18
 PREFIX_LETTERS = (4, 6)
 HASHES = 2 + len(PREFIX_LETTERS)
+FIXED = HASHES + 1
 LEARNED = 4
 WIDTHS = (1, 2, 3)
 FILTERS = 8
@@ -41,7 +43,10 @@ TYPOGRAPHY = "«»‹›„“”‚‘’¡¿…–—、。，！？"
 
 @dataclass(frozen=True)
 class Tokens:
-    """Texts as numbers of words, each text between runs of the padding word 0, and each word's ``buckets``."""
+    """Texts as numbers of words, each text between runs of the padding word 0, and each word's ``buckets``.
+
+    Bucket 0 belongs to the padding. Pairs of words have a second range of buckets to themselves.
+    """
 
     texts: Ragged
     buckets: np.ndarray
@@ -51,7 +56,8 @@ class Tokens:
         """Words are lower-cased, and end at white space and punctuation."""
         raw, blanked = bytes_of(texts), np.arange(256, dtype=np.uint8)
         blanked[list(string.punctuation.encode())] = ord(" ")
-        words, vocabulary = split_words(Ragged(blanked.take(raw.values), raw.offsets).to_binary().view(pa.large_string()))
+        unpunctuated = Ragged(blanked.take(raw.values), raw.offsets).to_binary().view(pa.large_string())
+        words, vocabulary = split_words(unpunctuated)
         vocabulary = pc.utf8_lower(pc.utf8_trim(vocabulary, TYPOGRAPHY))
         hashes = [hash_words(vocabulary)] * 2
         for letters in PREFIX_LETTERS:
@@ -63,11 +69,21 @@ class Tokens:
         padded = Ragged(np.insert(words.values + 1, np.repeat(edges, margin), 0), offsets_of(words.sizes + 2 * margin))
         return cls(padded, np.vstack([np.zeros(HASHES, np.int32), buckets.astype(np.int32)]))
 
-    def texts_per_bucket(self, rows: np.ndarray) -> np.ndarray:
-        """In how many of these texts each bucket occurs."""
-        counts = np.zeros(BUCKETS)
-        for row in rows:
-            counts[self.buckets[self.texts.row(row)]] += 1
+    def take(self, rows: np.ndarray) -> "Tokens":
+        """Some of the texts."""
+        return Tokens(self.texts.take(rows), self.buckets)
+
+    def positions(self) -> tuple[np.ndarray, np.ndarray]:
+        """All words, with padding for the last windows to reach into, and the bucket of the pair that each ends."""
+        words = np.pad(self.texts.values, (0, max(WIDTHS) - 1))
+        own, before = self.buckets[:, 0].take(words), np.roll(self.buckets[:, 1].take(words), 1)
+        return words, np.where((own > 0) & (before > 0), BUCKETS + (own ^ before), 0)
+
+    def texts_per_bucket(self) -> np.ndarray:
+        """In how many of the texts each bucket occurs."""
+        counts, (words, pairs) = np.zeros(2 * BUCKETS), self.positions()
+        for low, high in pairwise(self.texts.offsets):
+            counts[np.append(self.buckets[words[low:high]], pairs[low:high])] += 1
         return counts
 
 
@@ -93,8 +109,8 @@ class ConvNet:
     output: np.ndarray
     intercept: np.ndarray
 
-    def _embed(self, buckets: np.ndarray, evidence: np.ndarray) -> np.ndarray:
-        return np.hstack([evidence, sum(self.learned.take(column, axis=0) for column in buckets.T)])
+    def _learned(self, buckets: np.ndarray) -> np.ndarray:
+        return sum(self.learned.take(column, axis=0) for column in buckets.T)
 
     def _responses(self, embedded: np.ndarray) -> np.ndarray:
         """The last windows are left out: they hold only padding, like the first of every text."""
@@ -102,10 +118,13 @@ class ConvNet:
 
     def _blocks(self, tokens: Tokens) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each block of positions: the texts in it, and their filters' highest responses there."""
-        table = self._embed(tokens.buckets, self.evidence[tokens.buckets])
-        words, offsets = np.append(tokens.texts.values, [0] * (max(WIDTHS) - 1)), tokens.texts.offsets
+        table = np.hstack([np.pad(self.evidence[tokens.buckets], ((0, 0), (0, 1))), self._learned(tokens.buckets)])
+        (words, pairs), offsets = tokens.positions(), tokens.texts.offsets
         for low in range(0, offsets[-1], BLOCK_WORDS):
-            responses = self._responses(table.take(words[low : low + BLOCK_WORDS + max(WIDTHS) - 1], axis=0))
+            block = slice(low, low + BLOCK_WORDS + max(WIDTHS) - 1)
+            embedded = table.take(words[block], axis=0)
+            embedded[:, HASHES] = self.evidence.take(pairs[block])
+            responses = self._responses(embedded)
             rows = np.flatnonzero((offsets[1:] > low) & (offsets[:-1] < low + BLOCK_WORDS))
             yield rows, np.maximum.reduceat(responses, np.maximum(offsets[rows] - low, 0), axis=1).T
 
@@ -118,12 +137,12 @@ class ConvNet:
 
     def _learn(self, batch: Tokens, labels: np.ndarray, evidence: np.ndarray, optimiser: Adam, pace: float) -> None:
         """One step on the logistic loss. Only the window where a filter peaks gets a gradient."""
-        texts, margin = batch.texts, np.zeros(max(WIDTHS) - 1, int)
-        buckets = batch.buckets.take(np.append(texts.values, margin), axis=0)
-        table = np.append(np.repeat(labels, texts.sizes), margin)[:, None]
-        embedded = self._embed(buckets, evidence.take(table * BUCKETS + buckets))
+        texts, (words, pairs) = batch.texts, batch.positions()
+        buckets = batch.buckets.take(words, axis=0)
+        table = np.pad(np.repeat(labels, texts.sizes), (0, max(WIDTHS) - 1))[:, None] * evidence.shape[1]
+        embedded = np.hstack([evidence.take(table + np.column_stack([buckets, pairs])), self._learned(buckets)])
         responses = self._responses(embedded)
-        peaks = np.array([low + responses[:, low:high].argmax(axis=1) for low, high in zip(texts.offsets, texts.offsets[1:])])
+        peaks = np.array([low + responses[:, low:high].argmax(axis=1) for low, high in pairwise(texts.offsets)])
         pooled = np.maximum(responses[np.arange(len(self.biases)), peaks] + self.biases, 0)
 
         error = (sigmoid(pooled @ self.output + self.intercept) - labels).astype(np.float32)
@@ -132,7 +151,7 @@ class ConvNet:
         for kernel, at, share in zip(self.kernels, np.hsplit(peaks, len(WIDTHS)), np.hsplit(back, len(WIDTHS))):
             windows = at + np.arange(len(kernel))[:, None, None]
             kernel_gradients.append(np.einsum("tf,wtfd->wfd", share, embedded[windows]))
-            change = np.einsum("tf,wfd->wtfd", share, kernel[:, :, HASHES:])
+            change = np.einsum("tf,wfd->wtfd", share, kernel[:, :, FIXED:])
             np.subtract.at(self.learned, buckets[windows], pace * EMBEDDING_RATE * change[:, :, :, None])
         self.learned[0] = 0
         optimiser.step([*kernel_gradients, back.sum(axis=0), error @ pooled, error.sum(keepdims=True)], pace * RATE)
@@ -141,16 +160,17 @@ class ConvNet:
     def train(cls, tokens: Tokens, labels: np.ndarray, rows: np.ndarray, seed: int) -> "ConvNet":
         """Fit on these rows, with both classes equally often. Unless both occur, every text scores almost 0."""
         random = np.random.default_rng(seed)
-        kernels = [random.normal(0, 0.15, (width, FILTERS, HASHES + LEARNED)).astype(np.float32) for width in WIDTHS]
+        kernels = [random.normal(0, 0.15, (width, FILTERS, FIXED + LEARNED)).astype(np.float32) for width in WIDTHS]
         for kernel in kernels:
             kernel[:, : FILTERS // 2, :HASHES] += 1 / (HASHES * len(kernel))
-        zeros = [np.zeros(shape, np.float32) for shape in (BUCKETS, (BUCKETS, LEARNED), len(WIDTHS) * FILTERS)]
+            kernel[:, FILTERS // 2, HASHES] += 1 / len(kernel)
+        zeros = [np.zeros(shape, np.float32) for shape in (2 * BUCKETS, (BUCKETS, LEARNED), len(WIDTHS) * FILTERS)]
         net = cls(*zeros[:2], kernels, zeros[2], zeros[2].copy(), np.float32([-10]))
         classes = [rows[labels[rows] == label] for label in (0, 1)]
         if not all(map(len, classes)):
             return net
 
-        negatives, positives = map(tokens.texts_per_bucket, classes)
+        negatives, positives = (tokens.take(members).texts_per_bucket() for members in classes)
         share = len(classes[1]) / len(rows)
         net.evidence[:], net.output[:], net.intercept[:] = _evidence(positives, negatives, share), 0.1, -2
         # In training a text sees the evidence of the other texts only, as an unseen text will.
@@ -158,5 +178,6 @@ class ConvNet:
         optimiser = Adam([*net.kernels, net.biases, net.output, net.intercept])
         for step in range(STEPS):
             chosen = np.concatenate([random.choice(members, BATCH_TEXTS // 2) for members in classes])
-            net._learn(Tokens(tokens.texts.take(chosen), tokens.buckets), labels[chosen], left_out, optimiser, 1 - step / STEPS)
+            batch = Tokens(tokens.texts.take(chosen), tokens.buckets)
+            net._learn(batch, labels[chosen], left_out, optimiser, 1 - step / STEPS)
         return net
