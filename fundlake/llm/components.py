@@ -67,4 +67,5 @@ def connected_components(links: DataFrame) -> DataFrame:
         inner = materialize(_inner_nodes(edges))
         if inner.isEmpty():
             return edges.withColumnRenamed("parent", "component")
-        edges = lookup_join(edges, inner, ["parent"], "left").select("id", F.coalesce("above", "parent").alias("parent"))
+        grandparent = F.coalesce("above", "parent").alias("parent")
+        edges = lookup_join(edges, inner, ["parent"], "left").select("id", grandparent)

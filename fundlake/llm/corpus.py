@@ -67,7 +67,9 @@ def shared_groups(rows: DataFrame, keys: Sequence[str], **aggregates: Column) ->
     return salted.drop("members", *aggregates).join(groups, [*keys, "salt"]).drop("salt", "salts")
 
 
-def with_offsets(rows: DataFrame, amount: Column, order: Sequence[Column | str], groups: Sequence[str] = ()) -> DataFrame:
+def with_offsets(
+    rows: DataFrame, amount: Column, order: Sequence[Column | str], groups: Sequence[str] = ()
+) -> DataFrame:
     """Add ``offset``: the summed amount of the group's earlier rows. Groups are not null and the order has no ties.
 
     The rows are cut into ranges of even size, which split large groups. Only the ranges' sums meet in one window.

@@ -119,7 +119,7 @@ def _averaged_round(shards: DataFrame, net: WindowNet, training: Training) -> Wi
 
 def _train(encoded: DataFrame, lexicon: Lexicon, training: Training) -> WindowNet:
     net = WindowNet.unigram(lexicon.symbol_counts, training.seed)
-    count = training.rounds * max(math.ceil(lexicon.symbol_counts.sum() / training.rounds / training.shard_words), 1)
+    count = max(math.ceil(lexicon.symbol_counts.sum() / training.shard_words), training.rounds)
     shard = F.pmod(F.xxhash64("id", "log_shares"), F.lit(count)).alias("shard")
     shards = encoded.where("n_tokens > 0").select("symbols", shard)
     for turn in range(training.rounds):

@@ -15,6 +15,7 @@ Null and blank texts link with nothing. Rows without an id are left out, and row
 with their greatest text. Other columns are ignored, and an empty table gives an empty result.
 """
 
+import hashlib
 from dataclasses import dataclass
 from functools import partial
 
@@ -23,10 +24,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundlake.llm.batches import Ragged, map_texts, valid_text
+from fundlake.llm.batches import Ragged, map_texts, struct_of, valid_text
 from fundlake.llm.components import connected_components
 from fundlake.llm.corpus import broadcast_if_few, id_and_text, one_row_per_id, shared_groups, without_ids
-from fundlake.llm.shingles import describe_sets, hashed_shingles, numbered_shingles
+from fundlake.llm.shingles import band_keys, fast_sketches, hashed_shingles, numbered_shingles
+from fundlake.operators.matrices import from_matrix
 from fundlake.runtime import materialize
 
 # Each side of a tile holds documents with about this many shingles in all.
@@ -47,6 +49,13 @@ class Likeness:
     rows: int = 5
     seed: int = 42
 
+    def describe(self, texts: pa.Array) -> pa.StructArray:
+        """Per text: the ``size`` of its set, a ``digest`` of the whole set, and its ``buckets``, one per band."""
+        sets = hashed_shingles(texts, self.width)
+        keys = band_keys(fast_sketches(sets, self.bands * self.rows, self.seed), self.bands)
+        digests = [hashlib.sha256(sets.row(row)).digest() for row in range(len(texts))]
+        return struct_of(size=sets.sizes, digest=pa.array(digests, pa.binary()), buckets=from_matrix(keys))
+
     def reached(self, common: Column | np.ndarray, sizes: Column | np.ndarray) -> Column | np.ndarray:
         """Whether two sets are linked, given the size of their intersection and the sum of their sizes."""
         return 100 * common >= self.percent * (sizes - common)
@@ -108,7 +117,7 @@ def _hopeful(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFr
         return Ragged(sets.values.view(np.int64), sets.offsets).to_lists()
 
     documents = texts.join(members.select("id", "component").distinct(), "id")
-    sets = materialize(documents.select("id", "component", map_texts(shingle_lists, "array<bigint>", "text").alias("set")))
+    sets = materialize(documents.withColumn("set", map_texts(shingle_lists, "array<bigint>", "text")).drop("text"))
     shingles = sets.select("id", "component", F.explode("set").alias("bucket"))
     shared = _undecided(shingles).groupBy("id").agg(F.count("*").alias("shared"))
     partner_size = F.greatest("least_size", "shared")
@@ -134,8 +143,7 @@ def _tiles(members: DataFrame) -> DataFrame:
 
 def _components(texts: DataFrame, likeness: Likeness) -> tuple[DataFrame, DataFrame]:
     """The ``size`` of every document's set, and the ``component`` of those that are not the smallest in theirs."""
-    describe = partial(describe_sets, width=likeness.width, bands=likeness.bands, rows=likeness.rows, seed=likeness.seed)
-    described = map_texts(describe, "size bigint, digest binary, buckets array<bigint>", "text")
+    described = map_texts(likeness.describe, "size bigint, digest binary, buckets array<bigint>", "text")
     sets = materialize(texts.select("id", described.alias("set")).select("id", "set.*"))
     filled = sets.where("size > 0")
     equal = shared_groups(filled.select("id", "digest"), ["digest"], other=F.min("id"))

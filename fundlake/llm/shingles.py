@@ -4,14 +4,13 @@ Words are the runs between ASCII white space, with A-Z in lower case. A text wit
 one shingle, and a text without words has none.
 """
 
-import hashlib
 from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from fundlake.llm.batches import Ragged, hash_words, offsets_of, ranges, scramble, split_words, struct_of
+from fundlake.llm.batches import Ragged, hash_words, offsets_of, ranges, scramble, split_words
 
 EMPTY_BIN = np.uint64(2**64 - 1)
 
@@ -79,14 +78,3 @@ def band_keys(sketches: np.ndarray, bands: int) -> np.ndarray:
     for coordinates in np.split(sketches, sketches.shape[1] // bands, axis=1):
         keys = scramble(keys + coordinates)
     return keys.view(np.int64)
-
-
-def describe_sets(texts: pa.Array, width: int, bands: int, rows: int, seed: int) -> pa.StructArray:
-    """Per text: the ``size`` of its set, a ``digest`` of the whole set, and its ``buckets``, one per band."""
-    sets = hashed_shingles(texts, width)
-    keys = band_keys(fast_sketches(sets, bands * rows, seed), bands)
-    return struct_of(
-        size=sets.sizes,
-        digest=pa.array([hashlib.sha256(sets.row(row)).digest() for row in range(len(texts))], pa.binary()),
-        buckets=Ragged(keys.ravel(), np.arange(len(texts) + 1) * bands).to_lists(),
-    )

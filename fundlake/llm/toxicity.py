@@ -55,7 +55,7 @@ def _boxed(language: Column) -> Column:
 def _examples(texts: DataFrame, labels: DataFrame, sample: Sample) -> pa.Table:
     """Whole, distinct texts with their ``id`` and ``label``. Copies would make their rare words look telling."""
     present = materialize(labels.join(texts.select("id"), "id", "left_semi"))
-    clean, toxic = (bounded_sample(present.where(F.col("label") == label), sample.texts, sample.seed) for label in (0, 1))
+    clean, toxic = (bounded_sample(present.where(f"label = {label}"), sample.texts, sample.seed) for label in (0, 1))
     chosen = texts.join(F.broadcast(clean.union(toxic)), "id").where(F.octet_length("text") <= sample.text_bytes)
     distinct = chosen.groupBy("label", valid_text("text").alias("text")).agg(F.min("id").alias("id"))
     stored = materialize(distinct.withColumn("draw", F.xxhash64(F.lit(sample.seed), "label", "text")))
@@ -107,8 +107,7 @@ class ToxicityModel:
 
         As in cross-validation, the thresholds come from a twin of the network that was trained without that fold.
         """
-        texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text"), _boxed(F.col(language)).alias("language"))
-        texts = texts.fillna("", "text")
+        texts = docs.select(key, F.coalesce(text, F.lit("")), _boxed(F.col(language))).toDF("id", "text", "language")
         marks = binary_labels(labels, key, label)
         examples = _examples(texts, marks, sample)
         tokens, classes = Tokens.of(examples["text"].combine_chunks()), examples["label"].to_numpy()

@@ -111,11 +111,13 @@ class WindowNet(NamedTuple):
         """Of the summed negative log probability of sorted symbols, given their windows."""
         done = self._forward(windows, symbols)
         total = WindowNet(*map(np.zeros_like, self))
-        total.class_weights[:], total.class_biases[:, 0] = done.class_errors @ done.hidden, done.class_errors.sum(axis=1)
+        total.class_weights[:] = done.class_errors @ done.hidden
+        total.class_biases[:, 0] = done.class_errors.sum(axis=1)
         back = done.class_errors.T @ self.class_weights
         for group, run in _by_class(symbols):
             errors = done.member_errors[:, run]
-            total.member_weights[group], total.member_biases[group, :, 0] = errors @ done.hidden[run], errors.sum(axis=1)
+            total.member_weights[group] = errors @ done.hidden[run]
+            total.member_biases[group, :, 0] = errors.sum(axis=1)
             back[run] += errors.T @ self.member_weights[group]
         back *= 1 - done.hidden**2
         total.hidden_weights[:], total.hidden_biases[:] = done.inputs.T @ back, back.sum(axis=0)
