@@ -5,9 +5,8 @@ import pytest
 
 from fundlake.plans.landing.backfill import Journal, backfill_market, run_backfill
 from fundlake.plans.landing.market import FALLBACK_CODES
-from fundlake.plans.snapshots.series import backfill_series
 from fundlake.sources.landing import LandingZone
-from fundlake.sources.specs import CASH, CUSTOMERS, FUNDS, HOLDINGS, LAKEHOUSE_TABLES, MARKET_RESPONSES, TRADES
+from fundlake.sources.specs import FUNDS, MARKET_RESPONSES, TRADES
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.frames import at, frame
 
@@ -70,19 +69,10 @@ def test_days_without_responses_get_the_fallback_codes(responses, zone):
     assert zone.read(FUNDS).count() == 12
 
 
-def test_a_resumed_series_equals_an_uninterrupted_one(spark, responses, zone):
-    profiles = [(f"C{n}", 1970, 1 + n % 5, None, None, grade) for n, grade in enumerate(["VVIP", "GOLD", None] * 4)]
-    customers = frame(spark, CUSTOMERS.schema, [("2026-01-01", *row, None, "local") for row in profiles])
+def test_a_resumed_backfill_equals_an_uninterrupted_one(spark, responses, zone):
     straight = LandingZone.scratch(spark)
-    backfill_series(responses, customers, straight, FEB_1, FEB_2)
-    backfill_series(responses, customers, zone, FEB_1, FEB_2, should_stop=lambda day: day == FEB_2)
-    assert backfill_series(responses, customers, zone, FEB_1, FEB_2) == [FEB_2]
-
-    for spec in LAKEHOUSE_TABLES.values():
+    backfill_market(responses, straight, FEB_1, FEB_2)
+    backfill_market(responses, zone, FEB_1, FEB_2, should_stop=lambda day: day == FEB_2)
+    assert backfill_market(responses, zone, FEB_1, FEB_2) == [FEB_2]
+    for spec in (TRADES, FUNDS):
         assert_same_rows(zone.read(spec).drop("load_ts"), straight.read(spec).drop("load_ts"))
-    assert zone.read(CASH).count() == 2 * len(profiles)
-    first, second = (
-        set(rows_of(zone.read(HOLDINGS).where(f"bas_dd = '{day}'"), "customer_id", "etf_code"))
-        for day in (FEB_1, FEB_2)
-    )
-    assert first and first <= second

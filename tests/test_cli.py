@@ -10,7 +10,7 @@ from fundlake.plans.dashboard import REPORTS
 from fundlake.plans.lakehouse.layers import Lakehouse
 from fundlake.sources.catalog import Namespace
 from fundlake.sources.landing import LandingZone
-from fundlake.sources.specs import CASH, CUSTOMERS, MARKET_RESPONSES, TRADES
+from fundlake.sources.specs import MARKET_RESPONSES, TRADES
 from tests.support.compare import assert_matches_definition, rows_of
 from tests.support.frames import at, land
 from tests.support.odd_tables import write_table
@@ -52,17 +52,14 @@ def test_every_report_has_rows_on_stored_tables(spark, storage, name):
     assert REPORTS[name](lakehouse).collect()
 
 
-def test_a_backfill_lands_made_up_customers_and_can_be_extended(spark, tmp_path, capsys):
+def test_a_backfill_can_be_extended(spark, tmp_path, capsys):
     body = json.dumps({"OutBlock_1": [{"ISU_CD": "007", "TDD_CLSPRC": "10"}]})
     write_table(tmp_path, MARKET_RESPONSES, [(1, "20260201", 1, at(2, 1), 200, body)])
-    zone, masters = LandingZone(spark, str(tmp_path / "landing")), []
+    zone = LandingZone(spark, str(tmp_path / "landing"))
     for day in (date(2026, 1, 31), date(2026, 2, 1)):
-        days = "--start", day, "--end", day
-        run(spark, "backfill", "--responses", tmp_path, "--landing", zone.root, *days, "--customers", 30)
+        run(spark, "backfill", "--responses", tmp_path, "--landing", zone.root, "--start", day, "--end", day)
         assert capsys.readouterr().out == f"Loaded 1 days, {day} to {day}\n"
-        masters.append(rows_of(zone.read(CUSTOMERS).drop("bas_dd", "load_ts")))
-    assert masters[0] == masters[1] and len(masters[0]) == 30
-    assert rows_of(zone.read(CASH).groupBy("bas_dd").count()) == [("2026-01-31", 30), ("2026-02-01", 30)]
+    assert rows_of(zone.read(TRADES).groupBy("bas_dd").count()) == [("2026-01-31", 20), ("2026-02-01", 1)]
 
 
 def test_a_stream_resumes_and_its_small_files_can_be_merged(spark, zone, tmp_path, capsys):
