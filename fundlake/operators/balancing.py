@@ -5,7 +5,6 @@ ones. The corrections here add no work to a large input.
 """
 
 import math
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,17 +40,6 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def spread_by(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Deal one small file out by key, where a single task would otherwise sort or encode all of it.
-
-    A grouping by the keys reuses that shuffle. Any other input is left as it is, to be reduced before its own.
-    """
-    size = estimated_bytes(df)
-    if LEAST_TASK_BYTES < size <= SINGLE_TASK_BYTES and len(df.inputFiles()) <= 1:
-        return df.repartition(_tasks_for(df, size), *keys)
-    return df
-
-
 def cluster_for_write(rows: DataFrame, column: str) -> DataFrame:
     """Gather the rows of each output partition so that it gets few files, splitting large partitions between tasks.
 

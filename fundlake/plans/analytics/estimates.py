@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundlake.operators.balancing import spread_by
 from fundlake.sources.landing import LandingZone
 from fundlake.sources.specs import CASH, HOLDINGS
 
@@ -29,7 +28,7 @@ def holder_estimates(holdings: DataFrame) -> DataFrame:
     )
     sketch = F.theta_sketch_agg(F.xxhash64("customer_id"), SKETCH_BITS).alias("holders")
     estimate = F.theta_sketch_estimate(F.theta_union_agg("holders", SKETCH_BITS)).alias("holder_est")
-    return spread_by(held, groups).groupBy(*groups).agg(sketch).cube("bas_month", "etf_code").agg(estimate)
+    return held.groupBy(*groups).agg(sketch).cube("bas_month", "etf_code").agg(estimate)
 
 
 def cash_quantiles(cash: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from fundlake.operators.balancing import cluster_for_write, spread_by
+from fundlake.operators.balancing import cluster_for_write
 from fundlake.operators.dedup import latest_rows
 from fundlake.runtime import literal_rows, new_folder
 from fundlake.sources import files
@@ -31,7 +31,7 @@ def _keyed(rows: DataFrame, spec: TableSpec) -> DataFrame:
 
 def current_rows(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """One raw row per non-null key: the latest load, with ties going to the greatest values in column order."""
-    return latest_rows(spread_by(_keyed(rows, spec), spec.keys), spec.keys, ["load_ts"])
+    return latest_rows(_keyed(rows, spec), spec.keys, ["load_ts"])
 
 
 def snapshot_rows(rows: DataFrame, spec: TableSpec, pick: Callable[[str], Column] = F.max) -> DataFrame:
