@@ -55,14 +55,12 @@ class LandingZone:
     """Tables at ``<root>/<name>`` or ``<root>/<name>.<file_format>``, always read with their schemas.
 
     With ``as_of``, reads show the zone as it stood at that instant, which lets a past run be replayed.
-    Streams work through a backlog in batches of about ``batch_bytes``.
     """
 
     spark: SparkSession
     root: str
     file_format: str = "parquet"
     as_of: datetime | None = None
-    batch_bytes: int = 256 << 30
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "LandingZone":
@@ -97,13 +95,15 @@ class LandingZone:
         return snapshot_rows(self.read_or_empty(spec), spec)
 
     def stream(self, spec: TableSpec) -> DataFrame:
-        """A table's files as a stream. A file counts as new however old its modification time is."""
+        """A table's files as a stream. A file counts as new however old its modification time is.
+
+        All that has arrived is one batch, whatever its size, so that a key's versions always meet before a merge.
+        """
         path = self.path(spec)
         if files.is_file(self.spark, path):
             # Spark streams only folders and patterns, so name the file by a pattern that matches nothing else.
             path = f"{path[:-1]}[{path[-1]}]"
-        limits = {"maxBytesPerTrigger": self.batch_bytes, "maxFileAge": "36500d"}
-        rows = self.spark.readStream.load(path, self.file_format, spec.schema, **limits)
+        rows = self.spark.readStream.load(path, self.file_format, spec.schema, maxFileAge="36500d")
         return rows.selectExpr(*spec.columns)
 
     def previous_snapshot(self, spec: TableSpec, run_date: date) -> Snapshot:

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from fundlake.plans.lakehouse import gold
 from fundlake.plans.lakehouse.bronze import arrival_load, stamp_ingestion
 from fundlake.plans.lakehouse.layers import Lakehouse
-from fundlake.plans.lakehouse.silver import MAX_FILTER_DAYS
-from fundlake.runtime import concurrently, few_values
+from fundlake.plans.lakehouse.silver import Silver
+from fundlake.runtime import concurrently
 from fundlake.sources import files
 from fundlake.sources.landing import LandingZone
 from fundlake.sources.specs import CUSTOMERS, LAKEHOUSE_TABLES, TableSpec
@@ -55,9 +55,8 @@ def allocation_table(lakehouse: Lakehouse) -> Table:
 def refresh_allocation(lakehouse: Lakehouse, touched: DataFrame) -> None:
     """Recompute the stored allocation in the partitions of some ``bas_dd`` values, if they have a master."""
     table = allocation_table(lakehouse)
-    masters = lakehouse.silver_table(CUSTOMERS).read(table.partitions_of(touched))
-    days = few_values(masters, "bas_dd", MAX_FILTER_DAYS)
-    table.replace_partitions(gold.allocation(lakehouse.silver(days)))
+    days = table.partitions_of(lakehouse.silver_table(CUSTOMERS).read(table.partitions_of(touched)))
+    table.replace_partitions(gold.allocation(Silver(lambda spec, _: lakehouse.silver_table(spec).read(days))))
 
 
 def refresh_from_arrivals(lakehouse: Lakehouse, landing: LandingZone) -> None:

@@ -1,6 +1,5 @@
 """Streaming jobs reach the batch results however their input is split, ordered, repeated or interrupted."""
 
-from dataclasses import replace
 from functools import partial
 from pathlib import Path
 
@@ -68,12 +67,14 @@ def test_silver_gets_one_landed_row_for_every_key(spark, namespace, zone, odd_di
     assert stored.select(*HOLDINGS.columns).exceptAll(LandingZone(spark, odd_dir).read(HOLDINGS)).isEmpty()
 
 
-@pytest.mark.parametrize(("batch_bytes", "winner"), [(1 << 30, 2), (1, 1)])
-def test_the_newest_row_wins_within_a_batch_and_the_first_across_batches(namespace, zone, batch_bytes, winner):
-    for version in (1, 2):
-        land(zone, HOLDINGS, [("a", "2026-01-01", at(1, version), "local", "x", version)])
-    layers.merge_arrivals(Lakehouse(namespace), replace(zone, batch_bytes=batch_bytes), HOLDINGS)
-    assert rows_of(Lakehouse(namespace).silver().holdings, "qty") == [(winner,)]
+def test_the_newest_row_wins_among_the_files_of_an_arrival_and_the_first_across_arrivals(namespace, zone):
+    lakehouse = Lakehouse(namespace)
+    land(zone, CUSTOMERS, [("2026-01-01", "a", None, None, None, None, "VIP", None, "local")])
+    for versions in ([1, 3, 2], [4]):
+        for version in versions:
+            land(zone, CASH, [("a", "2026-01-01", at(1, version), "local", version)])
+        layers.refresh_from_arrivals(lakehouse, zone)
+        assert rows_of(layers.allocation_table(lakehouse).read(), "total_asset") == [(3,)]
 
 
 def test_gold_is_right_whatever_order_tables_and_days_arrive_in(spark, namespace, zone, odd_dir):
