@@ -32,6 +32,10 @@ def _tasks_for(df: DataFrame, size: int) -> int:
     return min(core_count(df), math.ceil(size / LEAST_TASK_BYTES))
 
 
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Deal a modest input out to all cores before heavy per-row work."""
     size = estimated_bytes(df)
@@ -51,15 +55,19 @@ def cluster_for_write(rows: DataFrame, column: str) -> DataFrame:
     if size <= SINGLE_TASK_BYTES:
         return rows.repartition(cores, column)
     if size < cores * BUSY_CORE_BYTES and rows._jdf.queryExecution().optimizedPlan().deterministic():
-        return rows.repartitionByRange(cores, column, F.xxhash64(*rows.columns))
+        return rows.repartitionByRange(cores, column, F.xxhash64(*map(_quoted, rows.columns)))
     return rows.hint("rebalance", column)
 
 
-def in_parts(rows: DataFrame, part_bytes: int) -> list[DataFrame]:
-    """The rows as parts of about a size, for work that commits part by part. Each part reads only its own files."""
-    if estimated_bytes(rows) <= part_bytes:
+def in_parts(rows: DataFrame, commit_bytes: int) -> list[DataFrame]:
+    """The rows as parts, for work that commits part by part. Each part reads only its own files.
+
+    A commit costs as much as the work on ``commit_bytes``. The number of parts grows with the square root of the
+    input, which keeps both the commits and the work that one stop wastes a shrinking share of the whole.
+    """
+    if estimated_bytes(rows) <= commit_bytes:
         return [rows]
     stored = materialize(rows)
     paths = sorted(stored.inputFiles())
-    count = min(math.ceil(estimated_bytes(stored) / part_bytes), len(paths))
+    count = min(math.ceil(math.sqrt(estimated_bytes(stored) / commit_bytes)), len(paths))
     return [rows.sparkSession.read.schema(stored.schema).parquet(*paths[at::count]) for at in range(count)]

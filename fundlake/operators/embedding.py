@@ -18,8 +18,8 @@ EmbeddingModel = Callable[[list[str]], Sequence[Sequence[float]] | np.ndarray]
 TEXTS_PER_CALL = 200
 DEFAULT_TEXT_COLUMNS = ("input", "text")
 
-# Jobs store their vectors after this much text, which is all of the model's work that a stop can waste.
-COMMIT_BYTES = 64 << 30
+# Storing vectors once more costs about as much as embedding this much text: 1 GiB is stored in 16 parts.
+COMMIT_BYTES = 4 << 20
 
 
 @dataclass(frozen=True)

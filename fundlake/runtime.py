@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from functools import cache
 from typing import Any, TypeVar
 
@@ -21,8 +22,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# The folders that ``materialize`` has created in this process, oldest first.
-_own_steps: list[str] = []
+# The folders that ``materialize`` has created within the innermost ``removing_steps`` block.
+_own_steps: ContextVar[list[str]] = ContextVar("own_steps")
 
 
 @cache
@@ -53,22 +54,25 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     path = new_folder(df.sparkSession, "step")
     df.write.parquet(path, mode="errorifexists")
-    _own_steps.append(path)
+    _own_steps.get([]).append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 @contextmanager
 def removing_steps(spark: SparkSession) -> Iterator[None]:
-    """At the end of the block, remove what ``materialize`` stored during it, in any thread.
+    """At the end of the block, remove what ``materialize`` stored in it. Jobs in other threads are not affected.
 
-    Put it around a whole job: results that were not written or collected by then cannot be read afterwards.
+    Jobs that write tables do this themselves. Put it around one that returns a DataFrame and the use of its result,
+    which cannot be read afterwards.
     """
-    earlier = len(_own_steps)
+    steps: list[str] = []
+    outer = _own_steps.set(steps)
     try:
         yield
     finally:
-        while len(_own_steps) > earlier:
-            system, location = files.locate(spark, _own_steps.pop())
+        _own_steps.reset(outer)
+        for path in steps:
+            system, location = files.locate(spark, path)
             system.delete(location, True)
 
 
@@ -87,5 +91,5 @@ def literal_rows(spark: SparkSession, rows: Sequence[Mapping[str, Any]], schema:
 def concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit the Spark jobs of independent items side by side. All finish before a failure is raised."""
     with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item) for item in items]
     return [future.result() for future in futures]

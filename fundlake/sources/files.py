@@ -1,6 +1,9 @@
-"""Path checks and small control files on any file system that Spark can read."""
+"""Path checks, small control files and safe replacement on any file system that Spark can read."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import UTC, datetime
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -45,6 +48,12 @@ def ensure_folder(spark: SparkSession, path: str) -> bool:
     return existed
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files below a path; 0 if there is nothing."""
+    system, location = locate(spark, path)
+    return system.getContentSummary(location).getLength() if system.exists(location) else 0
+
+
 def last_match(spark: SparkSession, pattern: str) -> str | None:
     """The path that sorts last among those matching a glob pattern."""
     system, location = locate(spark, pattern)
@@ -73,3 +82,54 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
     if system.exists(location) or not system.rename(draft, location):
         raise FileExistsError(f"{path} was written by another run")
+
+
+def _beside(path: str, area: str) -> str:
+    parent, name = path.rsplit("/", 1)
+    return f"{parent}/{area}/{name}"
+
+
+def _move(spark: SparkSession, source: str, target: str) -> None:
+    system, location = locate(spark, target)
+    system.mkdirs(location.getParent())
+    if system.exists(location) or not system.rename(locate(spark, source)[1], location):
+        raise OSError(f"Could not move {source} to {target}")
+
+
+def finish_replacing(spark: SparkSession, path: str) -> bool:
+    """Put a completely written version in place, if a stop left one waiting, and tell whether it did."""
+    ready = _beside(path, "_ready")
+    system, location = locate(spark, ready)
+    if not system.exists(location):
+        return False
+    replaced = f"{_beside(path, '_replaced')}/{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
+    in_parts = exists(spark, f"{ready}/_in_parts")
+    folders = (status.getPath().getName() for status in system.listStatus(location) if status.isDirectory())
+    for part in [f"/{name}" for name in folders] if in_parts else [""]:
+        if exists(spark, path + part):
+            _move(spark, path + part, replaced + part)
+        _move(spark, ready + part, path + part)
+    if in_parts:
+        _move(spark, ready, f"{replaced}/_finished")
+    return True
+
+
+@contextmanager
+def replacing(spark: SparkSession, path: str, in_parts: bool = False) -> Iterator[str]:
+    """A new path to write to, which takes the place of ``path`` if the block succeeds.
+
+    With ``in_parts``, only the subfolders that were written are replaced. What is replaced is never deleted: it
+    stays in ``_replaced`` beside the path, as a way back, until its owner expires it.
+    """
+    finish_replacing(spark, path)
+    draft = f"{_beside(path, '_drafts')}-{uuid.uuid4().hex}"
+    try:
+        yield draft
+    except BaseException:
+        system, location = locate(spark, draft)
+        system.delete(location, True)
+        raise
+    if in_parts:
+        publish_text(spark, f"{draft}/_in_parts", "")
+    _move(spark, draft, _beside(path, "_ready"))
+    finish_replacing(spark, path)

@@ -1,12 +1,13 @@
 """The landing zone: one folder of raw files per table."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fundlake.operators.balancing import cluster_for_write
 from fundlake.operators.dedup import latest_rows
@@ -70,8 +71,12 @@ class LandingZone:
     def path(self, spec: TableSpec) -> str:
         """Where a table's files are."""
         folder = f"{self.root}/{spec.name}"
-        with_suffix = f"{folder}.{self.file_format}"
-        return with_suffix if files.exists(self.spark, with_suffix) else folder
+        places = f"{folder}.{self.file_format}", folder
+        for is_there in (files.exists, files.finish_replacing):
+            for path in places:
+                if is_there(self.spark, path):
+                    return path
+        return folder
 
     def has(self, spec: TableSpec) -> bool:
         """Whether anything has landed for a table."""
@@ -82,6 +87,13 @@ class LandingZone:
         rows = self.spark.read.load(self.path(spec), self.file_format, spec.schema).selectExpr(*spec.columns)
         return rows if self.as_of is None else rows.where(loaded_before(self.as_of))
 
+    def read_widened(self, spec: TableSpec) -> DataFrame:
+        """Like ``read``, followed by the columns that any load has added. They are null in the rows of other loads."""
+        merged = self.spark.read.load(self.path(spec), self.file_format, mergeSchema=True).schema
+        added = [column for column in merged if column.name not in spec.columns]
+        schema = StructType([*StructType.fromDDL(spec.schema), *added])
+        return self.spark.read.load(self.path(spec), self.file_format, schema).to(schema)
+
     def read_or_empty(self, spec: TableSpec) -> DataFrame:
         """Like ``read``, but a table that has not landed yet is empty."""
         return self.read(spec) if self.has(spec) else literal_rows(self.spark, [], spec.schema)
@@ -116,21 +128,25 @@ class LandingZone:
         return Snapshot(rows.selectExpr(*spec.columns), exists=not rows.isEmpty())
 
     def overwrite(self, spec: TableSpec, rows: DataFrame) -> int:
-        """Replace a table's rows and schema, and return how many rows it now has."""
+        """Replace a table's rows and schema, and return how many rows it now has. A failure changes nothing."""
         observation = Observation()
         counted = rows.observe(observation, F.count(F.lit(1)).alias("rows"))
-        counted.write.save(self.path(spec), self.file_format, "overwrite")
+        with files.replacing(self.spark, self.path(spec)) as draft:
+            counted.write.save(draft, self.file_format)
         return observation.get["rows"]
 
     def append_days(self, spec: TableSpec, rows: DataFrame) -> None:
         """Add rows to a table partitioned by ``bas_dd``."""
-        self._write_days(spec, rows, "append")
+        self._write_days(spec, rows.select(*spec.columns), "append")
+
+    def replace_days(self, spec: TableSpec, rows: DataFrame, added: Sequence[Column] = ()) -> None:
+        """Replace the days that occur in ``rows``, each as a whole, and leave other days as they are.
 
-    def replace_days(self, spec: TableSpec, rows: DataFrame) -> None:
-        """Replace the days that occur in ``rows``, each as a whole, and leave other days as they are."""
-        self._write_days(spec, rows, "overwrite")
+        The ``added`` columns are stored after the table's own, which widens it without touching other days.
+        """
+        self._write_days(spec, rows.select(*spec.columns, *added), "overwrite")
 
     def _write_days(self, spec: TableSpec, rows: DataFrame, mode: str) -> None:
-        cluster_for_write(rows.selectExpr(*spec.columns), "bas_dd").write.save(
+        cluster_for_write(rows, "bas_dd").write.save(
             self.path(spec), self.file_format, mode, partitionBy="bas_dd", partitionOverwriteMode="dynamic"
         )

@@ -4,7 +4,7 @@ Every change is an ordinary Spark write whose rows become visible only after all
 a lost executor costs a retry and nothing else. A table has one writer at a time.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fundlake.operators.balancing import cluster_for_write
-from fundlake.runtime import materialize
+from fundlake.operators.joins import lookup_join
+from fundlake.runtime import materialize, removing_steps
 from fundlake.sources import files
 
 # Snapshot keys compress so well that Spark would broadcast many millions of them. Sorting instead costs little,
@@ -20,8 +21,11 @@ from fundlake.sources import files
 STORED_KEYS_JOIN = "merge"
 
 # A partition is worth rewriting when it has this many files and they are smaller than this on average.
-COMPACT_FILES = 4
-COMPACT_FILE_BYTES = 4 << 20
+COMPACT_FILES = 3
+COMPACT_FILE_BYTES = 32 << 20
+
+# Its new files are made from this many times those bytes, as merged rows compress better.
+COMPACT_GROWTH = 4
 
 
 @dataclass(frozen=True)
@@ -85,6 +89,7 @@ class Table:
         """
         if self.spark.catalog.tableExists(self.name):
             return True
+        files.finish_replacing(self.spark, self.path)
         existed = files.ensure_folder(self.spark, self.path)
         columns = self._with_partition(like).schema.toNullable().toDDL()
         layout = f"PARTITIONED BY ({self.partitioning.column})" if self.partitioning else ""
@@ -98,6 +103,8 @@ class Table:
 
     def read(self, partitions: Collection | Column | None = None) -> DataFrame:
         """The stored rows: of all partitions, of the listed ones, or of those that meet a condition."""
+        if files.finish_replacing(self.spark, self.path):
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
         if not self.spark.catalog.tableExists(self.name):
             self.ensure(self.spark.read.parquet(self.path))
         self.spark.catalog.refreshTable(self.name)
@@ -116,16 +123,25 @@ class Table:
         """Add rows."""
         return self._insert(rows, overwrite=False)
 
-    def overwrite(self, rows: DataFrame) -> DataFrame:
-        """Replace the table, schema included, and return it as stored. For tables that a rerun can rebuild."""
-        writer = self._laid_out(rows).write.format("parquet").mode("overwrite").option("path", self.path)
-        if self.partitioning:
-            writer = writer.partitionBy(self.partitioning.column)
-        writer.option("partitionOverwriteMode", "static").save()
+    def overwrite(self, rows: DataFrame, attachments: Mapping[str, DataFrame] | None = None) -> DataFrame:
+        """Replace the table, schema included, and return it as stored. Until then the old rows stay readable.
+
+        ``attachments`` are stored with the rows and replaced with them, for data that must never get out of step.
+        """
+        columns = [self.partitioning.column] if self.partitioning else None
+        with files.replacing(self.spark, self.path) as draft:
+            self._laid_out(rows).write.parquet(draft, partitionBy=columns)
+            for name, attached in (attachments or {}).items():
+                attached.write.parquet(f"{draft}/_attached/{name}")
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
         self.ensure(rows)
         return self.read()
 
+    def attachment(self, name: str) -> DataFrame | None:
+        """What the last overwrite stored with the rows under a name."""
+        path = f"{self.path}/_attached/{name}"
+        return self.spark.read.parquet(path) if files.exists(self.spark, path) else None
+
     def replace_partitions(self, rows: DataFrame, partitions: Collection = ()) -> None:
         """Replace each partition that has a row in ``rows``, and empty those of ``partitions`` with none."""
         written = self._insert(rows, overwrite=True)
@@ -156,10 +172,11 @@ class Table:
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Store rows with distinct keys in place of those with the same key, rewriting only their partitions."""
         self.ensure(rows)
-        rows = materialize(rows)
-        if touched := self.partitions_of(rows):
-            kept = self.read(touched).join(rows.select(*keys), list(keys), "left_anti")
-            self.replace_partitions(kept.unionByName(rows))
+        with removing_steps(self.spark):
+            rows = materialize(rows)
+            if touched := self.partitions_of(rows):
+                kept = self.read(touched).join(rows.select(*keys), list(keys), "left_anti")
+                self.replace_partitions(kept.unionByName(rows))
 
     def delete(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Remove the stored rows that share a key with ``rows``, rewriting only their partitions."""
@@ -167,18 +184,29 @@ class Table:
             kept = self.read(touched).join(rows.select(*keys), list(keys), "left_anti")
             self.replace_partitions(kept, touched)
 
-    def compact(self) -> list:
-        """Rewrite the partitions that many small appends have fragmented, and return which they were."""
-        crowded = (
+    def file_sizes(self) -> DataFrame:
+        """Per ``partition``: how many ``files`` hold its rows, and their ``bytes``."""
+        return (
             self.read()
-            .select(self.partitioning.value.alias("value"), "_metadata.file_path", "_metadata.file_size")
+            .select(self.partitioning.value.alias("partition"), "_metadata.file_path", "_metadata.file_size")
             .distinct()
-            .groupBy("value")
-            .agg(F.count("*").alias("files"), F.avg("file_size").alias("bytes"))
-            .where(f"files >= {COMPACT_FILES} AND bytes < {COMPACT_FILE_BYTES}")
+            .groupBy("partition")
+            .agg(F.count("*").alias("files"), F.sum("file_size").alias("bytes"))
         )
-        if fragmented := sorted(row.value for row in crowded.collect()):
-            self.replace_partitions(self.read(fragmented))
+
+    def compact(self, least_files: int = COMPACT_FILES, file_bytes: int = COMPACT_FILE_BYTES) -> list:
+        """Rewrite the partitions that many small appends have fragmented, and return which they were."""
+        crowded = self.file_sizes().where(f"files >= {least_files} AND bytes < files * {file_bytes}").toArrow()
+        fragmented, column = sorted(crowded["partition"].to_pylist()), self.partitioning.column
+        if fragmented:
+            shares = self.spark.createDataFrame(crowded).selectExpr(
+                f"partition AS {column}", f"greatest(bytes DIV {COMPACT_GROWTH * file_bytes}, 1) AS _files"
+            )
+            rows = lookup_join(self._with_partition(self.read(fragmented)), shares, [column])
+            with files.replacing(self.spark, self.path, in_parts=True) as draft:
+                dealt = rows.repartition(column, F.pmod(F.xxhash64(*rows.columns), "_files")).drop("_files")
+                dealt.write.parquet(draft, partitionBy=column)
+            self.spark.catalog.refreshTable(self.name)
         return fragmented
 
     @property

@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from fundlake.runtime import removing_steps
 from fundlake.sources.catalog import Namespace
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -16,8 +17,13 @@ def process_available(
 
     After a failure Spark hands over the unfinished batch again, so ``handle`` must be safe to repeat.
     """
+
+    def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with removing_steps(namespace.spark):
+            handle(batch, batch_id)
+
     query = (
-        stream.writeStream.foreachBatch(handle)
+        stream.writeStream.foreachBatch(handle_and_tidy)
         .outputMode(output_mode)
         .option("checkpointLocation", f"{namespace.folder('progress')}/{job}")
         .trigger(availableNow=True)
