@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from fundlake.plans.lakehouse import gold
 from fundlake.plans.lakehouse.bronze import DEFAULT_SOURCE, LOAD_COLUMN, batch_load, loads_since, stamp_ingestion
 from fundlake.plans.lakehouse.load_log import LoadLog
+from fundlake.plans.lakehouse.merge_marks import mark_merged, merged_until
 from fundlake.plans.lakehouse.silver import Silver, on_days, to_silver
 from fundlake.runtime import concurrently, literal_rows
 from fundlake.sources.catalog import SESSION_CATALOG, Namespace
@@ -82,9 +83,32 @@ class Lakehouse:
 
     def compact(self) -> dict[str, list]:
         """Rewrite the fragmented days of the silver tables, and return those days by table."""
+
+        def compact_table(spec: TableSpec) -> list:
+            table = self.silver_table(spec)
+            until, days = merged_until(table), table.compact()
+            if until and days:
+                mark_merged(table, until)
+            return days
+
         self.register_silver()
-        days = concurrently(self.spark, lambda spec: self.silver_table(spec).compact(), LAKEHOUSE_TABLES.values())
-        return dict(zip(LAKEHOUSE_TABLES, days))
+        return dict(zip(LAKEHOUSE_TABLES, concurrently(self.spark, compact_table, LAKEHOUSE_TABLES.values())))
+
+    def rebuild_silver(self, tables: Iterable[str] = LAKEHOUSE_TABLES) -> None:
+        """Replace silver tables by the current rows of all of bronze, logging each load. Landing is not read.
+
+        Months that landing has overwritten come back, and corrections that the merge ignored now win.
+        """
+
+        def rebuild(spec: TableSpec) -> int:
+            table, started = self.silver_table(spec), datetime.now(UTC)
+            stored = table.overwrite(to_silver(self.bronze_table(spec).read(), spec))
+            mark_merged(table, started)
+            return stored.count()
+
+        chosen = [lakehouse_table(name) for name in tables]
+        with LoadLog(self.namespace) as log:
+            concurrently(self.spark, lambda spec: log.record("silver", spec.name, partial(rebuild, spec)), chosen)
 
     def run(
         self, landing: LandingZone, tables: Iterable[str] = LAKEHOUSE_TABLES, layers: Sequence[str] = LAYERS
@@ -92,27 +116,32 @@ class Lakehouse:
         """Load the named tables side by side through the named layers, logging each load.
 
         Silver takes the bronze rows ingested since its last successful load began. A run's work therefore
-        does not grow with bronze's history, and a run after a failure picks up whatever that one left.
+        does not grow with bronze's history, and a run after a failure picks up whatever that one left. A table
+        that has lost rows takes all of bronze again.
         """
         chosen = [lakehouse_table(name) for name in tables]
         if unknown := set(layers).difference(LAYERS):
             raise ValueError(f"{sorted(unknown)} are not among the layers {LAYERS}")
 
         with LoadLog(self.namespace) as log:
-            merged_until = log.last_successes("silver")
 
             def load(spec: TableSpec) -> None:
-                since = merged_until.get(spec.name)
                 if "bronze" in layers:
                     log.record("bronze", spec.name, lambda: self.ingest(spec, landing))
                 if "silver" in layers:
-                    log.record("silver", spec.name, lambda: self.merge(spec, self._ingested(spec, since)))
+                    log.record("silver", spec.name, lambda: self._catch_up(spec))
 
             concurrently(self.spark, load, chosen)
             if "gold" in layers:
                 for view in gold.VIEWS:
                     log.record("gold", view, partial(self.publish, view))
 
+    def _catch_up(self, spec: TableSpec) -> int:
+        table, started = self.silver_table(spec), datetime.now(UTC)
+        inserted = self.merge(spec, self._ingested(spec, merged_until(table)))
+        mark_merged(table, started)
+        return inserted
+
     def _ingested(self, spec: TableSpec, since: datetime | None) -> DataFrame:
         bronze = self.bronze_table(spec)
         if since is None:

@@ -6,7 +6,6 @@ from collections.abc import Callable
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from fundlake.runtime import literal_rows
 from fundlake.sources.catalog import Namespace
@@ -52,13 +51,5 @@ class LoadLog:
             self._entries.append({**entry, "end_ts": datetime.now(UTC)})
             log.info("%s %s: %s, %d rows written", layer, table_name, entry["status"], entry["rows_written"] or 0)
 
-    def last_successes(self, layer: str) -> dict[str, datetime]:
-        """For each table of a layer, when its last successful load in an earlier run began."""
-        if not self.table.ensure(self._rows()):
-            return {}
-        succeeded = self.table.read().where((F.col("layer") == layer) & (F.col("status") == "SUCCEEDED"))
-        latest = succeeded.groupBy("table_name").agg(F.max("start_ts"))
-        return {name: started.astimezone(UTC) for name, started in latest.collect()}
-
     def _rows(self) -> DataFrame:
         return literal_rows(self.namespace.spark, self._entries, TASK_RUNS.schema)

@@ -1,19 +1,23 @@
 """Catalog tables, landing folders and the shared folder."""
 
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import replace
 from datetime import date
+from functools import partial
 from types import SimpleNamespace
 
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from fundlake.runtime import CHECKPOINT_SETTING, few_values, materialize, removing_steps, shared_folder
+from fundlake.plans.lakehouse import upkeep
+from fundlake.runtime import CHECKPOINT_SETTING, concurrently, few_values, materialize, removing_steps, shared_folder
 from fundlake.sources import files
 from fundlake.sources.catalog import Namespace
 from fundlake.sources.specs import CASH
 from fundlake.sources.tables import BY_DAY, COMPACT_FILES, by_hash
-from tests.support.compare import rows_of
+from tests.support.compare import assert_matches_definition, rows_of
 from tests.support.frames import at, frame, land
 
 SCHEMA = "bas_dd string, id string, value int"
@@ -77,13 +81,62 @@ def test_overwrite_replaces_rows_and_schema(spark, table):
     assert (stored.columns, rows_of(stored)) == (["bas_dd", "note"], [(SECOND, "new")])
 
 
-def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
+def test_a_failed_write_leaves_the_table_as_it_was(spark, table, zone):
     table.append(frame(spark, SCHEMA, [(FIRST, "a", 1)]))
     doomed = spark.range(8).selectExpr(f"'{FIRST}' AS bas_dd", "string(id)", "int(1 DIV (id - 7)) AS value")
-    for write in (table.append, table.replace_partitions):
+    land(zone, CASH, [("a", FIRST, None, "local", 1)])
+    for write in (table.append, table.replace_partitions, table.overwrite, partial(zone.overwrite, CASH)):
         with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
             write(doomed)
     assert rows_of(table.read()) == [(FIRST, "a", 1)]
+    assert rows_of(zone.read(CASH), "cash_amt") == [(1,)]
+
+
+@contextmanager
+def stopping_after(monkeypatch, moves):
+    """Expect the block to be cut short once so many folders have been moved."""
+    move, allowed = files._move, iter(range(moves))
+
+    def move_or_stop(*arguments):
+        if next(allowed, None) is None:
+            raise KeyboardInterrupt
+        move(*arguments)
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(files, "_move", move_or_stop)
+        yield
+
+
+@pytest.mark.parametrize(("moves", "value"), [(0, 1), (1, 2), (2, 2)])
+def test_an_overwrite_stopped_while_switching_leaves_a_whole_version(spark, table, zone, monkeypatch, moves, value):
+    old, new = (frame(spark, CASH.schema, [("a", FIRST, None, "local", amount)]) for amount in (1, 2))
+    for overwrite in (table.overwrite, partial(zone.overwrite, CASH)):
+        overwrite(old)
+        with stopping_after(monkeypatch, moves):
+            overwrite(new)
+    assert rows_of(table.read(), "cash_amt") == [(value,)]
+    assert rows_of(zone.read(CASH), "cash_amt") in ([(1,)], [(value,)])
+
+
+@pytest.mark.parametrize("moves", [0, 2, 3, 5])
+def test_a_compaction_that_stops_while_switching_loses_and_doubles_no_row(spark, table, monkeypatch, moves):
+    for value in range(COMPACT_FILES):
+        table.append(frame(spark, SCHEMA, [(FIRST, "a", value), (SECOND, "a", value)]))
+    before = rows_of(table.read())
+    with stopping_after(monkeypatch, moves):
+        table.compact()
+    assert rows_of(table.read()) == before
+    table.compact()
+    assert rows_of(table.read()) == before and rows_of(table.file_sizes(), "files") == [(1,), (1,)]
+
+
+def test_weekly_merges_are_compacted_without_changing_a_row(spark, odd_dir):
+    days = upkeep.silver_file_compaction(spark, odd_dir, least_files=2)
+    assert_matches_definition(days.select(days.columns[:5]), "weekly_merged_days", odd_dir)
+    rows = days.collect()
+    assert any(day.rewritten for day in rows)
+    assert all(day.files_before >= day.merge_cnt and day.rewritten == (day.files_before >= 2) for day in rows)
+    assert {day.files_after for day in rows} == {1}
 
 
 @pytest.mark.parametrize("gather", [False, True])
@@ -160,10 +213,11 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
 
 def test_a_job_removes_its_own_intermediate_results_only(spark):
     earlier = materialize(spark.range(3))
-    with removing_steps(spark):
-        own_files = materialize(spark.range(3)).inputFiles()
+    with removing_steps(spark), ThreadPoolExecutor() as other_jobs:
+        (own_files,) = concurrently(spark, lambda rows: materialize(rows).inputFiles(), [spark.range(3)])
+        foreign = other_jobs.submit(materialize, spark.range(3)).result()
     assert own_files and not any(files.exists(spark, path) for path in own_files)
-    assert earlier.count() == 3
+    assert earlier.count() == foreign.count() == 3
 
 
 def test_only_a_local_session_may_lack_a_shared_folder():
