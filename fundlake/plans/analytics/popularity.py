@@ -109,7 +109,7 @@ def held_together(silver: Silver, k: int = 5) -> DataFrame:
 def top_held_etfs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the ten fund-days with the most holders, through a portfolio view laid directly over landing."""
     view = f"{gold.PORTFOLIO_VIEW}_{uuid.uuid4().hex}"
-    gold.portfolio(Silver.from_landing(spark, data_dir).on_master_days()).createGlobalTempView(view)
+    gold.portfolio(Silver.from_landing(spark, data_dir).on_master_days(), priced=False).createGlobalTempView(view)
     try:
         return most_held(spark, spark.conf.get("spark.sql.globalTempDatabase"), view=view)
     finally:

@@ -1,6 +1,7 @@
 """Gold: the three views that dashboards and assistants query."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fundlake.plans.lakehouse.silver import Silver
 from fundlake.sources import specs
@@ -11,12 +12,19 @@ ALLOCATION_VIEW = "vw_customer_asset_allocation_daily"
 MARKET_VIEW = "vw_etf_market_daily"
 VIEWS = (PORTFOLIO_VIEW, ALLOCATION_VIEW, MARKET_VIEW)
 
-# Names and prices are merged first so that holdings meet funds in a single join, which Spark can split when
-# one fund is very popular. The joins on the customer come last and leave rows grouped for the allocation.
+# Names and prices are stacked and grouped, so that Spark can tell their size and broadcast them when they are few.
+# Otherwise holdings meet them in a single join, which Spark can split when one fund is very popular. The joins on
+# the customer come last and leave rows grouped for the allocation.
 PORTFOLIO_SQL = """
 WITH quotes AS (
-    SELECT bas_dd, isu_cd AS etf_code, listed.isu_nm AS etf_name, listed.idx_ind_nm, traded.tdd_clsprc
-    FROM {etf_master} AS listed FULL JOIN {etf_trades} AS traded USING (isu_cd, bas_dd)
+    SELECT bas_dd, isu_cd AS etf_code, max(isu_nm) AS etf_name, max(idx_ind_nm) AS idx_ind_nm,
+        max(tdd_clsprc) AS tdd_clsprc
+    FROM (
+        SELECT isu_cd, bas_dd, isu_nm, idx_ind_nm, NULL AS tdd_clsprc FROM {etf_master}
+        UNION ALL
+        SELECT isu_cd, bas_dd, NULL, NULL, tdd_clsprc FROM {etf_trades}
+    )
+    GROUP BY isu_cd, bas_dd
 ), positions AS (
     SELECT bas_dd, customer_id, etf_code, etf_name, idx_ind_nm, qty, tdd_clsprc,
         qty * tdd_clsprc AS etf_eval_amt
@@ -65,15 +73,18 @@ def create_view(spark: SparkSession, view: str, gold_schema: str, silver_schema:
     spark.sql(f"CREATE OR REPLACE VIEW {gold_schema}.{view} AS {definitions[view]}")
 
 
-def portfolio(silver: Silver) -> DataFrame:
-    """The rows of the portfolio view: each master row with its same-day cash and valued holdings."""
+def portfolio(silver: Silver, priced: bool = True) -> DataFrame:
+    """The rows of the portfolio view: each master row with its same-day cash and valued holdings.
+
+    A report that uses no price can leave the trades unread.
+    """
     return silver.customers.sparkSession.sql(
         PORTFOLIO_SQL,
         customer_master=silver.customers,
         customer_cash_portfolio=silver.cash,
         customer_etf_portfolio=silver.holdings,
         etf_master=silver.funds,
-        etf_trades=silver.trades_through("tdd_clsprc"),
+        etf_trades=silver.trades_through("tdd_clsprc").where(F.lit(priced)),
     )
 
 

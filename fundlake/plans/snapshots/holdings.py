@@ -52,6 +52,10 @@ def drift_holdings(
         return opening_holdings(customers, funds, policy).selectExpr(
             "customer_id", "etf_code", "bas_dd", "int(NULL) AS prev_qty", "double(NULL) AS change_ratio", "qty"
         )
+    return _drift(previous, customers, policy)
+
+
+def _drift(previous: DataFrame, customers: DataFrame, policy: Policy) -> DataFrame:
     return (
         on_next_day(previous)
         .join(policy.limits_of(customers).drop("bas_dd"), "customer_id")
@@ -95,7 +99,7 @@ def next_holdings(
     """The whole day after ``previous``: drifted and topped up, or all new if ``previous`` is empty."""
     if previous.isEmpty():
         return stack({"new": opening_holdings(customers, funds, policy).drop("k")}, "origin")
-    return top_up(drift_holdings(previous, customers, funds, policy), customers, funds, policy)
+    return top_up(_drift(previous, customers, policy), customers, funds, policy)
 
 
 def _latest_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:

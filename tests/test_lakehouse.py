@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from fundlake.plans.analytics.assets import composition
-from fundlake.plans.analytics.popularity import most_held
+from fundlake.plans.analytics.popularity import most_held, top_held_etfs
 from fundlake.plans.lakehouse import gold, silver
 from fundlake.plans.lakehouse.bronze import INGESTION_COLUMNS
 from fundlake.plans.lakehouse.layers import Lakehouse, run_lakehouse
@@ -102,6 +102,46 @@ def test_silver_opens_only_the_bronze_files_of_new_loads(namespace, zone):
     assert rows_of(lakehouse.silver().cash, "customer_id") == [("a",), ("b",)]
 
 
+@pytest.mark.parametrize("recovery", ["run", "rebuild"])
+def test_emptied_silver_gets_back_the_months_that_landing_has_overwritten(spark, namespace, zone, recovery):
+    lakehouse = Lakehouse(namespace)
+    january, february = ("a", "2026-01-01", at(1, 1), "local", 1), ("a", "2026-02-01", at(2, 1), "local", 2)
+    for rows in ([january], [february, ("a", "2026-01-01", at(2, 1), "local", 9)]):
+        zone.overwrite(CASH, frame(spark, CASH.schema, rows))
+        lakehouse.run(zone, [CASH.name], ["bronze", "silver"])
+    table = lakehouse.silver_table(CASH)
+    table.delete(frame(spark, CASH.schema, [january, february]), CASH.keys)
+    if recovery == "rebuild":
+        lakehouse.rebuild_silver([CASH.name])
+    lakehouse.run(zone, [CASH.name], ["silver"])
+    assert rows_of(table.read(), "cash_amt", "_bronze_source") == [(2, "landing"), (9, "landing")]
+    logged = LoadLog(namespace).table.read().where("layer = 'silver'").orderBy("start_ts").collect()
+    assert [load.rows_written for load in logged] == [1, 1, 2, *[0] * (recovery == "rebuild")]
+
+
+def test_holdings_are_shuffled_once_when_funds_are_few(loaded):
+    plan = executed_plan(loaded.view(gold.ALLOCATION_VIEW))
+    assert "BroadcastHashJoin [etf_code" in plan and "hashpartitioning(etf_code" not in plan
+
+
+def test_the_most_held_funds_are_found_without_reading_trades(spark, odd_dir):
+    assert not [path for path in top_held_etfs(spark, odd_dir).inputFiles() if "etf_trades" in path]
+
+
+def test_a_fund_that_everybody_holds_is_split_when_funds_are_many(spark, odd_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    for size in ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"):
+        session.conf.set(f"spark.sql.adaptive.{size}", "8k")
+    hot = session.range(30_000, numPartitions=6).selectExpr(
+        "string(id) AS customer_id", "'2026-01-01' AS bas_dd", "if(id < 0, '', 'hot') AS etf_code", "1D AS qty"
+    )
+    landed = silver.Silver.from_landing(session, odd_dir)
+    view = gold.portfolio(silver.Silver(lambda spec, days: hot if spec is HOLDINGS else landed.read(spec, days)))
+    view.collect()
+    assert "SortMergeJoin(skew=true) [etf_code" in executed_plan(view)
+
+
 def test_one_missing_folder_does_not_hold_up_the_other_tables(namespace, zone):
     land(zone, CASH, [("a", "2026-01-01", None, "local", 1)])
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
