@@ -1,19 +1,34 @@
 """Strict parsing of stored JSON replies."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 HTTP_OK = 200
 
+REPEATED_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
+
 _END_MARK = "end of body"
 
+# From the end of the last match: whole strings and other text up to a number, then that number unless it is a key.
+_UP_TO_NUMBER = (
+    r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)'
+    r"((?>-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?))(?!\s*:)"
+)
+
+
+def numbers_as_text(body: Column | str) -> Column:
+    """A JSON text with its bare numbers in quotes, so that a parser keeps their spelling, such as ``1.50``."""
+    return F.regexp_replace(body, _UP_TO_NUMBER, '$1"$2"')
+
 
 def parse_body(body: Column | str) -> Column:
     """Parse a reply for ``body_field``; null unless the whole text is one well-formed JSON value.
 
     Spark's parsers stop after the first value and ignore what follows it. Parsing the body as the first of
-    two array elements makes trailing text an error.
+    two array elements makes trailing text an error. Of repeated keys the last counts; Spark takes that rule only
+    from a setting of the session, which is therefore switched on here.
     """
+    SparkSession.active().conf.set(REPEATED_KEYS_SETTING, True)
     wrapped = F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{_END_MARK}"]')))
     intact = F.filter(F.array(wrapped), lambda value: F.try_variant_get(value, "$[1]", "string") == _END_MARK)
     return F.get(intact, 0)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlake.plans.landing.market import MarketLoader
+from fundlake.runtime import removing_steps
 from fundlake.sources import files
 from fundlake.sources.landing import LandingZone
 from fundlake.sources.specs import MARKET_RESPONSES, TRADES
@@ -132,14 +133,17 @@ def market_journal(zone: LandingZone) -> Journal:
 
 
 def market_loader(responses: DataFrame, zone: LandingZone, first: date, last: date) -> MarketLoader:
-    """A loader that parses only the responses for a range of days."""
+    """A loader that parses only the responses for a range of days, and has reported the bad ones among them."""
     pending = F.col("bas_dd_api").between(f"{first:%Y%m%d}", f"{last:%Y%m%d}")
-    return MarketLoader(responses.where(pending), zone)
+    loader = MarketLoader(responses.where(pending), zone, keep_new_fields=True)
+    loader.report_problems()
+    return loader
 
 
 def backfill_market(responses: DataFrame, zone: LandingZone, start: date, end: date, **options) -> list[date]:
     """Backfill a zone's trades and fund master from stored responses. ``options`` go to ``run_backfill``."""
-    return run_backfill(market_journal(zone), start, end, partial(market_loader, responses, zone), **options)
+    with removing_steps(zone.spark):
+        return run_backfill(market_journal(zone), start, end, partial(market_loader, responses, zone), **options)
 
 
 class Request(NamedTuple):

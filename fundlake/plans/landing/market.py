@@ -13,9 +13,8 @@ from fundlake.operators.dedup import earliest_rows
 from fundlake.operators.joins import lookup_join
 from fundlake.runtime import literal_rows, materialize
 from fundlake.sources import feed
-from fundlake.sources.catalog import Namespace
 from fundlake.sources.landing import LandingZone, stamp_load
-from fundlake.sources.specs import FUNDS, MARKET_RESPONSES, TRADES
+from fundlake.sources.specs import FUNDS, MARKET_PROBLEMS, MARKET_RESPONSES, TRADES
 
 log = logging.getLogger(__name__)
 
@@ -28,18 +27,29 @@ FALLBACK_CODES = tuple(f"ETF{number:04d}" for number in range(1, 21))
 class MarketLoader:
     """Writes stored feed responses to a landing zone.
 
-    Bodies are parsed once, however many loads follow. Only one flag per calendar day is collected.
+    Bodies are parsed once, however many loads follow. Only one flag per calendar day is collected. With
+    ``keep_new_fields``, fields that the feed has added become further text columns of the trades.
     """
 
-    def __init__(self, responses: DataFrame, zone: LandingZone, fallback_codes: Sequence[str] = FALLBACK_CODES):
-        self.parsed = materialize(feed.parse_responses(spread(responses)))
+    def __init__(
+        self,
+        responses: DataFrame,
+        zone: LandingZone,
+        fallback_codes: Sequence[str] = FALLBACK_CODES,
+        keep_new_fields: bool = False,
+    ):
+        self.parsed = materialize(feed.parse_responses(spread(responses), keep_new_fields))
+        self.keep_new_fields = keep_new_fields
         self.answered = dict(feed.answered_days(self.parsed).collect())
         self.zone = zone
         self.fallback_codes = list(fallback_codes)
 
-    def report_problems(self, namespace: Namespace) -> DataFrame:
-        """Store and return the failed and malformed calls."""
-        return namespace.table("quarantine", MARKET_RESPONSES.name).overwrite(feed.problems(self.parsed))
+    def report_problems(self) -> None:
+        """Add the failed and malformed calls to the zone's table of problems, each once however often it is met."""
+        problems = feed.problems(self.parsed)
+        if self.zone.has(MARKET_PROBLEMS):
+            problems = problems.join(self.zone.read(MARKET_PROBLEMS), "response_id", "left_anti")
+        problems.write.save(self.zone.path(MARKET_PROBLEMS), self.zone.file_format, "append")
 
     def requested_firsts(self) -> list[date]:
         """The firsts of a month that the feed was asked for, in order."""
@@ -48,7 +58,7 @@ class MarketLoader:
     def load_days(self, days: Sequence[date] | None = None) -> None:
         """Replace the trades of the given days, or of all that were asked for. Repeated records stay."""
         trades = self._records(days).withColumn("bas_dd_api", compact_day(F.col("bas_dd")))
-        self.zone.replace_days(TRADES, trades)
+        self.zone.replace_days(TRADES, trades, feed.new_columns(trades) if self.keep_new_fields else ())
 
     def load_month(self, first: date) -> int:
         """Replace the fund master by each fund's first record of a day, and return how many funds it has."""
@@ -71,9 +81,9 @@ class MarketLoader:
         )
 
 
-def _scratch_loader(spark: SparkSession, data_dir: str) -> MarketLoader:
-    loader = MarketLoader(LandingZone(spark, data_dir).read(MARKET_RESPONSES), LandingZone.scratch(spark))
-    loader.report_problems(Namespace.scratch(spark))
+def _scratch_loader(spark: SparkSession, data_dir: str, **options) -> MarketLoader:
+    loader = MarketLoader(LandingZone(spark, data_dir).read(MARKET_RESPONSES), LandingZone.scratch(spark), **options)
+    loader.report_problems()
     return loader
 
 
@@ -94,6 +104,20 @@ def land_etf_master(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.read_or_empty(FUNDS).drop("load_ts")
 
 
+def feed_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the first day and then the rest with the feed's new fields, and count the values stored in those."""
+    loader = _scratch_loader(spark, data_dir, keep_new_fields=True)
+    days = sorted(map(date.fromisoformat, loader.answered))
+    for some in (days[:1], days[1:]):
+        loader.load_days(some)
+    trades = loader.zone.read_widened(TRADES) if days else loader.zone.read_or_empty(TRADES)
+    added = trades.columns[len(TRADES.columns) :]
+    fields = F.create_map(*(part for name in added for part in (F.lit(name), F.col("row")[name])))
+    values = F.explode(fields.cast("map<string, string>")).alias("column_name", "field_value")
+    arrived = trades.select(F.struct("*").alias("row")).select("row.bas_dd", "row.isu_cd", values)
+    return arrived.where("field_value IS NOT NULL").groupBy(*arrived.columns).agg(F.count("*").alias("row_cnt"))
+
+
 def market_feed_problems(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the calls to the feed that gave nothing usable, and whether another call made up for each."""
     responses = LandingZone(spark, data_dir).read(MARKET_RESPONSES)

@@ -1,12 +1,13 @@
 """Stored calls to the market feed as a source of records."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundlake.functions.days import dashed_day
-from fundlake.functions.payloads import HTTP_OK, body_field, parse_body
+from fundlake.functions.payloads import HTTP_OK, body_field, numbers_as_text, parse_body
 from fundlake.operators.ranking import top_k
-from fundlake.sources.specs import MARKET_FIELDS
+from fundlake.runtime import few_values
+from fundlake.sources.specs import MARKET_FIELDS, MARKET_PROBLEMS, TRADES
 
 RECORDS_FIELD = "OutBlock_1"
 
@@ -14,11 +15,34 @@ RECORDS_FIELD = "OutBlock_1"
 RECORD_FIELDS = tuple(name for name in MARKET_FIELDS if name != "bas_dd")
 _RECORDS_TYPE = f"array<struct<{', '.join(f'{name.upper()}: string' for name in RECORD_FIELDS)}>>"
 
+# A feed with more new fields than this has begun to use values as names; the load fails rather than follow it.
+MAX_NEW_FIELDS = 2000
 
-def parse_responses(responses: DataFrame) -> DataFrame:
+
+def _new_fields(body: str) -> Column:
+    """For each record, a map of the fields that the trades table lacks, by lower-case name; the last one counts."""
+
+    def of_record(record: Column) -> Column:
+        entries = F.map_entries(F.from_json(record, "map<string, string>"))
+        new = F.filter(entries, lambda entry: ~F.lower(entry["key"]).isin(*TRADES.columns))
+        return F.aggregate(new, F.create_map().cast("map<string, string>"), put)
+
+    def put(fields: Column, entry: Column) -> Column:
+        name = F.lower(entry["key"])
+        return F.map_concat(F.map_filter(fields, lambda other, _: other != name), F.create_map(name, entry["value"]))
+
+    return F.transform(F.from_json(body, f"{RECORDS_FIELD} array<string>")[RECORDS_FIELD], of_record)
+
+
+def parse_responses(responses: DataFrame, keep_new_fields: bool = False) -> DataFrame:
     """Each call with ``bas_dd``, and either its ``records`` and ``record_cnt`` or the ``problem`` with it."""
-    records = body_field(parse_body("body"), RECORDS_FIELD, _RECORDS_TYPE)
-    parsed = responses.withColumns({"bas_dd": dashed_day(F.col("bas_dd_api")), "records": records})
+    parsed = responses.withColumns(
+        {
+            "bas_dd": dashed_day(F.col("bas_dd_api")),
+            "records": body_field(parse_body(numbers_as_text("body")), RECORDS_FIELD, _RECORDS_TYPE),
+            "new_fields": _new_fields("body") if keep_new_fields else F.lit(None).cast("array<map<string, string>>"),
+        }
+    )
     problem = (
         F.when(F.isnull("bas_dd"), "invalid day")
         .when(~F.col("http_status").eqNullSafe(HTTP_OK), "failed call")
@@ -29,8 +53,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
 
 def problems(parsed: DataFrame) -> DataFrame:
     """The calls that gave nothing usable, and why."""
-    failed = parsed.where("problem IS NOT NULL")
-    return failed.select("response_id", "bas_dd_api", "page_no", "fetched_ts", "http_status", "problem")
+    return parsed.where("problem IS NOT NULL").select(*MARKET_PROBLEMS.columns)
 
 
 def final_pages(parsed: DataFrame) -> DataFrame:
@@ -48,7 +71,15 @@ def answered_days(parsed: DataFrame) -> DataFrame:
 
 def records(parsed: DataFrame) -> DataFrame:
     """One row per record of the final pages: day, page, ``record_no`` and its fields in lower case, as text."""
-    numbered = F.posexplode("records").alias("record_no", "record")
-    fields = (f"record.{name.upper()} AS {name}" for name in RECORD_FIELDS)
-    exploded = final_pages(parsed).select("bas_dd", "page_no", numbered)
-    return exploded.selectExpr("bas_dd", "page_no", "record_no", *fields)
+    numbered = F.posexplode(F.arrays_zip("records", F.coalesce("new_fields", F.array()).alias("new_fields")))
+    fields = (f"record.records.{name.upper()} AS {name}" for name in RECORD_FIELDS)
+    exploded = final_pages(parsed).select("bas_dd", "page_no", numbered.alias("record_no", "record"))
+    return exploded.selectExpr("bas_dd", "page_no", "record_no", *fields, "record.new_fields")
+
+
+def new_columns(rows: DataFrame) -> list[Column]:
+    """One text column for each name among the ``new_fields`` of some records."""
+    names = few_values(rows.select(F.explode(F.map_keys("new_fields")).alias("name")), "name", MAX_NEW_FIELDS)
+    if names is None:
+        raise ValueError(f"The feed has more than {MAX_NEW_FIELDS} new fields")
+    return [F.try_element_at("new_fields", F.lit(name)).alias(name) for name in sorted(names)]

@@ -111,6 +111,11 @@ MARKET_RESPONSES = TableSpec(
     },
     keys=("response_id",),
 )
+MARKET_PROBLEMS = replace(
+    MARKET_RESPONSES,
+    name="market_problems",
+    columns={**MARKET_RESPONSES.through("http_status").columns, "problem": "string"},
+)
 FILES = TableSpec(
     "pdf_files",
     {"source_path": "string", "modified_ts": "timestamp", "content": "binary"},

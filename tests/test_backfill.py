@@ -6,7 +6,7 @@ import pytest
 from fundlake.plans.landing.backfill import Journal, backfill_market, run_backfill
 from fundlake.plans.landing.market import FALLBACK_CODES
 from fundlake.sources.landing import LandingZone
-from fundlake.sources.specs import FUNDS, MARKET_RESPONSES, TRADES
+from fundlake.sources.specs import FUNDS, MARKET_PROBLEMS, MARKET_RESPONSES, TRADES
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.frames import at, frame
 
@@ -76,3 +76,25 @@ def test_a_resumed_backfill_equals_an_uninterrupted_one(spark, responses, zone):
     assert backfill_market(responses, zone, FEB_1, FEB_2) == [FEB_2]
     for spec in (TRADES, FUNDS):
         assert_same_rows(zone.read(spec).drop("load_ts"), straight.read(spec).drop("load_ts"))
+
+
+def test_failed_calls_are_reported_once_however_often_their_day_is_loaded(spark, responses, zone):
+    lost_pages = [(2, "20260201", 2, at(2, 1), 503, ""), (3, "20260202", 1, at(2, 2), 200, '{"OutBlock_1": [01]}')]
+    responses = responses.union(frame(spark, MARKET_RESPONSES.schema, lost_pages))
+    backfill_market(responses, zone, FEB_1, FEB_2, should_stop=lambda day: day == FEB_2)
+    backfill_market(responses, zone, FEB_1, FEB_2)
+    assert rows_of(zone.read(MARKET_PROBLEMS), "response_id", "problem") == [(2, "failed call"), (3, "malformed body")]
+
+
+def test_records_keep_their_number_text_and_widen_the_table_by_their_new_fields(spark, responses, zone):
+    record = r"""{"ISU_CD": "x", "ISU_CD": "a \"1\\", "NAV": 1.50, "FLUC_RT": -1e3, "LOAD_TS": "no",
+        "note": "first", "NOTE": "", "A.b `c`": {"n": [1]}, "GONE": null}"""
+    later = frame(spark, MARKET_RESPONSES.schema, [(2, "20260202", 1, at(2, 2), 200, f'{{"OutBlock_1": [{record}]}}')])
+    backfill_market(responses, zone, FEB_1, FEB_1)
+    first_files = zone.read(TRADES).inputFiles()
+    backfill_market(later, zone, FEB_1, FEB_2)
+    trades = zone.read_widened(TRADES)
+    assert trades.columns == [*TRADES.columns, "a.b `c`", "gone", "note"]
+    assert {row[-3:] for row in trades.collect()} == {(None, None, None), ('{"n":[1]}', None, "")}
+    assert rows_of(trades.where("note = ''"), "isu_cd", "nav", "fluc_rt") == [('a "1\\', "1.50", "-1e3")]
+    assert set(first_files) < set(trades.inputFiles())
