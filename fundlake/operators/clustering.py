@@ -12,24 +12,20 @@ from fundlake.runtime import materialize
 log = logging.getLogger(__name__)
 
 MAX_ITERATIONS = 200
-ROUGH_ITERATIONS = 8
 RESTARTS = 5
 
 
-def fit_centres(points: DataFrame, column: str, k: int, seed: int, rough: bool = False) -> np.ndarray:
+def fit_centres(points: DataFrame, column: str, k: int, seed: int) -> np.ndarray:
     """Up to ``k`` centres for an array column. Copies of a point are trained on once, with a weight.
 
     Centres start far apart and are refined until they stop moving; a fit that leaves one without members is
-    tried again from other seeds. ``rough`` ones start at random points and move a few times, which suits a large
-    ``k`` and gives crowded regions more centres. With at most ``k`` distinct points, these are the centres.
+    tried again from other seeds. With at most ``k`` distinct points, these are the centres.
     """
     distinct = materialize(points.groupBy(column).count())
     if distinct.count() <= k:
         return np.array(sorted(row[column] for row in distinct.collect()))
     weighted = distinct.select(array_to_vector(column).alias("features"), "count")
     kmeans = KMeans(k=k, seed=seed, maxIter=MAX_ITERATIONS, weightCol="count")
-    if rough:
-        return np.array(kmeans.setParams(initMode="random", maxIter=ROUGH_ITERATIONS).fit(weighted).clusterCenters())
     for attempt in range(RESTARTS):
         model = kmeans.setSeed(seed + attempt).fit(weighted)
         centres = [centre for centre, size in zip(model.clusterCenters(), model.summary.clusterSizes) if size > 0]

@@ -1,97 +1,78 @@
 """Approximate search in an inverted-file index: vectors lie in k-means cells, and a query visits a few.
 
-Scores are always true cosines. Only which cells are visited is approximate.
+Scores are always true cosines. Only which cells are visited is approximate. A search's ``effort`` sets how many:
+enough to hold that many times the square root of all chunks, so the share compared falls as the index grows.
 """
 
-import math
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Collection
+from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlake.functions.vectors import euclidean_distance, mean_vector, unit_vector
 from fundlake.operators.clustering import fit_centres
+from fundlake.operators.codebook import REGIONS_VISITED, Codebook, with_nearest
 from fundlake.operators.joins import lookup_join
-from fundlake.operators.matrices import from_matrix, to_matrix, unit_rows
 from fundlake.operators.ranking import top_k
-from fundlake.operators.similarity import ALWAYS_IN_TILES, SCORE_UNITS, SCORES_AT_ONCE, Limits, Search, most_similar
+from fundlake.operators.similarity import ALWAYS_IN_TILES, Search, most_similar
 from fundlake.plans.documents.store import DOCUMENT_LAYER
-from fundlake.plans.search.retrieval import HITS, stored_chunks, stored_questions
-from fundlake.runtime import materialize
+from fundlake.plans.search.retrieval import HITS, best_chunks, stored_chunks, stored_questions
+from fundlake.runtime import materialize, removing_steps
 from fundlake.sources.catalog import Namespace
 from fundlake.sources.tables import Partitioning, Table
 
 SEED = 42
 
-# Centres are collected and broadcast, so their number is bounded whatever the size of the corpus.
-MAX_CELLS = 32_768
+# Questions lie farther from their hits than chunks do, and more of their hits have to be found.
+QUESTION_EFFORT = 12
+RELATED_EFFORT = 5
 
-# Centres for searching need not be stable: a few iterations on a sample place them well enough.
-TRAINING_ROWS_PER_CELL = 256
+BY_REGION = Partitioning("region_id")
 
-# Trial queries measure how many cells a chunk must visit for this share of its hits to be as good as exact ones.
-TRIAL_QUERIES = 200
-TARGET_RECALL = 0.98
 
-# Questions lie farther from their hits than chunks do and are few, so they visit this many times the cells.
-QUESTION_MARGIN = 2
+def store_with_codebook(table: Table, rows: DataFrame, codebook: Codebook) -> None:
+    """Replace a table by rows that lie in a codebook's cells. Rows and centres are switched together."""
+    table.overwrite(rows, {"regions": codebook.regions.coalesce(1), "cells": codebook.cells})
 
-RELATED = Search("asking_id", "chunk_id", HITS, differ_in="source_path")
 
+def stored_codebook(table: Table) -> Codebook | None:
+    """The codebook of a table's rows, if it has one."""
+    regions = table.attachment("regions")
+    return None if regions is None else Codebook(regions, table.attachment("cells"))
 
-def _farness(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """For unit vectors, a number that orders centres as their Euclidean distance does."""
-    return (centres**2).sum(axis=1) - 2 * vectors @ centres.T
 
+def _compared(visits: DataFrame, members: DataFrame, key: str) -> DataFrame:
+    sizes = lookup_join(visits, members.groupBy("cell_id").count(), ["cell_id"])
+    return sizes.groupBy(key).agg(F.sum("count").alias("compared_cnt"))
 
-def _visit(rows: DataFrame, cells: pa.Table, count: int, avoid_own_document: bool = False) -> DataFrame:
-    """Repeat each row for its ``count`` nearest cells, given as ``cell_id``.
-
-    With ``avoid_own_document``, cells that hold nothing but the row's own document come last.
-    """
-    shared = rows.sparkSession.sparkContext.broadcast(cells)
-    count = min(count, len(cells))
-
-    @F.arrow_udf("array<int>")
-    def nearest(vectors: pa.Array, documents: pa.Array) -> pa.Array:
-        centres, found = to_matrix(shared.value["centre"]), []
-        step = SCORES_AT_ONCE // len(centres)
-        for at in range(0, len(vectors), step):
-            farness = _farness(unit_rows(to_matrix(vectors.slice(at, step))), centres)
-            if avoid_own_document:
-                own = documents.slice(at, step).to_numpy()[:, None] == shared.value["sole_document"].to_numpy()
-                farness[own] = np.inf
-            found.append(np.argpartition(farness, count - 1, axis=1)[:, :count].copy())
-        return from_matrix(shared.value["cell_id"].to_numpy()[np.vstack(found)])
-
-    if count == 0:
-        return rows.limit(0).withColumn("cell_id", F.lit(0))
-    document = F.xxhash64("source_path") if avoid_own_document else F.lit(0)
-    return rows.withColumn("cell_id", F.explode(nearest("embedding", document)))
 
+def search_all(questions: DataFrame, members: DataFrame, k: int) -> DataFrame:
+    """Each question's ``k`` best chunk ids and their scores, exactly, and the ``compared_cnt`` of chunks scored."""
+    hits = best_chunks(questions, members.select("chunk_id", "embedding"), k)
+    return hits.withColumn("compared_cnt", F.lit(members.count()).cast("bigint"))
 
-def _as_queries(chunks: DataFrame) -> DataFrame:
-    return chunks.selectExpr("chunk_id AS asking_id", "source_path", "embedding")
 
+def search_cells(
+    questions: DataFrame, codebook: Codebook, read: Callable[[Collection | None], DataFrame], k: int, effort: float
+) -> tuple[DataFrame, DataFrame]:
+    """Like ``search_all`` within nearby cells, and the members that the hits are among.
 
-def _visits_needed(members: DataFrame, cells: pa.Table) -> int:
-    """Double the cells that trial chunks visit until they find nearly what an exact search finds for them.
-
-    Hits are compared by score, not by id, so that a crowd of near copies does not call for visiting all its cells.
+    ``read`` gives the members of some regions, or of all. A question whose cells hold fewer than ``k`` chunks, as
+    after many deletes, is compared with all.
     """
-    sample = members.orderBy(F.xxhash64("chunk_id"), "chunk_id").limit(TRIAL_QUERIES)
-    trials = members.sparkSession.createDataFrame(_as_queries(sample).toArrow())
-    worst_exact = dict(most_similar(trials, members, RELATED).groupBy("asking_id").min("score").collect())
-    visits = HITS
-    while worst_exact and visits < len(cells):
-        visiting = _visit(trials, cells, visits, avoid_own_document=True)
-        hits = most_similar(visiting, members, replace(RELATED, within="cell_id")).collect()
-        if np.mean([hit.score >= worst_exact[hit.asking_id] - 1 / SCORE_UNITS for hit in hits]) >= TARGET_RECALL:
-            break
-        visits *= 2
-    return visits
+    questions = materialize(questions.select("question_id", "embedding"))
+    visits = materialize(codebook.visits(questions, "question_id", codebook.cells_for(effort, k)))
+    members = read([row.region_id for row in visits.select("region_id").distinct().collect()])
+    served = materialize(_compared(visits, members, "question_id").where(F.col("compared_cnt") >= k))
+    search = Search("question_id", "chunk_id", k, "cell_id")
+    vectors = members.select("chunk_id", "cell_id", "embedding")
+    found = most_similar(visits.join(questions, "question_id"), vectors, search, codebook.limits)
+    hits, unserved = found.drop("cell_id").join(served, "question_id"), questions.join(served, "question_id", "anti")
+    if unserved.isEmpty():
+        return hits, members
+    return hits.unionByName(search_all(unserved, read(None), k)), read(None)
 
 
 def _without_surplus_copies(members: DataFrame, k: int) -> DataFrame:
@@ -104,104 +85,87 @@ def _without_surplus_copies(members: DataFrame, k: int) -> DataFrame:
     return top_k(per_document, ["embedding"], ["chunk_id"], 2 * k, "copy_no").drop("copy_no")
 
 
+def _with_sole_document(centres: DataFrame, members: DataFrame, key: str) -> DataFrame:
+    """The centres that have members, with the ``source_path`` that all of those share, or else an empty one."""
+    sole = F.expr("if(min(source_path) = max(source_path), min(source_path), '') AS source_path")
+    return centres.join(members.groupBy(key).agg(sole), key)
+
+
 @dataclass(frozen=True)
 class CellIndex:
-    """``members`` holds the vectors, partitioned by cell; ``cells`` holds each cell's centre."""
+    """Vectors that an outside model made, partitioned by region and stored with their codebook."""
 
     members: Table
-    cells: Table
 
     @classmethod
     def open(cls, namespace: Namespace) -> "CellIndex":
         """The index in a namespace's document schema."""
-        members = namespace.table(DOCUMENT_LAYER, "index_members", Partitioning("cell_id"))
-        return cls(members, namespace.table(DOCUMENT_LAYER, "index_cells"))
+        return cls(namespace.table(DOCUMENT_LAYER, "index_members", BY_REGION))
 
     def build(self, chunks: DataFrame) -> "CellIndex":
-        """Index usable chunks in about the square root of their number of cells, and tune the search."""
-        chunks = materialize(chunks.select("chunk_id", "source_path", "embedding"))
-        size = chunks.count()
-        cell_cnt = min(max(math.isqrt(size), 2), MAX_CELLS)
-        training = chunks.sample(min(cell_cnt * TRAINING_ROWS_PER_CELL / max(size, 1), 1.0), seed=SEED)
-        members, cells = self._fill(chunks, self._train(training, cell_cnt, rough=True))
-        self._store(cells, _visits_needed(members, cells))
+        """Train the centres on all usable chunks, and store each chunk in its cell."""
+        with removing_steps(self.members.spark):
+            chunks = materialize(chunks.select("chunk_id", "source_path", "embedding"))
+            codebook = Codebook.train(chunks, "chunk_id")
+            store_with_codebook(self.members, chunks.join(codebook.place(chunks, "chunk_id"), "chunk_id"), codebook)
         return self
 
-    def build_stable(self, chunks: DataFrame, cell_cnt: int) -> "CellIndex":
-        """Index usable chunks in a given number of cells, refined on all of them until they are stable."""
-        if not 2 <= cell_cnt <= MAX_CELLS:
-            raise ValueError(f"An index has from 2 to {MAX_CELLS} cells")
-        chunks = materialize(chunks.select("chunk_id", "source_path", "embedding"))
-        _, cells = self._fill(chunks, self._train(chunks, cell_cnt))
-        self._store(cells, math.isqrt(cell_cnt))
-        return self
+    def search(self, questions: DataFrame, k: int = HITS, effort: float = QUESTION_EFFORT) -> DataFrame:
+        """About each question's ``k`` best chunks. Only the partitions of visited regions are read."""
+        return search_cells(questions, stored_codebook(self.members), self.members.read, k, effort)[0]
+
+    def related(self, k: int = HITS, effort: float = RELATED_EFFORT) -> DataFrame:
+        """About each indexed chunk's ``k`` best chunks in other documents, and its ``compared_cnt``.
 
-    def distances(self) -> DataFrame:
-        """Each chunk's cell, and the distance from its unit vector to the cell's centre."""
-        distance = euclidean_distance(unit_vector("embedding"), "centre").alias("distance")
-        return lookup_join(self.members.read(), self.cells.read(), ["cell_id"]).select("chunk_id", "cell_id", distance)
-
-    def search(self, questions: DataFrame, k: int = HITS) -> DataFrame:
-        """About each question's ``k`` best chunks. Only the partitions of visited cells are read."""
-        cells, count = self._cells_and_visits(k)
-        count = max(QUESTION_MARGIN * count, math.isqrt(len(cells)))
-        visits = materialize(_visit(questions.select("question_id", "embedding"), cells, count))
-        members = self.members.read(self.members.partitions_of(visits)).drop("source_path")
-        limits = Limits.for_vectors_of(len(cells["centre"][0]) if len(cells) else 0)
-        return most_similar(visits, members, Search("question_id", "chunk_id", k, "cell_id"), limits).drop("cell_id")
-
-    def related(self, k: int = HITS) -> DataFrame:
-        """About each indexed chunk's ``k`` best chunks in other documents."""
-        members = self.members.read()
-        visits = _visit(_as_queries(members), *self._cells_and_visits(k), avoid_own_document=True)
-        search = replace(RELATED, k=k, within="cell_id")
-        hits = most_similar(visits, _without_surplus_copies(members, k), search, ALWAYS_IN_TILES)
-        return hits.selectExpr("asking_id AS chunk_id", "hit_rank", "chunk_id AS related_chunk_id", "score")
-
-    def _cells_and_visits(self, k: int) -> tuple[pa.Table, int]:
-        """Every visited cell offers at least one candidate, so visiting ``k`` or more fills a query's list."""
-        cells = self.cells.read().toArrow()
-        return cells, max([k, *cells["visits"].to_pylist()])
-
-    @staticmethod
-    def _train(chunks: DataFrame, cell_cnt: int, rough: bool = False) -> np.ndarray:
-        return fit_centres(chunks.select(unit_vector("embedding").alias("unit")), "unit", cell_cnt, SEED, rough)
-
-    def _fill(self, chunks: DataFrame, centres: np.ndarray) -> tuple[DataFrame, pa.Table]:
-        """Store each chunk in its nearest cell, and describe the cells that got any by their members."""
-        trained = pa.table({"cell_id": np.arange(len(centres), dtype=np.int32), "centre": list(centres)})
-        members = self.members.overwrite(_visit(chunks, trained, 1))
-        cells = (
-            members.select("cell_id", unit_vector("embedding").alias("unit"), F.xxhash64("source_path").alias("doc"))
-            .groupBy("cell_id")
-            .agg(
-                mean_vector("unit", centres.shape[-1] or 1).alias("centre"),
-                F.expr("count(*) AS member_cnt"),
-                F.expr("if(min(doc) = max(doc), min(doc), 0) AS sole_document"),
-            )
+        Cells that hold only the chunk's own document are passed over, so each visited one offers a candidate.
+        """
+        members, trained = self.members.read(), stored_codebook(self.members)
+        codebook = Codebook(
+            _with_sole_document(trained.regions, members, "region_id"),
+            _with_sole_document(trained.cells, members, "cell_id"),
+        )
+        asking = members.selectExpr("chunk_id AS asking_id", "source_path", "embedding")
+        reach = codebook.cells_for(effort, k), max(REGIONS_VISITED, k)
+        visits = materialize(codebook.visits(asking, "asking_id", *reach, differ_in="source_path"))
+        candidates = _without_surplus_copies(members.drop("region_id"), k)
+        search = Search("asking_id", "chunk_id", k, "cell_id", differ_in="source_path")
+        hits = most_similar(visits.join(asking, "asking_id"), candidates, search, ALWAYS_IN_TILES)
+        return hits.join(_compared(visits, candidates, "asking_id"), "asking_id", "left").selectExpr(
+            "asking_id AS chunk_id", "hit_rank", "chunk_id AS related_chunk_id", "score", "compared_cnt"
         )
-        return members, cells.toArrow().sort_by("cell_id")
 
-    def _store(self, cells: pa.Table, visits: int) -> None:
-        described = self.cells.spark.createDataFrame(cells).withColumn("visits", F.lit(visits))
-        self.cells.overwrite(described.coalesce(1))
+
+def stable_cells(namespace: Namespace, chunks: DataFrame, cell_cnt: int) -> DataFrame:
+    """Store usable chunks in a given number of cells, refined until stable, and the cells' centres.
+
+    The result has each chunk's cell, and the distance from its unit vector to the mean of that cell's.
+    """
+    chunks = materialize(chunks.select("chunk_id", unit_vector("embedding").alias("embedding")))
+    trained = fit_centres(chunks.select("embedding"), "embedding", cell_cnt, SEED)
+    numbered = pa.table({"cell_id": pa.array(range(len(trained)), pa.int32()), "embedding": list(trained)})
+    members = namespace.table(DOCUMENT_LAYER, "cell_members", Partitioning("cell_id")).overwrite(
+        with_nearest(chunks, numbered, "cell_id", 1)
+    )
+    means = members.groupBy("cell_id").agg(mean_vector("embedding", trained.shape[-1] or 1).alias("centre"))
+    centres = namespace.table(DOCUMENT_LAYER, "cell_centres").overwrite(means)
+    distance = euclidean_distance("embedding", "centre").alias("distance")
+    return lookup_join(members, centres, ["cell_id"]).select("chunk_id", "cell_id", distance)
 
 
-def _scratch_index(spark: SparkSession) -> CellIndex:
-    return CellIndex.open(Namespace.scratch(spark))
+def _scratch_index(spark: SparkSession, data_dir: str) -> CellIndex:
+    return CellIndex.open(Namespace.scratch(spark)).build(stored_chunks(spark, data_dir, "source_path"))
 
 
 def vector_index_cells(spark: SparkSession, data_dir: str, cell_cnt: int = 16) -> DataFrame:
     """Partition the chunks' vectors into stable cells, and show each chunk's distance from its centre."""
-    return _scratch_index(spark).build_stable(stored_chunks(spark, data_dir, "source_path"), cell_cnt).distances()
+    return stable_cells(Namespace.scratch(spark), stored_chunks(spark, data_dir), cell_cnt)
 
 
 def approx_question_topk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a reusable index and retrieve five chunks per question without comparing all pairs."""
-    index = _scratch_index(spark).build(stored_chunks(spark, data_dir, "source_path"))
-    return index.search(stored_questions(spark, data_dir))
+    return _scratch_index(spark, data_dir).search(stored_questions(spark, data_dir)).drop("compared_cnt")
 
 
 def approx_related_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link every chunk to five similar passages in other documents, for related reading."""
-    return _scratch_index(spark).build(stored_chunks(spark, data_dir, "source_path")).related()
+    return _scratch_index(spark, data_dir).related().drop("compared_cnt")

@@ -1,5 +1,12 @@
-"""A stored vector index that follows the chunk table."""
+"""A stored vector index that follows the chunk table and is searched by cells.
 
+A sync only appends: new chunks go into the nearest existing cells, and a deleted chunk gets a marker that hides its
+entry. The index is rewritten only when it has grown severalfold or is mostly hidden, so over time the rows written
+stay in proportion to the chunks that changed.
+"""
+
+import uuid
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -8,70 +15,132 @@ from pyspark.sql import functions as F
 
 from fundlake.operators.balancing import in_parts, spread
 from fundlake.operators.changes import change_feed
+from fundlake.operators.codebook import Codebook
 from fundlake.operators.embedding import COMMIT_BYTES, DEFAULT_MODEL, EmbeddingModel, embed, table_for_model
+from fundlake.operators.joins import lookup_join
 from fundlake.plans.documents.pages import newest_pages
 from fundlake.plans.documents.store import DOCUMENT_LAYER, DocumentStore
 from fundlake.plans.replay import DEFAULT_CUTOFF
-from fundlake.plans.search.retrieval import HITS, best_chunks, usable
-from fundlake.runtime import materialize
+from fundlake.plans.search import cells
+from fundlake.plans.search.retrieval import HITS, usable
+from fundlake.runtime import literal_rows, materialize, removing_steps
 from fundlake.sources.catalog import Namespace
 from fundlake.sources.landing import LandingZone
 from fundlake.sources.specs import FILES, PAGES, QUESTIONS
-from fundlake.sources.tables import Table, by_hash
+from fundlake.sources.tables import Table
 
 INDEX_TABLE = "chunk_index"
 ENTRY_COLUMNS = ("chunk_id", "source_file", "source_path", "page_num", "chunk_seq", "chunk_text")
 
+# A marker names the write that stored the entry, so a chunk that comes back later is not hidden by it.
+MARKER_COLUMNS = ["chunk_id", "write_id"]
+
+# Where entries lie until there are centres, and those whose vector has no direction.
+NO_CELL = {"region_id": -1, "cell_id": -1}
+
+# The centres are trained again when the index holds this many times the chunks that they were trained on.
+RETRAINING_GROWTH = 4
+
+
+def _placed(entries: DataFrame, codebook: Codebook | None) -> DataFrame:
+    if codebook is None:
+        return entries.selectExpr("*", "int(NULL) AS region_id", "bigint(NULL) AS cell_id").fillna(NO_CELL)
+    return entries.join(codebook.place(usable(entries), "chunk_id"), "chunk_id", "left").fillna(NO_CELL)
+
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """One row per ``chunk_id`` with its passage, its vector and ``sync_no``, the sync that embedded it.
-
-    Rows are bucketed by document, so revising a document rewrites one bucket.
-    """
+    """The entries, partitioned by region and stored with their codebook, and the markers of deleted ones."""
 
     table: Table
+    markers: Table
     model: EmbeddingModel = DEFAULT_MODEL
 
     @classmethod
     def open(cls, namespace: Namespace, model: EmbeddingModel = DEFAULT_MODEL) -> "VectorIndex":
         """A model's index in a namespace's document schema."""
-        partitioning = by_hash("source_path", namespace.buckets)
-        return cls(namespace.table(DOCUMENT_LAYER, table_for_model(INDEX_TABLE, model), partitioning), model)
-
-    def sync(self, chunks: DataFrame, sync_no: int | None = None, documents: DataFrame | None = None) -> None:
+        name = table_for_model(INDEX_TABLE, model)
+        markers = namespace.table(DOCUMENT_LAYER, f"{name}_deleted")
+        markers.ensure(literal_rows(namespace.spark, [], "chunk_id string, write_id string"))
+        return cls(namespace.table(DOCUMENT_LAYER, name, cells.BY_REGION), markers, model)
+
+    def entries(self) -> DataFrame:
+        """One row per ``chunk_id`` with its passage, its vector and ``sync_no``, the sync that embedded it."""
+        return self._live().select(*ENTRY_COLUMNS, "embedding", "sync_no")
+
+    def sync(
+        self,
+        chunks: DataFrame,
+        sync_no: int | None = None,
+        revised: DataFrame | None = None,
+        commit_bytes: int = COMMIT_BYTES,
+    ) -> None:
         """Make the index hold exactly ``chunks``, embedding only those it lacks.
 
-        ``sync_no`` defaults to one more than the greatest stored. With ``documents``, a frame of ``source_path``
-        values, only their entries are compared. Changes are worked out on the keys alone, against what is
+        ``sync_no`` defaults to one more than the greatest stored. With ``revised``, a frame of ``source_path``
+        values, only those documents lose entries. Changes are worked out on the keys alone, against what is
         stored, so a sync that was stopped can simply be run again.
         """
         chunks = chunks.select(*ENTRY_COLUMNS)
-        if self.table.ensure(self._entries(chunks, 1)):
-            sync_no = sync_no or self.table.read().selectExpr("zeroifnull(max(sync_no)) + 1").first()[0]
-            stored = self._stored_keys(documents)
-            changes = materialize(change_feed(stored, chunks.select(*stored.columns), "chunk_id"))
-            self.table.delete(changes.where("change_type = 'delete'"), ["chunk_id"])
-            inserted = changes.where("change_type = 'insert'")
-            if inserted.isEmpty():
-                return
-            chunks = chunks.join(inserted, "chunk_id", "left_semi")
-        for part in in_parts(chunks, COMMIT_BYTES):
-            self.table.append(self._entries(spread(part), sync_no or 1))
-
-    def search(self, questions: DataFrame, k: int = HITS) -> DataFrame:
-        """The ``k`` best passages for the text of each ``question``, embedded by the index's own model."""
-        asked = embed(questions.select("question_id", "question"), "question", self.model)
-        return best_chunks(usable(asked), usable(self.table.read().drop("sync_no")), k)
-
-    def _entries(self, chunks: DataFrame, sync_no: int) -> DataFrame:
-        return embed(chunks, "chunk_text", self.model).withColumn("sync_no", F.lit(sync_no))
-
-    def _stored_keys(self, documents: DataFrame | None) -> DataFrame:
-        if documents is None:
-            return self.table.read().select("chunk_id", "source_path")
-        buckets = self.table.read(self.table.partitions_of(documents))
-        return buckets.join(documents, "source_path", "left_semi").select("chunk_id", "source_path")
+        with removing_steps(self.table.spark):
+            if self.table.ensure(_placed(self._embedded(chunks, 1), None)):
+                sync_no = sync_no or self.table.read().selectExpr("zeroifnull(max(sync_no)) + 1").first()[0]
+                chunks = self._retire_and_find_new(chunks, revised)
+            codebook = cells.stored_codebook(self.table)
+            for part in [] if chunks is None else in_parts(chunks, commit_bytes):
+                entries = self._embedded(spread(part), sync_no or 1)
+                self.table.append(_placed(materialize(entries) if codebook else entries, codebook))
+            hidden = self.markers.read().count()
+            live = self.table.read().count() - hidden
+            if hidden > live or live > RETRAINING_GROWTH * (codebook.size if codebook else 0):
+                self.reorganise()
+
+    def reorganise(self) -> None:
+        """Rewrite the index without its hidden entries, in cells trained on all others. Nothing is embedded again."""
+        with removing_steps(self.table.spark):
+            live = self._live().drop(*NO_CELL)
+            codebook = Codebook.train(usable(live), "chunk_id")
+            cells.store_with_codebook(self.table, _placed(live, codebook), codebook)
+        if not self.markers.read().isEmpty():
+            self.markers.overwrite(self.markers.read().limit(0))
+
+    def search(
+        self, questions: DataFrame, k: int = HITS, effort: float = cells.QUESTION_EFFORT, exact: bool = False
+    ) -> DataFrame:
+        """The ``k`` best passages found for the text of each ``question``, embedded by the index's own model.
+
+        Only ids and vectors are scored, ``compared_cnt`` of them per question; passages are fetched for the hits.
+        """
+        asked = usable(embed(questions.select("question_id", "question"), "question", self.model))
+        members, codebook = self._live(), cells.stored_codebook(self.table)
+        if exact or codebook is None:
+            hits = cells.search_all(asked, usable(members), k)
+        else:
+            hits, members = cells.search_cells(asked, codebook, lambda regions: usable(self._live(regions)), k, effort)
+        found = lookup_join(members.select(*ENTRY_COLUMNS), hits, ["chunk_id"])
+        return found.select("question_id", "hit_rank", *ENTRY_COLUMNS, "score", "compared_cnt")
+
+    def _live(self, regions: Collection | None = None) -> DataFrame:
+        hidden = self.markers.read().withColumn("hidden", F.lit(True))
+        marked = lookup_join(self.table.read(regions), hidden, MARKER_COLUMNS, "left")
+        return marked.where("hidden IS NULL").drop("hidden")
+
+    def _embedded(self, chunks: DataFrame, sync_no: int) -> DataFrame:
+        stamps = {"sync_no": F.lit(sync_no), "write_id": F.lit(uuid.uuid4().hex)}
+        return embed(chunks, "chunk_text", self.model).withColumns(stamps)
+
+    def _retire_and_find_new(self, chunks: DataFrame, revised: DataFrame | None) -> DataFrame | None:
+        """Mark the entries that are to go, and return the chunks without an entry, or None if there are none."""
+        stored, wanted = self._live().select(*MARKER_COLUMNS, "source_path"), chunks.select("chunk_id", "source_path")
+        if revised is not None:
+            stored = lookup_join(stored, revised.union(wanted.select("source_path")).distinct(), ["source_path"])
+        changes = materialize(change_feed(stored, wanted, "chunk_id"))
+        gone, new = (changes.where(F.col("change_type") == kind) for kind in ("delete", "insert"))
+        if revised is not None:
+            gone = lookup_join(gone, revised, ["source_path"])
+        if not gone.isEmpty():
+            self.markers.append(gone)
+        return None if new.isEmpty() else lookup_join(chunks, new.select("chunk_id"), ["chunk_id"])
 
 
 def vector_index_sync(spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
@@ -82,20 +151,33 @@ def vector_index_sync(spark: SparkSession, data_dir: str, cutoff: datetime = DEF
     chunks = store.store_chunks(newest_pages(pages))
     index.sync(chunks, sync_no=2)
     index.sync(chunks, sync_no=3)
-    return index.table.read().drop("source_file", "chunk_text")
+    return index.entries().drop("source_file", "chunk_text")
+
+
+def synced_index_search(spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
+    """Sync one index to the cutoff and then to now, and after each sync search its nearby cells for every question."""
+    landing, namespace = LandingZone(spark, data_dir), Namespace.scratch(spark)
+    store, index = DocumentStore(namespace), VectorIndex.open(namespace)
+
+    def sync_and_search(sync_no: int, before: datetime | None) -> DataFrame:
+        index.sync(store.store_chunks(newest_pages(landing.read(PAGES), before)), sync_no)
+        hits = index.search(landing.read(QUESTIONS)).drop("source_file", "chunk_seq", "chunk_text")
+        return materialize(hits.select(F.lit(sync_no).alias("sync_no"), "*"))
+
+    return sync_and_search(1, cutoff).union(sync_and_search(2, None))
 
 
 def search_documents(
     namespace: Namespace, documents: DataFrame, questions: DataFrame, model: EmbeddingModel = DEFAULT_MODEL
 ) -> DataFrame:
-    """Parse, chunk and index files, then retrieve passages for the questions from the stored index."""
+    """Parse, chunk and index files, then retrieve the exactly best passages for the questions from the index."""
     store, index = DocumentStore(namespace), VectorIndex.open(namespace, model)
     index.sync(store.store_chunks(store.store_pages(documents)))
-    return index.search(questions)
+    return index.search(questions, exact=True)
 
 
 def documents_to_retrieval(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run document search from end to end, from raw files to five passages for each question's text."""
     landing = LandingZone(spark, data_dir)
     hits = search_documents(Namespace.scratch(spark), landing.read(FILES), landing.read(QUESTIONS))
-    return hits.drop("source_path", "chunk_seq")
+    return hits.drop("source_path", "chunk_seq", "compared_cnt")

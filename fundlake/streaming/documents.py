@@ -1,19 +1,23 @@
 """Keeping the vector index current while parsed pages arrive."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fundlake.operators.chunking import DEFAULT_SIZES, ChunkSizes
 from fundlake.operators.embedding import DEFAULT_MODEL, EmbeddingModel, table_for_model
+from fundlake.operators.joins import lookup_join
 from fundlake.plans.documents.chunks import chunk_pages
-from fundlake.plans.documents.pages import newest_pages
 from fundlake.plans.documents.store import DOCUMENT_LAYER
 from fundlake.plans.search.index import INDEX_TABLE, VectorIndex
-from fundlake.runtime import materialize
+from fundlake.runtime import literal_rows, materialize
 from fundlake.sources.catalog import Namespace
 from fundlake.sources.landing import LandingZone
 from fundlake.sources.specs import PAGES
+from fundlake.sources.tables import by_hash
 from fundlake.streaming.runner import process_available
 
+PARSE = ["source_path", "parsed_at"]
+
 
 def update_index(
     namespace: Namespace,
@@ -23,18 +27,23 @@ def update_index(
 ) -> VectorIndex:
     """Sync the index for every document that has newly arrived pages.
 
-    All arrived pages are kept, and a touched document is chunked again from its newest parse among them. So a
-    parse may come in parts, twice or after a newer one, and one of only blank pages still retires the old.
-    Progress is kept per index, so a new hosted model starts again from the first file.
+    Pages are chunked one by one, so only the time of each document's newest parse is remembered. Pages of a newer
+    parse replace the document's chunks, even if they are blank; more pages of that parse add theirs; and pages of
+    an older one are ignored. Progress is kept per index, so a new hosted model starts again from the first file.
     """
-    index = VectorIndex.open(namespace, model)
-    arrived = namespace.table(DOCUMENT_LAYER, "arrived_pages", index.table.partitioning)
+    name, index = table_for_model(INDEX_TABLE, model), VectorIndex.open(namespace, model)
+    parses = namespace.table(DOCUMENT_LAYER, f"{name}_parses", by_hash("source_path", namespace.buckets))
+    parses.ensure(literal_rows(namespace.spark, [], "source_path string, parsed_at timestamp"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        buckets = arrived.append(batch).partitions
-        documents = materialize(batch.select("source_path").distinct())
-        pages = newest_pages(arrived.read(buckets).join(documents, "source_path", "left_semi"))
-        index.sync(materialize(chunk_pages(pages, sizes)), batch_id + 1, documents)
+        arrived = materialize(batch.groupBy("source_path").agg(F.max("parsed_at").alias("parsed_at")))
+        known = parses.read(parses.partitions_of(arrived)).withColumnRenamed("parsed_at", "known_at")
+        newest_known = lookup_join(known, arrived, ["source_path"]).groupBy(*PARSE).agg(F.max("known_at").alias("at"))
+        current = materialize(arrived.join(newest_known, PARSE, "left").where("at IS NULL OR parsed_at >= at"))
+        revised = current.where("parsed_at IS DISTINCT FROM at")
+        pages = lookup_join(batch, current.select(*PARSE), PARSE).dropDuplicates(list(PAGES.keys))
+        index.sync(materialize(chunk_pages(pages, sizes)), batch_id + 1, revised.select("source_path"))
+        parses.append(revised)
 
-    process_available(landing.stream(PAGES), namespace, table_for_model(INDEX_TABLE, model), handle)
+    process_available(landing.stream(PAGES), namespace, name, handle)
     return index

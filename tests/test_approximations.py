@@ -3,12 +3,17 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from fundlake.operators import codebook
 from fundlake.plans.analytics import estimates
+from fundlake.plans.documents.chunks import chunk_pages
 from fundlake.plans.lakehouse.silver import Silver
 from fundlake.plans.models import grades, recommender, segments
 from fundlake.plans.profiles import GENERAL_GRADE, GRADES
-from fundlake.plans.search import cells
+from fundlake.plans.search import cells, retrieval
+from fundlake.plans.search import index as synced_index
+from fundlake.runtime import materialize
 from fundlake.sources.specs import CUSTOMERS
 from tests.support.compare import assert_same_rows, rows_of, sql_frame
 from tests.support.frames import frame
@@ -94,11 +99,67 @@ def test_chunks_of_a_dominant_document_still_get_all_their_candidates(spark, nam
     assert_recall(related, related_scores(chunks.toPandas()), "chunk_id", "related_chunk_id", 0.9)
 
 
+def test_an_index_trained_in_shards_compares_a_small_share_of_all_pairs(spark, namespace, large_dir, monkeypatch):
+    monkeypatch.setattr(codebook, "SHARD_POINTS", 100)
+    chunks = sql_frame(large_dir, "FROM {{usable_chunks}}")
+    index = cells.CellIndex.open(namespace).build(retrieval.stored_chunks(spark, large_dir, "source_path"))
+    trained = cells.stored_codebook(index.members)
+    assert trained.size == trained.cells.groupBy().sum("weight").first()[0] == len(chunks)
+
+    hits = materialize(index.search(retrieval.stored_questions(spark, large_dir)))
+    scores = sql_frame(large_dir, "SELECT question_id, chunk_id, score FROM {{question_chunk_scores}}")
+    assert_recall(hits, scores, "question_id", "chunk_id", 0.95)
+    for found, share in ((hits, 0.35), (index.related(), 0.2)):
+        assert found.groupBy().avg("compared_cnt").first()[0] < share * len(chunks)
+
+
+def test_a_synced_index_finds_nearly_all_best_chunks_among_under_half(spark, large_dir):
+    hits = synced_index.synced_index_search(spark, large_dir)
+    for sync_no, chunks in enumerate(["chunks_before_cutoff", "pdf_chunk_table"], start=1):
+        scores = sql_frame(
+            large_dir,
+            """WITH asked AS (
+                WITH to_embed AS (SELECT question_id, question AS chunk_text FROM search_questions)
+                FROM {{hashed_vectors}} WHERE list_max(embedding) > 0
+            ), passages AS (WITH to_embed AS {{CHUNKS}} FROM {{hashed_vectors}})
+            SELECT question_id, chunk_id, round(list_cosine_similarity(asked.embedding, passages.embedding), 6) AS score
+            FROM asked, passages""".replace("CHUNKS", chunks),
+        )
+        own = hits.where(f"sync_no = {sync_no}")
+        assert_recall(own, scores, "question_id", "chunk_id", 0.9)
+        assert own.groupBy().avg("compared_cnt").first()[0] < scores.chunk_id.nunique() / 2
+
+
+def test_a_sync_writes_only_what_changed_and_deleted_chunks_never_return(spark, namespace):
+    index = synced_index.VectorIndex.open(namespace)
+    pages = spark.range(400).selectExpr(
+        "'a.pdf' AS source_file", "string(id DIV 10) AS source_path", "id AS page_num", "concat('w', id % 8) AS text"
+    )
+    revised = pages.withColumn("text", F.expr("if(page_num % 8 = 0, 'another word', text)"))
+    question = frame(spark, "question_id bigint, question string", [(1, "w0")])
+
+    def found():
+        return [hit.chunk_text for hit in index.search(question, effort=1).collect()]
+
+    index.sync(chunk_pages(pages))
+    first_files = set(index.table.read().inputFiles())
+    index.sync(chunk_pages(revised))
+    assert first_files < set(index.table.read().inputFiles())
+    assert (index.table.read().count(), index.markers.read().count()) == (450, 50)
+    assert len(texts := found()) == 5 and "w0" not in texts
+    index.sync(chunk_pages(pages))
+    assert found() == ["w0"] * 5
+    assert rows_of(index.entries().groupBy("sync_no").count()) == [(1, 350), (3, 50)]
+    index.sync(chunk_pages(pages.where("page_num < 2")))
+    assert (index.table.read().count(), index.markers.read().count(), sorted(found())) == (2, 0, ["w0", "w1"])
+
+
 @pytest.mark.parametrize("size", [0, 1])
 def test_an_index_may_be_almost_empty(spark, namespace, size):
-    index = cells.CellIndex.open(namespace).build(frame(spark, CHUNK_SCHEMA, [("a", "/a", [1.0, 0.0])][:size]))
+    chunks = frame(spark, CHUNK_SCHEMA, [("a", "/a", [1.0, 0.0])][:size])
+    index, stable = cells.CellIndex.open(namespace).build(chunks), cells.stable_cells(namespace, chunks, 16)
     questions = frame(spark, "question_id long, embedding array<double>", [(1, [1.0, 1.0])])
-    assert (index.search(questions).count(), index.distances().count(), index.related().count()) == (size, size, 0)
+    assert (index.search(questions).count(), stable.count(), index.related().count()) == (size, size, 0)
 
 
 def assert_stable(points, labels):
