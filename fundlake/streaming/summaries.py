@@ -10,13 +10,18 @@ from pyspark.sql import functions as F
 
 from fundlake.functions.numbers import to_number
 from fundlake.operators.dedup import latest_rows
+from fundlake.operators.joins import lookup_join
 from fundlake.plans.operations.reports import hourly_health
+from fundlake.runtime import literal_rows, materialize
 from fundlake.sources.catalog import Namespace
-from fundlake.sources.landing import LandingZone, current_rows
+from fundlake.sources.landing import LandingZone
 from fundlake.sources.specs import HOLDINGS, TASK_RUNS, TRADES
 from fundlake.sources.tables import BY_DAY, Partitioning, Table, by_hash
 from fundlake.streaming.runner import BatchHandler, process_available
 
+FUND_DAY = ["bas_dd", "etf_code"]
+HOLDER_COUNT_SCHEMA = "bas_dd string, etf_code string, holder_cnt bigint, total_qty bigint, batch_id bigint"
+
 
 def latest_prices(trades: DataFrame) -> DataFrame:
     """Each fund's last closing price. Rows without one, such as closed days, never erase a price."""
@@ -25,12 +30,34 @@ def latest_prices(trades: DataFrame) -> DataFrame:
     return latest_rows(complete, ["isu_cd"], ["bas_dd", "load_ts"])
 
 
-def holder_counts(holdings: DataFrame) -> DataFrame:
-    """Per day and fund, the customers whose current quantity is positive, and those quantities' sum."""
+def changed_holdings(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+    """The arrived rows that are now their key's current one, with the ``previous_qty`` that they replace.
+
+    Stored rows are picked by the arrived keys first, so a few corrections shuffle a few rows.
+    """
+    keys, version = list(HOLDINGS.keys), F.struct("load_ts", "source_sys", "qty")
+    known = lookup_join(stored, arrived.select(*keys).distinct(), keys).select(*keys, version.alias("before"))
     return (
-        current_rows(holdings, HOLDINGS)
-        .groupBy("bas_dd", "etf_code")
-        .agg(F.expr("count_if(qty > 0) AS holder_cnt"), F.expr("sum(greatest(qty, 0)) AS total_qty"))
+        known.unionByName(arrived.select(*keys, version.alias("after")), allowMissingColumns=True)
+        .groupBy(*keys)
+        .agg(F.max("before").alias("before"), F.max("after").alias("after"))
+        .where("before IS NULL OR after > before")
+        .select(*keys, "after.*", F.col("before.qty").alias("previous_qty"))
+    )
+
+
+def _counts_after(changes: DataFrame, counts: DataFrame, batch_id: int) -> DataFrame:
+    """The counts with a batch's changes added, unless they already carry that batch's id."""
+    differences = changes.groupBy(*FUND_DAY).agg(
+        F.expr("count_if(qty > 0) - count_if(previous_qty > 0) AS holders"),
+        F.expr("sum(greatest(qty, 0) - greatest(previous_qty, 0)) AS units"),
+    )
+    due = f"holders IS NOT NULL AND batch_id IS DISTINCT FROM {batch_id}"
+    return counts.join(differences, FUND_DAY, "full").selectExpr(
+        *FUND_DAY,
+        f"zeroifnull(holder_cnt) + if({due}, holders, 0) AS holder_cnt",
+        f"zeroifnull(total_qty) + if({due}, units, 0) AS total_qty",
+        f"if({due}, {batch_id}, batch_id) AS batch_id",
     )
 
 
@@ -62,10 +89,23 @@ def update_latest_prices(namespace: Namespace, landing: LandingZone) -> Table:
 
 
 def update_holder_counts(namespace: Namespace, landing: LandingZone) -> Table:
-    """Bring the daily holder counts up to date, with corrections replacing what they correct."""
-    history = namespace.table("bronze", "holding_versions", BY_DAY)
+    """Bring the daily holder counts up to date, with corrections replacing what they correct.
+
+    A batch is compared with what earlier batches stored for its keys, and each count notes the last batch that was
+    added to it, so a repeated batch finds the same differences and adds none twice.
+    """
+    versions = namespace.table("bronze", "holding_versions", BY_DAY)
     counts = namespace.table("gold", "etf_holder_counts", BY_DAY)
-    handle = _resummarise(history, counts, holder_counts)
+    versions.ensure(literal_rows(namespace.spark, [], f"{HOLDINGS.schema}, batch_id bigint"))
+    counts.ensure(literal_rows(namespace.spark, [], HOLDER_COUNT_SCHEMA))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        arrived = batch.dropna(subset=list(HOLDINGS.keys))
+        earlier = versions.read(versions.partitions_of(arrived)).where(F.col("batch_id") < batch_id)
+        changes = materialize(changed_holdings(arrived, earlier))
+        days = versions.append(changes.withColumn("batch_id", F.lit(batch_id))).partitions
+        counts.replace_partitions(_counts_after(changes, counts.read(days), batch_id))
+
     process_available(landing.stream(HOLDINGS), namespace, "holder_counts", handle)
     return counts
 

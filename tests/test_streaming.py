@@ -7,13 +7,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from fundlake.plans.lakehouse.layers import Lakehouse
+from fundlake.runtime import CHECKPOINT_SETTING, materialize
 from fundlake.sources import files
 from fundlake.sources.landing import LandingZone
 from fundlake.sources.specs import CASH, CUSTOMERS, HOLDINGS, LAKEHOUSE_TABLES, PAGES, TASK_RUNS, TRADES
+from fundlake.sources.tables import Table
 from fundlake.streaming import documents, summaries
 from fundlake.streaming import lakehouse as layers
 from tests.support.compare import assert_matches_definition, assert_matches_sql, rows_of
-from tests.support.frames import at, frame, land
+from tests.support.frames import at, executed_plan, frame, land
 
 ARRIVALS = 3
 
@@ -109,12 +111,42 @@ def test_a_stop_between_silver_and_gold_loses_no_day(namespace, zone, monkeypatc
 )
 def test_summaries_match_their_definitions(namespace, zone, odd_dir, spec, update, job, definition):
     table = scatter(zone, odd_dir, spec, namespace, job, partial(update, namespace, zone))
-    assert_matches_definition(table.read(), definition, odd_dir)
+    assert_matches_definition(table.read().drop("batch_id"), definition, odd_dir)
+
+
+def test_corrections_to_many_days_shuffle_only_their_own_keys(spark):
+    stored = spark.range(6000).selectExpr(
+        "string(id DIV 60) AS customer_id",
+        "string(DATE '2026-01-01' + int(id % 60)) AS bas_dd",
+        "timestamp(NULL) AS load_ts",
+        "'local' AS source_sys",
+        "'x' AS etf_code",
+        "1 AS qty",
+    )
+    corrections = materialize(stored.where("customer_id = '0'").withColumn("qty", F.lit(5)))
+    changes = summaries.changed_holdings(corrections, materialize(stored))
+    assert "SortMergeJoin" not in executed_plan(changes) and "BroadcastHashJoin" in executed_plan(changes)
+    assert rows_of(changes, "customer_id", "previous_qty", "qty") == [("0", 1, 5)] * 60
+
+
+def test_a_stop_between_versions_and_counts_loses_no_change_and_leaves_no_steps(spark, namespace, zone, monkeypatch):
+    def steps():
+        return set(Path(spark.conf.get(CHECKPOINT_SETTING)).glob("*/step-*"))
+
+    earlier = steps()
+    land(zone, HOLDINGS, [(customer, "2026-01-01", at(1, 1), "local", "x", 2) for customer in "ab"])
+    summaries.update_holder_counts(namespace, zone)
+    land(zone, HOLDINGS, [("a", "2026-01-01", at(1, 2), "local", "x", None)])
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="ZeroDivisionError"):
+        patch.setattr(Table, "replace_partitions", lambda *_: 1 / 0)
+        summaries.update_holder_counts(namespace, zone)
+    assert rows_of(summaries.update_holder_counts(namespace, zone).read(), "holder_cnt", "total_qty") == [(1, 2)]
+    assert steps() == earlier
 
 
 def test_the_index_follows_pages_that_arrive_in_any_order(namespace, zone, odd_dir):
     index = scatter(zone, odd_dir, PAGES, namespace, "chunk_index", partial(documents.update_index, namespace, zone))
-    entries = index.table.read().drop("source_file", "chunk_text", "sync_no")
+    entries = index.entries().drop("source_file", "chunk_text", "sync_no")
     assert_matches_definition(entries, "indexed_chunks", odd_dir)
 
 
@@ -122,5 +154,5 @@ def test_a_blank_parse_retires_a_document_for_good(namespace, zone):
     sizes = []
     for page_num, text, parsed_at in [(1, "first", at(1, 1)), (1, " ", at(2, 1)), (2, "late", at(1, 1))]:
         land(zone, PAGES, [("a.pdf", "/a.pdf", page_num, text, parsed_at)])
-        sizes.append(documents.update_index(namespace, zone).table.read().count())
+        sizes.append(documents.update_index(namespace, zone).entries().count())
     assert sizes == [1, 0, 0]
