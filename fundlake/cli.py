@@ -17,7 +17,7 @@ from fundlake.plans.search.index import VectorIndex
 from fundlake.runtime import literal_rows, removing_steps
 from fundlake.session import build_session
 from fundlake.sources.catalog import SESSION_CATALOG, Namespace
-from fundlake.sources.documents import checked_pdf_reader
+from fundlake.sources.documents import read_pdf
 from fundlake.sources.hosted_models import configured_embedding_model, configured_language_model
 from fundlake.sources.landing import LandingZone
 from fundlake.sources.specs import LAKEHOUSE_TABLES, MARKET_RESPONSES
@@ -68,6 +68,11 @@ def stream(spark: SparkSession, options: Options) -> None:
     STREAMS[options.job](_namespace(spark, options), _landing(spark, options))
 
 
+def rebuild(spark: SparkSession, options: Options) -> None:
+    """Rebuild silver tables from all of bronze, for when they are lost or should take in late corrections."""
+    Lakehouse(_namespace(spark, options)).rebuild_silver(options.tables)
+
+
 def compact(spark: SparkSession, options: Options) -> None:
     """Merge the small files that frequent loads leave in silver."""
     for table, days in Lakehouse(_namespace(spark, options)).compact().items():
@@ -88,7 +93,7 @@ def sql(spark: SparkSession, options: Options) -> None:
 def documents(spark: SparkSession, options: Options) -> None:
     """Parse and chunk a folder of documents, report on both, and bring the vector index up to date."""
     namespace, sizes = _namespace(spark, options), ChunkSizes(options.target, options.maximum, options.overlap)
-    run = run_document_job(options.folder, namespace, sizes, checked_pdf_reader() if options.pdf else None)
+    run = run_document_job(options.folder, namespace, sizes, read_pdf)
     VectorIndex.open(namespace, configured_embedding_model(spark)).sync(run.chunks)
     for summary in (run.page_quality, run.chunk_lengths, run.preview):
         summary.show()
@@ -98,7 +103,8 @@ def ask(spark: SparkSession, options: Options) -> None:
     """Answer questions from the indexed documents."""
     rows = [{"question_id": number, "question": text} for number, text in enumerate(options.questions, start=1)]
     questions = literal_rows(spark, rows, "question_id bigint, question string")
-    hits = VectorIndex.open(_namespace(spark, options), configured_embedding_model(spark)).search(questions)
+    index = VectorIndex.open(_namespace(spark, options), configured_embedding_model(spark))
+    hits = index.search(questions, exact=options.exact)
     _deliver(answer_questions(questions, hits, configured_language_model(spark)).orderBy("question_id"), options)
 
 
@@ -131,17 +137,19 @@ def _parser() -> argparse.ArgumentParser:
     option("--layers", nargs="+", choices=LAYERS, default=LAYERS)
 
     command(stream, stored, landed)("job", choices=STREAMS)
+    command(rebuild, stored)("--tables", nargs="+", choices=LAKEHOUSE_TABLES, default=list(LAKEHOUSE_TABLES))
     command(compact, stored)
     command(report, stored, shown)("name", choices=REPORTS, metavar="name", help=", ".join(REPORTS))
     command(sql, stored, shown)("statement")
 
     option = command(documents, stored)
     option("folder")
-    option("--pdf", action="store_true", help="the files are in PDF syntax, not plain text layers; needs pypdf")
     for size in ("target", "maximum", "overlap"):
         option(f"--{size}", type=int, default=getattr(DEFAULT_SIZES, size), help="in characters")
 
-    command(ask, stored, shown)("questions", nargs="+")
+    option = command(ask, stored, shown)
+    option("questions", nargs="+")
+    option("--exact", action="store_true", help="compare with every chunk, not only those in nearby cells")
     return parser
 
 

@@ -17,7 +17,7 @@ from fundlake.operators.ranking import number_rows
 from fundlake.plans.documents.chunks import newest_chunks
 from fundlake.plans.documents.pages import newest_pages
 from fundlake.plans.documents.store import DOCUMENT_LAYER, DocumentStore
-from fundlake.runtime import materialize
+from fundlake.runtime import materialize, removing_steps
 from fundlake.sources.catalog import Namespace
 from fundlake.sources.hosted_models import Endpoint, HostedEmbeddingModel
 from fundlake.sources.landing import LandingZone
@@ -26,6 +26,7 @@ from fundlake.sources.specs import EMBEDDED_CHUNKS, EMBEDDING_RESPONSES
 from fundlake.sources.tables import Table
 
 READING_ORDER = ["source_file", "page_num", "source_path", "chunk_seq"]
+CALL_ORDER = ["requested_ts", "batch_id"]
 
 
 def _in_batches(rows: DataFrame, order: list[str], size: int) -> DataFrame:
@@ -49,17 +50,18 @@ def append_embeddings(
 ) -> int:
     """Embed the chunks that the table lacks, append them, and return how many.
 
-    The work is stored in parts of ``commit_bytes``, so a stop wastes the model's work on one part at most.
+    The work is stored in parts, more of them for fewer ``commit_bytes``, so a stop wastes one part at most.
     ``callers`` limits how many tasks call the model at once, for a service that a whole cluster would swamp.
     """
     if table.ensure(embed(chunks, text_column, model)):
         chunks = table.missing(chunks, ["chunk_id"])
-    dealt = (part.repartition(callers) if callers else spread(part) for part in in_parts(chunks, commit_bytes))
-    return sum(table.append(embed(part, text_column, model)).rows for part in dealt)
+    with removing_steps(table.spark):
+        dealt = (part.repartition(callers) if callers else spread(part) for part in in_parts(chunks, commit_bytes))
+        return sum(table.append(embed(part, text_column, model)).rows for part in dealt)
 
 
 def embed_with_endpoint(pages: DataFrame, namespace: Namespace, endpoint: Endpoint, **options) -> DataFrame:
-    """Chunk each document's newest parse, have a hosted model embed the new chunks, and return the stored rows.
+    """Chunk each document's newest parse, have a hosted model embed the new chunks, and return all with vectors.
 
     ``options`` go to ``append_embeddings``.
     """
@@ -67,24 +69,30 @@ def embed_with_endpoint(pages: DataFrame, namespace: Namespace, endpoint: Endpoi
     table = namespace.table(DOCUMENT_LAYER, table_for_model(EMBEDDED_CHUNKS.name, model))
     chunks = DocumentStore(namespace).store_chunks(newest_pages(pages))
     append_embeddings(chunks.withColumn("model", F.lit(model.name)), table, model, **options)
-    return table.read()
+    return table.read().join(chunks, "chunk_id", "left_semi")
 
 
 def unpack_replies(replies: DataFrame, vectors: Table, quarantine: Table) -> None:
     """Append the vectors of valid calls, each chunk's from its last one, and quarantine the other calls.
 
-    Chunks and calls that an earlier run stored are left as they are.
+    A rerun adds only what is new, such as the vector of a later call. ``latest_vectors`` reads the result.
     """
-    parsed = materialize(parse_replies(spread(replies)))
-    quarantine.insert_missing(parsed.where("reason IS NOT NULL").drop("vectors"), ["batch_id"])
-    pairs = (
-        parsed.where("reason IS NULL")
-        .select("requested_ts", "batch_id", F.posexplode(F.arrays_zip("chunk_ids", "vectors")).alias("at", "pair"))
-        .selectExpr("pair.chunk_ids AS chunk_id", "requested_ts", "batch_id", "at", "pair.vectors AS embedding")
-        .where("chunk_id IS NOT NULL")
-    )
-    last = latest_rows(pairs, ["chunk_id"], ["requested_ts", "batch_id", "at"])
-    vectors.insert_missing(last.select("chunk_id", "batch_id", "embedding"), ["chunk_id"])
+    with removing_steps(vectors.spark):
+        parsed = materialize(parse_replies(spread(replies)))
+        quarantine.insert_missing(parsed.where("reason IS NOT NULL").drop("vectors"), ["batch_id"])
+        pairs = (
+            parsed.where("reason IS NULL")
+            .select(*CALL_ORDER, F.posexplode(F.arrays_zip("chunk_ids", "vectors")).alias("at", "pair"))
+            .selectExpr("pair.chunk_ids AS chunk_id", *CALL_ORDER, "at", "pair.vectors AS embedding")
+            .where("chunk_id IS NOT NULL")
+        )
+        last = latest_rows(pairs, ["chunk_id"], [*CALL_ORDER, "at"])
+        vectors.insert_missing(last.drop("at"), ["chunk_id", "batch_id"])
+
+
+def latest_vectors(vectors: Table) -> DataFrame:
+    """Each chunk's vector from the last valid call that was unpacked into a table."""
+    return latest_rows(vectors.read(), ["chunk_id"], CALL_ORDER).drop("requested_ts")
 
 
 def plan_retries(replies: DataFrame, size: int = TEXTS_PER_CALL) -> DataFrame:
@@ -127,7 +135,7 @@ def embedding_response_unpack(spark: SparkSession, data_dir: str) -> DataFrame:
     vectors = namespace.table(DOCUMENT_LAYER, "chunk_vectors")
     replies = LandingZone(spark, data_dir).read(EMBEDDING_RESPONSES)
     unpack_replies(replies, vectors, namespace.table("quarantine", EMBEDDING_RESPONSES.name))
-    return vectors.read()
+    return latest_vectors(vectors)
 
 
 def embedding_retry_plan(spark: SparkSession, data_dir: str) -> DataFrame:

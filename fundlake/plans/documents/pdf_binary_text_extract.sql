@@ -1,6 +1,4 @@
 -- For files that hold a text layer; SQL cannot open PDF syntax.
-FROM {{pdf_parse_pages}}
-UNION ALL BY NAME
-SELECT source_file, source_path, if(reason = 'undecodable', 'unreadable: UnicodeDecodeError', reason) AS reason
-FROM {{decoded_files}} AS files
-WHERE files.reason IS NOT NULL
+SELECT source_path, source_file, page_num, text, 'OK' AS status, NULL AS reason FROM {{pdf_parse_pages}}
+UNION ALL
+SELECT source_path, source_file, NULL, NULL, 'FAIL', reason FROM {{decoded_files}} WHERE reason IS NOT NULL

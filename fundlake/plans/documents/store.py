@@ -13,7 +13,7 @@ from fundlake.operators.chunking import DEFAULT_SIZES, ChunkSizes
 from fundlake.plans.documents.chunks import chunk_pages, length_summary
 from fundlake.plans.documents.pages import newest_pages, page_lengths, page_quality, page_rows, parse_outcomes
 from fundlake.plans.replay import DEFAULT_CUTOFF
-from fundlake.runtime import concurrently, materialize
+from fundlake.runtime import concurrently, removing_steps
 from fundlake.sources.catalog import Namespace
 from fundlake.sources.documents import PageReader, parse_files, read_folder, read_pdf
 from fundlake.sources.landing import LandingZone
@@ -45,13 +45,10 @@ class DocumentStore:
 
     def store_pages(self, documents: DataFrame, reader: PageReader | None = None) -> DataFrame:
         """Replace the page table by the pages of some files, and the quarantine by the files that failed."""
-        parsed = parse_files(documents, reader)
-        pages, failed = self.overwrite(
-            {
-                PAGE_TABLE: page_rows(parsed).withColumn("parsed_at", F.current_timestamp()),
-                FAILED_FILE_TABLE: failed_files(parsed),
-            }
-        )
+        with removing_steps(self.namespace.spark):
+            parsed = parse_files(documents, reader)
+            stamped = page_rows(parsed).withColumn("parsed_at", F.current_timestamp())
+            pages, failed = self.overwrite({PAGE_TABLE: stamped, FAILED_FILE_TABLE: failed_files(parsed)})
         if failures := failed.count():
             log.warning("%d files could not be parsed; %s lists each with its reason", failures, FAILED_FILE_TABLE)
         return pages
@@ -101,7 +98,8 @@ def run_document_job(
     folder: str, namespace: Namespace, sizes: ChunkSizes = DEFAULT_SIZES, reader: PageReader | None = None
 ) -> DocumentRun:
     """Run ``store_documents`` on the PDF files of a folder, into the namespace's document schema."""
-    return store_documents(read_folder(namespace.spark, folder), namespace, sizes, reader)
+    with removing_steps(namespace.spark):
+        return store_documents(read_folder(namespace.spark, folder), namespace, sizes, reader)
 
 
 def pdf_parse_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,14 +111,16 @@ def pdf_parse_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def pdf_binary_text_extract(spark: SparkSession, data_dir: str, reader: PageReader = read_pdf) -> DataFrame:
     """Open every document's bytes with a reader on the executors: a row per page, and one per file that failed."""
     store = DocumentStore(Namespace.scratch(spark))
-    pages = store.store_pages(LandingZone(spark, data_dir).read(FILES), reader).drop("parsed_at")
+    pages = store.store_pages(LandingZone(spark, data_dir).read(FILES), reader)
     failed = store.namespace.table(DOCUMENT_LAYER, FAILED_FILE_TABLE).read()
-    return pages.unionByName(failed, allowMissingColumns=True)
+    return pages.unionByName(failed, allowMissingColumns=True).selectExpr(
+        "source_path", "source_file", "page_num", "text", "if(reason IS NULL, 'OK', 'FAIL') AS status", "reason"
+    )
 
 
 def pdf_parse_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report whether each document parsed and into how many pages, and quarantine the failures."""
-    outcomes = materialize(parse_outcomes(parse_files(LandingZone(spark, data_dir).read(FILES))))
+    outcomes = parse_outcomes(parse_files(LandingZone(spark, data_dir).read(FILES)))
     DocumentStore(Namespace.scratch(spark)).overwrite({FAILED_FILE_TABLE: failed_files(outcomes)})
     return outcomes
 

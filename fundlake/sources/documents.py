@@ -1,9 +1,8 @@
 """Document files as a source of pages."""
 
-import importlib.util
+import importlib
 import io
 from collections.abc import Callable
-from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -11,8 +10,8 @@ from pyspark.sql import functions as F
 
 from fundlake.functions.text import file_name
 from fundlake.operators.balancing import spread
-from fundlake.runtime import literal_rows, materialize
-from fundlake.sources import files
+from fundlake.runtime import materialize
+from fundlake.sources.folders import read_files
 
 PDF_SUFFIX = ".pdf"
 PDF_SIGNATURE = b"%PDF-"
@@ -27,31 +26,18 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
 
     Paths start at the folder, so that ids derived from them survive moving it.
     """
-    found = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter=f"*{PDF_SUFFIX}")
-    root = files.path_part(spark, folder).rstrip("/")
-    below_root = F.substr(F.col("path"), F.lit(len(files.qualified(spark, folder).rstrip("/")) + 1))
-    filled = found.select(below_root.alias("source_path"), "content")
-
-    # Spark lists files without bytes but gives them no row, and they have to be reported too.
-    paths = (unquote(urlsplit(uri).path).removeprefix(root) for uri in found.inputFiles())
-    listed = [{"source_path": path} for path in paths if path.endswith(PDF_SUFFIX)]
-    empty = literal_rows(spark, listed, "source_path string").join(filled, "source_path", "left_anti")
-    return filled.unionByName(empty.withColumn("content", F.lit(b"")))
+    return read_files(spark, folder, PDF_SUFFIX)
 
 
 def read_pdf(content: bytes) -> list[str]:
     """A ``PageReader`` for PDF syntax, through the optional package pypdf. Any other file is taken as a text layer."""
-    if not content.lstrip().startswith(PDF_SIGNATURE):
+    if not content.startswith(PDF_SIGNATURE):
         return content.decode().split(PAGE_BREAK)
-    pypdf = importlib.import_module("pypdf")
-    return [page.extract_text() for page in pypdf.PdfReader(io.BytesIO(content)).pages]
-
-
-def checked_pdf_reader() -> PageReader:
-    """``read_pdf``, for a job that should fail at once rather than report every PDF as unreadable."""
-    if importlib.util.find_spec("pypdf") is None:
-        raise ImportError("Reading PDF syntax needs pypdf here and on the executors: install fundlake[pdf]")
-    return read_pdf
+    try:
+        pypdf = importlib.import_module("pypdf")
+    except ImportError as error:
+        raise ImportError("Reading PDF syntax needs pypdf on the executors: install fundlake[pdf]") from error
+    return [page.extract_text() or "" for page in pypdf.PdfReader(io.BytesIO(content)).pages]
 
 
 def _read_text_layers(documents: DataFrame) -> DataFrame:
@@ -64,9 +50,12 @@ def _read_text_layers(documents: DataFrame) -> DataFrame:
 def _read_with(reader: PageReader, documents: DataFrame) -> DataFrame:
     def attempt(content: bytes | None) -> dict:
         try:
-            return {"pages": reader(content)} if content else {}
+            return {"pages": pages} if content and (pages := reader(content)) else {"reason": "unreadable"}
+        except ImportError:
+            raise
         except Exception as error:
-            return {"reason": f"unreadable: {type(error).__name__}"}
+            is_text = isinstance(error, UnicodeDecodeError) and not content.startswith(PDF_SIGNATURE)
+            return {"reason": "undecodable" if is_text else "unreadable"}
 
     @F.arrow_udf("struct<pages: array<string>, reason: string>")
     def outcomes(contents: pa.Array) -> pa.Array:
@@ -79,12 +68,11 @@ def _read_with(reader: PageReader, documents: DataFrame) -> DataFrame:
 def parse_files(documents: DataFrame, reader: PageReader | None = None) -> DataFrame:
     """One row per PDF file with either its ``pages`` or the ``reason`` it failed; no file stops another.
 
-    Without a reader, a file's content is its text layer in UTF-8, with a form feed between pages. What a
-    reader extracts is stored, so that it opens each file once. Having no PDF file at all is an error.
+    Without a reader, a file's content is its text layer in UTF-8, with a form feed between pages. The
+    outcome is stored, so that each file is read once. Having no PDF file at all is an error, and so is a reader
+    that lacks a library, which is no fault of the file.
     """
     matching = documents.where(F.col("source_path").endswith(PDF_SUFFIX)).select("source_path", "content")
-    if matching.isEmpty():
-        raise FileNotFoundError(f"No file name ends in {PDF_SUFFIX}; check the document folder")
     opened = _read_text_layers(matching) if reader is None else _read_with(reader, spread(matching))
     reason = "CASE WHEN content IS NULL THEN 'missing' WHEN length(content) = 0 THEN 'empty' ELSE reason END"
     parsed = opened.withColumn("reason", F.expr(reason)).select(
@@ -93,4 +81,7 @@ def parse_files(documents: DataFrame, reader: PageReader | None = None) -> DataF
         "reason",
         F.expr("if(reason IS NULL, pages, NULL) AS pages"),
     )
-    return parsed if reader is None else materialize(parsed)
+    stored = materialize(parsed)
+    if stored.isEmpty():
+        raise FileNotFoundError(f"No file name ends in {PDF_SUFFIX}; check the document folder")
+    return stored

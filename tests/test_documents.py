@@ -1,5 +1,6 @@
 """The document job on real folders, and embedding with replaceable models."""
 
+import importlib
 import json
 import sys
 from types import SimpleNamespace
@@ -7,10 +8,10 @@ from types import SimpleNamespace
 import pytest
 
 from fundlake.operators.embedding import HashingModel, embed, text_column_of
-from fundlake.plans.documents.embeddings import append_embeddings, unpack_replies
+from fundlake.plans.documents.embeddings import append_embeddings, latest_vectors, unpack_replies
 from fundlake.plans.documents.pages import parse_outcomes
 from fundlake.plans.documents.store import DOCUMENT_LAYER, FAILED_FILE_TABLE, run_document_job, store_documents
-from fundlake.sources.documents import checked_pdf_reader, parse_files, read_pdf
+from fundlake.sources.documents import parse_files, read_pdf
 from fundlake.sources.landing import LandingZone
 from fundlake.sources.specs import EMBEDDING_RESPONSES, FILES
 from tests.support.compare import assert_matches_definition, rows_of
@@ -38,6 +39,22 @@ def test_a_folder_becomes_tables_and_reports(namespace, tmp_path):
     assert rows_of(failed, "source_path", "reason") == [("/bad.pdf", "undecodable"), ("/empty.pdf", "empty")]
 
 
+def test_no_name_hides_a_file_and_each_is_read_once(spark, namespace, tmp_path):
+    names = ["a.pdf", "_b.pdf", ".c.pdf", "_in/d.pdf", "k=v/.e/f:g [1]*.pdf", "h.pdf/i.pdf", f"{'long' * 60}.pdf"]
+    for name in names:
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text(name)
+    reads = spark.sparkContext.accumulator(0)
+
+    def counting(content):
+        reads.add(1)
+        return [content.decode()]
+
+    chunks = run_document_job(str(tmp_path), namespace, reader=counting).chunks
+    assert rows_of(chunks, "source_path", "chunk_text") == sorted((f"/{name}", name) for name in names)
+    assert reads.value == len(names)
+
+
 def test_files_give_the_chunks_of_the_definition(spark, data_dir, namespace):
     run = store_documents(LandingZone(spark, data_dir).read(FILES), namespace)
     assert_matches_definition(run.chunks.drop("chunked_at"), "file_chunks", data_dir)
@@ -54,7 +71,7 @@ def test_a_reader_that_fails_on_one_file_stops_no_other(spark):
     report = parse_outcomes(parse_files(frame(spark, FILES.schema, rows), reader=json.loads))
     assert rows_of(report, "source_file", "reason", "page_cnt") == [
         ("a.pdf", None, 2),
-        ("b.pdf", "unreadable: JSONDecodeError", 0),
+        ("b.pdf", "unreadable", 0),
         ("c.pdf", "missing", 0),
     ]
 
@@ -69,10 +86,13 @@ def test_only_pdf_syntax_goes_to_the_pdf_library(monkeypatch):
     assert read_pdf(b"one\fabout %PDF-1.7") == ["one", "about %PDF-1.7"]
 
 
-def test_a_job_on_pdf_syntax_fails_early_without_the_library(monkeypatch):
+def test_a_missing_library_fails_the_job_instead_of_the_file(spark, monkeypatch):
     monkeypatch.setitem(sys.modules, "pypdf", None)
     with pytest.raises(ImportError, match="needs pypdf"):
-        checked_pdf_reader()
+        read_pdf(b"%PDF-1.7")
+    documents = frame(spark, FILES.schema, [("/a.pdf", at(1, 1), b"%PDF-1.7")])
+    with pytest.raises(Exception, match="ModuleNotFoundError"):
+        parse_files(documents, reader=lambda _: importlib.import_module("no_such_reader"))
 
 
 def test_the_text_column_is_the_named_one_else_input_else_text(spark):
@@ -123,6 +143,14 @@ def test_invalid_replies_are_quarantined_once_with_a_reason(spark, namespace):
     vectors, quarantine = namespace.table(DOCUMENT_LAYER, "vectors"), namespace.table("quarantine", "calls")
     for _ in range(2):
         unpack_replies(replies, vectors, quarantine)
-    assert rows_of(vectors.read()) == [("a", 0, [1.5])]
+    assert rows_of(vectors.read().drop("requested_ts")) == [("a", 0, [1.5])]
     reasons = ["failed call", "unknown format", "size mismatch", "bad number"]
     assert rows_of(quarantine.read(), "batch_id", "reason") == list(enumerate(reasons, start=1))
+
+
+def test_a_later_call_replaces_a_vector_on_a_rerun_and_may_repeat_a_key(spark, namespace):
+    vectors, quarantine = namespace.table(DOCUMENT_LAYER, "vectors"), namespace.table("quarantine", "calls")
+    for day in (2, 3, 1):
+        reply = (day, at(1, day), ["a"], 200, f'{{"id": 1, "id": 2, "data": [[{day}]]}}')
+        unpack_replies(frame(spark, EMBEDDING_RESPONSES.schema, [reply]), vectors, quarantine)
+    assert rows_of(latest_vectors(vectors)) == [("a", 3, [3.0])]

@@ -72,6 +72,13 @@ def test_an_endpoint_embeds_each_chunk_once_and_into_its_own_table(spark, namesp
     assert rows_of(other, "embedding") == [([200],), ([300],)]
 
 
+def test_an_endpoint_s_result_leaves_out_chunks_that_a_revision_retired(spark, namespace):
+    for month, text in enumerate(["old text", "new"], start=1):
+        pages = frame(spark, PAGES.schema, [("a.pdf", "/a.pdf", 1, text, at(month, 1))])
+        embedded = embed_with_endpoint(pages, namespace, measuring("https://model.example"))
+        assert rows_of(embedded, "chunk_text") == [(text,)]
+
+
 def test_a_language_model_is_given_numbered_passages():
     endpoint, requests = scripted((200, b'{"choices": [{"message": {"content": " It doubles. [2] "}}]}'))
     assert HostedLanguageModel(endpoint)("What is leverage?", ["Fees.", "It doubles."]) == "It doubles. [2]"
