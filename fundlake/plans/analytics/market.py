@@ -1,11 +1,15 @@
 """Summaries of each fund's prices. A fund has one row per day, so the calendar bounds every window here."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fundlake.functions.numbers import total
 from fundlake.plans.lakehouse.silver import Silver
 
+# Fewer daily returns than this, or an index that varies less than that, say nothing about leverage.
+LEAST_RETURN_DAYS = 3
+LEAST_INDEX_VARIANCE = 1e-18
+
 
 def price_summary(silver: Silver) -> DataFrame:
     """Per fund: its last priced day, the range of its closing prices and its total turnover."""
@@ -51,6 +55,38 @@ def stability(silver: Silver) -> DataFrame:
     )
 
 
+def index_tracking(silver: Silver) -> DataFrame:
+    """Per fund: how far its price strays from net asset value, and how that value follows the index.
+
+    ``leverage`` is the slope of the fund's daily returns on the index's, and ``tracking_error`` the deviation of
+    what the slope leaves unexplained. All steps share one shuffle by fund.
+    """
+    fund = Window.partitionBy("isu_cd")
+    earlier = fund.orderBy("bas_dd").rowsBetween(Window.unboundedPreceding, -1)
+
+    def daily_return(column: str) -> Column:
+        level = F.when(F.expr("nav > 0 AND obj_stkprc_idx > 0"), F.col(column))
+        return level / F.last(level, ignorenulls=True).over(earlier) - 1
+
+    variance = F.var_samp("of_index").over(fund)
+    measurable = (F.count("of_fund").over(fund) >= LEAST_RETURN_DAYS) & (variance >= LEAST_INDEX_VARIANCE)
+    gap = F.expr("if(tdd_clsprc > 0 AND nav > 0, abs(tdd_clsprc - nav) / nav, NULL)")
+    return (
+        silver.trades_through("obj_stkprc_idx")
+        .withColumns({"gap": gap, "of_fund": daily_return("nav"), "of_index": daily_return("obj_stkprc_idx")})
+        .withColumn("slope", F.when(measurable, F.covar_samp("of_fund", "of_index").over(fund) / variance))
+        .groupBy("isu_cd")
+        .agg(
+            F.count("gap").alias("gap_days"),
+            F.avg("gap").alias("avg_nav_gap"),
+            F.max("gap").alias("max_nav_gap"),
+            F.count("of_fund").alias("return_days"),
+            F.max("slope").alias("leverage"),
+            F.expr("stddev_samp(of_fund - slope * of_index) AS tracking_error"),
+        )
+    )
+
+
 def etf_latest_price_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise each fund's latest price and its trading over the whole period."""
     return price_summary(Silver.from_landing(spark, data_dir))
@@ -59,3 +95,8 @@ def etf_latest_price_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def etf_stability_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure return, volatility and drawdown, to tell stable funds from leveraged ones."""
     return stability(Silver.from_landing(spark, data_dir))
+
+
+def etf_index_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how each fund follows its index and its net asset value, which reveals leveraged and inverse funds."""
+    return index_tracking(Silver.from_landing(spark, data_dir))

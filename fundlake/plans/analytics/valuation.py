@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from fundlake.functions.numbers import total
 from fundlake.operators.asof import asof_join
+from fundlake.operators.changes import consecutive_snapshots
 from fundlake.operators.dedup import latest_rows
 from fundlake.operators.joins import lookup_join
 from fundlake.plans.lakehouse.silver import Silver
+from fundlake.runtime import materialize
 from fundlake.sources.catalog import Namespace
 
 SUMMARY_TABLE = "customer_portfolio_summary"
@@ -43,6 +45,41 @@ def daily_values(silver: Silver) -> DataFrame:
     )
 
 
+def monthly_performance(silver: Silver) -> DataFrame:
+    """Per customer and month: market gain, net purchases, and the growth of a unit that stayed invested.
+
+    Each snapshot is compared with the one before, at the last positive prices known on both days. Funds without a
+    price on the earlier day do not count. Prices are carried forward once per fund and pair of days.
+    """
+    step = ["etf_code", "bas_dd", "prev_bas_dd"]
+    positions = silver.holdings.select("customer_id", "etf_code", "bas_dd", "qty")
+    moves = materialize(
+        consecutive_snapshots(positions, ["customer_id", "etf_code"], "bas_dd")
+        .selectExpr("customer_id", *step, "greatest(before.qty, 0) AS prev_qty", "greatest(after.qty, 0) AS qty")
+        .where("prev_qty > 0 OR qty > 0")
+    )
+    closes = silver.prices.where("price > 0")
+    priced = asof_join(moves.select(*step).distinct(), closes, ["etf_code"], "bas_dd")
+    prices = asof_join(priced, closes.toDF("etf_code", "prev_bas_dd", "prev_price"), ["etf_code"], "prev_bas_dd")
+    factors = "collect_list(struct(bas_dd, 1 + try_divide(gain, base) AS factor)) FILTER (WHERE base > 0)"
+    return (
+        lookup_join(moves, prices.where("prev_price IS NOT NULL"), step)
+        .groupBy("customer_id", "bas_dd")
+        .agg(
+            F.expr("sum(prev_qty * prev_price) AS base"),
+            F.expr("sum(prev_qty * (price - prev_price)) AS gain"),
+            F.expr("sum((qty - prev_qty) * price) AS flow"),
+        )
+        .groupBy("customer_id", F.substring("bas_dd", 1, len("yyyy-mm")).alias("bas_month"))
+        .agg(
+            F.expr("sum(gain) AS market_gain"),
+            F.expr("sum(flow) AS net_purchase"),
+            F.expr("count_if(base > 0) AS invested_days"),
+            F.expr(f"reduce(sort_array({factors}).factor, double(NULL), (a, b) -> nvl(a, 1) * b) AS growth_factor"),
+        )
+    )
+
+
 def _latest(rows: DataFrame, key: str, *values: str) -> DataFrame:
     return latest_rows(rows.select(key, "bas_dd", *values), [key], ["bas_dd"]).drop("bas_dd")
 
@@ -92,6 +129,11 @@ def portfolio_value_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_values(Silver.from_landing(spark, data_dir))
 
 
+def portfolio_monthly_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split each customer's monthly change in fund value into market gain and net purchases, and compound it."""
+    return monthly_performance(Silver.from_landing(spark, data_dir))
+
+
 def customer_portfolio_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the one-row-per-customer summary that an assistant looks customers up in."""
     return refresh_portfolio_summary(Namespace.scratch(spark), Silver.from_landing(spark, data_dir))

@@ -30,11 +30,13 @@ REPORTS: dict[str, Callable[[Lakehouse], DataFrame]] = {
     "tendency-by-age": lambda house: assets.tendency_by_age(house.silver()),
     "cash-quantiles": lambda house: estimates.cash_quantiles(house.silver().cash),
     "daily-values": lambda house: valuation.daily_values(house.silver()),
+    "monthly-performance": lambda house: valuation.monthly_performance(house.silver()),
     "portfolio-summary": lambda house: valuation.refresh_portfolio_summary(house.namespace, house.silver()),
     "position-changes": lambda house: history.position_changes(house.silver().holdings),
     "grade-migration": lambda house: history.grade_migration(house.silver().customers),
     "prices": lambda house: market.price_summary(house.silver()),
     "stability": lambda house: market.stability(house.silver()),
+    "index-tracking": lambda house: market.index_tracking(house.silver()),
     "suitability": lambda house: suitability.suitability(house.silver()),
     "segments": lambda house: segments.learn_segments(house.namespace, house.silver()),
     "recommendations": lambda house: recommender.recommend(popularity.holders(house.silver().holdings)),

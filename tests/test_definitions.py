@@ -7,7 +7,7 @@ import pytest
 from fundlake.plans.analytics import assets, history, popularity, suitability, valuation
 from fundlake.plans.analytics import market as market_reports
 from fundlake.plans.documents import chunks, embeddings, pages, store
-from fundlake.plans.lakehouse import loads, quality, reruns
+from fundlake.plans.lakehouse import loads, quality, reruns, upkeep
 from fundlake.plans.landing import backfill, market, reloads
 from fundlake.plans.operations import reports
 from fundlake.plans.search import coverage, index, retrieval
@@ -80,6 +80,11 @@ JOBS = [
     suitability.portfolio_risk_suitability,
     embeddings.embedding_retry_plan,
     coverage.fund_document_coverage,
+    upkeep.silver_rebuild_from_bronze,
+    upkeep.safe_table_overwrite,
+    market.feed_schema_evolution,
+    valuation.portfolio_monthly_performance,
+    market_reports.etf_index_tracking,
 ]
 
 
@@ -115,6 +120,9 @@ JOBS_WITH_HOT_KEYS = [
     reloads.trades_partition_replace,
     reruns.cash_correction_upsert,
     store.pdf_chunk_table,
+    valuation.portfolio_monthly_performance,
+    loads.gold_asset_allocation_daily,
+    index.vector_index_sync,
 ]
 
 
