@@ -27,7 +27,7 @@ SEED = 42
 
 # Questions lie farther from their hits than chunks do, and more of their hits have to be found.
 QUESTION_EFFORT = 12
-RELATED_EFFORT = 5
+RELATED_EFFORT = 7
 
 BY_REGION = Partitioning("region_id")
 

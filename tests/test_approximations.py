@@ -133,10 +133,10 @@ def test_a_synced_index_finds_nearly_all_best_chunks_among_under_half(spark, lar
 def test_a_sync_writes_only_what_changed_and_deleted_chunks_never_return(spark, namespace):
     index = synced_index.VectorIndex.open(namespace)
     pages = spark.range(400).selectExpr(
-        "'a.pdf' AS source_file", "string(id DIV 10) AS source_path", "id AS page_num", "concat('w', id % 8) AS text"
+        "'a.pdf' AS source_file", "string(id DIV 10) AS source_path", "id AS page_num", "concat('t', id % 8) AS text"
     )
     revised = pages.withColumn("text", F.expr("if(page_num % 8 = 0, 'another word', text)"))
-    question = frame(spark, "question_id bigint, question string", [(1, "w0")])
+    question = frame(spark, "question_id bigint, question string", [(1, "t0")])
 
     def found():
         return [hit.chunk_text for hit in index.search(question, effort=1).collect()]
@@ -146,12 +146,12 @@ def test_a_sync_writes_only_what_changed_and_deleted_chunks_never_return(spark,
     index.sync(chunk_pages(revised))
     assert first_files < set(index.table.read().inputFiles())
     assert (index.table.read().count(), index.markers.read().count()) == (450, 50)
-    assert len(texts := found()) == 5 and "w0" not in texts
+    assert len(texts := found()) == 5 and "t0" not in texts
     index.sync(chunk_pages(pages))
-    assert found() == ["w0"] * 5
+    assert found() == ["t0"] * 5
     assert rows_of(index.entries().groupBy("sync_no").count()) == [(1, 350), (3, 50)]
     index.sync(chunk_pages(pages.where("page_num < 2")))
-    assert (index.table.read().count(), index.markers.read().count(), sorted(found())) == (2, 0, ["w0", "w1"])
+    assert (index.table.read().count(), index.markers.read().count(), sorted(found())) == (2, 0, ["t0", "t1"])
 
 
 @pytest.mark.parametrize("size", [0, 1])
