@@ -1,9 +1,9 @@
 """Connected components of a graph of any size, in a logarithmic number of rounds.
 
-Rounds alternate two steps that keep what is connected and never add an edge (after Kiveris et al., "Connected
-Components in MapReduce and Beyond", 2014). Each task replaces the edges that it holds by stars around their
-smallest nodes; then every edge moves on to its parent's parent. The first step is right however the edges are
-dealt out, so Spark is free to split a hub's edges between tasks.
+A round keeps what is connected and never adds an edge (after Kiveris et al., "Connected Components in MapReduce
+and Beyond", 2014). Each task replaces the edges that it holds by stars around their smallest nodes. Then a node's
+other parents are hung under its smallest one, and every edge moves on to its parent's parent. No step needs a
+node's edges in one place, so Spark is free to split a hub between tasks.
 """
 
 from collections.abc import Iterator
@@ -52,7 +52,15 @@ def _inner_nodes(edges: DataFrame) -> DataFrame:
     """The nodes that have a parent and any other edge, with their smallest parent. Finished stars have none."""
     ends = edges.select(F.expr("stack(2, id, parent, parent, NULL) AS (node, above)"))
     degrees = ends.groupBy("node").agg(F.min("above").alias("above"), F.count("*").alias("degree"))
-    return degrees.where("above IS NOT NULL AND degree > 1").select(F.col("node").alias("parent"), "above")
+    return degrees.where("above IS NOT NULL AND degree > 1").drop("degree")
+
+
+def _flattened(edges: DataFrame, inner: DataFrame) -> DataFrame:
+    hooked = lookup_join(edges, inner.toDF("id", "above"), ["id"], "left").selectExpr(
+        "if(above < parent, parent, id) AS id", "least(above, parent) AS parent"
+    )
+    jumped = lookup_join(hooked, inner.toDF("parent", "above"), ["parent"], "left")
+    return jumped.selectExpr("id", "coalesce(above, parent) AS parent")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -67,5 +75,4 @@ def connected_components(links: DataFrame) -> DataFrame:
         inner = materialize(_inner_nodes(edges))
         if inner.isEmpty():
             return edges.withColumnRenamed("parent", "component")
-        grandparent = F.coalesce("above", "parent").alias("parent")
-        edges = lookup_join(edges, inner, ["parent"], "left").select("id", grandparent)
+        edges = _flattened(edges, inner)

@@ -77,6 +77,13 @@ def test_components_of_a_path_a_hub_and_stray_links(spark, many_tasks):
     assert rows_of(found) == sorted((node, least) for node, least in expected.items() if node != least)
 
 
+def test_components_are_found_even_if_a_node_s_edges_never_meet_in_a_task(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    links = session.range(4, numPartitions=4).selectExpr("id", "9 AS hub")
+    assert rows_of(connected_components(links)) == [(1, 0), (2, 0), (3, 0), (9, 0)]
+
+
 def test_the_job_matches_its_definition(spark, corpus_dir):
     assert_matches_definition(jobs.near_duplicates(spark, corpus_dir), "near_duplicates", corpus_dir)
 
