@@ -15,6 +15,65 @@ from pyspark.sql import DataFrame
 from fundlake.llm.batches import map_texts
 from fundlake.llm.markup import Block, Element, text_blocks
 
+# So many blank lines stand for each container that is left or entered between two blocks.
+LINES_PER_BOUNDARY = 2
+
+# A line counts this much outside the articles that a page marks, or else outside its headline's container.
+BEYOND_ARTICLE = 0.01
+BEYOND_HEADLINE = 0.2
+
+
+def _runs(values: list[float], within: range) -> Iterator[range]:
+    """The runs of positive values."""
+    for positive, run in groupby(within, lambda at: values[at] > 0):
+        if positive:
+            run = list(run)
+            yield range(run[0], run[-1] + 1)
+
+
+def _continues(one: Element, other: Element) -> bool:
+    """Whether two containers are the same, or siblings that are marked up alike as parts of one text."""
+    alike = (one.parent, one.tag, one.classes) == (other.parent, other.tag, other.classes)
+    return one is other or alike and (one.tag == "section" or bool(one.classes))
+
+
+def _boundaries(before: Element, after: Element) -> int:
+    """The containers left or entered between two blocks. Those within an article and mere wrappers do not count."""
+    if before.article and before.article is after.article:
+        return 0
+    shallow, deep, crossed = before.container, after.container, 0
+    while not _continues(shallow, deep):
+        if shallow.depth > deep.depth:
+            shallow, deep = deep, shallow
+        crossed += len(deep.blocks) > 1 or bool(deep.classes) or deep is deep.article
+        deep = deep.parent.container
+    return crossed
+
+
+def _weights(blocks: list[Block]) -> list[float]:
+    """How much each block's length counts, given where the markup suggests that the article is."""
+    if any(block.element.article for block in blocks):
+        return [1 if block.element.article else BEYOND_ARTICLE for block in blocks]
+    headlines = [number for number, block in enumerate(blocks[:-1]) if block.element.tag == "h1"]
+    if len(headlines) != 1:
+        return [1] * len(blocks)
+    focus = blocks[headlines[0]].element
+    while headlines[0] + 1 not in focus.blocks:
+        focus = focus.parent
+    return [1 if number in focus.blocks else BEYOND_HEADLINE for number in range(len(blocks))]
+
+
+def _lines(blocks: list[Block]) -> Iterator[tuple[Block | None, float]]:
+    """The lines with their lengths. A block that is mostly links is a menu entry, unless it is marked as prose."""
+    previous = None
+    for block, weight in zip(blocks, _weights(blocks)):
+        prose = len(block.text) - block.linked
+        if prose >= block.linked or block.element.article or block.element.tag == "p":
+            if previous:
+                yield from [(None, 0)] * (LINES_PER_BOUNDARY * _boundaries(previous.element, block.element))
+            yield block, max(prose, 1) * weight
+            previous = block
+
 
 @dataclass(frozen=True)
 class LineBlocks:
@@ -22,37 +81,11 @@ class LineBlocks:
 
     ``window`` lines are summed. A sum of ``surge`` characters starts the text, or the page's highest sum if that
     is lower, and a sum of zero ends it. A further stretch is kept if it has ``share`` of the longest one's length.
-    On a page that marks its article, text outside any article counts by ``outside_weight`` only.
     """
 
     window: int = 3
     surge: int = 160
     share: float = 0.5
-    outside_weight: float = 0.01
-
-    def _blank_lines(self, before: Element, after: Element) -> int:
-        """One for each container that is left or entered between two blocks; none within an article."""
-        if before.article or after.article:
-            return 0 if before.article is after.article else self.window
-        shallow, deep, crossed = before.container, after.container, 0
-        while shallow is not deep and crossed < self.window:
-            if shallow.depth > deep.depth:
-                shallow, deep = deep, shallow
-            deep, crossed = deep.parent.container, crossed + 1
-        return crossed
-
-    def _lines(self, blocks: list[Block]) -> Iterator[tuple[Block | None, float]]:
-        """The lines with their lengths. Outside an article, a block that is mostly links is a menu entry."""
-        outside = self.outside_weight if any(block.element.article for block in blocks) else 1
-        previous = None
-        for block in blocks:
-            prose = len(block.text) - block.linked
-            if prose < block.linked and not block.element.article:
-                continue
-            if previous:
-                yield from [(None, 0)] * self._blank_lines(previous.element, block.element)
-            yield block, max(prose, 1) * (1 if block.element.article else outside)
-            previous = block
 
     def _stretches(self, lengths: list[float]) -> Iterator[range]:
         """The lines from each surge to its dive, without slight text that blank lines set off at either end."""
@@ -68,7 +101,7 @@ class LineBlocks:
 
     def main_text(self, page: str) -> str:
         """The article of one page, one block per line."""
-        lines = list(self._lines(text_blocks(page)))
+        lines = list(_lines(text_blocks(page)))
         if not lines:
             return ""
         blocks, lengths = map(list, zip(*lines))
@@ -81,14 +114,6 @@ class LineBlocks:
         return "\n".join(headline + [blocks[line].text for line in kept])
 
 
-def _runs(values: list[float], within: range) -> Iterator[range]:
-    """The runs of positive values."""
-    for positive, run in groupby(within, lambda at: values[at] > 0):
-        if positive:
-            run = list(run)
-            yield range(run[0], run[-1] + 1)
-
-
 def extract_main_text(
     pages: DataFrame, method: LineBlocks = LineBlocks(), html: str = "html", output: str = "text"
 ) -> DataFrame:

@@ -9,10 +9,10 @@ from typing import NamedTuple
 # Elements by their role in HTML: without content, holding no prose, starting a block, and grouping blocks.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW_TAGS = "script style title textarea noscript iframe template".split()
-CONTAINER_TAGS = frozenset("article aside center div footer form header main nav section table td".split())
+CONTAINER_TAGS = frozenset("article aside center div footer form header main nav section td".split())
 BLOCK_TAGS = CONTAINER_TAGS | frozenset(
     "address blockquote br caption dd details dialog dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hr li menu "
-    "ol p pre summary th tr ul".split()
+    "ol p pre summary table th tr ul".split()
 )
 
 # Page furniture: its elements, and the words by which a class, id or role names it.
@@ -38,34 +38,40 @@ NAME_WORD = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*|([A-Z]?[a-z]+|[A-
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """An open element. ``container`` and ``article`` are the nearest such elements, possibly this one."""
+    """An element. ``block``, ``container`` and ``article`` are the nearest such elements, possibly this one.
+
+    ``depth`` counts containers, and ``blocks`` are the numbers of the blocks of text within the element.
+    """
 
     tag: str
     parent: "Element | None" = None
+    classes: str = ""
     furniture: bool = False
     in_link: bool = False
+    block: "Element | None" = None
     container: "Element | None" = None
     article: "Element | None" = None
     depth: int = 0
     holds_article: bool = False
+    blocks: range = range(0)
 
 
 class Block(NamedTuple):
-    """A run of text between block tags, how many of its characters are links, and its element."""
+    """A run of text between block tags, how many of its characters are links, and its block element."""
 
     text: str
     linked: int
     element: Element
 
 
-def _is_furniture(attributes: str) -> bool:
-    for name, value in ATTRIBUTE.findall(attributes):
-        name = name.lower()
-        if name == "hidden" or name == "style" and HIDING_STYLE.search(value):
-            return True
-        if name in ("class", "id", "role") and FURNITURE_WORDS.intersection(map(str.lower, NAME_WORD.findall(value))):
-            return True
-    return False
+def _is_furniture(tag: str, attributes: dict[str, str]) -> bool:
+    names = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
+    hidden = "hidden" in attributes or HIDING_STYLE.search(attributes.get("style", "")) is not None
+    return tag in FURNITURE_TAGS or hidden or not FURNITURE_WORDS.isdisjoint(map(str.lower, NAME_WORD.findall(names)))
+
+
+def _spanning(one: range, other: range) -> range:
+    return range(min(one.start, other.start), max(one.stop, other.stop)) if one and other else one or other
 
 
 def _decode(text: str) -> str:
@@ -78,7 +84,7 @@ class _Reader:
 
     def __init__(self) -> None:
         self.open = Element("body", holds_article=True)
-        self.open.container = self.open
+        self.open.block = self.open.container = self.open
         self.open_tags: Counter[str] = Counter()
         self.elements: list[Element] = []
         self.blocks: list[list[tuple[str, Element]]] = [[]]
@@ -107,13 +113,13 @@ class _Reader:
             self.open_tags[closed] -= 1
 
     def _start(self, tag: str, attributes: str) -> None:
-        parent = self.open
-        furniture = tag in FURNITURE_TAGS or bool(attributes) and _is_furniture(attributes)
-        self.open = Element(
-            tag, parent, furniture, parent.in_link or tag == "a", parent.container, parent.article, parent.depth
-        )
+        parent, given = self.open, {name.lower(): value for name, value in ATTRIBUTE.findall(attributes)}
+        inherited = parent.in_link or tag == "a", parent.block, parent.container, parent.article, parent.depth
+        self.open = Element(tag, parent, given.get("class", ""), _is_furniture(tag, given), *inherited)
         self.open_tags[tag] += 1
         self.elements.append(self.open)
+        if tag in BLOCK_TAGS:
+            self.open.block = self.open
         if tag in CONTAINER_TAGS:
             self.open.container, self.open.depth = self.open, parent.depth + 1
         if tag == "article":
@@ -143,5 +149,9 @@ def text_blocks(page: str) -> list[Block]:
         runs = [(_decode(text), element) for text, element in runs if not element.furniture]
         if text := " ".join("".join(text for text, _ in runs).split()):
             linked = sum(len(run.strip()) for run, element in runs if element.in_link)
-            blocks.append(Block(text, linked, runs[0][1]))
+            holder = runs[0][1].block
+            holder.blocks = _spanning(holder.blocks, range(len(blocks), len(blocks) + 1))
+            blocks.append(Block(text, linked, holder))
+    for element in reversed(reader.elements):
+        element.parent.blocks = _spanning(element.parent.blocks, element.blocks)
     return blocks

@@ -25,6 +25,12 @@ LAYOUTS = {
     "semantic": f"<header>Site</header><nav>{MENU}</nav><article>{ARTICLE}</article><aside>{CHATTER}</aside><footer>c",
     "named": f"<div id=cookieNotice>{CHATTER}</div><div>{ARTICLE}</div><div class='user-comments'><p>{CHATTER}</div>",
     "unnamed": f"<div>{MENU}</div><div><p>Buy now!</p></div><div>{ARTICLE}</div><div>{MENU}<p>All rights reserved.",
+    "coded names": f"<div class=a1>{SECOND}</div><div class=b2>{ARTICLE}</div><div class=c3><h3>Said</h3>"
+    + f"<div class=d4><b>A reader</b><p>{SECOND}</div>" * 4,
+    "sections": "<div>" + ARTICLE.replace("<p>", "<section><p>").replace("</p>", "</p></section>") + "</div>",
+    "div paragraphs": "<div>" + ARTICLE.replace("<p>", "<div class=para>").replace("</p>", "</div>") + "</div>Imprint",
+    "inner table": "<div>" + ARTICLE.replace("<p>Short.</p>", "<table><tr><td>Short.</table>") + "</div>Imprint",
+    "linked paragraph": "<div>" + ARTICLE.replace("Short.", "<a href=x>Short.</a>") + "</div><p><a>Terms</a>",
     "far teaser": f"<div><div>{ARTICLE}</div></div><div><div><p>{SECOND}</p></div></div>",
     "table": f"<table><tr><td>{MENU}Welcome, guest<td>{ARTICLE}<td>Weather: fine</table>",
     "layout names": f"<form><div class='sidebar-left'><main>{ARTICLE}</main><form>Search</form></div></form>",
