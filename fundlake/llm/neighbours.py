@@ -16,16 +16,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundlake.llm.batches import Ragged
 from fundlake.llm.corpus import one_row_per_id
 from fundlake.llm.vantage import VantageTree
-from fundlake.operators.matrices import to_matrix
+from fundlake.operators.matrices import from_matrix, to_matrix
 from fundlake.operators.ranking import top_k
 from fundlake.runtime import materialize
 
-TREE_SCHEMA = (
-    "dims int, shard int, ids array<bigint>, vectors array<double>, vantages array<bigint>, radii array<double>"
-)
+# A tree has fewer inner nodes than vectors, so the row at a position also describes the node of that number.
+TREE_SCHEMA = "dims int, shard int, position bigint, id bigint, vector array<double>, vantage bigint, radius double"
 HIT_SCHEMA = "query_id bigint, id bigint, score double"
 HIT_TYPES = pa.schema({"query_id": pa.int64(), "id": pa.int64(), "score": pa.float64()})
 
@@ -40,9 +38,9 @@ def _usable(rows: DataFrame, key: str, vector: str) -> DataFrame:
     return one_row_per_id(usable, "id", "vector").withColumn("dims", F.size("vector"))
 
 
-def _parts(vectors: DataFrame, numbers: int) -> tuple[int, Column]:
-    """How many parts of about this many numbers the vectors make, and the part of each."""
-    count = math.ceil((vectors.agg(F.sum("dims")).first()[0] or 1) / numbers)
+def _parts(vectors: DataFrame, numbers: int, least: int = 1) -> tuple[int, Column]:
+    """How many parts of up to about this many numbers the vectors make, and the part of each."""
+    count = max(math.ceil((vectors.agg(F.sum("dims")).first()[0] or 0) / numbers), least)
     return count, F.pmod(F.xxhash64("id"), F.lit(count)).cast("int")
 
 
@@ -50,18 +48,25 @@ def _every_part(count: int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
 
 
-def _tree_row(shard: pa.Table, leaf_rows: int) -> pa.Table:
+def _tree_rows(shard: pa.Table, leaf_rows: int) -> pa.Table:
     tree = VantageTree.build(shard["id"].to_numpy(), to_matrix(shard["vector"]), leaf_rows)
-    lists = {name: Ragged(part.ravel(), np.array([0, part.size])).to_lists() for name, part in tree._asdict().items()}
-    return pa.table({"dims": shard["dims"][:1], "shard": shard["shard"][:1], **lists})
+    positions = np.arange(len(shard))
+    rows = {"position": positions, "id": tree.ids, "vector": from_matrix(tree.vectors)}
+    for name, values in {"vantage": tree.vantages, "radius": tree.radii}.items():
+        rows[name] = pa.array(np.resize(values, len(shard)), mask=positions >= len(values))
+    return pa.table({"dims": shard["dims"], "shard": shard["shard"], **rows})
+
+
+def _stored_tree(rows: pa.Table) -> VantageTree:
+    rows = rows.sort_by("position")
+    vantages, radii = (rows[name].drop_null().to_numpy() for name in ("vantage", "radius"))
+    return VantageTree(rows["id"].to_numpy(), to_matrix(rows["vector"]), vantages, radii)
 
 
 def _search_shard(stored: pa.Table, queries: pa.Table, k: int, relaxation: float, skip_own: bool) -> pa.Table:
     if not len(stored) or not len(queries):
         return HIT_TYPES.empty_table()
-    ids, vectors, vantages, radii = (stored[name][0].values.to_numpy() for name in VantageTree._fields)
-    tree = VantageTree(ids, vectors.reshape(len(ids), -1), vantages, radii)
-    found = []
+    tree, found = _stored_tree(stored), []
     for batch in queries.to_batches(max(NUMBERS_PER_WALK // tree.vectors.shape[1], 1)):
         query_ids = batch["id"].to_numpy()
         hits = tree.search(to_matrix(batch["vector"]), query_ids if skip_own else None, k, relaxation)
@@ -72,7 +77,7 @@ def _search_shard(stored: pa.Table, queries: pa.Table, k: int, relaxation: float
 
 @dataclass(frozen=True)
 class VantageIndex:
-    """The stored trees, one row each, which any number of searches can use."""
+    """The stored trees, which any number of searches can use."""
 
     trees: DataFrame
     shards: int
@@ -85,14 +90,15 @@ class VantageIndex:
         rows: DataFrame,
         key: str = "vec_id",
         vector: str = "embedding",
-        shard_numbers: int = 1 << 19,
+        shard_numbers: int = 1 << 22,
+        least_shards: int = 8,
         leaf_rows: int = 64,
     ) -> "VantageIndex":
-        """Index every usable row, in shards whose vectors hold about ``shard_numbers`` numbers."""
+        """Index every usable row, in shards whose vectors hold about ``shard_numbers`` numbers at most."""
         vectors = _usable(rows, key, vector)
-        shards, shard = _parts(vectors, shard_numbers)
+        shards, shard = _parts(vectors, shard_numbers, least_shards)
         grouped = vectors.withColumn("shard", shard).groupBy("dims", "shard")
-        trees = grouped.applyInArrow(lambda members: _tree_row(members, leaf_rows), TREE_SCHEMA)
+        trees = grouped.applyInArrow(lambda members: _tree_rows(members, leaf_rows), TREE_SCHEMA)
         return cls(materialize(trees), shards, key, vector)
 
     def search(
@@ -101,7 +107,7 @@ class VantageIndex:
         k: int = 5,
         relaxation: float = 1.5,
         skip_own: bool = True,
-        block_numbers: int = 1 << 21,
+        block_numbers: int = 1 << 22,
     ) -> DataFrame:
         """Each query's ``k`` nearest rows found: ``query_id``, ``rank`` from 1, the row's key and its ``score``.
 

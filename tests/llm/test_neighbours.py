@@ -53,7 +53,7 @@ def test_odd_vectors_and_ties_across_shards_and_blocks(spark):
     unusable = [None, [], [0.0, 0.0, -0.0], [1.0, None, 1.0], [1.0, math.nan, 1.0], [1.0, -math.inf, 1.0]]
     rows = [*usable.items(), *enumerate(unusable, 800), (1, usable[1]), (None, [1.0, 1.0, 1.0])]
     vectors = with_clashing_columns(frame(spark, SCHEMA, rows))
-    index = VantageIndex.build(vectors, shard_numbers=300, leaf_rows=4)
+    index = VantageIndex.build(vectors, shard_numbers=300, least_shards=1, leaf_rows=4)
     assert index.shards == 4
     assert rows_of(index.search(vectors, relaxation=1, block_numbers=400)) == brute_force(usable, usable)
     assert rows_of(index.search(vectors.where("vec_id = 700"), skip_own=False)) == [(700, 1, 700, 1.0)]
