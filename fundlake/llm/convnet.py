@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from fundlake.llm.batches import Ragged, bytes_of, hash_words, offsets_of, scramble, split_words
+from fundlake.llm.batches import Ragged, bytes_of, hash_words, offsets_of, scramble, slices, split_words
 from fundlake.llm.training import Adam, sigmoid
 
 BUCKETS = 1 << 18
@@ -69,6 +69,15 @@ class Tokens:
         padded = Ragged(np.insert(words.values + 1, np.repeat(edges, margin), 0), offsets_of(words.sizes + 2 * margin))
         return cls(padded, np.vstack([np.zeros(HASHES, np.int32), buckets.astype(np.int32)]))
 
+    @classmethod
+    def of_many(cls, texts: pa.ChunkedArray) -> "Tokens":
+        """The same for more text than should be split at once. Each slice numbers its words after those before."""
+        parts = [cls.of(texts[part].combine_chunks()) for part in slices(pc.binary_length(texts).to_numpy())]
+        firsts = offsets_of([len(part.buckets) for part in parts]).tolist()
+        words = np.concatenate([part.texts.values + first for part, first in zip(parts, firsts)])
+        sizes = np.concatenate([part.texts.sizes for part in parts])
+        return cls(Ragged(words, offsets_of(sizes)), np.vstack([part.buckets for part in parts]))
+
     def take(self, rows: np.ndarray) -> "Tokens":
         """Some of the texts."""
         return Tokens(self.texts.take(rows), self.buckets)
@@ -76,14 +85,15 @@ class Tokens:
     def positions(self) -> tuple[np.ndarray, np.ndarray]:
         """All words, with padding for the last windows to reach into, and the bucket of the pair that each ends."""
         words = np.pad(self.texts.values, (0, max(WIDTHS) - 1))
-        own, before = self.buckets[:, 0].take(words), np.roll(self.buckets[:, 1].take(words), 1)
+        own, before = self.buckets[words, 0], np.roll(self.buckets[words, 1], 1)
         return words, np.where((own > 0) & (before > 0), BUCKETS + (own ^ before), 0)
 
-    def texts_per_bucket(self) -> np.ndarray:
-        """In how many of the texts each bucket occurs."""
-        counts, (words, pairs) = np.zeros(2 * BUCKETS), self.positions()
-        for low, high in pairwise(self.texts.offsets):
-            counts[np.append(self.buckets[words[low:high]], pairs[low:high])] += 1
+    def texts_per_bucket(self, rows: np.ndarray) -> np.ndarray:
+        """In how many of these texts each bucket occurs."""
+        counts = np.zeros(2 * BUCKETS, np.float32)
+        for row in rows:
+            words, pairs = self.take(np.array([row])).positions()
+            counts[np.append(self.buckets[words], pairs)] += 1
         return counts
 
 
@@ -170,7 +180,7 @@ class ConvNet:
         if not all(map(len, classes)):
             return net
 
-        negatives, positives = (tokens.take(members).texts_per_bucket() for members in classes)
+        negatives, positives = map(tokens.texts_per_bucket, classes)
         share = len(classes[1]) / len(rows)
         net.evidence[:], net.output[:], net.intercept[:] = _evidence(positives, negatives, share), 0.1, -2
         # In training a text sees the evidence of the other texts only, as an unseen text will.

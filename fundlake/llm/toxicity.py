@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundlake.llm.batches import map_texts, valid_text
@@ -59,9 +59,12 @@ def _examples(texts: DataFrame, labels: DataFrame, sample: Sample) -> pa.Table:
     chosen = texts.join(F.broadcast(clean.union(toxic)), "id").where(F.octet_length("text") <= sample.text_bytes)
     distinct = chosen.groupBy("label", valid_text("text").alias("text")).agg(F.min("id").alias("id"))
     stored = materialize(distinct.withColumn("draw", F.xxhash64(F.lit(sample.seed), "label", "text")))
-    so_far = F.sum(F.octet_length("text")).over(Window.partitionBy("label").orderBy("draw"))
-    fitting = stored.select("draw", so_far.alias("so_far")).where(F.col("so_far") <= sample.text_bytes)
-    return stored.join(F.broadcast(fitting), "draw", "left_semi").toArrow().sort_by("draw")
+    room, last_draw = [sample.text_bytes] * 2, [0, 0]
+    for draw, label, size in sorted(stored.select("draw", "label", F.octet_length("text")).collect()):
+        room[label] -= size
+        if room[label] >= 0:
+            last_draw[label] = draw
+    return stored.where(F.col("draw") <= F.lit(last_draw)[F.col("label")]).toArrow().sort_by("draw")
 
 
 def calibrate_thresholds(scored: DataFrame) -> DataFrame:
@@ -110,7 +113,7 @@ class ToxicityModel:
         texts = docs.select(key, F.coalesce(text, F.lit("")), _boxed(F.col(language))).toDF("id", "text", "language")
         marks = binary_labels(labels, key, label)
         examples = _examples(texts, marks, sample)
-        tokens, classes = Tokens.of(examples["text"].combine_chunks()), examples["label"].to_numpy()
+        tokens, classes = Tokens.of_many(examples["text"]), examples["label"].to_numpy()
         everything = np.arange(len(examples))
         seen = everything[everything % CALIBRATION_FOLDS > 0]
         net, twin = (ConvNet.train(tokens, classes, rows, sample.seed) for rows in (everything, seen))
