@@ -24,6 +24,9 @@ from fundlake.runtime import materialize
 
 SHUFFLE_ROUNDS = 48
 
+# A task expands and permutes about this many slots at most.
+TASK_SLOTS = 1_000_000
+
 # A source's weight, from its name and its place among the sources by code point, counted from 0 with null last.
 Weights = Callable[[Column, Column], Column]
 
@@ -119,19 +122,25 @@ def _pack(sizes: DataFrame, length: int) -> DataFrame:
     )
 
 
-def _shard_counts(sources: DataFrame, recipe: Recipe) -> DataFrame:
+def _dealt_out(rows: DataFrame, slots: int, *keys: str) -> DataFrame:
+    """Rows that stand for many slots each, in enough tasks for those. Spark would size the tasks by the rows."""
+    tasks = max(slots // TASK_SLOTS, rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartition(tasks, *keys)
+
+
+def _shard_counts(sources: DataFrame, slots: int, recipe: Recipe) -> DataFrame:
     """How many slots of each shard each source gets: multinomial draws, conditioned on the sources' quotas.
 
     Free draws would miss small sources' targets and could exceed the limit on passes. Shuffling one ticket per
     slot over the shards gives exactly the conditioned distribution, and needs no loop over the shards.
     """
     quota, run = F.col("quota"), recipe.shard_blocks
-    slots = sources.agg(F.sum(quota)).first()[0] or 1
     runs = with_offsets(sources.select("place", "quota"), quota, ["place"]).withColumn(
         "run", _each_below(_ceil_div(quota, run))
     )
     first = F.col("run") * run
-    tickets = runs.repartition("place", "run").withColumn("ticket", _each_below(F.least(quota - first, F.lit(run))))
+    ticket = _each_below(F.least(quota - first, F.lit(run)))
+    tickets = _dealt_out(runs, slots, "place", "run").withColumn("ticket", ticket)
     slot = permuted(F.col("offset") + first + F.col("ticket"), F.lit(slots), F.lit(recipe.seed))
     return materialize(tickets.groupBy("place", _div(slot, run).alias("shard")).count())
 
@@ -141,8 +150,10 @@ def _slots(sources: DataFrame, recipe: Recipe) -> DataFrame:
 
     A source's short block comes last in every pass, and its last draw stops at the target, to the word.
     """
-    numbered = with_offsets(_shard_counts(sources, recipe), F.col("count"), ["shard"], ["place"])
-    draws = lookup_join(numbered, sources, ["place"]).withColumn("within", _each_below(F.col("count")))
+    slots = sources.agg(F.sum("quota")).first()[0] or 1
+    numbered = with_offsets(_shard_counts(sources, slots, recipe), F.col("count"), ["shard"], ["place"])
+    shares = _dealt_out(lookup_join(numbered, sources, ["place"]), slots, "place", "shard")
+    draws = shares.withColumn("within", _each_below(F.col("count")))
     length, size, draw = recipe.block_words, F.col("source_size"), F.col("offset") + F.col("within")
     blocks, whole_blocks = _ceil_div(size, length), _div(size, length)
     epoch, index = F.col("epoch"), F.col("index")
