@@ -31,8 +31,9 @@ from fundlake.llm.shingles import band_keys, fast_sketches, hashed_shingles, num
 from fundlake.operators.matrices import from_matrix
 from fundlake.runtime import materialize
 
-# Each side of a tile holds documents with about this many shingles in all.
+# Each side of a tile holds about this many shingles and this many documents at most.
 TILE_SHINGLES = 250_000
+TILE_DOCUMENTS = 200
 
 
 @dataclass(frozen=True)
@@ -126,12 +127,12 @@ def _hopeful(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFr
 
 def _tiles(members: DataFrame) -> DataFrame:
     """Deal a bucket's outsiders to the rows of a grid and all its members to the columns."""
+
+    def parts(sizes: Column) -> Column:
+        return F.ceil(F.greatest(F.sum(sizes) / TILE_SHINGLES, F.count(sizes) / TILE_DOCUMENTS))
+
     outsider = F.col("component") != F.col("main")
-    grid = _undecided(
-        members,
-        height=F.ceil(F.sum(F.when(outsider, F.col("size"))) / TILE_SHINGLES),
-        breadth=F.ceil(F.sum("size") / TILE_SHINGLES),
-    )
+    grid = _undecided(members, height=parts(F.when(outsider, F.col("size"))), breadth=parts(F.col("size")))
     height, breadth = F.col("height"), F.col("breadth")
     row, column = F.pmod(F.xxhash64("id"), height), F.pmod(F.xxhash64("id"), breadth)
     down = F.sequence(column, column + (height - 1) * breadth, breadth)
