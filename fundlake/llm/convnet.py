@@ -167,15 +167,26 @@ class ConvNet:
         optimiser.step([*kernel_gradients, back.sum(axis=0), error @ pooled, error.sum(keepdims=True)], pace * RATE)
 
     @classmethod
-    def train(cls, tokens: Tokens, labels: np.ndarray, rows: np.ndarray, seed: int) -> "ConvNet":
-        """Fit on these rows, with both classes equally often. Unless both occur, every text scores almost 0."""
-        random = np.random.default_rng(seed)
+    def _untrained(cls, random: np.random.Generator) -> "ConvNet":
+        """Half of the filters start out sensitive to the evidence on words, and one to that on pairs."""
         kernels = [random.normal(0, 0.15, (width, FILTERS, FIXED + LEARNED)).astype(np.float32) for width in WIDTHS]
         for kernel in kernels:
             kernel[:, : FILTERS // 2, :HASHES] += 1 / (HASHES * len(kernel))
             kernel[:, FILTERS // 2, HASHES] += 1 / len(kernel)
-        zeros = [np.zeros(shape, np.float32) for shape in (2 * BUCKETS, (BUCKETS, LEARNED), len(WIDTHS) * FILTERS)]
-        net = cls(*zeros[:2], kernels, zeros[2], zeros[2].copy(), np.float32([-10]))
+        return cls(
+            evidence=np.zeros(2 * BUCKETS, np.float32),
+            learned=np.zeros((BUCKETS, LEARNED), np.float32),
+            kernels=kernels,
+            biases=np.zeros(len(WIDTHS) * FILTERS, np.float32),
+            output=np.zeros(len(WIDTHS) * FILTERS, np.float32),
+            intercept=np.float32([-10]),
+        )
+
+    @classmethod
+    def train(cls, tokens: Tokens, labels: np.ndarray, rows: np.ndarray, seed: int) -> "ConvNet":
+        """Fit on these rows, with both classes equally often. Unless both occur, every text scores almost 0."""
+        random = np.random.default_rng(seed)
+        net = cls._untrained(random)
         classes = [rows[labels[rows] == label] for label in (0, 1)]
         if not all(map(len, classes)):
             return net
