@@ -1,12 +1,13 @@
 """Exact retrieval of passages for questions that already have vectors."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlake.functions.vectors import has_direction
 from fundlake.operators.dedup import latest_rows
 from fundlake.operators.similarity import Search, most_similar
 from fundlake.plans.documents.chunks import newest_chunks
+from fundlake.runtime import materialize
 from fundlake.sources.landing import LandingZone
 from fundlake.sources.specs import FUNDS, HOLDINGS, QUESTIONS
 
@@ -25,7 +26,7 @@ def usable(rows: DataFrame, dimensions: int | None = None) -> DataFrame:
     return rows.where(has_direction("embedding", dimensions))
 
 
-def stored_chunks(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+def stored_chunks(spark: SparkSession, data_dir: str, *columns: Column | str) -> DataFrame:
     """The chunks of a data folder whose newest vector is usable, with some more columns."""
     return usable(newest_chunks(spark, data_dir, *columns, "embedding"), STORED_DIMENSIONS)
 
@@ -61,9 +62,10 @@ def best_funds(questions: DataFrame, chunks: DataFrame, fund_master: DataFrame,
 
 
 def stored_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The best chunks that have text for each question of a data folder, with where they come from."""
-    chunks = stored_chunks(spark, data_dir, *PASSAGE_COLUMNS).where("chunk_text != ''")
-    return best_chunks(stored_questions(spark, data_dir), chunks)
+    """The best chunks that have text for each question of a data folder. Only the hits' passages are fetched."""
+    chunks = stored_chunks(spark, data_dir, F.expr("chunk_text != '' AS has_text")).where("has_text").drop("has_text")
+    hits = materialize(best_chunks(stored_questions(spark, data_dir), chunks))
+    return hits.join(newest_chunks(spark, data_dir, *PASSAGE_COLUMNS).join(hits, "chunk_id", "left_semi"), "chunk_id")
 
 
 def with_hits(questions: DataFrame, hits: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from fundlake.operators.sampling import sample_per_member
 from fundlake.operators.stacking import stack
 from fundlake.plans.landing.market import FALLBACK_CODES
 from fundlake.plans.snapshots.policy import DEFAULT_POLICY, Policy, drifted, on_next_day
-from fundlake.plans.snapshots.storing import store_in_scratch
+from fundlake.plans.snapshots.storing import store_day, store_in_scratch
 from fundlake.runtime import literal_rows, materialize
 from fundlake.sources.landing import LandingZone
 from fundlake.sources.specs import CUSTOMERS, FUNDS, HOLDINGS
@@ -90,7 +90,7 @@ def top_up(
     columns = ["customer_id", "etf_code", "bas_dd", "qty"]
     carried = materialize(holdings.join(customers, "customer_id", "left_semi").select(*columns))
     bought = _buy(plan_purchases(carried, customers, policy), "n_new", funds, policy.seed, owned=carried)
-    return stack({"carried": carried, "new": bought.select(*columns)}, "origin")
+    return stack({"carried": carried, "new": materialize(bought.select(*columns))}, "origin")
 
 
 def next_holdings(
@@ -129,11 +129,13 @@ def holdings_topup_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 def holdings_topup_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry the latest holdings to the next day unchanged, add the planned funds, and store that day."""
     holdings, customers, funds = _latest_inputs(spark, data_dir)
-    stored = store_in_scratch(HOLDINGS, top_up(on_next_day(holdings), customers, funds))
-    return stored.select("customer_id", "etf_code", "origin", "qty")
+    day = top_up(on_next_day(holdings), customers, funds)
+    store_day(LandingZone.scratch(spark), HOLDINGS, day)
+    return day.select("customer_id", "etf_code", "origin", "qty")
 
 
 def holdings_next_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the complete nightly holdings job on the latest snapshot: drift, top up and store."""
-    stored = store_in_scratch(HOLDINGS, next_holdings(*_latest_inputs(spark, data_dir)))
-    return stored.select("customer_id", "etf_code", "bas_dd", "origin", "qty")
+    day = next_holdings(*_latest_inputs(spark, data_dir))
+    store_day(LandingZone.scratch(spark), HOLDINGS, day)
+    return day.select("customer_id", "etf_code", "bas_dd", "origin", "qty")
