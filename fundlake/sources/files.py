@@ -8,6 +8,8 @@ from datetime import UTC, datetime
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_IN_PARTS = "-parts"
+
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's ``FileSystem`` and ``Path`` for a path, with the session's storage settings."""
@@ -89,29 +91,36 @@ def _beside(path: str, area: str) -> str:
     return f"{parent}/{area}/{name}"
 
 
+def _subfolders(spark: SparkSession, path: str) -> list[str]:
+    system, location = locate(spark, path)
+    listed = system.listStatus(location) if system.exists(location) else []
+    return sorted(status.getPath().getName() for status in listed if status.isDirectory())
+
+
 def _move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder, unless somebody else has just done so."""
     system, location = locate(spark, target)
     system.mkdirs(location.getParent())
-    if system.exists(location) or not system.rename(locate(spark, source)[1], location):
+    if not (system.exists(location) or system.rename(locate(spark, source)[1], location) or system.exists(location)):
         raise OSError(f"Could not move {source} to {target}")
 
 
 def finish_replacing(spark: SparkSession, path: str) -> bool:
-    """Put a completely written version in place, if a stop left one waiting, and tell whether it did."""
-    ready = _beside(path, "_ready")
-    system, location = locate(spark, ready)
-    if not system.exists(location):
-        return False
-    replaced = f"{_beside(path, '_replaced')}/{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
-    in_parts = exists(spark, f"{ready}/_in_parts")
-    folders = (status.getPath().getName() for status in system.listStatus(location) if status.isDirectory())
-    for part in [f"/{name}" for name in folders] if in_parts else [""]:
-        if exists(spark, path + part):
-            _move(spark, path + part, replaced + part)
-        _move(spark, ready + part, path + part)
-    if in_parts:
-        _move(spark, ready, f"{replaced}/_finished")
-    return True
+    """Put a completely written version in place, if one is waiting, and tell whether one was.
+
+    Readers call this too, in case the writer was stopped. Every move has a fixed target, so they may overlap.
+    """
+    waiting = _subfolders(spark, _beside(path, "_ready"))
+    for version in waiting:
+        ready, replaced = (f"{_beside(path, area)}/{version}" for area in ("_ready", "_replaced"))
+        in_parts = version.endswith(_IN_PARTS)
+        for part in [f"/{name}" for name in _subfolders(spark, ready)] if in_parts else [""]:
+            if exists(spark, path + part) and exists(spark, ready + part):
+                _move(spark, path + part, replaced + part)
+            _move(spark, ready + part, path + part)
+        if in_parts:
+            _move(spark, ready, f"{replaced}/_finished")
+    return bool(waiting)
 
 
 @contextmanager
@@ -129,7 +138,6 @@ def replacing(spark: SparkSession, path: str, in_parts: bool = False) -> Iterato
         system, location = locate(spark, draft)
         system.delete(location, True)
         raise
-    if in_parts:
-        publish_text(spark, f"{draft}/_in_parts", "")
-    _move(spark, draft, _beside(path, "_ready"))
+    version = f"{datetime.now(UTC):%Y%m%dT%H%M%S.%f}{_IN_PARTS if in_parts else ''}"
+    _move(spark, draft, f"{_beside(path, '_ready')}/{version}")
     finish_replacing(spark, path)
