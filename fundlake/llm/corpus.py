@@ -22,14 +22,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def one_row_per_id(rows: DataFrame, key: str, content: str) -> DataFrame:
     """The rows that have an id, each id once: the row with the greatest content, then greatest other values.
 
-    The ids are checked on their own first, so that a table with proper keys is never shuffled.
+    The ids are checked on their own first, so that only rows which repeat one have to be compared.
     """
     keyed = rows.where(F.col(key).isNotNull())
-    if keyed.groupBy(F.col(key).alias("id")).count().where("count > 1").isEmpty():
+    repeated = keyed.groupBy(F.col(key).alias("id")).count().where("count > 1").select(F.col("id").alias(key))
+    if repeated.isEmpty():
         return keyed
-    row = F.struct("*")
-    packed = keyed.select(F.col(key).alias("id"), row.alias("row"), F.struct(content, F.to_json(row)).alias("rank"))
-    return packed.groupBy("id").agg(F.max_by("row", "rank").alias("row")).select("row.*")
+    repeated, row = broadcast_if_few(repeated), F.struct("*")
+    rivals = keyed.join(repeated, key, "left_semi").select(key, row, F.struct(content, F.to_json(row)))
+    chosen = rivals.toDF("id", "row", "rank").groupBy("id").agg(F.max_by("row", "rank").alias("row")).select("row.*")
+    return keyed.join(repeated, keyed[key] == repeated[key], "left_anti").unionByName(chosen)
 
 
 def id_and_text(docs: DataFrame, key: str, text: str) -> DataFrame:
