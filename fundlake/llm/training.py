@@ -14,8 +14,12 @@ def binary_labels(labels: DataFrame, key: str, label: str) -> DataFrame:
 
 
 def bounded_sample(rows: DataFrame, bound: int, seed: int) -> DataFrame:
-    """The ``bound`` rows whose ids hash lowest: uniform, and the same under any partitioning."""
-    return rows.orderBy(F.xxhash64(F.lit(seed), "id"), "id").limit(bound)
+    """The ``bound`` rows whose ids hash lowest: uniform, and the same under any partitioning.
+
+    Hashes that are far too high are dropped first, or every task would pass on ``bound`` rows of its own.
+    """
+    draw, share = F.xxhash64(F.lit(seed), "id"), (2 * bound + 100) / max(rows.count(), 1)
+    return rows.where(draw / 2.0**64 + 0.5 <= share).orderBy(draw, "id").limit(bound)
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:
