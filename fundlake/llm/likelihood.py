@@ -64,6 +64,18 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from sums.rename_columns({"count_sum": "count"}).filter(pc.field("count") > 0).to_batches()
 
 
+def _frequent_words(counts: DataFrame, bound: int) -> pa.Table:
+    """The words down to the least count at which they number ``bound`` at most, commonest first.
+
+    That count is read from a histogram. Sorting would have every task send its own ``bound`` words to a single one.
+    """
+    words_by_count = counts.groupBy("count").agg(F.count("*").alias("words"))
+    histogram = words_by_count.orderBy(F.desc("count")).limit(bound + 1).toArrow()
+    beyond = histogram["count"].to_numpy()[np.cumsum(histogram["words"].to_numpy()) > bound]
+    frequent = counts.where(F.col("count") > int(beyond.max(initial=0))).toArrow()
+    return frequent.sort_by([("count", "descending"), ("word", "ascending")])
+
+
 @dataclass(frozen=True)
 class Lexicon:
     """The frequent words by hash, with each one's symbol and log share of it, and each symbol's count."""
@@ -142,7 +154,7 @@ def pseudo_likelihood(
     source = docs if corpus is None else corpus
     partial_counts = source.select(valid_text(text).alias("text")).mapInArrow(_count_words, "word bigint, count bigint")
     counts = materialize(partial_counts.groupBy("word").agg(F.sum("count").alias("count")))
-    frequent = counts.orderBy(F.desc("count"), "word").limit(training.frequent_words).toArrow()
+    frequent = _frequent_words(counts, training.frequent_words)
     rare_count = (counts.agg(F.sum("count")).first()[0] or 0) - int(frequent["count"].to_numpy().sum())
     lexicon = Lexicon.of(frequent["word"].to_numpy(), frequent["count"].to_numpy(), rare_count)
     encoded = _encoded(docs, lexicon, key, text)
