@@ -40,7 +40,9 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str)
     hot = F.broadcast(counts.select(*keys, F.ceil(share * SALT_SHARES).alias("_salts")).where("_salts > 1"))
     salts = F.coalesce("_salts", F.lit(1))
     keyless = F.expr(" OR ".join(f"`{key}` IS NULL" for key in keys))
-    salt = F.pmod(F.xxhash64(*rows.columns), F.when(keyless, SALT_SHARES).otherwise(salts))
+    # Spark hashes no maps, so a column that holds one counts by its text.
+    values = (F.col(name).cast("string") if "map<" in kind else name for name, kind in rows.dtypes)
+    salt = F.pmod(F.xxhash64(*values), F.when(keyless, SALT_SHARES).otherwise(salts))
     salted = rows.join(hot, keys, "left").withColumn("_salt", salt)
     copies = lookup.join(hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.drop("_salts").join(copies.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
