@@ -21,14 +21,14 @@ def numbers_as_text(body: Column | str) -> Column:
     return F.regexp_replace(body, _UP_TO_NUMBER, '$1"$2"')
 
 
-def parse_body(body: Column | str) -> Column:
+def parse_body(spark: SparkSession, body: Column | str) -> Column:
     """Parse a reply for ``body_field``; null unless the whole text is one well-formed JSON value.
 
     Spark's parsers stop after the first value and ignore what follows it. Parsing the body as the first of
     two array elements makes trailing text an error. Of repeated keys the last counts; Spark takes that rule only
     from a setting of the session, which is therefore switched on here.
     """
-    SparkSession.active().conf.set(REPEATED_KEYS_SETTING, True)
+    spark.conf.set(REPEATED_KEYS_SETTING, True)
     wrapped = F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{_END_MARK}"]')))
     intact = F.filter(F.array(wrapped), lambda value: F.try_variant_get(value, "$[1]", "string") == _END_MARK)
     return F.get(intact, 0)

@@ -36,10 +36,11 @@ def _new_fields(body: str) -> Column:
 
 def parse_responses(responses: DataFrame, keep_new_fields: bool = False) -> DataFrame:
     """Each call with ``bas_dd``, and either its ``records`` and ``record_cnt`` or the ``problem`` with it."""
+    body = parse_body(responses.sparkSession, numbers_as_text("body"))
     parsed = responses.withColumns(
         {
             "bas_dd": dashed_day(F.col("bas_dd_api")),
-            "records": body_field(parse_body(numbers_as_text("body")), RECORDS_FIELD, _RECORDS_TYPE),
+            "records": body_field(body, RECORDS_FIELD, _RECORDS_TYPE),
             "new_fields": _new_fields("body") if keep_new_fields else F.lit(None).cast("array<map<string, string>>"),
         }
     )

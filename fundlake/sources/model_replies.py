@@ -19,7 +19,7 @@ def parse_replies(replies: DataFrame) -> DataFrame:
              WHEN size(vectors) != size(chunk_ids) THEN 'size mismatch'
              WHEN exists(flatten(vectors), x -> x IS NULL) THEN 'bad number' END"""
     return (
-        replies.withColumn("reply", parse_body("body"))
+        replies.withColumn("reply", parse_body(replies.sparkSession, "body"))
         .withColumn("vectors", F.try_variant_get(listed, "$", "array<array<string>>"))
         .withColumn("vectors", F.expr(f"transform(vectors, v -> transform(v, x -> {number_sql('x')}))"))
         .withColumn("reason", F.expr(reason))

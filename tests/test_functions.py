@@ -73,9 +73,9 @@ def test_a_null_keeps_its_place_in_an_id(spark):
     assert ours == expected
 
 
-def test_bodies_must_be_one_well_formed_value(apply):
+def test_bodies_must_be_one_well_formed_value(spark, apply):
     bodies = [' {"a": 1}\n', '{"a": 1} x', '{"a": 1}]', '{"a": 1}, 2', "{'a': 1}", '{"a": 1', '{"A": 1}', "", None]
-    assert apply(body_field(parse_body("v"), "a", "int"), bodies) == [1, *[None] * 8]
+    assert apply(body_field(parse_body(spark, "v"), "a", "int"), bodies) == [1, *[None] * 8]
 
 
 def test_a_direction_needs_finite_numbers_that_are_not_all_zero(apply):
