@@ -31,7 +31,7 @@ def test_texts_that_differ_in_one_byte_at_any_depth_stay_apart(spark, many_tasks
     assert rows_of(exact_duplicate_groups(numbered(spark, texts))) == brute_force(texts)
 
 
-def test_dropping_keeps_whole_rows_and_counts_repeated_ids_once(spark):
+def test_dropping_keeps_whole_rows_and_counts_repeated_ids_once(spark, many_tasks):
     rows = [(1, "a  b"), (1, "a  b"), (2, "a b"), (3, "c"), (3, "d"), (4, "c"), (None, "e"), (5, None), (6, "")]
     docs = with_clashing_columns(frame(spark, "doc_id bigint, text string", rows))
     kept = drop_exact_duplicates(docs)

@@ -88,7 +88,7 @@ def test_the_job_matches_its_definition(spark, corpus_dir):
     assert_matches_definition(jobs.near_duplicates(spark, corpus_dir), "near_duplicates", corpus_dir)
 
 
-def test_crowded_buckets_lose_no_link(spark, monkeypatch):
+def test_crowded_buckets_lose_no_link(spark, many_tasks, monkeypatch):
     """Bands of one row put unlike texts into the same buckets, so that most links have to be found in tiles."""
     monkeypatch.setattr(near_dedup, "TILE_SHINGLES", 3000)
     draw = random.Random(2)

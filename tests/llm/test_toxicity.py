@@ -54,7 +54,7 @@ def test_each_language_gets_the_threshold_that_its_labels_call_for(spark):
     assert rows_of(thresholds) == [(None, 0.5), ("loud", 0.7), ("shy", 0.3)]
 
 
-def test_odd_rows_and_labels_with_a_small_sample(spark):
+def test_odd_rows_and_labels_with_a_small_sample(spark, many_tasks):
     texts = [*texts_with(["", "", "nincompoop"], 600), None, "", "ba de " * 400_000 + "nincompoop"]
     docs = numbered(spark, texts).withColumn("lang", F.expr("if(doc_id % 2 = 0, 'en', NULL)"))
     docs = docs.union(docs.where("doc_id = 0")).union(docs.where("doc_id = 0").withColumn("doc_id", F.lit(None)))
