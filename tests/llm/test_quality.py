@@ -18,7 +18,7 @@ from tests.support.frames import frame
 def junk(draw: random.Random) -> str:
     """Deliberately corrupted text, made up for the tests."""
     some = words(draw, draw.randint(50, 200))
-    kinds = [" ".join(some).upper(), " ".join(some[:3] * 40), "\n".join(some), " ".join(map(str, map(hash, range(99))))]
+    kinds = [" ".join(some).upper(), " ".join(some[:3] * 40), "\n".join(some), " ".join(map(str, range(99)))]
     return draw.choice(kinds)
 
 
