@@ -42,7 +42,8 @@ def _copies(texts: DataFrame) -> DataFrame:
         "id", F.length("data").alias("group"), F.substring("data", 1, width).alias("digit")
     )
     alike = broadcast_if_few(_split(materialize(heads)))
-    unsettled = texts.join(alike, "id").select("id", "group", F.substr(data, F.lit(width + 1)).alias("rest"))
+    rest = F.substr(data, F.lit(width + 1)).alias("rest")
+    unsettled = materialize(texts.join(alike, "id").select("id", "group", rest))
     ended = []
     while not ended or not unsettled.isEmpty():
         width = min(width * DIGIT_GROWTH, MAX_DIGIT_BYTES)
