@@ -4,6 +4,9 @@ A word is embedded through several hashes, two of itself and one of each of its
 kept, collisions are diluted and inflections share what is learned. An embedding has two channels. One is learned.
 The other is fixed, and tells how much likelier each hash, and that of the word with the one before it, makes a
 positive text; without it, max pooling would have to stumble on the few decisive words of a long text.
+
+Pooling keeps each filter's few highest responses (k-max pooling, Kalchbrenner et al., 2014), so the output layer
+can tell one stray word that resembles an insult from several of them.
 """
 
 import string
@@ -25,6 +28,7 @@ FIXED = HASHES + 1
 LEARNED = 4
 WIDTHS = (1, 2, 3)
 FILTERS = 8
+PEAKS = 3
 
 # A hash counts as seen in this many texts of average class before it is seen at all.
 SMOOTHING = 4.0
@@ -108,6 +112,12 @@ def _slide(kernel: np.ndarray, embedded: np.ndarray, positions: int) -> np.ndarr
     return sum(tap @ embedded[shift : shift + positions].T for shift, tap in enumerate(kernel))
 
 
+def _peaks(responses: np.ndarray) -> np.ndarray:
+    """The positions of each filter's (columns) highest responses (rows), the very highest last."""
+    top = np.argpartition(responses, -PEAKS)[:, -PEAKS:]
+    return np.take_along_axis(top, np.take_along_axis(responses, top, 1).argsort(), 1).T
+
+
 @dataclass(frozen=True)
 class ConvNet:
     """The two embedding tables, one kernel per width, the filters' biases, and the output layer."""
@@ -126,8 +136,8 @@ class ConvNet:
         """The last windows are left out: they hold only padding, like the first of every text."""
         return np.vstack([_slide(kernel, embedded, len(embedded) - max(WIDTHS) + 1) for kernel in self.kernels])
 
-    def _blocks(self, tokens: Tokens) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each block of positions: the texts in it, and their filters' highest responses there."""
+    def _blocks(self, tokens: Tokens) -> Iterator[tuple[int, np.ndarray]]:
+        """For each block of positions: every text in it, with its filters' responses there."""
         table = np.hstack([np.pad(self.evidence[tokens.buckets], ((0, 0), (0, 1))), self._learned(tokens.buckets)])
         (words, pairs), offsets = tokens.positions(), tokens.texts.offsets
         for low in range(0, offsets[-1], BLOCK_WORDS):
@@ -135,28 +145,29 @@ class ConvNet:
             embedded = table.take(words[block], axis=0)
             embedded[:, HASHES] = self.evidence.take(pairs[block])
             responses = self._responses(embedded)
-            rows = np.flatnonzero((offsets[1:] > low) & (offsets[:-1] < low + BLOCK_WORDS))
-            yield rows, np.maximum.reduceat(responses, np.maximum(offsets[rows] - low, 0), axis=1).T
+            for row in np.flatnonzero((offsets[1:] > low) & (offsets[:-1] < low + BLOCK_WORDS)):
+                yield row, responses[:, max(offsets[row] - low, 0) : offsets[row + 1] - low]
 
     def probabilities(self, texts: pa.Array) -> pa.Array:
         """For each whole text, the probability of the positive class."""
-        peaks = np.full((len(texts), len(self.biases)), -np.inf)
-        for rows, highest in self._blocks(Tokens.of(texts)):
-            peaks[rows] = np.maximum(peaks[rows], highest)
-        return pa.array(sigmoid((np.maximum(peaks + self.biases, 0) * self.output).sum(axis=1) + self.intercept))
+        highest = np.full((len(texts), len(self.biases), PEAKS), -np.inf, np.float32)
+        for row, responses in self._blocks(Tokens.of(texts)):
+            highest[row] = np.partition(np.hstack([highest[row], responses]), -PEAKS)[:, -PEAKS:]
+        pooled = np.maximum(np.sort(highest).swapaxes(1, 2) + self.biases, 0)
+        return pa.array(sigmoid((pooled * self.output).sum(axis=(1, 2), dtype=np.float64) + self.intercept))
 
     def _learn(self, batch: Tokens, labels: np.ndarray, evidence: np.ndarray, optimiser: Adam, pace: float) -> None:
-        """One step on the logistic loss. Only the window where a filter peaks gets a gradient."""
+        """One step on the logistic loss. Only the windows where a filter peaks get a gradient."""
         texts, (words, pairs) = batch.texts, batch.positions()
         buckets = batch.buckets.take(words, axis=0)
         table = np.pad(np.repeat(labels, texts.sizes), (0, max(WIDTHS) - 1))[:, None] * evidence.shape[1]
         embedded = np.hstack([evidence.take(table + np.column_stack([buckets, pairs])), self._learned(buckets)])
         responses = self._responses(embedded)
-        peaks = np.array([low + responses[:, low:high].argmax(axis=1) for low, high in pairwise(texts.offsets)])
+        peaks = np.array([low + _peaks(responses[:, low:high]) for low, high in pairwise(texts.offsets)])
         pooled = np.maximum(responses[np.arange(len(self.biases)), peaks] + self.biases, 0)
 
-        error = (sigmoid(pooled @ self.output + self.intercept) - labels).astype(np.float32)
-        back = error[:, None] * self.output * (pooled > 0)
+        error = (sigmoid(np.tensordot(pooled, self.output) + self.intercept) - labels).astype(np.float32)
+        peaks, back = np.vstack(peaks), np.vstack(error[:, None, None] * self.output * (pooled > 0))
         kernel_gradients = []
         for kernel, at, share in zip(self.kernels, np.hsplit(peaks, len(WIDTHS)), np.hsplit(back, len(WIDTHS))):
             windows = at + np.arange(len(kernel))[:, None, None]
@@ -164,7 +175,8 @@ class ConvNet:
             change = np.einsum("tf,wfd->wtfd", share, kernel[:, :, FIXED:])
             np.subtract.at(self.learned, buckets[windows], pace * EMBEDDING_RATE * change[:, :, :, None])
         self.learned[0] = 0
-        optimiser.step([*kernel_gradients, back.sum(axis=0), error @ pooled, error.sum(keepdims=True)], pace * RATE)
+        output_gradients = np.tensordot(error, pooled, 1), error.sum(keepdims=True)
+        optimiser.step([*kernel_gradients, back.sum(axis=0), *output_gradients], pace * RATE)
 
     @classmethod
     def _untrained(cls, random: np.random.Generator) -> "ConvNet":
@@ -178,7 +190,7 @@ class ConvNet:
             learned=np.zeros((BUCKETS, LEARNED), np.float32),
             kernels=kernels,
             biases=np.zeros(len(WIDTHS) * FILTERS, np.float32),
-            output=np.zeros(len(WIDTHS) * FILTERS, np.float32),
+            output=np.zeros((PEAKS, len(WIDTHS) * FILTERS), np.float32),
             intercept=np.float32([-10]),
         )
 
@@ -193,7 +205,7 @@ class ConvNet:
 
         negatives, positives = map(tokens.texts_per_bucket, classes)
         share = len(classes[1]) / len(rows)
-        net.evidence[:], net.output[:], net.intercept[:] = _evidence(positives, negatives, share), 0.1, -2
+        net.evidence[:], net.output[:], net.intercept[:] = _evidence(positives, negatives, share), 0.1 / PEAKS, -2
         # In training a text sees the evidence of the other texts only, as an unseen text will.
         left_out = np.array([_evidence(positives, negatives - 1, share), _evidence(positives - 1, negatives, share)])
         optimiser = Adam([*net.kernels, net.biases, net.output, net.intercept])

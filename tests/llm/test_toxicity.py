@@ -48,6 +48,20 @@ def test_wider_filters_learn_word_order_and_find_it_anywhere():
         assert net.probabilities(pa.array(["ba " * before + "“YOU, Turnip!”"]))[0].as_py() > 0.5
 
 
+def test_one_stray_word_is_told_from_several_however_far_apart():
+    draw, labels = random.Random(4), np.arange(700) % 2
+
+    def text(hits: int) -> str:
+        return " ".join(prose(draw, 20) + " turnip" * (at < hits) for at in range(3))
+
+    texts = [text([0, 3, 0, 3, 1, 3][at % 6]) for at in range(700)]
+    net = ConvNet.train(Tokens.of(pa.array(texts)), labels, np.arange(500), seed=1)
+    assert np.mean((net.probabilities(pa.array(texts[500:])).to_numpy() >= 0.5) == labels[500:]) >= 0.97
+    block = "ba " * BLOCK_WORDS + "turnip "
+    once, thrice = net.probabilities(pa.array([block, block * 3])).to_pylist()
+    assert once < 0.5 < thrice
+
+
 def test_each_language_gets_the_threshold_that_its_labels_call_for(spark):
     rows = [("shy", 0.305, 1), ("shy", 0.1, 0), ("loud", 0.9, 1), ("loud", 0.695, 0)] * 20 + [(None, 0.05, 1)]
     thresholds = calibrate_thresholds(frame(spark, "language string, score double, label int", rows))
