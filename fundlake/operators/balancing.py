@@ -23,6 +23,12 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def has_at_most(df: DataFrame, rows: int) -> bool:
+    """Whether ``df`` has no more than so many rows. They are counted unless its plan proves that, as a limit does."""
+    proven = df._jdf.queryExecution().optimizedPlan().maxRows()
+    return (proven.isDefined() and proven.get() <= rows) or df.count() <= rows
+
+
 def core_count(df: DataFrame) -> int:
     """How many tasks the cluster runs at once."""
     return df.sparkSession.sparkContext.defaultParallelism

@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundlake.operators.balancing import estimated_bytes
+from fundlake.operators.balancing import estimated_bytes, has_at_most
 from fundlake.runtime import materialize
 
-# A lookup is broadcast if the optimiser's estimate is within the first limit, or its true size within the others.
+# A lookup is stored and measured if the optimiser's estimate is beyond the first limit, and broadcast only within the
+# other two. Its rows are always checked, as a few compressed megabytes can hold many millions.
 ESTIMATED_BROADCAST_BYTES = 8 << 20
 MAX_BROADCAST_BYTES = 32 << 20
 MAX_BROADCAST_ROWS = 1_000_000
@@ -25,8 +26,8 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     """
     if estimated_bytes(lookup) > ESTIMATED_BROADCAST_BYTES:
         lookup = materialize(lookup)
-        if estimated_bytes(lookup) > MAX_BROADCAST_BYTES or lookup.count() > MAX_BROADCAST_ROWS:
-            return _salted_join(rows, lookup, list(keys), how)
+    if estimated_bytes(lookup) > MAX_BROADCAST_BYTES or not has_at_most(lookup, MAX_BROADCAST_ROWS):
+        return _salted_join(rows, lookup, list(keys), how)
     return rows.join(F.broadcast(lookup), list(keys), how)
 
 

@@ -58,6 +58,15 @@ def test_a_lookup_join_gives_the_rows_of_a_plain_join(spark, monkeypatch, exceed
     assert joins.lookup_join(left.limit(0), lookup, ["key"], how).isEmpty()
 
 
+def test_a_lookup_that_compresses_well_is_not_taken_for_small(spark, tmp_path):
+    keys, path = ["fund", "day"], str(tmp_path / "lookup")
+    spark.range(joins.MAX_BROADCAST_ROWS + 1).selectExpr("id DIV 100 AS fund", "id % 100 AS day").write.parquet(path)
+    lookup = spark.read.parquet(path)
+    assert balancing.estimated_bytes(lookup) < joins.ESTIMATED_BROADCAST_BYTES
+    joined = joins.lookup_join(frame(spark, "fund bigint, day bigint", [(7, 7), (7, 100)]), lookup, keys)
+    assert "_salt" in executed_plan(joined) and rows_of(joined) == [(7, 7)]
+
+
 @pytest.mark.parametrize("hot_key", ["0", "NULL"])
 def test_salting_shares_a_hot_key_between_tasks(spark, many_ranges, nothing_is_small, hot_key):
     rows = spark.range(90_000).selectExpr("id", f"if(id % 3 = 0, {hot_key}, id) AS key")
