@@ -76,6 +76,13 @@ def removing_steps(spark: SparkSession) -> Iterator[None]:
             system.delete(location, True)
 
 
+def materialize_result(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
+    """Store what a job returns like any other step of the caller, and remove the job's own steps at once."""
+    caller = copy_context()
+    with removing_steps(spark):
+        return caller.run(materialize, job())
+
+
 def few_values(df: DataFrame, column: str, limit: int) -> list | None:
     """The distinct values of a column, or None if there are more than ``limit``."""
     rows = df.select(column).distinct().take(limit + 1)
