@@ -53,11 +53,15 @@ def _boxed(language: Column) -> Column:
 
 
 def _examples(texts: DataFrame, labels: DataFrame, sample: Sample) -> pa.Table:
-    """Whole, distinct texts with their ``id`` and ``label``. Copies would make their rare words look telling."""
+    """Whole, distinct texts with their ``id`` and ``label``. Copies would make their rare words look telling.
+
+    An id gives only its greatest text, so the bound holds however many rows repeat it.
+    """
     present = materialize(labels.join(texts.select("id"), "id", "left_semi"))
     clean, toxic = (bounded_sample(present.where(f"label = {label}"), sample.texts, sample.seed) for label in (0, 1))
     chosen = texts.join(F.broadcast(clean.union(toxic)), "id").where(F.octet_length("text") <= sample.text_bytes)
-    distinct = chosen.groupBy("label", valid_text("text").alias("text")).agg(F.min("id").alias("id"))
+    single = chosen.groupBy("id", "label").agg(F.max(valid_text("text")).alias("text"))
+    distinct = single.groupBy("label", "text").agg(F.min("id").alias("id"))
     stored = materialize(distinct.withColumn("draw", F.xxhash64(F.lit(sample.seed), "label", "text")))
     room, last_draw = [sample.text_bytes] * 2, [0, 0]
     for draw, label, size in sorted(stored.select("draw", "label", F.octet_length("text")).collect()):
@@ -124,7 +128,7 @@ class ToxicityModel:
         return cls(net, materialize(thresholds), text, language)
 
     def _judged(self, docs: DataFrame) -> DataFrame:
-        """Each document as one struct ``row``, so that none of its columns can clash, beside the verdict."""
+        """Each document as one struct ``row``, so that none of its columns can clash, beside the decision."""
         rows = docs.select(F.struct("*").alias("row"), _boxed(F.col(self.language)).alias("language"))
         return (
             lookup_join(rows, self.thresholds, ["language"], "left")

@@ -80,6 +80,14 @@ def test_odd_rows_and_labels_with_a_small_sample(spark, many_tasks):
     assert model.judge(docs).where("rejected AND score >= threshold").count() == 201
 
 
+def test_an_id_that_many_texts_share_cannot_swell_the_sample(spark, monkeypatch):
+    sizes, of_many = [], Tokens.of_many
+    monkeypatch.setattr(Tokens, "of_many", lambda texts: sizes.append(len(texts)) or of_many(texts))
+    docs = spark.range(900).selectExpr("least(id, 1) AS doc_id", "concat('text ', id) AS text", "'en' AS lang")
+    ToxicityModel.fit(docs, frame(spark, LABEL_SCHEMA, [(0, 0), (1, 1)]))
+    assert sizes == [2]
+
+
 @pytest.mark.parametrize(("texts", "marks"), [(["a", None], [(0, 1)]), ([], [])])
 def test_without_both_classes_nothing_is_rejected(spark, texts, marks):
     docs = numbered(spark, texts).withColumn("lang", F.lit("en"))
