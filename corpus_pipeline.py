@@ -6,6 +6,8 @@ and the mix leaves it out as it has no words. Rows without an id, and repeats of
 Extra columns pass through, and an empty table gives an empty result.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from fundlake.llm.mixing import mix_sources
 from fundlake.llm.near_dedup import drop_near_duplicates
 from fundlake.llm.pieces import encode_pieces
 from fundlake.llm.toxicity import ToxicityModel
-from fundlake.runtime import materialize
+from fundlake.runtime import materialize_result
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,8 +59,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is stored as Parquet in the shared folder."""
+    """Apply the stages to the folder's documents. Each result is stored as Parquet in the shared folder.
+
+    What a stage stored on its way is removed before the next one starts.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = materialize_result(spark, partial(stage, spark, docs, sf_dir))
     return docs

@@ -1,12 +1,13 @@
 """The pipeline from documents to tokens."""
 
 import random
+from pathlib import Path
 
 import pytest
 
 import corpus_pipeline
 from fundlake.llm.pieces import decode_pieces
-from fundlake.runtime import materialize
+from fundlake.runtime import CHECKPOINT_SETTING, materialize, removing_steps
 from tests.llm.corpora import prose, with_clashing_columns
 from tests.support.compare import assert_same_rows
 from tests.support.frames import frame
@@ -50,6 +51,11 @@ def test_every_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp
     assert_same_rows(decode_pieces(docs).select("doc_id", "text"), results["source_mixing"].select("doc_id", "text"))
 
 
-def test_an_empty_folder_gives_no_tokens(spark, tmp_path):
-    result = corpus_pipeline.run(spark, write_folder(spark, tmp_path, [], []))
-    assert "token_ids" in result.columns and result.collect() == []
+def test_an_empty_folder_gives_no_tokens_and_only_the_stages_results_stay_stored(spark, tmp_path):
+    shared = Path(spark.conf.get(CHECKPOINT_SETTING))
+    earlier = set(shared.glob("*/step-*"))
+    with removing_steps(spark):
+        result = corpus_pipeline.run(spark, write_folder(spark, tmp_path, [], []))
+        assert "token_ids" in result.columns and result.collect() == []
+        assert len(set(shared.glob("*/step-*")) - earlier) == len(corpus_pipeline.STAGES)
+    assert set(shared.glob("*/step-*")) == earlier
