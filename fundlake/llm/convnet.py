@@ -114,8 +114,11 @@ def _slide(kernel: np.ndarray, embedded: np.ndarray, positions: int) -> np.ndarr
 
 def _peaks(responses: np.ndarray) -> np.ndarray:
     """The positions of each filter's (columns) highest responses (rows), the very highest last."""
-    top = np.argpartition(responses, -PEAKS)[:, -PEAKS:]
-    return np.take_along_axis(top, np.take_along_axis(responses, top, 1).argsort(), 1).T
+    left, found = responses.copy(), []
+    for _ in range(PEAKS):
+        found.append(left.argmax(axis=1))
+        left[np.arange(len(left)), found[-1]] = -np.inf
+    return np.array(found[::-1])
 
 
 @dataclass(frozen=True)
