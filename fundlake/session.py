@@ -9,6 +9,8 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.debug.maxToStringFields": "100",
     "spark.sql.session.timeZone": "UTC",
+    # Unlike Spark's default of 96 bits, these have statistics that a filter on load time can skip row groups by.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A popular fund or a huge document is worth splitting even at the price of one more shuffle.
