@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundlake.functions.vectors import unit_vector
 from fundlake.operators.joins import lookup_join
 from fundlake.operators.matrices import from_matrix, to_matrix, unit_rows
 from fundlake.operators.similarity import SCORES_AT_ONCE, Limits, Search, most_similar
@@ -24,7 +25,7 @@ SHARD_POINTS = 65_536
 LEAST_REDUCTION = 4
 ITERATIONS = 8
 
-# A query looks for cells in this many regions.
+# A query looks for its first cells in this many regions.
 REGIONS_VISITED = 8
 
 _POINT_SCHEMA = "region_id int, embedding array<double>, weight double"
@@ -41,6 +42,19 @@ def _nearest(vectors: np.ndarray, centres: np.ndarray, count: int, shunned: tupl
     return np.vstack(found)
 
 
+def _within_reach(vectors: pa.Array, reach: pa.Array, centres: pa.Table, name: str) -> pa.ListArray:
+    """For each vector, the ``name`` of every centre whose ``radius`` comes within the angle ``reach`` of it."""
+    units, reach = unit_rows(to_matrix(vectors)), reach.to_numpy()
+    directions, radii, names = to_matrix(centres["embedding"]), centres["radius"].to_numpy(), centres[name].to_numpy()
+    found, counts, step = [], [[0]], max(SCORES_AT_ONCE // len(centres), 1)
+    for at in range(0, len(units), step):
+        angles = np.arccos(np.clip(units[at : at + step] @ directions.T, -1, 1))
+        near = angles - radii <= reach[at : at + step, None]
+        found.append(names[near.nonzero()[1]])
+        counts.append(near.sum(axis=1))
+    return pa.ListArray.from_arrays(pa.array(np.concatenate(counts).cumsum(), pa.int32()), np.concatenate(found))
+
+
 def with_nearest(rows: DataFrame, centres: pa.Table, name: str, count: int, differ_in: str | None = None) -> DataFrame:
     """Repeat each row for the ``count`` centres nearest to its unit vector, with their integer column ``name``.
 
@@ -111,6 +125,18 @@ class Codebook:
         numbered = cells.withColumn("cell_id", F.xxhash64("region_id", "embedding"))
         return cls(vectors.sparkSession.createDataFrame(regions), numbered)
 
+    def enclosing(self, members: DataFrame) -> "Codebook":
+        """With each centre's ``radius``: the widest angle between it and a member that is placed there."""
+        units = members.select("region_id", "cell_id", unit_vector("embedding").alias("member"))
+        cosine = "aggregate(zip_with(member, embedding, (x, y) -> x * y), 0D, (summed, term) -> summed + term)"
+        radius = F.expr(f"acos(greatest(least(min({cosine}), 1D), -1D)) AS radius")
+
+        def with_radius(centres: DataFrame, key: str) -> DataFrame:
+            radii = lookup_join(units, centres.select(key, "embedding"), [key]).groupBy(key).agg(radius)
+            return centres.join(radii, key, "left").fillna({"radius": 0.0})
+
+        return Codebook(with_radius(self.regions, "region_id"), with_radius(self.cells, "cell_id"))
+
     @cached_property
     def _regions(self) -> pa.Table:
         return self.regions.toArrow().sort_by("region_id")
@@ -138,6 +164,30 @@ class Codebook:
         search = Search(key, "cell_id", cells, "region_id", differ_in)
         return most_similar(routed, centres, search, self.limits).select(key, "region_id", "cell_id")
 
+    def within_reach(self, rows: DataFrame, key: str) -> DataFrame:
+        """Each row's key with, per ``region_id``, all ``cell_ids`` that may hold a member within its angle ``reach``.
+
+        The triangle inequality rules out the others, so the centres must be those of ``enclosing``.
+        """
+        shared = rows.sparkSession.sparkContext.broadcast(self._regions)
+
+        @F.arrow_udf("array<int>")
+        def regions_of(vectors: pa.Array, reach: pa.Array) -> pa.Array:
+            return _within_reach(vectors, reach, shared.value, "region_id")
+
+        def cells_of(asking: pa.Table, cells: pa.Table) -> pa.Table:
+            if len(asking) == 0 or len(cells) == 0:
+                return pa.table({})
+            found = _within_reach(asking["embedding"], asking["reach"], cells, "cell_id")
+            return asking.select([key, "region_id"]).append_column("cell_ids", found).combine_chunks()
+
+        shards = F.lit(math.ceil(rows.count() / self.limits.tile_queries) or 1).cast("bigint")
+        routed = rows.select(key, "embedding", "reach", F.pmod(F.xxhash64(key), shards).alias("shard"))
+        routed = routed.withColumn("region_id", F.explode(regions_of("embedding", "reach")))
+        centres = self.cells.withColumn("shard", F.explode(F.sequence(F.lit(0), shards - 1)))
+        tiles = routed.groupBy("region_id", "shard").cogroup(centres.groupBy("region_id", "shard"))
+        return tiles.applyInArrow(cells_of, f"{key} {dict(rows.dtypes)[key]}, region_id int, cell_ids array<bigint>")
+
     def place(self, rows: DataFrame, key: str) -> DataFrame:
         """Each row's key with the region and cell that it belongs in."""
         return self.visits(rows, key, cells=1, regions=1)

@@ -1,22 +1,25 @@
-"""Approximate search in an inverted-file index: vectors lie in k-means cells, and a query visits a few.
+"""Search in an inverted-file index: vectors lie in k-means cells, and a query visits as many as it needs.
 
-Scores are always true cosines. Only which cells are visited is approximate. A search's ``effort`` sets how many:
-enough to hold that many times the square root of all chunks, so the share compared falls as the index grows.
+Scores are always true cosines. A search's ``effort`` only sets where it starts: in enough cells to hold that many
+times the square root of all chunks. A ``CellIndex`` goes on to every cell that its radius cannot rule out, so its
+hits are exact. An index that is appended to has no radii; ``search_cells`` widens by measured recall instead.
 """
 
+import math
 from collections.abc import Callable, Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlake.functions.vectors import euclidean_distance, mean_vector, unit_vector
+from fundlake.operators.balancing import has_at_most
 from fundlake.operators.clustering import fit_centres
 from fundlake.operators.codebook import REGIONS_VISITED, Codebook, with_nearest
 from fundlake.operators.joins import lookup_join
 from fundlake.operators.ranking import top_k
-from fundlake.operators.similarity import ALWAYS_IN_TILES, Search, most_similar
+from fundlake.operators.similarity import ALWAYS_IN_TILES, SCORE_UNITS, Limits, Search, most_similar
 from fundlake.plans.documents.store import DOCUMENT_LAYER
 from fundlake.plans.search.retrieval import HITS, best_chunks, stored_chunks, stored_questions
 from fundlake.runtime import materialize, removing_steps
@@ -29,8 +32,20 @@ SEED = 42
 QUESTION_EFFORT = 12
 RELATED_EFFORT = 7
 
+# Visits widen until the recall of the trial questions exceeds the least by this many of its standard errors.
+LEAST_RECALL = 0.9
+STANDARD_ERRORS = 3
+TRIAL_QUESTIONS = 64
+WIDENING = 1.5
+
+# Each visit moves a copy of the query's vector, so beyond this share of the cells it is compared with all chunks.
+SCANNING_SHARE = 0.1
+
 BY_REGION = Partitioning("region_id")
 
+# Gives the members of some regions, or of all.
+MemberReader = Callable[[Collection | None], DataFrame]
+
 
 def store_with_codebook(table: Table, rows: DataFrame, codebook: Codebook) -> None:
     """Replace a table by rows that lie in a codebook's cells. Rows and centres are switched together."""
@@ -48,31 +63,103 @@ def _compared(visits: DataFrame, members: DataFrame, key: str) -> DataFrame:
     return sizes.groupBy(key).agg(F.sum("count").alias("compared_cnt"))
 
 
+def _visited(read: MemberReader, visits: DataFrame) -> DataFrame:
+    return read([row.region_id for row in visits.select("region_id").distinct().collect()])
+
+
+def _hits_among_all(queries: DataFrame, members: DataFrame, search: Search) -> DataFrame:
+    hits = most_similar(queries, members.select("chunk_id", "embedding", *filter(None, [search.differ_in])), search)
+    return hits.withColumn("compared_cnt", F.lit(members.count()).cast("bigint"))
+
+
+def _hits_in_cells(
+    queries: DataFrame, visits: DataFrame, members: DataFrame, search: Search, limits: Limits
+) -> DataFrame:
+    key = search.query_id
+    vectors = members.select("chunk_id", "cell_id", "embedding", *filter(None, [search.differ_in]))
+    hits = most_similar(visits.join(queries, key), vectors, replace(search, within="cell_id"), limits)
+    return hits.drop("cell_id").join(_compared(visits, members, key), key)
+
+
+def _exact_hits(
+    queries: DataFrame, codebook: Codebook, read: MemberReader, search: Search, effort: float, limits: Limits
+) -> DataFrame:
+    """Search the nearest cells, and then every other one that could hold a chunk as good as the ``k``-th found."""
+    if codebook.size == 0 or "radius" not in codebook.cells.columns:
+        return _hits_among_all(queries, read(None), search)
+    key, cells = search.query_id, codebook.cells_for(effort, search.k)
+    visits = materialize(codebook.visits(queries, key, cells, max(REGIONS_VISITED, search.k), search.differ_in))
+    hits = materialize(_hits_in_cells(queries, visits, _visited(read, visits), search, limits))
+
+    # Scores are rounded, so a chunk that lies a little farther than the last hit can still tie with it.
+    reach = F.acos(F.greatest(F.col("score") - 1 / SCORE_UNITS, F.lit(-1.0))).alias("reach")
+    reaching = queries.join(hits.where(F.col("hit_rank") == search.k).select(key, reach), key, "left")
+    seen = visits.groupBy(key, "region_id").agg(F.collect_list("cell_id").alias("seen"))
+    unseen = materialize(
+        codebook.within_reach(reaching.fillna({"reach": math.pi}), key)
+        .join(seen, [key, "region_id"], "left")
+        .selectExpr(key, "region_id", "array_except(cell_ids, coalesce(seen, array())) AS cell_ids")
+        .where("size(cell_ids) > 0")
+    )
+    hits = hits.join(unseen.select(key).distinct(), key, "anti")
+
+    few = F.sum(F.size("cell_ids")) <= max(cells, SCANNING_SHARE * codebook.cells.count())
+    going_on = materialize(unseen.groupBy(key).agg(few.alias("few")).where("few"))
+    if not going_on.isEmpty():
+        further = unseen.select(key, "region_id", F.explode("cell_ids").alias("cell_id"))
+        visits = materialize(visits.unionByName(further).join(going_on, key, "left_semi"))
+        hits = materialize(hits.unionByName(_hits_in_cells(queries, visits, _visited(read, visits), search, limits)))
+    unserved = queries.join(hits, key, "anti")
+    return hits if unserved.isEmpty() else hits.unionByName(_hits_among_all(unserved, read(None), search))
+
+
 def search_all(questions: DataFrame, members: DataFrame, k: int) -> DataFrame:
     """Each question's ``k`` best chunk ids and their scores, exactly, and the ``compared_cnt`` of chunks scored."""
-    hits = best_chunks(questions, members.select("chunk_id", "embedding"), k)
-    return hits.withColumn("compared_cnt", F.lit(members.count()).cast("bigint"))
+    return _hits_among_all(questions, members, Search("question_id", "chunk_id", k))
+
+
+def _breadth_for_recall(
+    questions: DataFrame, codebook: Codebook, members: DataFrame, k: int, effort: float
+) -> tuple[int, int] | None:
+    """How many cells and regions give the least recall, or None if the questions should be compared with all.
+
+    The trial questions are those whose ids have the least hashes. Their true hits are found among all members.
+    """
+    if has_at_most(questions, TRIAL_QUESTIONS):
+        return None
+    trial = materialize(questions.orderBy(F.xxhash64("question_id")).limit(TRIAL_QUESTIONS))
+    best = materialize(best_chunks(trial, members.select("chunk_id", "cell_id", "embedding"), k))
+    assured = F.expr(f"zeroifnull(avg(recall) - {STANDARD_ERRORS} * try_divide(stddev(recall), sqrt(count(*))))")
+    cells, regions, all_cells = codebook.cells_for(effort, k), REGIONS_VISITED, codebook.cells.count()
+    while cells < all_cells:
+        reached = best.join(codebook.visits(trial, "question_id", cells, regions), ["question_id", "cell_id"], "left")
+        recalls = reached.groupBy("question_id").agg(F.expr("count(region_id) / count(*) AS recall"))
+        if recalls.agg(assured).first()[0] >= LEAST_RECALL:
+            return cells, regions
+        cells, regions = math.ceil(WIDENING * cells), math.ceil(WIDENING * regions)
+    return None
 
 
 def search_cells(
-    questions: DataFrame, codebook: Codebook, read: Callable[[Collection | None], DataFrame], k: int, effort: float
+    questions: DataFrame, codebook: Codebook, read: MemberReader, k: int, effort: float
 ) -> tuple[DataFrame, DataFrame]:
-    """Like ``search_all`` within nearby cells, and the members that the hits are among.
+    """Like ``search_all`` within as many nearby cells as the least recall takes, and the members the hits are among.
 
-    ``read`` gives the members of some regions, or of all. A question whose cells hold fewer than ``k`` chunks, as
-    after many deletes, is compared with all.
+    ``compared_cnt`` leaves out the trial that measures the recall. A question whose cells hold fewer than ``k``
+    chunks, as after many deletes, is compared with all.
     """
-    questions = materialize(questions.select("question_id", "embedding"))
-    visits = materialize(codebook.visits(questions, "question_id", codebook.cells_for(effort, k)))
-    members = read([row.region_id for row in visits.select("region_id").distinct().collect()])
-    served = materialize(_compared(visits, members, "question_id").where(F.col("compared_cnt") >= k))
-    search = Search("question_id", "chunk_id", k, "cell_id")
-    vectors = members.select("chunk_id", "cell_id", "embedding")
-    found = most_similar(visits.join(questions, "question_id"), vectors, search, codebook.limits)
-    hits, unserved = found.drop("cell_id").join(served, "question_id"), questions.join(served, "question_id", "anti")
+    questions, everything = materialize(questions.select("question_id", "embedding")), read(None)
+    breadth = _breadth_for_recall(questions, codebook, everything, k, effort)
+    if breadth is None:
+        return search_all(questions, everything, k), everything
+    visits = materialize(codebook.visits(questions, "question_id", *breadth))
+    members = _visited(read, visits)
+    found = _hits_in_cells(questions, visits, members, Search("question_id", "chunk_id", k), codebook.limits)
+    hits = materialize(found.where(F.col("compared_cnt") >= k))
+    unserved = questions.join(hits, "question_id", "anti")
     if unserved.isEmpty():
         return hits, members
-    return hits.unionByName(search_all(unserved, read(None), k)), read(None)
+    return hits.unionByName(search_all(unserved, everything, k)), everything
 
 
 def _without_surplus_copies(members: DataFrame, k: int) -> DataFrame:
@@ -107,17 +194,20 @@ class CellIndex:
         with removing_steps(self.members.spark):
             chunks = materialize(chunks.select("chunk_id", "source_path", "embedding"))
             codebook = Codebook.train(chunks, "chunk_id")
-            store_with_codebook(self.members, chunks.join(codebook.place(chunks, "chunk_id"), "chunk_id"), codebook)
+            members = chunks.join(materialize(codebook.place(chunks, "chunk_id")), "chunk_id")
+            store_with_codebook(self.members, members, codebook.enclosing(members))
         return self
 
     def search(self, questions: DataFrame, k: int = HITS, effort: float = QUESTION_EFFORT) -> DataFrame:
-        """About each question's ``k`` best chunks. Only the partitions of visited regions are read."""
-        return search_cells(questions, stored_codebook(self.members), self.members.read, k, effort)[0]
+        """Each question's ``k`` best chunks. Only the partitions of visited regions are read."""
+        asking, codebook = materialize(questions.select("question_id", "embedding")), stored_codebook(self.members)
+        search = Search("question_id", "chunk_id", k)
+        return _exact_hits(asking, codebook, self.members.read, search, effort, codebook.limits)
 
     def related(self, k: int = HITS, effort: float = RELATED_EFFORT) -> DataFrame:
-        """About each indexed chunk's ``k`` best chunks in other documents, and its ``compared_cnt``.
+        """Each indexed chunk's ``k`` best chunks in other documents, and its ``compared_cnt``.
 
-        Cells that hold only the chunk's own document are passed over, so each visited one offers a candidate.
+        Cells that hold only the chunk's own document are passed over at first, so each visited one offers a candidate.
         """
         members, trained = self.members.read(), stored_codebook(self.members)
         codebook = Codebook(
@@ -125,12 +215,9 @@ class CellIndex:
             _with_sole_document(trained.cells, members, "cell_id"),
         )
         asking = members.selectExpr("chunk_id AS asking_id", "source_path", "embedding")
-        reach = codebook.cells_for(effort, k), max(REGIONS_VISITED, k)
-        visits = materialize(codebook.visits(asking, "asking_id", *reach, differ_in="source_path"))
-        candidates = _without_surplus_copies(members.drop("region_id"), k)
-        search = Search("asking_id", "chunk_id", k, "cell_id", differ_in="source_path")
-        hits = most_similar(visits.join(asking, "asking_id"), candidates, search, ALWAYS_IN_TILES)
-        return hits.join(_compared(visits, candidates, "asking_id"), "asking_id", "left").selectExpr(
+        candidates = materialize(_without_surplus_copies(members.drop("region_id"), k))
+        search = Search("asking_id", "chunk_id", k, differ_in="source_path")
+        return _exact_hits(asking, codebook, lambda regions: candidates, search, effort, ALWAYS_IN_TILES).selectExpr(
             "asking_id AS chunk_id", "hit_rank", "chunk_id AS related_chunk_id", "score", "compared_cnt"
         )
 

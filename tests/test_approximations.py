@@ -130,6 +130,34 @@ def test_a_synced_index_finds_nearly_all_best_chunks_among_under_half(spark, lar
         assert own.groupBy().avg("compared_cnt").first()[0] < scores.chunk_id.nunique() / 2
 
 
+def assert_best(hits, scores, query, item):
+    best = scores.sort_values(["score", item], ascending=[False, True]).groupby(query).head(5)
+    assert set(rows_of(hits, query, item)) == set(zip(best[query], best[item])) and hits.count() == len(best)
+
+
+@pytest.mark.parametrize(("dimensions", "effort"), [(4, 1), (48, cells.RELATED_EFFORT)])
+def test_hits_beyond_the_nearest_cells_are_found(spark, namespace, dimensions, effort):
+    vectors = np.random.default_rng(2).normal(size=(1000, dimensions))
+    chunks = frame(spark, CHUNK_SCHEMA, [(f"c{n}", f"/{n}", vector.tolist()) for n, vector in enumerate(vectors)])
+    index, scores = cells.CellIndex.open(namespace).build(chunks), related_scores(chunks.toPandas())
+    assert_best(index.related(effort=effort), scores, "chunk_id", "related_chunk_id")
+    hits = index.search(chunks.selectExpr("chunk_id AS question_id", "embedding"), k=6, effort=effort)
+    others = hits.where("hit_rank > 1").selectExpr("question_id AS chunk_id", "chunk_id AS related_chunk_id")
+    assert_best(others, scores, "chunk_id", "related_chunk_id")
+
+
+def test_a_search_without_radii_widens_until_its_recall_is_met(spark):
+    units = np.random.default_rng(3).normal(size=(4300, 48))
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    chunks = frame(spark, "chunk_id long, embedding array<double>", list(enumerate(units[300:].tolist())))
+    questions = frame(spark, "question_id long, embedding array<double>", list(enumerate(units[:300].tolist())))
+    trained = codebook.Codebook.train(chunks, "chunk_id")
+    members = materialize(chunks.join(trained.place(chunks, "chunk_id"), "chunk_id"))
+    hits, _ = cells.search_cells(questions, trained, lambda regions: members, 5, cells.QUESTION_EFFORT)
+    scores = pd.DataFrame((units[:300] @ units[300:].T).round(6)).stack().rename_axis(["question_id", "chunk_id"])
+    assert_recall(hits, scores.reset_index(name="score"), "question_id", "chunk_id", 0.9)
+
+
 def test_a_sync_writes_only_what_changed_and_deleted_chunks_never_return(spark, namespace):
     index = synced_index.VectorIndex.open(namespace)
     pages = spark.range(400).selectExpr(
