@@ -61,11 +61,31 @@ def test_random_keys_are_found_without_any_keyword(scanner):
     assert sum(scanner.scan(f"use {key}.") == [("random", 4, 4 + len(key))] for key in keys) >= 490
 
 
+@pytest.mark.parametrize(
+    "alphabet",
+    [
+        string.ascii_lowercase,
+        string.ascii_uppercase,
+        string.ascii_uppercase + "234567",
+        string.ascii_lowercase + string.digits,
+        string.ascii_letters,
+    ],
+)
+def test_random_keys_with_long_runs_of_letters_are_no_names(scanner, alphabet):
+    # The keys are made up for the test.
+    draw = random.Random(4)
+    keys = ["".join(draw.choices(alphabet, k=32)) for _ in range(500)]
+    found = [key for key in keys if scanner.scan(f"use {key}.") == [("random", 4, 36)]]
+    assert found == [key for key in keys if len(scanner.encoding.encode_ordinary(key)) > 16]
+    assert len(found) >= 475
+
+
 @pytest.mark.parametrize(
     "harmless",
     [
         "AbstractSingletonProxyFactoryBean2",
         "max_retries_per_connection_pool_v2",
+        "SSL_OP_NO_TICKET_ON_RETRY",
         "Donaudampfschifffahrtsgesellschaft",
         "usr/local/lib/python3/site-packages",
         "123e4567-e89b-12d3-a456-426614174000",
