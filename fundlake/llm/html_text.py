@@ -80,7 +80,8 @@ class LineBlocks:
     """How the distribution is read.
 
     ``window`` lines are summed. A sum of ``surge`` characters starts the text, or the page's highest sum if that
-    is lower, and a sum of zero ends it. A further stretch is kept if it has ``share`` of the longest one's length.
+    is lower, and a sum of zero ends it. A further stretch is kept if it has ``share`` of the longest one's length,
+    or if it lies between the headline and the longest one.
     """
 
     window: int = 3
@@ -106,8 +107,11 @@ class LineBlocks:
             return ""
         blocks, lengths = map(list, zip(*lines))
         stretches = {stretch: sum(lengths[stretch.start : stretch.stop]) for stretch in self._stretches(lengths)}
-        least = self.share * max(stretches.values())
-        kept = [line for stretch, length in stretches.items() if length >= least for line in stretch if blocks[line]]
+        main = max(stretches, key=stretches.get)
+        headlines = (line for line in range(main.stop) if blocks[line] and blocks[line].element.tag == "h1")
+        opening, least = range(max(headlines, default=main.start), main.stop), self.share * stretches[main]
+        chosen = [stretch for stretch, length in stretches.items() if length >= least or stretch[-1] in opening]
+        kept = [line for stretch in chosen for line in stretch if blocks[line]]
         # A headline is too short to surge and often has a container of its own.
         above = [block for block in blocks[: kept[0]] if block][-1:]
         headline = [block.text for block in above if block.element.tag == "h1" != blocks[kept[0]].element.tag]

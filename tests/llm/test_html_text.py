@@ -50,6 +50,13 @@ def test_only_the_article_is_kept(layout):
     assert LineBlocks().main_text(LAYOUTS[layout]) == TEXT
 
 
+@pytest.mark.parametrize("above", ["", f"<div class=top><h1>Site</h1><p>{SECOND}</div>"], ids=["alone", "teaser"])
+def test_a_lead_between_the_headline_and_a_long_body_is_kept(above):
+    body = " ".join([SECOND] * 9)
+    page = f"{above}<div><h1>Flood</h1><div class=lead>{FIRST}</div><div class=body>{body}</div></div>"
+    assert LineBlocks().main_text(page) == f"Flood\n{FIRST}\n{body}"
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [
