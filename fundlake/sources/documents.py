@@ -5,7 +5,7 @@ import io
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlake.functions.text import file_name
@@ -47,7 +47,7 @@ def _read_text_layers(documents: DataFrame) -> DataFrame:
     )
 
 
-def _read_with(reader: PageReader, documents: DataFrame) -> DataFrame:
+def _read_with(reader: PageReader, documents: DataFrame, source: Column | str = "content") -> DataFrame:
     def attempt(content: bytes | None) -> dict:
         try:
             return {"pages": pages} if content and (pages := reader(content)) else {"reason": "unreadable"}
@@ -62,7 +62,17 @@ def _read_with(reader: PageReader, documents: DataFrame) -> DataFrame:
         outcome = pa.struct({"pages": pa.list_(pa.string()), "reason": pa.string()})
         return pa.array([attempt(content) for content in contents.to_pylist()], outcome)
 
-    return documents.select("*", F.inline(F.array(outcomes("content"))))
+    return documents.select("*", F.inline(F.array(outcomes(source))))
+
+
+def _read_by_signature(documents: DataFrame) -> DataFrame:
+    """Only the bytes of PDF syntax go to Python. Text layers are split natively, in the same pass over the files."""
+    is_pdf = F.startswith("content", F.lit(PDF_SIGNATURE))
+    pdfs = _read_with(read_pdf, documents, F.when(is_pdf, F.col("content")))
+    both = _read_text_layers(pdfs.select(*documents.columns, F.struct("pages", "reason").alias("pdf")))
+    return both.withColumns(
+        {name: F.when(is_pdf, F.col("pdf")[name]).otherwise(F.col(name)) for name in ("pages", "reason")}
+    )
 
 
 def parse_files(documents: DataFrame, reader: PageReader | None = None) -> DataFrame:
@@ -73,7 +83,12 @@ def parse_files(documents: DataFrame, reader: PageReader | None = None) -> DataF
     that lacks a library, which is no fault of the file.
     """
     matching = documents.where(F.col("source_path").endswith(PDF_SUFFIX)).select("source_path", "content")
-    opened = _read_text_layers(matching) if reader is None else _read_with(reader, spread(matching))
+    if reader is None:
+        opened = _read_text_layers(matching)
+    elif reader is read_pdf:
+        opened = _read_by_signature(spread(matching))
+    else:
+        opened = _read_with(reader, spread(matching))
     reason = "CASE WHEN content IS NULL THEN 'missing' WHEN length(content) = 0 THEN 'empty' ELSE reason END"
     parsed = opened.withColumn("reason", F.expr(reason)).select(
         "source_path",

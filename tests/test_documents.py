@@ -86,6 +86,23 @@ def test_only_pdf_syntax_goes_to_the_pdf_library(monkeypatch):
     assert read_pdf(b"one\fabout %PDF-1.7") == ["one", "about %PDF-1.7"]
 
 
+def test_text_layers_never_reach_the_pdf_reader(spark, monkeypatch):
+    def reader(content):
+        return ["from the reader"]
+
+    monkeypatch.setattr("fundlake.sources.documents.read_pdf", reader)
+    # Made up for the test, with one deliberately corrupted file.
+    contents = {"a": b"%PDF-1.7\n\xe2", "b": b"one\f\fabout %PDF-", "c": b"\xff", "d": b"", "e": None}
+    rows = [(f"/{name}.pdf", at(1, 1), content) for name, content in contents.items()]
+    assert rows_of(parse_files(frame(spark, FILES.schema, rows), reader), "source_file", "reason", "pages") == [
+        ("a.pdf", None, ["from the reader"]),
+        ("b.pdf", None, ["one", "", "about %PDF-"]),
+        ("c.pdf", "undecodable", None),
+        ("d.pdf", "empty", None),
+        ("e.pdf", "missing", None),
+    ]
+
+
 def test_a_missing_library_fails_the_job_instead_of_the_file(spark, monkeypatch):
     monkeypatch.setitem(sys.modules, "pypdf", None)
     with pytest.raises(ImportError, match="needs pypdf"):
