@@ -36,7 +36,7 @@ def scanner():
 
 def by_the_rules(doc_id, text):
     spans = sorted(
-        (match.start(group), order, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
         for order, (kind, pattern, group, least) in enumerate(RULES)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -55,6 +55,13 @@ def test_the_job_finds_the_fixed_kinds_and_nothing_in_prose(spark, corpus_dir, t
     assert executed_plan(found).count("by_slice(") == 1
 
 
+def test_an_assignment_spans_its_name_and_its_value(scanner):
+    # The credentials are made up for the test.
+    assert scanner.scan("😀 PassWord = 'hunter22' token=short") == [("assign", 2, 22)]
+    assert scanner.scan(f"token={'0f' * 12}") == [("assign", 0, 30), ("hex", 6, 30)]
+    assert scanner.scan(f"token: {MADE_UP_KEY}") == [("assign", 0, 39)]
+
+
 def test_random_keys_are_found_without_any_keyword(scanner):
     draw = random.Random(3)
     keys = ["".join(draw.choices(string.ascii_letters + string.digits, k=draw.randint(24, 64))) for _ in range(500)]
