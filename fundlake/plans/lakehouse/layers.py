@@ -12,7 +12,7 @@ from fundlake.plans.lakehouse import gold
 from fundlake.plans.lakehouse.bronze import DEFAULT_SOURCE, LOAD_COLUMN, batch_load, loads_since, stamp_ingestion
 from fundlake.plans.lakehouse.load_log import LoadLog
 from fundlake.plans.lakehouse.merge_marks import mark_merged, merged_until
-from fundlake.plans.lakehouse.silver import Silver, on_days, to_silver
+from fundlake.plans.lakehouse.silver import Silver, merge_into_silver, on_days, to_silver, to_silver_by_day
 from fundlake.runtime import concurrently, literal_rows
 from fundlake.sources.catalog import SESSION_CATALOG, Namespace
 from fundlake.sources.landing import LandingZone
@@ -61,7 +61,7 @@ class Lakehouse:
 
     def merge(self, spec: TableSpec, bronze_rows: DataFrame) -> int:
         """Clean bronze rows and insert those with unknown keys into silver, and return how many."""
-        return self.silver_table(spec).insert_missing(to_silver(bronze_rows, spec), spec.keys, bronze_rows).rows
+        return merge_into_silver(self.silver_table(spec), bronze_rows, spec)
 
     def publish(self, view: str) -> None:
         """Create or replace a gold view."""
@@ -102,7 +102,7 @@ class Lakehouse:
 
         def rebuild(spec: TableSpec) -> int:
             table, started = self.silver_table(spec), datetime.now(UTC)
-            stored = table.overwrite(to_silver(self.bronze_table(spec).read(), spec))
+            stored = table.ungathered().overwrite(to_silver_by_day(self.bronze_table(spec).read(), spec))
             mark_merged(table, started)
             return stored.count()
 

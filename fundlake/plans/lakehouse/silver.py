@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from fundlake.functions.numbers import number_sql
 from fundlake.runtime import few_values
 from fundlake.sources import specs
-from fundlake.sources.landing import LandingZone, current_rows
+from fundlake.sources.landing import VERSION_ORDER, LandingZone, current_rows, keyed_rows
 from fundlake.sources.specs import TableSpec
+from fundlake.sources.tables import BY_DAY, Table, Versions
 
 # More days than this are not worth a filter; the joins then sort them out.
 MAX_FILTER_DAYS = 1000
@@ -28,13 +29,30 @@ def _typed_column(spec: TableSpec, name: str) -> str:
     return f"{value} AS {spec.silver_names.get(name, name)}"
 
 
+def _typed(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    return rows.selectExpr(*(_typed_column(spec, name) for name in rows.columns if name not in spec.silver_omits))
+
+
+def _versions(spec: TableSpec) -> Versions:
+    return Versions(VERSION_ORDER, partial(_typed, spec=spec))
+
+
 def to_silver(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """Clean landing or bronze rows: drop null keys, keep each key's current row, then type and rename.
 
     Typing comes last so that ties are decided on raw values and superseded rows are never parsed.
     """
-    kept = [name for name in rows.columns if name not in spec.silver_omits]
-    return current_rows(rows, spec).selectExpr(*(_typed_column(spec, name) for name in kept))
+    return _typed(current_rows(rows, spec), spec)
+
+
+def to_silver_by_day(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """The rows of ``to_silver`` for storing: cleaned in tasks of bounded size, each of which holds few days."""
+    return _versions(spec).winners(keyed_rows(rows, spec), spec.keys, BY_DAY.value)
+
+
+def merge_into_silver(table: Table, rows: DataFrame, spec: TableSpec) -> int:
+    """Insert the rows of ``to_silver`` whose keys a table lacks, and return how many. They are shuffled once."""
+    return table.insert_missing(keyed_rows(rows, spec), spec.keys, versions=_versions(spec)).rows
 
 
 def on_days(rows: DataFrame, days: Sequence[str] | None) -> DataFrame:

@@ -15,6 +15,8 @@ from fundlake.runtime import literal_rows, new_folder
 from fundlake.sources import files
 from fundlake.sources.specs import TableSpec
 
+VERSION_ORDER = ("load_ts",)
+
 
 def loaded_before(instant: datetime) -> Column:
     """Whether a row had landed by an instant. Rows without a load time count as the oldest."""
@@ -26,13 +28,14 @@ def stamp_load(rows: DataFrame, source_sys: str) -> DataFrame:
     return rows.withColumns({"load_ts": F.current_timestamp(), "source_sys": F.lit(source_sys)})
 
 
-def _keyed(rows: DataFrame, spec: TableSpec) -> DataFrame:
+def keyed_rows(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """The rows without a null in their key."""
     return rows.where(" AND ".join(f"{key} IS NOT NULL" for key in spec.keys))
 
 
 def current_rows(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """One raw row per non-null key: the latest load, with ties going to the greatest values in column order."""
-    return latest_rows(_keyed(rows, spec), spec.keys, ["load_ts"])
+    return latest_rows(keyed_rows(rows, spec), spec.keys, VERSION_ORDER)
 
 
 def snapshot_rows(rows: DataFrame, spec: TableSpec, pick: Callable[[str], Column] = F.max) -> DataFrame:
@@ -40,7 +43,7 @@ def snapshot_rows(rows: DataFrame, spec: TableSpec, pick: Callable[[str], Column
 
     The day is looked up first, so that it reaches the scan as a filter and no other day is shuffled.
     """
-    day = _keyed(rows, spec).agg(pick("bas_dd")).first()[0]
+    day = keyed_rows(rows, spec).agg(pick("bas_dd")).first()[0]
     return current_rows(rows.where(F.col("bas_dd") == day), spec)
 
 

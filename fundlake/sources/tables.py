@@ -4,14 +4,17 @@ Every change is an ordinary Spark write whose rows become visible only after all
 a lost executor costs a retry and nothing else. A table has one writer at a time.
 """
 
-from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import dataclass, replace
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fundlake.operators.balancing import cluster_for_write
+from fundlake.operators.dealing import reduce_dealt
+from fundlake.operators.dedup import latest_rows
 from fundlake.operators.joins import lookup_join
 from fundlake.runtime import materialize, removing_steps
 from fundlake.sources import files
@@ -73,6 +76,21 @@ class Written(NamedTuple):
     partitions: Sequence = ()
 
 
+class Versions(NamedTuple):
+    """For raw rows that repeat keys: the ``order`` whose greatest row wins, and what turns winners into stored rows."""
+
+    order: Sequence[str]
+    finish: Callable[[DataFrame], DataFrame]
+
+    def winners(self, rows: DataFrame, keys: Sequence[str], group: Column, known: DataFrame | None = None) -> DataFrame:
+        """The finished row of each key that is not among the ``known`` ones, gathered by group in the same shuffle."""
+        if known is None:
+            return self.finish(reduce_dealt(rows, group, keys, partial(latest_rows, order=self.order)))
+        rivals = rows.unionByName(known.select(*keys, F.lit(True).alias("_known")), allowMissingColumns=True)
+        latest = reduce_dealt(rivals, group, keys, partial(latest_rows, order=["_known", *self.order]))
+        return self.finish(latest.where("_known IS NULL").drop("_known"))
+
+
 @dataclass(frozen=True)
 class Table:
     """A catalog table over the Parquet folder ``path``. The first write creates it."""
@@ -119,6 +137,10 @@ class Table:
         """The partitions that rows belong in: at most one value per folder of the table."""
         return [row[0] for row in rows.select(self.partitioning.value).distinct().collect()]
 
+    def ungathered(self) -> "Table":
+        """The same table for rows that already lie together by partition, which it writes without a shuffle."""
+        return replace(self, partitioning=replace(self.partitioning, gather=False))
+
     def append(self, rows: DataFrame) -> Written:
         """Add rows."""
         return self._insert(rows, overwrite=False)
@@ -153,15 +175,20 @@ class Table:
 
         Given the ``raw`` rows that they were cleaned from, finding those partitions scans a single column.
         """
-        partitions = self.partitions_of(rows if raw is None else raw) if self.partitioning else None
-        if partitions:
-            self._register(partitions)
-        stored = self.read(partitions).select(*keys).hint(STORED_KEYS_JOIN)
+        stored = self._stored_beside(rows if raw is None else raw).select(*keys).hint(STORED_KEYS_JOIN)
         return rows.join(stored, list(keys), "left_anti").select(*rows.columns)
 
-    def insert_missing(self, rows: DataFrame, keys: Sequence[str], raw: DataFrame | None = None) -> Written:
-        """Insert-only merge of rows with distinct keys: known keys never change, so repeating it is safe."""
-        return self.append(self.missing(rows, keys, raw) if self.ensure(rows) else rows)
+    def insert_missing(
+        self, rows: DataFrame, keys: Sequence[str], raw: DataFrame | None = None, versions: Versions | None = None
+    ) -> Written:
+        """Insert-only merge: known keys never change, so repeating it is safe.
+
+        Keys must be distinct, unless ``versions`` chooses among a key's rows; the keys then determine the partition.
+        """
+        if versions is None:
+            return self.append(self.missing(rows, keys, raw) if self.ensure(rows) else rows)
+        known = self._stored_beside(rows) if self.ensure(versions.finish(rows)) else None
+        return self.ungathered().append(versions.winners(rows, keys, self.partitioning.value, known))
 
     def newer(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
         """The rows that are new, or greater in ``order`` than the stored row, which comes as ``stored``."""
@@ -224,6 +251,13 @@ class Table:
             return cluster_for_write(rows, self.partitioning.column)
         return rows
 
+    def _stored_beside(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the partitions that rows belong in."""
+        partitions = self.partitions_of(rows) if self.partitioning else None
+        if partitions:
+            self._register(partitions)
+        return self.read(partitions)
+
     def _register(self, partitions: Collection) -> None:
         """Make the catalog know partitions, since a stopped write may have left files in some that it does not."""
         named = " ".join(f"PARTITION ({self.partitioning.column} = {sql_text(value)})" for value in partitions)
