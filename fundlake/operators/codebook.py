@@ -2,7 +2,8 @@
 
 For n vectors there are about n^(1/3) regions, and each is divided into cells of about n^(1/3) vectors. Only the
 regions' centres are collected and broadcast: ten thousand for a trillion vectors. The cells' centres stay a table.
-Every vector takes part in training both levels.
+Every vector takes part in training both levels. Where the cells' centres fit a broadcast too, a ``CellMap`` routes
+queries without moving them.
 """
 
 import math
@@ -11,6 +12,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -191,3 +193,81 @@ class Codebook:
     def place(self, rows: DataFrame, key: str) -> DataFrame:
         """Each row's key with the region and cell that it belongs in."""
         return self.visits(rows, key, cells=1, regions=1)
+
+
+def _visits_by_region(chosen: np.ndarray, regions: np.ndarray) -> pa.ListArray:
+    """For each row of a mask over cells that are sorted by region: its regions, each with the marked cells."""
+    rows, cells = chosen.nonzero()
+    starts = np.flatnonzero((np.diff(rows, prepend=-1) != 0) | (np.diff(regions[cells], prepend=-1) != 0))
+    lists = pa.ListArray.from_arrays(np.append(starts, len(cells)).astype(np.int32), cells.astype(np.int32))
+    visits = pa.StructArray.from_arrays([pa.array(regions[cells[starts]]), lists], ["region_id", "cell_no"])
+    return pa.ListArray.from_arrays(np.searchsorted(rows[starts], np.arange(len(chosen) + 1)).astype(np.int32), visits)
+
+
+class CellMap:
+    """The broadcast centres of ``Codebook.enclosing``. A visit is a ``region_id`` with a list ``cell_no`` of cells."""
+
+    VISITS = "array<struct<region_id: int, cell_no: array<int>>>"
+
+    def __init__(self, codebook: Codebook):
+        spark = codebook.cells.sparkSession
+        cells = codebook.cells.toArrow().sort_by([("region_id", "ascending"), ("cell_id", "ascending")])
+        numbers = pa.array(range(len(cells)), pa.int32())
+        self.numbers = spark.createDataFrame(cells.select(["cell_id"]).append_column("cell_no", numbers))
+        self.size = len(cells)
+        self._shared = spark.sparkContext.broadcast(cells.combine_chunks())
+        self._step = max(SCORES_AT_ONCE // len(cells), 1)
+
+    def nearest(self, rows: DataFrame, count: int, differ_in: str | None = None) -> DataFrame:
+        """Each row with one visit: to those of its ``count`` nearest cells that share the region of the very nearest.
+
+        Cells that equal the row in the column ``differ_in`` come last.
+        """
+        shared, step, count = self._shared, self._step, min(count, self.size)
+
+        @F.arrow_udf(self.VISITS)
+        def visits(vectors: pa.Array, own: pa.Array) -> pa.Array:
+            cells, units, found = shared.value, unit_rows(to_matrix(vectors)), []
+            centres, regions = to_matrix(cells["embedding"]), cells["region_id"].to_numpy()
+            if differ_in:
+                values = pc.unique(cells[differ_in])
+                ours, theirs = (pc.index_in(side, values).fill_null(-1).to_numpy() for side in (own, cells[differ_in]))
+            for at in range(0, len(units), step):
+                cosines = units[at : at + step] @ centres.T
+                if differ_in:
+                    cosines[ours[at : at + step, None] == theirs] = -np.inf
+                chosen = cosines >= np.partition(cosines, -count, axis=1)[:, -count, None]
+                found.append(_visits_by_region(chosen & (regions == regions[cosines.argmax(axis=1), None]), regions))
+            return pa.concat_arrays(found)
+
+        return rows.select("*", F.inline(visits("embedding", differ_in or F.lit(0))))
+
+    def within_reach(self, rows: DataFrame) -> DataFrame:
+        """Each row with its visits to all cells, but those it has ``seen``, that may hold a member within ``reach``."""
+        shared, step = self._shared, self._step
+
+        @F.arrow_udf(self.VISITS)
+        def visits(vectors: pa.Array, reach: pa.Array, seen: pa.Array) -> pa.Array:
+            cells, units, reach, found = shared.value, unit_rows(to_matrix(vectors)), reach.to_numpy(), []
+            centres, radii = to_matrix(cells["embedding"]), cells["radius"].to_numpy()
+            for at in range(0, len(units), step):
+                part = slice(at, at + step)
+                near = np.arccos(np.clip(units[part] @ centres.T, -1, 1)) - radii <= reach[part, None]
+                owners = np.repeat(np.arange(len(near)), seen[part].value_lengths().to_numpy())
+                near[owners, seen[part].flatten().to_numpy()] = False
+                found.append(_visits_by_region(near, cells["region_id"].to_numpy()))
+            return pa.concat_arrays(found)
+
+        return rows.select("*", F.inline(visits("embedding", "reach", "seen"))).drop("reach", "seen")
+
+    def compared(self, visits: DataFrame, members: DataFrame, key: str) -> DataFrame:
+        """Per key, the ``compared_cnt`` of numbered members in the cells that it visits."""
+        counted, sizes = members.groupBy("cell_no").count().toArrow(), np.zeros(self.size, np.int64)
+        sizes[counted["cell_no"].to_numpy()] = counted["count"].to_numpy()
+
+        @F.arrow_udf("bigint")
+        def members_in(cells: pa.Array) -> pa.Array:
+            lengths = cells.value_lengths().to_numpy()
+            return pa.array(np.add.reduceat(sizes[cells.flatten().to_numpy()], lengths.cumsum() - lengths))
+
+        return visits.groupBy(key).agg(F.sum(members_in("cell_no")).alias("compared_cnt"))

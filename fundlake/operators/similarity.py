@@ -32,6 +32,9 @@ class Search:
     ``within`` names a column of both sides that must be equal; only such pairs are compared, and a query may
     have a row for each of several values. ``differ_in`` names one that must not be equal. With ``one_per``,
     a column of the items, each value is represented by its best item and ties go to the least value.
+
+    Instead of ``one_per``, ``among`` may name a whole-number column of the items, of which each query lists the
+    distinct values to compare; its vector then travels once for all of them. Such a query also has a ``least_score``.
     """
 
     query_id: str
@@ -41,6 +44,7 @@ class Search:
     differ_in: str | None = None
     one_per: str | None = None
     vector: str = "embedding"
+    among: str | None = None
 
     @property
     def tie_order(self) -> list[str]:
@@ -121,6 +125,40 @@ def _split(table: pa.Table, column: str | None) -> dict[object, pa.Table]:
     return {table[column][at].as_py(): table[at:end] for at, end in zip(starts, [*starts[1:], len(table)])}
 
 
+def _places(values: np.ndarray) -> dict[int, np.ndarray]:
+    """Where each distinct value stands."""
+    order = np.argsort(values, kind="stable")
+    distinct, starts = np.unique(values[order], return_index=True)
+    return dict(zip(distinct.tolist(), np.split(order, starts[1:])))
+
+
+def _hits_among(queries: pa.Table, items: pa.Table, search: Search) -> pa.Table:
+    """Each query's ``k`` best items over all the values that it lists, as far as they reach its least score."""
+    items, width = items.sort_by([(search.item_id, "descending")]), len(items)
+    directions, units = (unit_rows(to_matrix(side[search.vector])) for side in (queries, items))
+    if search.differ_in:
+        values = pc.unique(items[search.differ_in])
+        ours, theirs = (pc.index_in(side[search.differ_in], values).fill_null(-1) for side in (queries, items))
+        ours, theirs = ours.to_numpy(), theirs.to_numpy()
+    lists = queries[search.among].combine_chunks()
+    owners, listed = pc.list_parent_indices(lists).to_numpy(), _places(lists.flatten().to_numpy())
+    best = np.full((len(queries), search.k), -np.inf)
+    for value, columns in _places(items[search.among].to_numpy()).items():
+        asking, step = owners[listed.get(value, [])], max(SCORES_AT_ONCE // len(columns), 1)
+        for at in range(0, len(asking), step):
+            rows = asking[at : at + step]
+            merits = np.rint(directions[rows] @ units[columns].T * SCORE_UNITS) * width + columns
+            if search.differ_in:
+                merits[ours[rows, None] == theirs[columns]] = -np.inf
+            best[rows] = np.partition(np.hstack([best[rows], merits]), -search.k, axis=1)[:, -search.k :]
+
+    kept = best >= np.rint(queries["least_score"].to_numpy() * SCORE_UNITS)[:, None] * width
+    scores, positions = np.divmod(best[kept], width)
+    found = items.drop_columns(search.vector).take(positions.astype(np.int64))
+    found = found.append_column(search.query_id, queries[search.query_id].take(kept.nonzero()[0]))
+    return found.append_column("score", pa.array(scores / SCORE_UNITS))
+
+
 def _few_enough_to_broadcast(queries: DataFrame, limits: Limits) -> pa.Table | None:
     if limits.broadcast_rows == 0:
         return None
@@ -177,6 +215,8 @@ def _meet_in_tiles(
     def compare(tile_queries: pa.Table, tile_items: pa.Table) -> pa.Table:
         if len(tile_queries) == 0 or len(tile_items) == 0:
             return pa.table({})
+        if search.among:
+            return _hits_among(tile_queries, tile_items, search).select(schema.names).combine_chunks()
         return _Scorer(tile_queries, search).hits(tile_items).select(schema.names).combine_chunks()
 
     return queries.groupBy(*scope, *tile).cogroup(items.groupBy(*scope, *tile)).applyInArrow(compare, schema)
@@ -192,12 +232,12 @@ def most_similar(
     meet the items in tiles of bounded size, so a crowded ``within`` value is shared between many tasks.
     """
     query_columns = [search.query_id, search.vector, *filter(None, (search.within, search.differ_in))]
-    queries = queries.select(*query_columns)
+    queries = queries.select(*query_columns, *([search.among, "least_score"] if search.among else []))
     described = items.drop(search.vector).schema
     schema = StructType([*described, queries.schema[search.query_id], StructField("score", DoubleType())])
     schema = schema.toNullable()
 
-    if (few := _few_enough_to_broadcast(queries, limits)) is not None:
+    if not search.among and (few := _few_enough_to_broadcast(queries, limits)) is not None:
         hits = _stream_past_queries(few, items, search, schema)
     else:
         hits = _meet_in_tiles(queries, items, search, schema, limits)

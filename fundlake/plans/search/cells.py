@@ -10,13 +10,13 @@ from collections.abc import Callable, Collection
 from dataclasses import dataclass, replace
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlake.functions.vectors import euclidean_distance, mean_vector, unit_vector
 from fundlake.operators.balancing import has_at_most
 from fundlake.operators.clustering import fit_centres
-from fundlake.operators.codebook import REGIONS_VISITED, Codebook, with_nearest
+from fundlake.operators.codebook import REGIONS_VISITED, CellMap, Codebook, with_nearest
 from fundlake.operators.joins import lookup_join
 from fundlake.operators.ranking import top_k
 from fundlake.operators.similarity import ALWAYS_IN_TILES, SCORE_UNITS, Limits, Search, most_similar
@@ -81,6 +81,31 @@ def _hits_in_cells(
     return hits.drop("cell_id").join(_compared(visits, members, key), key)
 
 
+def _exact_hits_by_region(
+    queries: DataFrame, cell_map: CellMap, members: DataFrame, search: Search, cells: int
+) -> DataFrame:
+    """For many queries: each moves once to a region, for all its cells there, and is compared with no cell twice."""
+    key, among = search.query_id, replace(search, within="region_id", among="cell_no")
+    columns = ["chunk_id", "region_id", "cell_no", "embedding", *filter(None, [search.differ_in])]
+    members = members.join(F.broadcast(cell_map.numbers), "cell_id").select(*columns)
+    first = materialize(cell_map.nearest(queries, cells, search.differ_in))
+    hits = materialize(most_similar(first.withColumn("least_score", F.lit(-1.0)), members, among))
+
+    last_hits = hits.where(F.col("hit_rank") == search.k).select(key, F.col("score").alias("least_score"))
+    reaching = first.drop("region_id").withColumnRenamed("cell_no", "seen").join(last_hits, key, "left")
+    reaching = reaching.fillna({"least_score": -1.0}).withColumn("reach", _reach("least_score"))
+    further = materialize(cell_map.within_reach(reaching))
+    found = hits.unionByName(most_similar(further, members, among))
+    best = top_k(found, [key], [F.desc("score"), "chunk_id"], search.k, "hit_rank")
+    compared = cell_map.compared(first.select(key, "cell_no").union(further.select(key, "cell_no")), members, key)
+    return best.select(key, "hit_rank", "chunk_id", "score").join(compared, key)
+
+
+def _reach(score: str) -> Column:
+    """Scores are rounded, so a chunk that lies a little farther than a hit can still tie with it."""
+    return F.acos(F.greatest(F.col(score) - 1 / SCORE_UNITS, F.lit(-1.0)))
+
+
 def _exact_hits(
     queries: DataFrame, codebook: Codebook, read: MemberReader, search: Search, effort: float, limits: Limits
 ) -> DataFrame:
@@ -88,11 +113,13 @@ def _exact_hits(
     if codebook.size == 0 or "radius" not in codebook.cells.columns:
         return _hits_among_all(queries, read(None), search)
     key, cells = search.query_id, codebook.cells_for(effort, search.k)
+    many = not has_at_most(queries, limits.broadcast_rows // cells)
+    if many and has_at_most(codebook.cells, codebook.limits.broadcast_rows):
+        return _exact_hits_by_region(queries, CellMap(codebook), read(None), search, cells)
     visits = materialize(codebook.visits(queries, key, cells, max(REGIONS_VISITED, search.k), search.differ_in))
     hits = materialize(_hits_in_cells(queries, visits, _visited(read, visits), search, limits))
 
-    # Scores are rounded, so a chunk that lies a little farther than the last hit can still tie with it.
-    reach = F.acos(F.greatest(F.col("score") - 1 / SCORE_UNITS, F.lit(-1.0))).alias("reach")
+    reach = _reach("score").alias("reach")
     reaching = queries.join(hits.where(F.col("hit_rank") == search.k).select(key, reach), key, "left")
     seen = visits.groupBy(key, "region_id").agg(F.collect_list("cell_id").alias("seen"))
     unseen = materialize(
@@ -215,7 +242,7 @@ class CellIndex:
             _with_sole_document(trained.cells, members, "cell_id"),
         )
         asking = members.selectExpr("chunk_id AS asking_id", "source_path", "embedding")
-        candidates = materialize(_without_surplus_copies(members.drop("region_id"), k))
+        candidates = materialize(_without_surplus_copies(members, k))
         search = Search("asking_id", "chunk_id", k, differ_in="source_path")
         return _exact_hits(asking, codebook, lambda regions: candidates, search, effort, ALWAYS_IN_TILES).selectExpr(
             "asking_id AS chunk_id", "hit_rank", "chunk_id AS related_chunk_id", "score", "compared_cnt"

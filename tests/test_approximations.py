@@ -17,6 +17,7 @@ from fundlake.runtime import materialize
 from fundlake.sources.specs import CUSTOMERS
 from tests.support.compare import assert_same_rows, rows_of, sql_frame
 from tests.support.frames import frame
+from tests.support.work import measured
 
 CHUNK_SCHEMA = "chunk_id string, source_path string, embedding array<double>"
 
@@ -146,6 +147,17 @@ def test_hits_beyond_the_nearest_cells_are_found(spark, namespace, dimensions, e
     assert_best(others, scores, "chunk_id", "related_chunk_id")
 
 
+def test_related_chunks_do_not_travel_once_for_every_cell(spark, namespace):
+    chance = np.random.default_rng(5)
+    vectors = np.repeat(chance.normal(size=(10, 32)), 100, axis=0) + chance.normal(scale=0.1, size=(1000, 32))
+    chunks = frame(spark, CHUNK_SCHEMA, [(f"c{n}", f"/{n // 3}", vector.tolist()) for n, vector in enumerate(vectors)])
+    index = cells.CellIndex.open(namespace).build(chunks)
+    with measured(spark) as work:
+        related = materialize(index.related())
+    assert_best(related, related_scores(chunks.toPandas()), "chunk_id", "related_chunk_id")
+    assert 0 < work.rows_shuffled < 40 * len(vectors)
+
+
 def test_a_search_without_radii_widens_until_its_recall_is_met(spark):
     units = np.random.default_rng(3).normal(size=(4300, 48))
     units /= np.linalg.norm(units, axis=1, keepdims=True)
