@@ -3,6 +3,7 @@
 from collections.abc import Callable
 from datetime import UTC, datetime, timedelta
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
@@ -16,7 +17,7 @@ from fundlake.plans.documents.chunks import chunk_pages
 from fundlake.plans.documents.pages import newest_pages
 from fundlake.plans.documents.store import CHUNK_TABLE, DOCUMENT_LAYER, PAGE_TABLE
 from fundlake.plans.lakehouse.layers import Lakehouse
-from fundlake.plans.lakehouse.silver import to_silver
+from fundlake.plans.lakehouse.silver import merge_into_silver
 from fundlake.plans.profiles import with_risk_profile_name
 from fundlake.plans.replay import DEFAULT_CUTOFF
 from fundlake.runtime import concurrently, literal_rows, materialize
@@ -77,9 +78,8 @@ def silver_file_compaction(
     """Merge the holdings week by week, compact them, and show each day's rows and its files before and after."""
     landed, table = LandingZone(spark, data_dir).read(HOLDINGS), Lakehouse.scratch(spark).silver_table(HOLDINGS)
     week = sum((~loaded_before(end)).cast("int") for end in WEEK_ENDS)
-    for number in range(len(WEEK_ENDS) + 1):
-        load = landed.where(week == number)
-        table.insert_missing(to_silver(load, HOLDINGS), HOLDINGS.keys, load)
+    for earlier, so_far in pairwise([F.lit(False), *map(loaded_before, WEEK_ENDS), F.lit(True)]):
+        merge_into_silver(table, landed.where(so_far & ~earlier), HOLDINGS)
     before = materialize(table.file_sizes().toDF("partition", "files_before", "bytes_before"))
     rewritten = table.compact(least_files, file_bytes)
     after = table.file_sizes().selectExpr("partition", "files AS files_after")

@@ -9,13 +9,13 @@ from dataclasses import dataclass, replace
 from functools import partial
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fundlake.operators.balancing import cluster_for_write
-from fundlake.operators.dealing import reduce_dealt
+from fundlake.operators.dealing import TASK, reduce_dealt, send_to_tasks
 from fundlake.operators.dedup import latest_rows
-from fundlake.operators.joins import lookup_join
 from fundlake.runtime import materialize, removing_steps
 from fundlake.sources import files
 
@@ -212,11 +212,11 @@ class Table:
             self.replace_partitions(kept, touched)
 
     def file_sizes(self) -> DataFrame:
-        """Per ``partition``: how many ``files`` hold its rows, and their ``bytes``."""
+        """Per ``partition``: how many ``files`` hold its rows, and their ``bytes``. A file counts by its first row."""
         return (
             self.read()
-            .select(self.partitioning.value.alias("partition"), "_metadata.file_path", "_metadata.file_size")
-            .distinct()
+            .where("_metadata.row_index = 0")
+            .select(self.partitioning.value.alias("partition"), "_metadata.file_size")
             .groupBy("partition")
             .agg(F.count("*").alias("files"), F.sum("file_size").alias("bytes"))
         )
@@ -226,12 +226,11 @@ class Table:
         crowded = self.file_sizes().where(f"files >= {least_files} AND bytes < files * {file_bytes}").toArrow()
         fragmented, column = sorted(crowded["partition"].to_pylist()), self.partitioning.column
         if fragmented:
-            shares = self.spark.createDataFrame(crowded).selectExpr(
-                f"partition AS {column}", f"greatest(bytes DIV {COMPACT_GROWTH * file_bytes}, 1) AS _files"
-            )
-            rows = lookup_join(self._with_partition(self.read(fragmented)), shares, [column])
+            tasks = (crowded["bytes"].to_numpy() // (COMPACT_GROWTH * file_bytes)).clip(min=1)
+            shares = pa.table({"_group": crowded["partition"], "_first": tasks.cumsum() - tasks, "_tasks": tasks})
+            rows = self._with_partition(self.read(fragmented))
             with files.replacing(self.spark, self.path, in_parts=True) as draft:
-                dealt = rows.repartition(column, F.pmod(F.xxhash64(*rows.columns), "_files")).drop("_files")
+                dealt = send_to_tasks(rows, F.col(column), rows.columns, shares).drop(TASK)
                 dealt.write.parquet(draft, partitionBy=column)
             self.spark.catalog.refreshTable(self.name)
         return fragmented

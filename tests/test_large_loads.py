@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fundlake.operators import dealing
-from fundlake.plans.lakehouse import silver
+from fundlake.plans.lakehouse import silver, upkeep
 from fundlake.plans.lakehouse.layers import Lakehouse
 from fundlake.sources.specs import HOLDINGS
 from tests.support.compare import assert_same_rows
@@ -55,3 +55,10 @@ def test_the_copies_of_a_crowded_key_shrink_before_they_are_dealt(spark, holding
     with measured(spark) as work:
         assert [row.qty for row in silver.to_silver_by_day(copies, HOLDINGS).collect()] == [6] * 4
     assert 0 < work.rows_shuffled < 100
+
+
+def test_weekly_merges_skip_the_files_of_other_weeks(spark, zone, holdings):
+    with measured(spark) as work:
+        days = upkeep.silver_file_compaction(spark, zone.root).collect()
+    assert sum(day.row_cnt for day in days) == ROWS
+    assert ROWS <= work.rows_read < 10 * ROWS and work.rows_shuffled < 1.2 * ROWS
