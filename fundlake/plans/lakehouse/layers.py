@@ -17,7 +17,7 @@ from fundlake.runtime import concurrently, literal_rows
 from fundlake.sources.catalog import SESSION_CATALOG, Namespace
 from fundlake.sources.landing import LandingZone
 from fundlake.sources.specs import LAKEHOUSE_TABLES, TableSpec, lakehouse_table
-from fundlake.sources.tables import BY_DAY, Partitioning, Table, day_partitions, sql_text
+from fundlake.sources.tables import BY_DAY, Table, all_in, day_partitions
 
 LAYERS = ("bronze", "silver", "gold")
 
@@ -40,7 +40,7 @@ class Lakehouse:
 
     def bronze_table(self, spec: TableSpec, load: str | None = None) -> Table:
         """A bronze table, with one partition per load. Writes go to the named load, else to a new one."""
-        by_load = Partitioning(LOAD_COLUMN, sql_text(load or batch_load(datetime.now(UTC))), gather=False)
+        by_load = all_in(LOAD_COLUMN, load or batch_load(datetime.now(UTC)))
         return self.namespace.table("bronze", spec.name, by_load)
 
     def silver_table(self, spec: TableSpec) -> Table:

@@ -4,6 +4,7 @@ Every change is an ordinary Spark write whose rows become visible only after all
 a lost executor costs a retry and nothing else. A table has one writer at a time.
 """
 
+import re
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
@@ -36,11 +37,13 @@ class Partitioning:
     """A table's partition column. With an ``expression`` it is derived on write and hidden on read.
 
     ``gather`` shuffles rows to their partitions before a write, which one that fills a single partition skips.
+    ``only`` is the value of that single partition, if it is known and can stand in a folder's name as it is.
     """
 
     column: str
     expression: str | None = None
     gather: bool = True
+    only: str | None = None
 
     @property
     def value(self) -> Column:
@@ -64,6 +67,12 @@ def by_hash(column: str, buckets: int) -> Partitioning:
     return Partitioning("_bucket", f"int(pmod(xxhash64({column}), {buckets}))")
 
 
+def all_in(column: str, value: str) -> Partitioning:
+    """Every written row goes to the partition of one value."""
+    plain = re.fullmatch(r"[\w.-]+", value, re.ASCII)
+    return Partitioning(column, sql_text(value), gather=False, only=value if plain else None)
+
+
 def sql_text(value: object) -> str:
     """A value as a quoted SQL string."""
     return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
@@ -268,8 +277,25 @@ class Table:
         nulls = ", ".join("NULL" for _ in self.spark.table(self.name).columns[:-1])
         self.spark.sql(f"INSERT OVERWRITE {self.name} PARTITION ({partition}) SELECT {nulls} WHERE false")
 
+    def _fill_partition(self, rows: DataFrame, overwrite: bool) -> Written:
+        """Write straight into the only partition's folder. An insert would first sort each task's rows by its value."""
+        column, value, observation = self.partitioning.column, self.partitioning.only, Observation()
+        ordered = rows.to(self.spark.table(self.name).drop(column).schema)
+        counted, folder = ordered.observe(observation, F.expr("count(*) AS rows")), f"{column}={value}"
+        if overwrite and files.exists(self.spark, f"{self.path}/{folder}"):
+            with files.replacing(self.spark, self.path, in_parts=True) as draft:
+                counted.write.parquet(f"{draft}/{folder}")
+        else:
+            counted.write.parquet(f"{self.path}/{folder}", mode="append")
+        self._register([value])
+        self.spark.catalog.refreshTable(self.name)
+        return Written(observation.get["rows"], [value])
+
     def _insert(self, rows: DataFrame, overwrite: bool) -> Written:
         self.ensure(rows)
+        if self.partitioning and self.partitioning.only:
+            files.finish_replacing(self.spark, self.path)
+            return self._fill_partition(rows, overwrite)
         measures = [F.expr("count(*) AS rows")]
         if self.partitioning:
             measures.append(F.collect_set(self.partitioning.column).alias("partitions"))

@@ -62,3 +62,11 @@ def test_weekly_merges_skip_the_files_of_other_weeks(spark, zone, holdings):
         days = upkeep.silver_file_compaction(spark, zone.root).collect()
     assert sum(day.row_cnt for day in days) == ROWS
     assert ROWS <= work.rows_read < 10 * ROWS and work.rows_shuffled < 1.2 * ROWS
+
+
+def test_bronze_is_written_without_holding_rows_in_memory(spark, namespace, zone, holdings):
+    lakehouse = Lakehouse(namespace)
+    with measured(spark) as work:
+        assert lakehouse.ingest(HOLDINGS, zone) == ROWS
+    assert (work.rows_read, work.memory) == (ROWS, 0)
+    assert_same_rows(lakehouse.bronze_table(HOLDINGS).read().select(*holdings.columns), holdings)
