@@ -70,3 +70,12 @@ def test_bronze_is_written_without_holding_rows_in_memory(spark, namespace, zone
         assert lakehouse.ingest(HOLDINGS, zone) == ROWS
     assert (work.rows_read, work.memory) == (ROWS, 0)
     assert_same_rows(lakehouse.bronze_table(HOLDINGS).read().select(*holdings.columns), holdings)
+
+
+def test_a_repeated_run_shuffles_its_rows_and_the_stored_keys_once(spark, namespace, zone, holdings):
+    lakehouse = Lakehouse(namespace)
+    with measured(spark) as work:
+        for _ in range(2):
+            lakehouse.run(zone, [HOLDINGS.name], ["bronze", "silver"])
+    assert (lakehouse.bronze_table(HOLDINGS).read().count(), lakehouse.silver().holdings.count()) == (2 * ROWS, ROWS)
+    assert ROWS <= work.rows_shuffled < 3.3 * ROWS
