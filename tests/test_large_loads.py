@@ -79,3 +79,12 @@ def test_a_repeated_run_shuffles_its_rows_and_the_stored_keys_once(spark, namesp
             lakehouse.run(zone, [HOLDINGS.name], ["bronze", "silver"])
     assert (lakehouse.bronze_table(HOLDINGS).read().count(), lakehouse.silver().holdings.count()) == (2 * ROWS, ROWS)
     assert ROWS <= work.rows_shuffled < 3.3 * ROWS
+
+
+def test_new_days_are_stored_without_a_second_shuffle(spark, namespace, holdings):
+    lakehouse = Lakehouse(namespace)
+    lakehouse.merge(HOLDINGS, holdings.where("bas_dd = '2026-01-01'").withColumn("qty", F.lit(-1)))
+    with measured(spark) as work:
+        assert lakehouse.merge(HOLDINGS, holdings) == ROWS * 3 // 4
+    assert ROWS <= work.rows_shuffled < 1.5 * ROWS
+    assert lakehouse.silver().holdings.where("qty = -1").count() == ROWS // 4
