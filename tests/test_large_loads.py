@@ -88,3 +88,12 @@ def test_new_days_are_stored_without_a_second_shuffle(spark, namespace, holdings
         assert lakehouse.merge(HOLDINGS, holdings) == ROWS * 3 // 4
     assert ROWS <= work.rows_shuffled < 1.5 * ROWS
     assert lakehouse.silver().holdings.where("qty = -1").count() == ROWS // 4
+
+
+def test_a_repeated_arrival_replaces_itself_without_a_sort(spark, namespace, holdings):
+    first, second = (Lakehouse(namespace).bronze_table(HOLDINGS, f"arrival-{number}") for number in (0, 1))
+    with measured(spark) as work:
+        for bronze in (first, second, second):
+            bronze.replace_partitions(holdings)
+    assert (work.rows_read, work.memory) == (3 * ROWS, 0)
+    assert (second.read().count(), second.read(["arrival-1"]).count()) == (2 * ROWS, ROWS)
