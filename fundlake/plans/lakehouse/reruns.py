@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fundlake.plans.lakehouse import gold
 from fundlake.plans.lakehouse.layers import Lakehouse
-from fundlake.plans.lakehouse.silver import to_silver
+from fundlake.plans.lakehouse.silver import merge_into_silver
 from fundlake.plans.replay import DEFAULT_CUTOFF
 from fundlake.sources.landing import LandingZone, current_rows, loaded_before
 from fundlake.sources.specs import CASH, HOLDINGS
@@ -52,7 +52,7 @@ def silver_insert_only_merge(
     table = lakehouse.silver_table(HOLDINGS)
     for run_no, as_of in enumerate([cutoff, None, None], start=1):
         landed = LandingZone(spark, data_dir, as_of=as_of).read(HOLDINGS)
-        table.insert_missing(to_silver(landed, HOLDINGS).withColumn("run_no", F.lit(run_no)), HOLDINGS.keys, landed)
+        merge_into_silver(table, landed.withColumn("run_no", F.lit(run_no)), HOLDINGS)
     return table.read().select("customer_id", "bas_dd", "etf_code", "load_ts", "qty", "run_no")
 
 

@@ -179,23 +179,18 @@ class Table:
         for value in set(partitions).difference(written.partitions):
             self._empty_partition(value)
 
-    def missing(self, rows: DataFrame, keys: Sequence[str], raw: DataFrame | None = None) -> DataFrame:
-        """The rows whose key is not stored. Only the keys of the partitions they belong in are read.
-
-        Given the ``raw`` rows that they were cleaned from, finding those partitions scans a single column.
-        """
-        stored = self._stored_beside(rows if raw is None else raw).select(*keys).hint(STORED_KEYS_JOIN)
+    def missing(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The rows whose key is not stored. Only the keys of the partitions they belong in are read."""
+        stored = self._stored_beside(rows).select(*keys).hint(STORED_KEYS_JOIN)
         return rows.join(stored, list(keys), "left_anti").select(*rows.columns)
 
-    def insert_missing(
-        self, rows: DataFrame, keys: Sequence[str], raw: DataFrame | None = None, versions: Versions | None = None
-    ) -> Written:
+    def insert_missing(self, rows: DataFrame, keys: Sequence[str], versions: Versions | None = None) -> Written:
         """Insert-only merge: known keys never change, so repeating it is safe.
 
         Keys must be distinct, unless ``versions`` chooses among a key's rows; the keys then determine the partition.
         """
         if versions is None:
-            return self.append(self.missing(rows, keys, raw) if self.ensure(rows) else rows)
+            return self.append(self.missing(rows, keys) if self.ensure(rows) else rows)
         known = self._stored_beside(rows) if self.ensure(versions.finish(rows)) else None
         return self.ungathered().append(versions.winners(rows, keys, self.partitioning.value, known))
 

@@ -4,10 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from fundlake.operators import dealing
-from fundlake.plans.lakehouse import silver, upkeep
+from fundlake.plans.lakehouse import reruns, silver, upkeep
 from fundlake.plans.lakehouse.layers import Lakehouse
 from fundlake.sources.specs import HOLDINGS
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, rows_of
 from tests.support.frames import land
 from tests.support.work import measured
 
@@ -97,3 +97,10 @@ def test_a_repeated_arrival_replaces_itself_without_a_sort(spark, namespace, hol
             bronze.replace_partitions(holdings)
     assert (work.rows_read, work.memory) == (3 * ROWS, 0)
     assert (second.read().count(), second.read(["arrival-1"]).count()) == (2 * ROWS, ROWS)
+
+
+def test_successive_merges_shuffle_their_rows_and_the_stored_keys_once(spark, zone, holdings):
+    with measured(spark) as work:
+        merged = reruns.silver_insert_only_merge(spark, zone.root)
+    assert rows_of(merged.groupBy("run_no").count()) == [(1, ROWS)]
+    assert ROWS <= work.rows_shuffled < 5.5 * ROWS
