@@ -3,14 +3,16 @@
 No row is too late to count, so none of these jobs has a watermark.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundlake.functions.numbers import to_number
+from fundlake.operators.balancing import has_at_most
+from fundlake.operators.dealing import deal, reduce_dealt
 from fundlake.operators.dedup import latest_rows
-from fundlake.operators.joins import lookup_join
+from fundlake.operators.joins import MAX_BROADCAST_ROWS, lookup_join
 from fundlake.plans.operations.reports import hourly_health
 from fundlake.runtime import literal_rows, materialize
 from fundlake.sources.catalog import Namespace
@@ -30,17 +32,23 @@ def latest_prices(trades: DataFrame) -> DataFrame:
     return latest_rows(complete, ["isu_cd"], ["bas_dd", "load_ts"])
 
 
+def _latest_of_each_side(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*keys).agg(F.max("before").alias("before"), F.max("after").alias("after"))
+
+
 def changed_holdings(arrived: DataFrame, stored: DataFrame) -> DataFrame:
     """The arrived rows that are now their key's current one, with the ``previous_qty`` that they replace.
 
-    Stored rows are picked by the arrived keys first, so a few corrections shuffle a few rows.
+    A few corrections pick their stored rows by key first, so they shuffle a few rows. A large arrival meets all of
+    them, in tasks of bounded size.
     """
     keys, version = list(HOLDINGS.keys), F.struct("load_ts", "source_sys", "qty")
-    known = lookup_join(stored, arrived.select(*keys).distinct(), keys).select(*keys, version.alias("before"))
+    if has_at_most(arrived, MAX_BROADCAST_ROWS):
+        stored = materialize(lookup_join(stored, arrived.select(*keys).distinct(), keys))
+    known = stored.select(*keys, version.alias("before"))
+    sides = known.unionByName(arrived.select(*keys, version.alias("after")), allowMissingColumns=True)
     return (
-        known.unionByName(arrived.select(*keys, version.alias("after")), allowMissingColumns=True)
-        .groupBy(*keys)
-        .agg(F.max("before").alias("before"), F.max("after").alias("after"))
+        reduce_dealt(sides, BY_DAY.value, keys, _latest_of_each_side)
         .where("before IS NULL OR after > before")
         .select(*keys, "after.*", F.col("before.qty").alias("previous_qty"))
     )
@@ -103,7 +111,8 @@ def update_holder_counts(namespace: Namespace, landing: LandingZone) -> Table:
         arrived = batch.dropna(subset=list(HOLDINGS.keys))
         earlier = versions.read(versions.partitions_of(arrived)).where(F.col("batch_id") < batch_id)
         changes = materialize(changed_holdings(arrived, earlier))
-        days = versions.append(changes.withColumn("batch_id", F.lit(batch_id))).partitions
+        by_day = deal(changes, BY_DAY.value, HOLDINGS.keys)
+        days = versions.ungathered().append(by_day.withColumn("batch_id", F.lit(batch_id))).partitions
         counts.replace_partitions(_counts_after(changes, counts.read(days), batch_id))
 
     process_available(landing.stream(HOLDINGS), namespace, "holder_counts", handle)

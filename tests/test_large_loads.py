@@ -7,6 +7,7 @@ from fundlake.operators import dealing
 from fundlake.plans.lakehouse import reruns, silver, upkeep
 from fundlake.plans.lakehouse.layers import Lakehouse
 from fundlake.sources.specs import HOLDINGS
+from fundlake.streaming import summaries
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.frames import land
 from tests.support.work import measured
@@ -104,3 +105,12 @@ def test_successive_merges_shuffle_their_rows_and_the_stored_keys_once(spark, zo
         merged = reruns.silver_insert_only_merge(spark, zone.root)
     assert rows_of(merged.groupBy("run_no").count()) == [(1, ROWS)]
     assert ROWS <= work.rows_shuffled < 5.5 * ROWS
+
+
+def test_a_large_arrival_is_compared_in_tasks_of_bounded_size(holdings, monkeypatch):
+    monkeypatch.setattr(dealing, "TASK_VALUES", 10_000)
+    monkeypatch.setattr(summaries, "MAX_BROADCAST_ROWS", 0)
+    corrected = holdings.where("etf_code != '0'").withColumn("qty", F.col("qty") + 1)
+    changes = summaries.changed_holdings(corrected, holdings)
+    assert fullest_task(changes) < 2000
+    assert rows_of(changes.groupBy(F.expr("qty - previous_qty AS added")).count()) == [(1, ROWS * 4 // 5)]
