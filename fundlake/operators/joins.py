@@ -34,7 +34,8 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
 def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
     """Give each key salts in proportion to its rows, and repeat its lookup rows once per salt.
 
-    Rows with a null key match nothing, so they can take any salt.
+    Rows with a null key match nothing, so they can take any salt. While a task's part of the lookup is no larger than
+    a broadcast may be, it is hashed, which spares the rows a sort.
     """
     counts = materialize(rows.groupBy(*keys).agg(F.count("*").alias("_rows")))
     share = F.col("_rows") / counts.agg(F.sum("_rows")).first()[0]
@@ -46,4 +47,7 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str)
     salt = F.pmod(F.xxhash64(*values), F.when(keyless, SALT_SHARES).otherwise(salts))
     salted = rows.join(hot, keys, "left").withColumn("_salt", salt)
     copies = lookup.join(hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if estimated_bytes(lookup) <= tasks * MAX_BROADCAST_BYTES and has_at_most(lookup, tasks * MAX_BROADCAST_ROWS):
+        copies = copies.hint("shuffle_hash")
     return salted.drop("_salts").join(copies.drop("_salts"), [*keys, "_salt"], how).drop("_salt")

@@ -11,6 +11,7 @@ from fundlake.operators.joins import lookup_join
 from fundlake.plans.lakehouse.silver import Silver
 from fundlake.runtime import materialize
 from fundlake.sources.catalog import Namespace
+from fundlake.sources.specs import HOLDINGS
 
 SUMMARY_TABLE = "customer_portfolio_summary"
 
@@ -126,7 +127,7 @@ def refresh_portfolio_summary(namespace: Namespace, silver: Silver) -> DataFrame
 
 def portfolio_value_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """Value every portfolio on every day, carrying grades and prices forward over the days between."""
-    return daily_values(Silver.from_landing(spark, data_dir))
+    return daily_values(Silver.from_landing(spark, data_dir, reused=[HOLDINGS]))
 
 
 def portfolio_monthly_performance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Silver: one typed row per key, and the bundle of silver tables that reports read."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
 
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlake.functions.numbers import number_sql
-from fundlake.runtime import few_values
+from fundlake.runtime import few_values, materialize
 from fundlake.sources import specs
 from fundlake.sources.landing import VERSION_ORDER, LandingZone, current_rows, keyed_rows
 from fundlake.sources.specs import TableSpec
@@ -68,10 +68,18 @@ class Silver:
     days: Sequence[str] | None = None
 
     @classmethod
-    def from_landing(cls, spark: SparkSession, landing_dir: str) -> "Silver":
-        """What a first load of the landing folder would put into silver, without storing it."""
+    def from_landing(cls, spark: SparkSession, landing_dir: str, reused: Collection[TableSpec] = ()) -> "Silver":
+        """What a first load of the landing folder would put into silver, without creating its tables.
+
+        The ``reused`` tables, which a report goes through several times, are cleaned once into the shared folder.
+        """
         landing = LandingZone(spark, landing_dir)
-        return cls(lambda spec, days: to_silver(on_days(landing.read(spec), days), spec))
+
+        def read(spec: TableSpec, days: Sequence[str] | None) -> DataFrame:
+            rows = on_days(landing.read(spec), days)
+            return materialize(to_silver_by_day(rows, spec)) if spec in reused else to_silver(rows, spec)
+
+        return cls(read)
 
     @cached_property
     def customers(self) -> DataFrame:

@@ -3,13 +3,13 @@
 import pytest
 from pyspark.sql import functions as F
 
-from fundlake.operators import dealing
+from fundlake.operators import dealing, joins
 from fundlake.plans.lakehouse import reruns, silver, upkeep
 from fundlake.plans.lakehouse.layers import Lakehouse
 from fundlake.sources.specs import HOLDINGS
 from fundlake.streaming import summaries
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.frames import land
+from tests.support.frames import executed_plan, land
 from tests.support.work import measured
 
 ROWS = 40_000
@@ -114,3 +114,12 @@ def test_a_large_arrival_is_compared_in_tasks_of_bounded_size(holdings, monkeypa
     changes = summaries.changed_holdings(corrected, holdings)
     assert fullest_task(changes) < 2000
     assert rows_of(changes.groupBy(F.expr("qty - previous_qty AS added")).count()) == [(1, ROWS * 4 // 5)]
+
+
+def test_rows_are_not_sorted_for_a_lookup_that_fits_the_tasks(holdings, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 10)
+    keys = ["etf_code", "bas_dd"]
+    prices = holdings.where("etf_code != '0'").groupBy(*keys).agg(F.sum("qty").alias("price"))
+    priced = joins.lookup_join(holdings, prices, keys, "left")
+    assert "ShuffledHashJoin" in executed_plan(priced) and "Sort" not in executed_plan(priced)
+    assert_same_rows(priced, holdings.join(prices, keys, "left"))
