@@ -132,7 +132,7 @@ def portfolio_value_asof(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def portfolio_monthly_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each customer's monthly change in fund value into market gain and net purchases, and compound it."""
-    return monthly_performance(Silver.from_landing(spark, data_dir))
+    return monthly_performance(Silver.from_landing(spark, data_dir, reused=[HOLDINGS]))
 
 
 def customer_portfolio_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,15 @@
 """What keeps large loads affordable: how often rows are shuffled, and how many of them one task holds."""
 
+from unittest.mock import Mock
+
 import pytest
 from pyspark.sql import functions as F
 
 from fundlake.operators import dealing, joins
+from fundlake.plans.analytics import valuation
 from fundlake.plans.lakehouse import reruns, silver, upkeep
 from fundlake.plans.lakehouse.layers import Lakehouse
-from fundlake.sources.specs import HOLDINGS
+from fundlake.sources.specs import HOLDINGS, TRADES
 from fundlake.streaming import summaries
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.frames import executed_plan, land
@@ -123,3 +126,12 @@ def test_rows_are_not_sorted_for_a_lookup_that_fits_the_tasks(holdings, monkeypa
     priced = joins.lookup_join(holdings, prices, keys, "left")
     assert "ShuffledHashJoin" in executed_plan(priced) and "Sort" not in executed_plan(priced)
     assert_same_rows(priced, holdings.join(prices, keys, "left"))
+
+
+def test_monthly_performance_cleans_the_holdings_once_in_bounded_tasks(spark, zone, holdings, monkeypatch):
+    closes = [{"isu_cd": "0", "bas_dd": f"2026-01-0{day}", "tdd_clsprc": "10"} for day in (1, 3)]
+    land(zone, TRADES, [tuple(map(close.get, TRADES.columns)) for close in closes])
+    monkeypatch.setattr(silver, "to_silver_by_day", cleaning := Mock(wraps=silver.to_silver_by_day))
+    months = valuation.portfolio_monthly_performance(spark, zone.root)
+    assert rows_of(months.groupBy("market_gain", "growth_factor").count()) == [(0, 1, ROWS // 20)]
+    assert [call.args[1] for call in cleaning.call_args_list] == [HOLDINGS]
