@@ -4,7 +4,7 @@ Cleaning and paragraph splitting run in the JVM. Where one passage ends depends
 ended, so that step runs in Python on Arrow batches, where slicing a string does not rescan it.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -12,9 +12,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundlake.functions.text import normalize, paragraphs
+from fundlake.operators.memory import release_memory
 
 PARAGRAPH_BREAK = "\n\n"
 
+# Only this many rows of a batch are Python strings at a time, as those take up to four times their bytes.
+ROWS_AT_ONCE = 256
+
 
 @dataclass(frozen=True)
 class ChunkSizes:
@@ -74,6 +78,16 @@ def pack_paragraphs(page: Iterable[str], sizes: ChunkSizes) -> list[str]:
     return [PARAGRAPH_BREAK.join(texts[start:end]) for start, end in zip(starts, [*starts[1:], None])]
 
 
+def _cut_batch(batch: pa.Array, cut: Callable[..., Iterable[str]], sizes: ChunkSizes) -> pa.Array:
+    def cut_rows(start: int) -> pa.Array:
+        rows = batch.slice(start, ROWS_AT_ONCE).to_pylist()
+        return pa.array([list(cut(row, sizes)) for row in rows], pa.list_(pa.string()))
+
+    parts = pa.concat_arrays([cut_rows(start) for start in range(0, len(batch) or 1, ROWS_AT_ONCE)])
+    release_memory()
+    return parts
+
+
 def _numbered(df: DataFrame, text: str, parts: Column, name: str) -> DataFrame:
     kept = [column for column in df.columns if column != text]
     exploded = df.select(*kept, F.posexplode(parts).alias(f"{name}_seq", f"{name}_text"))
@@ -85,8 +99,7 @@ def split_long_texts(df: DataFrame, text: str, sizes: ChunkSizes = DEFAULT_SIZES
 
     @F.arrow_udf("array<string>")
     def pieces(texts: pa.Array) -> pa.Array:
-        split = [list(overlapping_pieces(value, sizes)) for value in texts.to_pylist()]
-        return pa.array(split, pa.list_(pa.string()))
+        return _cut_batch(texts, overlapping_pieces, sizes)
 
     return _numbered(df, text, pieces(normalize(text)), "piece")
 
@@ -96,6 +109,6 @@ def chunk_texts(df: DataFrame, text: str, sizes: ChunkSizes = DEFAULT_SIZES) ->
 
     @F.arrow_udf("array<string>")
     def chunks(pages: pa.Array) -> pa.Array:
-        return pa.array([pack_paragraphs(page, sizes) for page in pages.to_pylist()], pa.list_(pa.string()))
+        return _cut_batch(pages, pack_paragraphs, sizes)
 
     return _numbered(df, text, chunks(paragraphs(text)), "chunk")
