@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from fundlake.functions.vectors import unit_vector
 from fundlake.operators.joins import lookup_join
 from fundlake.operators.matrices import from_matrix, to_matrix, unit_rows
+from fundlake.operators.memory import release_memory
 from fundlake.operators.similarity import SCORES_AT_ONCE, Limits, Search, most_similar
 from fundlake.runtime import materialize
 
@@ -27,6 +28,9 @@ SHARD_POINTS = 65_536
 LEAST_REDUCTION = 4
 ITERATIONS = 8
 
+# Vectors are compared with centres in blocks of at most this many, however few the centres are.
+VECTORS_AT_ONCE = 2048
+
 # A query looks for its first cells in this many regions.
 REGIONS_VISITED = 8
 
@@ -35,9 +39,10 @@ _POINT_SCHEMA = "region_id int, embedding array<double>, weight double"
 
 def _nearest(vectors: np.ndarray, centres: np.ndarray, count: int, shunned: tuple | None = None) -> np.ndarray:
     """For unit vectors, the rows of their nearest centres. A centre comes last where the two ``shunned`` are equal."""
-    found, step = [], max(SCORES_AT_ONCE // len(centres), 1)
+    found, step = [], min(max(SCORES_AT_ONCE // len(centres), 1), VECTORS_AT_ONCE)
     for at in range(0, len(vectors), step):
-        farness = (centres**2).sum(axis=1) - 2 * vectors[at : at + step] @ centres.T
+        farness = -2 * vectors[at : at + step] @ centres.T
+        farness += (centres**2).sum(axis=1)
         if shunned:
             farness[shunned[0][at : at + step, None] == shunned[1]] = np.inf
         found.append(np.argpartition(farness, count - 1, axis=1)[:, :count].copy())
@@ -81,12 +86,14 @@ def _cluster_shard(shard: pa.Table) -> pa.Table:
     """Weighted k-means by cosine. It starts from distinct points, in an order that depends on their values only."""
     points, copy_of = np.unique(unit_rows(to_matrix(shard["embedding"])), axis=0, return_inverse=True)
     weights = np.bincount(copy_of, shard["weight"].to_numpy())
-    centres = np.random.default_rng(0).permutation(points)[: shard["wanted"][0].as_py()]
+    centres = points[np.random.default_rng(0).permutation(len(points))[: shard["wanted"][0].as_py()]]
     for _ in range(ITERATIONS):
         used, owner = np.unique(_nearest(points, centres, 1)[:, 0], return_inverse=True)
         sums = np.zeros((len(used), points.shape[1]))
         np.add.at(sums, owner, points * weights[:, None])
         centres = unit_rows(sums)
+    del points
+    release_memory()
     region = pa.repeat(shard["region_id"][0], len(centres))
     return pa.table({"region_id": region, "embedding": from_matrix(centres), "weight": np.bincount(owner, weights)})
 

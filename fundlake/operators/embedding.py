@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundlake.operators.matrices import from_matrix, unit_rows
+from fundlake.operators.memory import release_memory
 
 # A model takes texts and returns one vector per text. It is pickled and called on the executors.
 EmbeddingModel = Callable[[list[str]], Sequence[Sequence[float]] | np.ndarray]
@@ -84,7 +85,9 @@ def embed(
     @F.arrow_udf("array<double>")
     def vectors_of(texts: pa.Array) -> pa.Array:
         starts = range(0, len(texts), texts_per_call)
-        return from_matrix(np.vstack([call(texts.slice(at, texts_per_call).to_pylist()) for at in starts]))
+        vectors = np.vstack([call(texts.slice(at, texts_per_call).to_pylist()) for at in starts])
+        release_memory()
+        return from_matrix(vectors)
 
     # Marked non-deterministic so that Spark never pays for a second call to evaluate a later filter early.
     return df.where(F.col(text) != "").withColumn("embedding", vectors_of.asNondeterministic()(text))

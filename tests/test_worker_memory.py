@@ -2,9 +2,11 @@
 
 import tracemalloc
 
+import numpy as np
 import pyarrow as pa
 
-from fundlake.operators import chunking
+from fundlake.operators import chunking, codebook
+from fundlake.operators.matrices import unit_rows
 
 
 def with_peak(work, *arguments):
@@ -20,3 +22,9 @@ def test_a_batch_of_pages_never_becomes_python_strings_as_a_whole():
     pages = pa.array([[f"page {number} " + "word " * 100] for number in range(5000)])
     chunks, peak = with_peak(chunking._cut_batch, pages, chunking.pack_paragraphs, chunking.DEFAULT_SIZES)
     assert chunks == pages and peak < pages.nbytes / 5
+
+
+def test_vectors_find_their_centres_without_being_copied_as_a_whole():
+    vectors = unit_rows(np.random.default_rng(0).normal(size=(30_000, 64)))
+    nearest, peak = with_peak(codebook._nearest, vectors, vectors[:40], 1)
+    assert (nearest[:, 0] == (vectors @ vectors[:40].T).argmax(axis=1)).all() and peak < vectors.nbytes / 4
