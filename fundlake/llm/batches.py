@@ -11,6 +11,8 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from fundlake.operators.memory import release_memory
+
 SLICE_BYTES = 2 << 20
 
 
@@ -130,6 +132,8 @@ def map_texts(work: Callable[..., pa.Array], schema: str, *texts: Column | str,
 
     def by_slice(*columns: pa.Array) -> pa.Array:
         sizes = sum(pc.binary_length(column).to_numpy().astype(np.int64) for column in columns)
-        return pa.concat_arrays([work(*(column[part] for column in columns)) for part in slices(sizes, limit)])
+        result = pa.concat_arrays([work(*(column[part] for column in columns)) for part in slices(sizes, limit)])
+        release_memory()
+        return result
 
     return F.arrow_udf(by_slice, schema)(*map(valid_text, texts))
