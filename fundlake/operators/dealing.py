@@ -36,16 +36,25 @@ def send_to_tasks(rows: DataFrame, group: Column, keys: Sequence[str], shares: p
     return placed.drop(*shares.column_names).repartitionById(int(count), TASK)
 
 
-def _shares(rows: DataFrame, group: Column, keys: Sequence[str]) -> tuple[pa.Table, bool]:
-    """Each group's tasks, and whether a single key may have more rows than a task should."""
+def count_groups(rows: DataFrame, group: Column, keys: Sequence[str]) -> pa.Table:
+    """A line per ``_group``: its ``rows``, and how many of them its ``fullest`` hash bucket has."""
     buckets = rows.groupBy(group.alias("_group"), F.pmod(F.xxhash64(*keys), F.lit(COUNTED_BUCKETS))).count()
-    groups = buckets.groupBy("_group").agg(F.sum("count").alias("rows"), F.max("count").alias("fullest"))
-    counted, width = groups.toArrow().sort_by("_group"), len(rows.columns)
+    return buckets.groupBy("_group").agg(F.sum("count").alias("rows"), F.max("count").alias("fullest")).toArrow()
+
+
+def is_crowded(rows: DataFrame, counted: pa.Table) -> bool:
+    """Whether a single key may have more of the counted rows than a task should."""
+    surplus = counted["fullest"].to_numpy() - counted["rows"].to_numpy() / COUNTED_BUCKETS
+    return bool((surplus > math.ceil(TASK_VALUES / len(rows.columns))).any())
+
+
+def _shares(rows: DataFrame, counted: pa.Table) -> pa.Table:
+    """Each group's tasks."""
+    counted, width = counted.sort_by("_group"), len(rows.columns)
     sizes, most = counted["rows"].to_numpy(), math.ceil(TASK_VALUES / width)
     per_task = min(math.ceil(sizes.sum() / core_count(rows)) or 1, most)
     tasks = np.ceil(sizes / min(max(per_task, LEAST_SPLIT_VALUES / width), most)).astype(np.int64)
-    shares = pa.table({"_group": counted["_group"], "_first": (sizes.cumsum() - sizes) // per_task, "_tasks": tasks})
-    return shares, bool((counted["fullest"].to_numpy() - sizes / COUNTED_BUCKETS > most).any())
+    return pa.table({"_group": counted["_group"], "_first": (sizes.cumsum() - sizes) // per_task, "_tasks": tasks})
 
 
 def deal(rows: DataFrame, group: Column, keys: Sequence[str]) -> DataFrame:
@@ -53,14 +62,18 @@ def deal(rows: DataFrame, group: Column, keys: Sequence[str]) -> DataFrame:
 
     The rows are counted first, so they should be stored ones. A line per group is collected, as suits days.
     """
-    return send_to_tasks(rows, group, keys, _shares(rows, group, keys)[0]).drop(TASK)
+    return send_to_tasks(rows, group, keys, _shares(rows, count_groups(rows, group, keys))).drop(TASK)
 
 
-def reduce_dealt(rows: DataFrame, group: Column, keys: Sequence[str], reduce: Reduction) -> DataFrame:
+def reduce_dealt(
+    rows: DataFrame, group: Column, keys: Sequence[str], reduce: Reduction, counted: pa.Table | None = None
+) -> DataFrame:
     """Like ``deal``, with each key reduced to one row in its task. The keys must determine the group.
 
-    If one key would overfill a task, the rows are also reduced where they lie, before they are dealt.
+    If one key would overfill a task, the rows are also reduced where they lie, before they are dealt. A caller that
+    has the rows' ``count_groups`` already passes them as ``counted``.
     """
-    shares, crowded = _shares(rows, group, keys)
-    dealt = send_to_tasks(reduce(rows, keys) if crowded else rows, group, keys, shares)
+    counted = count_groups(rows, group, keys) if counted is None else counted
+    thinned = reduce(rows, keys) if is_crowded(rows, counted) else rows
+    dealt = send_to_tasks(thinned, group, keys, _shares(rows, counted))
     return reduce(dealt, [*keys, TASK]).drop(TASK)

@@ -7,7 +7,6 @@ a lost executor costs a retry and nothing else. A table has one writer at a time
 import re
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -15,8 +14,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fundlake.operators.balancing import cluster_for_write
-from fundlake.operators.dealing import TASK, reduce_dealt, send_to_tasks
+from fundlake.operators.dealing import TASK, count_groups, is_crowded, reduce_dealt, send_to_tasks
 from fundlake.operators.dedup import latest_rows
+from fundlake.operators.membership import with_keys, without_keys
 from fundlake.runtime import materialize, removing_steps
 from fundlake.sources import files
 
@@ -91,13 +91,15 @@ class Versions(NamedTuple):
     order: Sequence[str]
     finish: Callable[[DataFrame], DataFrame]
 
-    def winners(self, rows: DataFrame, keys: Sequence[str], group: Column, known: DataFrame | None = None) -> DataFrame:
-        """The finished row of each key that is not among the ``known`` ones, gathered by group in the same shuffle."""
-        if known is None:
-            return self.finish(reduce_dealt(rows, group, keys, partial(latest_rows, order=self.order)))
-        rivals = rows.unionByName(known.select(*keys, F.lit(True).alias("_known")), allowMissingColumns=True)
-        latest = reduce_dealt(rivals, group, keys, partial(latest_rows, order=["_known", *self.order]))
-        return self.finish(latest.where("_known IS NULL").drop("_known"))
+    def latest(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The winning raw row of each key."""
+        return latest_rows(rows, keys, self.order)
+
+    def winners(
+        self, rows: DataFrame, keys: Sequence[str], group: Column, counted: pa.Table | None = None
+    ) -> DataFrame:
+        """The finished row of each key, gathered by group in the same shuffle."""
+        return self.finish(reduce_dealt(rows, group, keys, self.latest, counted))
 
 
 @dataclass(frozen=True)
@@ -130,16 +132,7 @@ class Table:
 
     def read(self, partitions: Collection | Column | None = None) -> DataFrame:
         """The stored rows: of all partitions, of the listed ones, or of those that meet a condition."""
-        if files.finish_replacing(self.spark, self.path):
-            self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
-        if not self.spark.catalog.tableExists(self.name):
-            self.ensure(self.spark.read.parquet(self.path))
-        self.spark.catalog.refreshTable(self.name)
-        rows = self.spark.table(self.name)
-        if isinstance(partitions, Column):
-            rows = rows.where(partitions)
-        elif partitions is not None:
-            rows = rows.where(F.col(self.partitioning.column).isin(list(partitions)))
+        rows = self._read_with_partition(partitions)
         return rows.drop(self.partitioning.column) if self._derives_partition else rows
 
     def partitions_of(self, rows: DataFrame) -> list:
@@ -187,12 +180,20 @@ class Table:
     def insert_missing(self, rows: DataFrame, keys: Sequence[str], versions: Versions | None = None) -> Written:
         """Insert-only merge: known keys never change, so repeating it is safe.
 
-        Keys must be distinct, unless ``versions`` chooses among a key's rows; the keys then determine the partition.
+        Keys must be distinct, unless ``versions`` chooses among a key's rows. The keys are then never null, and they
+        determine the partition.
         """
         if versions is None:
             return self.append(self.missing(rows, keys) if self.ensure(rows) else rows)
-        known = self._stored_beside(rows) if self.ensure(versions.finish(rows)) else None
-        return self.ungathered().append(versions.winners(rows, keys, self.partitioning.value, known))
+        existed, group = self.ensure(versions.finish(rows)), self.partitioning.value
+        with removing_steps(self.spark):
+            counted = count_groups(rows, group, keys)
+            if existed and counted.num_rows:
+                rows, counted = self._unknown(rows, keys, versions, counted)
+            if not counted.num_rows and existed:
+                return Written(0, [])
+            winners = versions.winners(rows, keys, group, counted)
+            return self.ungathered()._insert(winners, overwrite=False, partitions=counted["_group"].to_pylist())
 
     def newer(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
         """The rows that are new, or greater in ``order`` than the stored row, which comes as ``stored``."""
@@ -254,6 +255,40 @@ class Table:
             return cluster_for_write(rows, self.partitioning.column)
         return rows
 
+    def _read_with_partition(self, partitions: Collection | Column | None) -> DataFrame:
+        if files.finish_replacing(self.spark, self.path):
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
+        if not self.spark.catalog.tableExists(self.name):
+            self.ensure(self.spark.read.parquet(self.path))
+        self.spark.catalog.refreshTable(self.name)
+        rows = self.spark.table(self.name)
+        if isinstance(partitions, Column):
+            return rows.where(partitions)
+        return rows if partitions is None else rows.where(F.col(self.partitioning.column).isin(list(partitions)))
+
+    def _unknown(
+        self, rows: DataFrame, keys: Sequence[str], versions: Versions, counted: pa.Table
+    ) -> tuple[DataFrame, pa.Table]:
+        """Of counted rows, those whose key is not stored, with their ``count_groups``.
+
+        Rows of an empty partition need no comparison. Of the others only the keys travel, as most are known.
+        """
+        group, partitions = self.partitioning.value, counted["_group"].to_pylist()
+        self._register(partitions)
+        stored = dict(self._read_with_partition(partitions).groupBy(self.partitioning.column).count().collect())
+        if not stored:
+            return rows, counted
+        unopposed = counted.filter([partition not in stored for partition in partitions])
+        rivals, known = rows.where(group.isin(list(stored))), self.read(stored)
+        if is_crowded(rows, counted):
+            rivals = versions.latest(rivals, keys)
+        found = materialize(without_keys(rivals.select(*keys), known, keys, sum(stored.values())))
+        late, late_counted = with_keys(rivals, found, keys), count_groups(found, group, keys)
+        if not unopposed.num_rows:
+            return late, late_counted
+        rows = rows.where(group.isin(unopposed["_group"].to_pylist()))
+        return rows.unionByName(late) if late_counted.num_rows else rows, pa.concat_tables([unopposed, late_counted])
+
     def _stored_beside(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions that rows belong in."""
         partitions = self.partitions_of(rows) if self.partitioning else None
@@ -286,15 +321,16 @@ class Table:
         self.spark.catalog.refreshTable(self.name)
         return Written(observation.get["rows"], [value])
 
-    def _insert(self, rows: DataFrame, overwrite: bool) -> Written:
+    def _insert(self, rows: DataFrame, overwrite: bool, partitions: Sequence = ()) -> Written:
+        """Write rows. Their ``partitions`` are noted row by row, unless the caller knows them."""
         self.ensure(rows)
         if self.partitioning and self.partitioning.only:
             files.finish_replacing(self.spark, self.path)
             return self._fill_partition(rows, overwrite)
         measures = [F.expr("count(*) AS rows")]
-        if self.partitioning:
+        if self.partitioning and not partitions:
             measures.append(F.collect_set(self.partitioning.column).alias("partitions"))
         observation = Observation()
         ordered = self._laid_out(rows).selectExpr(*self.spark.table(self.name).columns)
         ordered.observe(observation, *measures).write.insertInto(self.name, overwrite)
-        return Written(**observation.get)
+        return Written(**{"partitions": partitions, **observation.get})

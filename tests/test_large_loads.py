@@ -5,7 +5,7 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
-from fundlake.operators import dealing, joins
+from fundlake.operators import dealing, joins, membership
 from fundlake.plans.analytics import valuation
 from fundlake.plans.lakehouse import reruns, silver, upkeep
 from fundlake.plans.lakehouse.layers import Lakehouse
@@ -135,3 +135,30 @@ def test_monthly_performance_cleans_the_holdings_once_in_bounded_tasks(spark, zo
     months = valuation.portfolio_monthly_performance(spark, zone.root)
     assert rows_of(months.groupBy("market_gain", "growth_factor").count()) == [(0, 1, ROWS // 20)]
     assert [call.args[1] for call in cleaning.call_args_list] == [HOLDINGS]
+
+
+def test_a_repeated_load_is_compared_by_its_keys_alone(spark, namespace, holdings):
+    lakehouse = Lakehouse(namespace)
+    wide = holdings.withColumn("source_sys", F.sha2(F.concat(*HOLDINGS.keys), 512))
+    lakehouse.merge(HOLDINGS, wide)
+    with measured(spark) as work:
+        assert lakehouse.merge(HOLDINGS, wide) == 0
+    assert 0 < work.bytes_shuffled < 50 * ROWS
+
+
+@pytest.mark.parametrize("arriving", ["true", "customer_id LIKE '%7'"])
+@pytest.mark.parametrize("copies", [0, 3000])
+def test_a_merge_is_exact_when_the_screen_lets_every_key_pass(
+    spark, namespace, holdings, monkeypatch, arriving, copies
+):
+    lakehouse, first = Lakehouse(namespace), holdings.where("etf_code != '0' AND bas_dd < '2026-01-04'")
+    lakehouse.merge(HOLDINGS, first)
+    monkeypatch.setattr(membership, "SCREEN_WORDS", 1)
+    monkeypatch.setattr(membership, "TASK_KEYS", 2000)
+    monkeypatch.setattr(dealing, "TASK_VALUES", 2000 * len(holdings.columns))
+    older = holdings.where(arriving)
+    newer = older.withColumn("qty", F.col("qty") + 10)
+    crowd = older.where("customer_id = '7' AND etf_code = '0' AND bas_dd = '2026-01-01'").join(spark.range(copies))
+    added = newer.join(first, list(HOLDINGS.keys), "left_anti")
+    assert lakehouse.merge(HOLDINGS, older.union(newer).union(crowd.drop("id"))) == added.count()
+    assert_same_rows(lakehouse.silver().holdings, silver.to_silver(first.unionByName(added), HOLDINGS))
