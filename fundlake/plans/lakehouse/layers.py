@@ -13,7 +13,7 @@ from fundlake.plans.lakehouse.bronze import DEFAULT_SOURCE, LOAD_COLUMN, batch_l
 from fundlake.plans.lakehouse.load_log import LoadLog
 from fundlake.plans.lakehouse.merge_marks import mark_merged, merged_until
 from fundlake.plans.lakehouse.silver import Silver, merge_into_silver, on_days, to_silver, to_silver_by_day
-from fundlake.runtime import concurrently, literal_rows
+from fundlake.runtime import concurrently, literal_rows, small_splits
 from fundlake.sources.catalog import SESSION_CATALOG, Namespace
 from fundlake.sources.landing import LandingZone
 from fundlake.sources.specs import LAKEHOUSE_TABLES, TableSpec, lakehouse_table
@@ -107,7 +107,7 @@ class Lakehouse:
             return stored.count()
 
         chosen = [lakehouse_table(name) for name in tables]
-        with LoadLog(self.namespace) as log:
+        with LoadLog(self.namespace) as log, small_splits(self.spark):
             concurrently(self.spark, lambda spec: log.record("silver", spec.name, partial(rebuild, spec)), chosen)
 
     def run(

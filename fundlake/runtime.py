@@ -1,6 +1,7 @@
 """What jobs need from the cluster: shared storage, bounded collects and concurrent submission."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -18,6 +19,10 @@ from pyspark.sql.types import StructType
 from fundlake.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
+
+# This much of a daily snapshot's files holds a few million rows.
+SMALL_SPLIT_BYTES = 16 << 20
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -25,6 +30,10 @@ Result = TypeVar("Result")
 # The folders that ``materialize`` has created within the innermost ``removing_steps`` block.
 _own_steps: ContextVar[list[str]] = ContextVar("own_steps")
 
+# Per session, the settings that its open ``small_splits`` blocks found, oldest first.
+_earlier_splits: dict[SparkSession, list[str]] = {}
+_splits_lock = threading.Lock()
+
 
 @cache
 def _local_folder() -> tempfile.TemporaryDirectory:
@@ -83,6 +92,26 @@ def materialize_result(spark: SparkSession, job: Callable[[], DataFrame]) -> Dat
         return caller.run(materialize, job())
 
 
+@contextmanager
+def small_splits(spark: SparkSession) -> Iterator[None]:
+    """Let the session's tasks read only small parts of files, until the last of any overlapping blocks ends.
+
+    A task that feeds a shuffle of over 200 tasks holds its rows in memory, and a usual split of well compressed rows
+    takes gigabytes there and spills.
+    """
+    with _splits_lock:
+        _earlier_splits.setdefault(spark, []).append(spark.conf.get(SPLIT_SETTING))
+        current = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+        spark.conf.set(SPLIT_SETTING, min(current, SMALL_SPLIT_BYTES))
+    try:
+        yield
+    finally:
+        with _splits_lock:
+            spark.conf.set(SPLIT_SETTING, _earlier_splits[spark].pop())
+            if not _earlier_splits[spark]:
+                del _earlier_splits[spark]
+
+
 def few_values(df: DataFrame, column: str, limit: int) -> list | None:
     """The distinct values of a column, or None if there are more than ``limit``."""
     rows = df.select(column).distinct().take(limit + 1)

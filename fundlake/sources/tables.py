@@ -17,7 +17,7 @@ from fundlake.operators.balancing import cluster_for_write
 from fundlake.operators.dealing import TASK, count_groups, is_crowded, reduce_dealt, send_to_tasks
 from fundlake.operators.dedup import latest_rows
 from fundlake.operators.membership import with_keys, without_keys
-from fundlake.runtime import materialize, removing_steps
+from fundlake.runtime import SMALL_SPLIT_BYTES, materialize, removing_steps, small_splits
 from fundlake.sources import files
 
 # Snapshot keys compress so well that Spark would broadcast many millions of them. Sorting instead costs little,
@@ -31,6 +31,9 @@ COMPACT_FILE_BYTES = 32 << 20
 # Its new files are made from this many times those bytes, as merged rows compress better.
 COMPACT_GROWTH = 4
 
+# Files are split between row groups only, so those of a whole load must be smaller than the splits that a merge reads.
+LOAD_ROW_GROUP_BYTES = SMALL_SPLIT_BYTES // 2
+
 
 @dataclass(frozen=True)
 class Partitioning:
@@ -186,7 +189,7 @@ class Table:
         if versions is None:
             return self.append(self.missing(rows, keys) if self.ensure(rows) else rows)
         existed, group = self.ensure(versions.finish(rows)), self.partitioning.value
-        with removing_steps(self.spark):
+        with removing_steps(self.spark), small_splits(self.spark):
             counted = count_groups(rows, group, keys)
             if existed and counted.num_rows:
                 rows, counted = self._unknown(rows, keys, versions, counted)
@@ -312,11 +315,12 @@ class Table:
         column, value, observation = self.partitioning.column, self.partitioning.only, Observation()
         ordered = rows.to(self.spark.table(self.name).drop(column).schema)
         counted, folder = ordered.observe(observation, F.expr("count(*) AS rows")), f"{column}={value}"
+        writer = counted.write.option("parquet.block.size", LOAD_ROW_GROUP_BYTES)
         if overwrite and files.exists(self.spark, f"{self.path}/{folder}"):
             with files.replacing(self.spark, self.path, in_parts=True) as draft:
-                counted.write.parquet(f"{draft}/{folder}")
+                writer.parquet(f"{draft}/{folder}")
         else:
-            counted.write.parquet(f"{self.path}/{folder}", mode="append")
+            writer.parquet(f"{self.path}/{folder}", mode="append")
         self._register([value])
         self.spark.catalog.refreshTable(self.name)
         return Written(observation.get["rows"], [value])

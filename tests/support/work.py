@@ -10,12 +10,16 @@ from pyspark.sql import SparkSession
 
 @dataclass
 class Work:
-    """Totals over all tasks. ``memory`` is what their sorts, joins and aggregations reserved."""
+    """Totals over all tasks. ``memory`` is what their sorts, joins and aggregations reserved.
+
+    ``rows_per_sender`` is the most rows that the tasks of one stage shuffled on average.
+    """
 
     rows_read: int = 0
     rows_shuffled: int = 0
     bytes_shuffled: int = 0
     memory: int = 0
+    rows_per_sender: float = 0
 
 
 @contextmanager
@@ -35,3 +39,4 @@ def measured(spark: SparkSession) -> Iterator[Work]:
         work.rows_shuffled += stage.shuffleWriteRecords()
         work.bytes_shuffled += stage.shuffleWriteBytes()
         work.memory += stage.peakExecutionMemory()
+        work.rows_per_sender = max(work.rows_per_sender, stage.shuffleWriteRecords() / max(stage.numTasks(), 1))

@@ -1,14 +1,17 @@
 """What keeps large loads affordable: how often rows are shuffled, and how many of them one task holds."""
 
+from contextlib import ExitStack
 from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
+from fundlake import runtime
 from fundlake.operators import dealing, joins, membership
 from fundlake.plans.analytics import valuation
 from fundlake.plans.lakehouse import reruns, silver, upkeep
 from fundlake.plans.lakehouse.layers import Lakehouse
+from fundlake.sources import tables
 from fundlake.sources.specs import HOLDINGS, TRADES
 from fundlake.streaming import summaries
 from tests.support.compare import assert_same_rows, rows_of
@@ -162,3 +165,26 @@ def test_a_merge_is_exact_when_the_screen_lets_every_key_pass(
     added = newer.join(first, list(HOLDINGS.keys), "left_anti")
     assert lakehouse.merge(HOLDINGS, older.union(newer).union(crowd.drop("id"))) == added.count()
     assert_same_rows(lakehouse.silver().holdings, silver.to_silver(first.unionByName(added), HOLDINGS))
+
+
+def test_a_large_bronze_file_is_shuffled_in_small_parts(spark, namespace, holdings, monkeypatch):
+    monkeypatch.setattr(runtime, "SMALL_SPLIT_BYTES", 128 << 10)
+    monkeypatch.setattr(tables, "LOAD_ROW_GROUP_BYTES", 64 << 10)
+    lakehouse = Lakehouse(namespace)
+    bronze = lakehouse.bronze_table(HOLDINGS)
+    bronze.append(holdings.withColumn("source_sys", F.md5(F.concat(*HOLDINGS.keys))).coalesce(1))
+    with measured(spark) as work:
+        assert lakehouse.merge(HOLDINGS, bronze.read()) == ROWS
+    assert 0 < work.rows_per_sender < ROWS / 4
+    with runtime.small_splits(spark):
+        assert fullest_task(bronze.read()) < ROWS / 4
+
+
+def test_the_split_size_comes_back_when_the_last_of_overlapping_merges_ends(spark):
+    usual, first = spark.conf.get(runtime.SPLIT_SETTING), ExitStack()
+    first.enter_context(runtime.small_splits(spark))
+    with pytest.raises(OSError), runtime.small_splits(spark):
+        first.close()
+        assert spark.conf.get(runtime.SPLIT_SETTING) == str(runtime.SMALL_SPLIT_BYTES)
+        raise OSError("lost")
+    assert spark.conf.get(runtime.SPLIT_SETTING) == usual
