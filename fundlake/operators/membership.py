@@ -25,6 +25,11 @@ def screened(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFra
     return rows.join(F.broadcast(screen), passes, "left_semi")
 
 
+def stray_share(wanted_count: int) -> float:
+    """About the greatest share of unwanted rows that a screen for so many keys lets pass."""
+    return min(wanted_count / (64 * SCREEN_WORDS), 1)
+
+
 def with_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Exactly the rows whose key is wanted. Most of the others are dropped where they lie."""
     return screened(rows, wanted, keys).join(wanted.hint("merge"), list(keys), "left_semi").select(*rows.columns)

@@ -9,6 +9,7 @@ from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from fundlake.operators.balancing import cluster_for_write
 from fundlake.operators.dealing import TASK, count_groups, is_crowded, reduce_dealt, send_to_tasks
 from fundlake.operators.dedup import latest_rows
-from fundlake.operators.membership import with_keys, without_keys
+from fundlake.operators.membership import screened, stray_share, with_keys, without_keys
 from fundlake.runtime import SMALL_SPLIT_BYTES, materialize, removing_steps, small_splits
 from fundlake.sources import files
 
@@ -24,6 +25,9 @@ from fundlake.sources import files
 # as choosing one row per key has already shuffled and sorted the other side.
 STORED_KEYS_JOIN = "merge"
 
+# In a merge, a partition's arriving or stored rows count as few if the other side has this many times more.
+LOPSIDED = 4
+
 # A partition is worth rewriting when it has this many files and they are smaller than this on average.
 COMPACT_FILES = 3
 COMPACT_FILE_BYTES = 32 << 20
@@ -99,10 +103,19 @@ class Versions(NamedTuple):
         return latest_rows(rows, keys, self.order)
 
     def winners(
-        self, rows: DataFrame, keys: Sequence[str], group: Column, counted: pa.Table | None = None
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        group: Column,
+        known: DataFrame | None = None,
+        counted: pa.Table | None = None,
     ) -> DataFrame:
-        """The finished row of each key, gathered by group in the same shuffle."""
-        return self.finish(reduce_dealt(rows, group, keys, self.latest, counted))
+        """The finished row of each key that is not among the ``known`` ones, gathered by group in the same shuffle."""
+        if known is None:
+            return self.finish(reduce_dealt(rows, group, keys, self.latest, counted))
+        rivals = rows.unionByName(known.select(*keys, F.lit(True).alias("_known")), allowMissingColumns=True)
+        latest = reduce_dealt(rivals, group, keys, self._replace(order=["_known", *self.order]).latest, counted)
+        return self.finish(latest.where("_known IS NULL").drop("_known"))
 
 
 @dataclass(frozen=True)
@@ -190,13 +203,17 @@ class Table:
             return self.append(self.missing(rows, keys) if self.ensure(rows) else rows)
         existed, group = self.ensure(versions.finish(rows)), self.partitioning.value
         with removing_steps(self.spark), small_splits(self.spark):
-            counted = count_groups(rows, group, keys)
+            counted, known = count_groups(rows, group, keys), None
             if existed and counted.num_rows:
-                rows, counted = self._unknown(rows, keys, versions, counted)
-            if not counted.num_rows and existed:
+                stored = self._stored_counts(counted["_group"].to_pylist())
+                known, counted, repeated = self._keys_to_meet(rows, keys, counted, stored)
+                if repeated.any():
+                    rows, counted = self._without_repeats(rows, keys, versions, counted, stored * repeated)
+            if existed and not counted.num_rows:
                 return Written(0, [])
-            winners = versions.winners(rows, keys, group, counted)
-            return self.ungathered()._insert(winners, overwrite=False, partitions=counted["_group"].to_pylist())
+            winners = versions.winners(rows, keys, group, known, counted)
+            partitions = counted["_group"].to_pylist() if known is None else ()
+            return self.ungathered()._insert(winners, overwrite=False, partitions=partitions)
 
     def newer(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
         """The rows that are new, or greater in ``order`` than the stored row, which comes as ``stored``."""
@@ -269,28 +286,49 @@ class Table:
             return rows.where(partitions)
         return rows if partitions is None else rows.where(F.col(self.partitioning.column).isin(list(partitions)))
 
-    def _unknown(
-        self, rows: DataFrame, keys: Sequence[str], versions: Versions, counted: pa.Table
+    def _stored_counts(self, partitions: Sequence) -> np.ndarray:
+        """How many rows each of some partitions holds. No column is read for it."""
+        self._register(partitions)
+        counts = dict(self._read_with_partition(partitions).groupBy(self.partitioning.column).count().collect())
+        return np.array([counts.get(partition, 0) for partition in partitions])
+
+    def _keys_to_meet(
+        self, rows: DataFrame, keys: Sequence[str], counted: pa.Table, stored: np.ndarray
+    ) -> tuple[DataFrame | None, pa.Table, np.ndarray]:
+        """The stored keys to shuffle along with counted rows, the counts with them, and which partitions they omit.
+
+        Where few rows are stored, all their keys go along. Where few arrive, only the keys that may be theirs do.
+        Partitions with many of both are left to ``_without_repeats``.
+        """
+        arrived, known = counted["rows"].to_numpy(), None
+        few_stored, few_arrived = stored * LOPSIDED < arrived, arrived * LOPSIDED < stored
+        if begun := counted["_group"].filter(few_stored & (stored > 0)).to_pylist():
+            known = self.read(begun).select(*keys)
+        if corrected := counted["_group"].filter(few_arrived).to_pylist():
+            corrections = rows.where(self.partitioning.value.isin(corrected))
+            picked = screened(self.read(corrected).select(*keys), corrections, keys)
+            known = picked if known is None else known.union(picked)
+        passing = np.minimum(arrived + stored * stray_share(arrived[few_arrived].sum()), stored)
+        sizes = arrived + np.select([few_stored, few_arrived], [stored, passing]).astype(np.int64)
+        counted = counted.set_column(counted.schema.get_field_index("rows"), counted.field("rows"), [sizes])
+        return known, counted, ~(few_stored | few_arrived)
+
+    def _without_repeats(
+        self, rows: DataFrame, keys: Sequence[str], versions: Versions, counted: pa.Table, stored: np.ndarray
     ) -> tuple[DataFrame, pa.Table]:
-        """Of counted rows, those whose key is not stored, with their ``count_groups``.
+        """Counted rows without the known ones of the partitions that have ``stored`` rows, and their new counts.
 
-        Rows of an empty partition need no comparison. Of the others only the keys travel, as most are known.
+        Only keys travel for the comparison, as a load that comes again has few new ones.
         """
-        group, partitions = self.partitioning.value, counted["_group"].to_pylist()
-        self._register(partitions)
-        stored = dict(self._read_with_partition(partitions).groupBy(self.partitioning.column).count().collect())
-        if not stored:
-            return rows, counted
-        unopposed = counted.filter([partition not in stored for partition in partitions])
-        rivals, known = rows.where(group.isin(list(stored))), self.read(stored)
-        if is_crowded(rows, counted):
+        group, repeated = self.partitioning.value, counted["_group"].filter(stored > 0).to_pylist()
+        rivals, others = rows.where(group.isin(repeated)), counted.filter(stored == 0)
+        if is_crowded(rows, counted.filter(stored > 0)):
             rivals = versions.latest(rivals, keys)
-        found = materialize(without_keys(rivals.select(*keys), known, keys, sum(stored.values())))
-        late, late_counted = with_keys(rivals, found, keys), count_groups(found, group, keys)
-        if not unopposed.num_rows:
-            return late, late_counted
-        rows = rows.where(group.isin(unopposed["_group"].to_pylist()))
-        return rows.unionByName(late) if late_counted.num_rows else rows, pa.concat_tables([unopposed, late_counted])
+        found = materialize(without_keys(rivals.select(*keys), self.read(repeated), keys, stored.sum()))
+        new_rows = with_keys(rivals, found, keys)
+        if others.num_rows:
+            new_rows = new_rows.union(rows.where(~group.isin(repeated)))
+        return new_rows, pa.concat_tables([others, count_groups(found, group, keys)])
 
     def _stored_beside(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions that rows belong in."""

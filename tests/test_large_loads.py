@@ -10,10 +10,12 @@ from fundlake import runtime
 from fundlake.operators import dealing, joins, membership
 from fundlake.plans.analytics import valuation
 from fundlake.plans.lakehouse import reruns, silver, upkeep
+from fundlake.plans.lakehouse.bronze import stamp_ingestion
 from fundlake.plans.lakehouse.layers import Lakehouse
 from fundlake.sources import tables
 from fundlake.sources.specs import HOLDINGS, TRADES
 from fundlake.streaming import summaries
+from fundlake.streaming.lakehouse import merge_arrivals
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.frames import executed_plan, land
 from tests.support.work import measured
@@ -188,3 +190,23 @@ def test_the_split_size_comes_back_when_the_last_of_overlapping_merges_ends(spar
         assert spark.conf.get(runtime.SPLIT_SETTING) == str(runtime.SMALL_SPLIT_BYTES)
         raise OSError("lost")
     assert spark.conf.get(runtime.SPLIT_SETTING) == usual
+
+
+def test_a_few_late_rows_do_not_shuffle_the_stored_days(spark, namespace, zone, holdings):
+    lakehouse = Lakehouse(namespace)
+    merge_arrivals(lakehouse, zone, HOLDINGS)
+    corrections = holdings.where("customer_id = '7'").withColumn("qty", F.lit(-1))
+    late = corrections.withColumn("customer_id", F.lit("new"))
+    with measured(spark) as work:
+        assert lakehouse.merge(HOLDINGS, stamp_ingestion(corrections.union(late))) == 20
+    assert 0 < work.rows_shuffled < ROWS / 100
+    assert rows_of(lakehouse.silver().holdings.where("qty = -1").groupBy("customer_id").count()) == [("new", 20)]
+
+
+def test_one_merge_can_repeat_correct_complete_and_begin_days(spark, namespace, holdings):
+    lakehouse = Lakehouse(namespace)
+    first = holdings.where("etf_code != '0' AND bas_dd <= if(customer_id = '7', '2026-01-03', '2026-01-02')")
+    second = holdings.where("bas_dd != '2026-01-02' OR customer_id = '7'").withColumn("qty", F.col("qty") + 10)
+    added = second.join(first, list(HOLDINGS.keys), "left_anti")
+    assert [lakehouse.merge(HOLDINGS, rows) for rows in (first, second, second)] == [first.count(), added.count(), 0]
+    assert_same_rows(lakehouse.silver().holdings, silver.to_silver(first.unionByName(added), HOLDINGS))
