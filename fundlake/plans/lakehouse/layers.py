@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,9 +60,12 @@ class Lakehouse:
         """Append all of a table's landed rows to bronze, and return how many."""
         return self.bronze_table(spec).append(stamp_ingestion(landing.read(spec), self.source)).rows
 
-    def merge(self, spec: TableSpec, bronze_rows: DataFrame) -> int:
-        """Clean bronze rows and insert those with unknown keys into silver, and return how many."""
-        return merge_into_silver(self.silver_table(spec), bronze_rows, spec)
+    def merge(self, spec: TableSpec, bronze_rows: DataFrame, counted: pa.Table | None = None) -> int:
+        """Clean bronze rows and insert those with unknown keys into silver, and return how many.
+
+        Passing their ``count_days`` spares the merge a pass over them.
+        """
+        return merge_into_silver(self.silver_table(spec), bronze_rows, spec, counted)
 
     def publish(self, view: str) -> None:
         """Create or replace a gold view."""

@@ -4,10 +4,12 @@ from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlake.functions.numbers import number_sql
+from fundlake.operators.dealing import count_groups
 from fundlake.runtime import few_values, materialize
 from fundlake.sources import specs
 from fundlake.sources.landing import VERSION_ORDER, LandingZone, current_rows, keyed_rows
@@ -50,9 +52,14 @@ def to_silver_by_day(rows: DataFrame, spec: TableSpec) -> DataFrame:
     return _versions(spec).winners(keyed_rows(rows, spec), spec.keys, BY_DAY.value)
 
 
-def merge_into_silver(table: Table, rows: DataFrame, spec: TableSpec) -> int:
+def count_days(rows: DataFrame, spec: TableSpec) -> pa.Table:
+    """The ``count_groups`` by day that a merge of these rows begins with, for a caller that needs them too."""
+    return count_groups(keyed_rows(rows, spec), BY_DAY.value, spec.keys)
+
+
+def merge_into_silver(table: Table, rows: DataFrame, spec: TableSpec, counted: pa.Table | None = None) -> int:
     """Insert the rows of ``to_silver`` whose keys a table lacks, and return how many. They are shuffled once."""
-    return table.insert_missing(keyed_rows(rows, spec), spec.keys, versions=_versions(spec)).rows
+    return table.insert_missing(keyed_rows(rows, spec), spec.keys, versions=_versions(spec), counted=counted).rows
 
 
 def on_days(rows: DataFrame, days: Sequence[str] | None) -> DataFrame:

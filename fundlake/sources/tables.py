@@ -184,8 +184,11 @@ class Table:
 
     def replace_partitions(self, rows: DataFrame, partitions: Collection = ()) -> None:
         """Replace each partition that has a row in ``rows``, and empty those of ``partitions`` with none."""
-        written = self._insert(rows, overwrite=True)
-        for value in set(partitions).difference(written.partitions):
+        if self.partitioning and self.partitioning.only:
+            filled = self._fill_partition(rows, overwrite=True)
+        else:
+            filled = self._insert(rows, overwrite=True).partitions
+        for value in set(partitions).difference(filled):
             self._empty_partition(value)
 
     def missing(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -193,17 +196,19 @@ class Table:
         stored = self._stored_beside(rows).select(*keys).hint(STORED_KEYS_JOIN)
         return rows.join(stored, list(keys), "left_anti").select(*rows.columns)
 
-    def insert_missing(self, rows: DataFrame, keys: Sequence[str], versions: Versions | None = None) -> Written:
+    def insert_missing(
+        self, rows: DataFrame, keys: Sequence[str], versions: Versions | None = None, counted: pa.Table | None = None
+    ) -> Written:
         """Insert-only merge: known keys never change, so repeating it is safe.
 
         Keys must be distinct, unless ``versions`` chooses among a key's rows. The keys are then never null, and they
-        determine the partition.
+        determine the partition. Such rows are counted by partition first, unless their ``count_groups`` are given.
         """
         if versions is None:
             return self.append(self.missing(rows, keys) if self.ensure(rows) else rows)
         existed, group = self.ensure(versions.finish(rows)), self.partitioning.value
         with removing_steps(self.spark), small_splits(self.spark):
-            counted, known = count_groups(rows, group, keys), None
+            counted, known = count_groups(rows, group, keys) if counted is None else counted, None
             if existed and counted.num_rows:
                 stored = self._stored_counts(counted["_group"].to_pylist())
                 known, counted, repeated = self._keys_to_meet(rows, keys, counted, stored)
@@ -348,12 +353,13 @@ class Table:
         nulls = ", ".join("NULL" for _ in self.spark.table(self.name).columns[:-1])
         self.spark.sql(f"INSERT OVERWRITE {self.name} PARTITION ({partition}) SELECT {nulls} WHERE false")
 
-    def _fill_partition(self, rows: DataFrame, overwrite: bool) -> Written:
+    def _fill_partition(self, rows: DataFrame, overwrite: bool) -> list:
         """Write straight into the only partition's folder. An insert would first sort each task's rows by its value."""
-        column, value, observation = self.partitioning.column, self.partitioning.only, Observation()
-        ordered = rows.to(self.spark.table(self.name).drop(column).schema)
-        counted, folder = ordered.observe(observation, F.expr("count(*) AS rows")), f"{column}={value}"
-        writer = counted.write.option("parquet.block.size", LOAD_ROW_GROUP_BYTES)
+        self.ensure(rows)
+        files.finish_replacing(self.spark, self.path)
+        column, value = self.partitioning.column, self.partitioning.only
+        ordered, folder = rows.to(self.spark.table(self.name).drop(column).schema), f"{column}={value}"
+        writer = ordered.write.option("parquet.block.size", LOAD_ROW_GROUP_BYTES)
         if overwrite and files.exists(self.spark, f"{self.path}/{folder}"):
             with files.replacing(self.spark, self.path, in_parts=True) as draft:
                 writer.parquet(f"{draft}/{folder}")
@@ -361,18 +367,17 @@ class Table:
             writer.parquet(f"{self.path}/{folder}", mode="append")
         self._register([value])
         self.spark.catalog.refreshTable(self.name)
-        return Written(observation.get["rows"], [value])
+        return [value]
 
     def _insert(self, rows: DataFrame, overwrite: bool, partitions: Sequence = ()) -> Written:
         """Write rows. Their ``partitions`` are noted row by row, unless the caller knows them."""
-        self.ensure(rows)
+        observation, measures = Observation(), [F.expr("count(*) AS rows")]
         if self.partitioning and self.partitioning.only:
-            files.finish_replacing(self.spark, self.path)
-            return self._fill_partition(rows, overwrite)
-        measures = [F.expr("count(*) AS rows")]
+            filled = self._fill_partition(rows.observe(observation, *measures), overwrite)
+            return Written(observation.get["rows"], filled)
+        self.ensure(rows)
         if self.partitioning and not partitions:
             measures.append(F.collect_set(self.partitioning.column).alias("partitions"))
-        observation = Observation()
         ordered = self._laid_out(rows).selectExpr(*self.spark.table(self.name).columns)
         ordered.observe(observation, *measures).write.insertInto(self.name, overwrite)
         return Written(**{"partitions": partitions, **observation.get})

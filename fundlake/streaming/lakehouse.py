@@ -11,14 +11,16 @@ from pyspark.sql import DataFrame
 from fundlake.plans.lakehouse import gold
 from fundlake.plans.lakehouse.bronze import arrival_load, stamp_ingestion
 from fundlake.plans.lakehouse.layers import Lakehouse
-from fundlake.plans.lakehouse.silver import Silver
-from fundlake.runtime import concurrently
+from fundlake.plans.lakehouse.silver import Silver, count_days
+from fundlake.runtime import concurrently, literal_rows
 from fundlake.sources import files
 from fundlake.sources.landing import LandingZone
 from fundlake.sources.specs import CUSTOMERS, LAKEHOUSE_TABLES, TableSpec
 from fundlake.sources.tables import BY_DAY, Table
 from fundlake.streaming.runner import process_available
 
+NOTE_SCHEMA = "bas_dd string"
+
 
 def ingest_arrivals(
     lakehouse: Lakehouse,
@@ -70,13 +72,15 @@ def refresh_from_arrivals(lakehouse: Lakehouse, landing: LandingZone) -> None:
 
     def load(spec: TableSpec) -> None:
         def merge_and_note(rows: DataFrame) -> None:
-            lakehouse.merge(spec, rows)
-            rows.select("bas_dd").distinct().write.parquet(f"{notes}/{spec.name}", mode="append")
+            counted = count_days(rows, spec)
+            lakehouse.merge(spec, rows, counted)
+            days = literal_rows(spark, [{"bas_dd": str(day)} for day in counted["_group"].to_pylist()], NOTE_SCHEMA)
+            days.coalesce(1).write.parquet(f"{notes}/{spec.name}", mode="append")
 
         ingest_arrivals(lakehouse, landing, spec, then=merge_and_note)
 
     concurrently(spark, load, LAKEHOUSE_TABLES.values())
     lakehouse.register_silver()
     if files.exists(spark, notes):
-        touched = spark.readStream.schema("bas_dd string").parquet(notes, recursiveFileLookup=True)
+        touched = spark.readStream.schema(NOTE_SCHEMA).parquet(notes, recursiveFileLookup=True)
         process_available(touched, namespace, "allocation", lambda days, _: refresh_allocation(lakehouse, days))

@@ -15,7 +15,7 @@ from fundlake.plans.lakehouse.layers import Lakehouse
 from fundlake.sources import tables
 from fundlake.sources.specs import HOLDINGS, TRADES
 from fundlake.streaming import summaries
-from fundlake.streaming.lakehouse import merge_arrivals
+from fundlake.streaming.lakehouse import merge_arrivals, refresh_from_arrivals
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.frames import executed_plan, land
 from tests.support.work import measured
@@ -210,3 +210,18 @@ def test_one_merge_can_repeat_correct_complete_and_begin_days(spark, namespace,
     added = second.join(first, list(HOLDINGS.keys), "left_anti")
     assert [lakehouse.merge(HOLDINGS, rows) for rows in (first, second, second)] == [first.count(), added.count(), 0]
     assert_same_rows(lakehouse.silver().holdings, silver.to_silver(first.unionByName(added), HOLDINGS))
+
+
+def test_an_arrival_is_not_read_again_to_note_its_days(spark, namespace, zone, holdings, monkeypatch):
+    def deliver(lakehouse, landing, spec, then):
+        if spec is HOLDINGS:
+            with measured(spark) as work:
+                then(stamp_ingestion(holdings))
+            reads.append(work.rows_read)
+
+    reads = []
+    monkeypatch.setattr("fundlake.streaming.lakehouse.ingest_arrivals", deliver)
+    refresh_from_arrivals(Lakehouse(namespace), zone)
+    assert reads == [2 * ROWS]
+    noted = spark.read.parquet(f"{namespace.folder('progress')}/touched_days/{HOLDINGS.name}")
+    assert_same_rows(noted, holdings.select("bas_dd").distinct())
