@@ -1,14 +1,15 @@
 """One user's lakehouse: its tables, and the job that carries landed rows through them."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from fundlake.operators.tallies import observe_tally, observed_tally, sum_groups, tally
 from fundlake.plans.lakehouse import gold
 from fundlake.plans.lakehouse.bronze import DEFAULT_SOURCE, LOAD_COLUMN, batch_load, loads_since, stamp_ingestion
 from fundlake.plans.lakehouse.load_log import LoadLog
@@ -56,9 +57,16 @@ class Lakehouse:
         """The stored silver tables as input for reports, on all business days or the given ones."""
         return Silver(self._read_silver, days)
 
-    def ingest(self, spec: TableSpec, landing: LandingZone) -> int:
-        """Append all of a table's landed rows to bronze, and return how many."""
-        return self.bronze_table(spec).append(stamp_ingestion(landing.read(spec), self.source)).rows
+    def bronze_days(self, spec: TableSpec) -> DataFrame:
+        """The ``tally`` of a whole bronze table by ``bas_dd``."""
+        return tally(self.bronze_table(spec).read(), "bas_dd", spec.keys)
+
+    def ingest(self, spec: TableSpec, landing: LandingZone, observation: Observation | None = None) -> int:
+        """Append all of a table's landed rows to bronze, and return how many. An ``observation`` tallies their days."""
+        rows = stamp_ingestion(landing.read(spec), self.source)
+        if observation is not None:
+            rows = observe_tally(rows, observation, "bas_dd", spec.keys)
+        return self.bronze_table(spec).append(rows).rows
 
     def merge(self, spec: TableSpec, bronze_rows: DataFrame, counted: pa.Table | None = None) -> int:
         """Clean bronze rows and insert those with unknown keys into silver, and return how many.
@@ -98,17 +106,22 @@ class Lakehouse:
         self.register_silver()
         return dict(zip(LAKEHOUSE_TABLES, concurrently(self.spark, compact_table, LAKEHOUSE_TABLES.values())))
 
-    def rebuild_silver(self, tables: Iterable[str] = LAKEHOUSE_TABLES) -> None:
+    def rebuild_silver(
+        self, tables: Iterable[str] = LAKEHOUSE_TABLES, days: Mapping[str, DataFrame] | None = None
+    ) -> None:
         """Replace silver tables by the current rows of all of bronze, logging each load. Landing is not read.
 
-        Months that landing has overwritten come back, and corrections that the merge ignored now win.
+        Months that landing has overwritten come back, and corrections that the merge ignored now win. A caller that
+        has stored the tables' ``bronze_days`` passes them as ``days``, which spares the rebuild a pass over bronze.
         """
 
         def rebuild(spec: TableSpec) -> int:
             table, started = self.silver_table(spec), datetime.now(UTC)
-            stored = table.ungathered().overwrite(to_silver_by_day(self.bronze_table(spec).read(), spec))
+            counted = None if days is None else sum_groups(days[spec.name], BY_DAY.value)
+            rows, written = to_silver_by_day(self.bronze_table(spec).read(), spec, counted), Observation()
+            table.ungathered().overwrite(rows.observe(written, F.expr("count(*) AS rows")))
             mark_merged(table, started)
-            return stored.count()
+            return written.get["rows"]
 
         chosen = [lakehouse_table(name) for name in tables]
         with LoadLog(self.namespace) as log, small_splits(self.spark):
@@ -130,22 +143,33 @@ class Lakehouse:
         with LoadLog(self.namespace) as log:
 
             def load(spec: TableSpec) -> None:
+                observation = Observation() if "bronze" in layers and "silver" in layers else None
                 if "bronze" in layers:
-                    log.record("bronze", spec.name, lambda: self.ingest(spec, landing))
+                    log.record("bronze", spec.name, lambda: self.ingest(spec, landing, observation))
                 if "silver" in layers:
-                    log.record("silver", spec.name, lambda: self._catch_up(spec))
+                    log.record("silver", spec.name, lambda: self._catch_up(spec, observation))
 
             concurrently(self.spark, load, chosen)
             if "gold" in layers:
                 for view in gold.VIEWS:
                     log.record("gold", view, partial(self.publish, view))
 
-    def _catch_up(self, spec: TableSpec) -> int:
+    def _catch_up(self, spec: TableSpec, last_load: Observation | None) -> int:
         table, started = self.silver_table(spec), datetime.now(UTC)
-        inserted = self.merge(spec, self._ingested(spec, merged_until(table)))
+        since = merged_until(table)
+        inserted = self.merge(spec, self._ingested(spec, since), self._counted(spec, since, last_load))
         mark_merged(table, started)
         return inserted
 
+    def _counted(self, spec: TableSpec, since: datetime | None, last_load: Observation | None) -> pa.Table | None:
+        """The counts by day that were observed on the last load, unless other loads are waiting to be merged too."""
+        if last_load is None:
+            return None
+        loads = self.bronze_table(spec).partition_names()
+        waiting = loads if since is None else loads.where(loads_since(since))
+        days = observed_tally(self.spark, last_load, "bas_dd") if len(waiting.collect()) == 1 else None
+        return None if days is None else sum_groups(days, BY_DAY.value)
+
     def _ingested(self, spec: TableSpec, since: datetime | None) -> DataFrame:
         bronze = self.bronze_table(spec)
         if since is None:

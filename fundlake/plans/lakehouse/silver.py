@@ -47,9 +47,9 @@ def to_silver(rows: DataFrame, spec: TableSpec) -> DataFrame:
     return _typed(current_rows(rows, spec), spec)
 
 
-def to_silver_by_day(rows: DataFrame, spec: TableSpec) -> DataFrame:
+def to_silver_by_day(rows: DataFrame, spec: TableSpec, counted: pa.Table | None = None) -> DataFrame:
     """The rows of ``to_silver`` for storing: cleaned in tasks of bounded size, each of which holds few days."""
-    return _versions(spec).winners(keyed_rows(rows, spec), spec.keys, BY_DAY.value)
+    return _versions(spec).winners(keyed_rows(rows, spec), spec.keys, BY_DAY.value, counted=counted)
 
 
 def count_days(rows: DataFrame, spec: TableSpec) -> pa.Table:

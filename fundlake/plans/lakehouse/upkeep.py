@@ -41,11 +41,10 @@ WEEK_ENDS = tuple(datetime(2026, 1, 1, tzinfo=UTC) + timedelta(weeks=week) for w
 DRILL_FAILURE = "This write was made to fail"
 
 
-def _reconciled(lakehouse: Lakehouse, spec: TableSpec) -> DataFrame:
-    keyed = lakehouse.bronze_table(spec).read().dropna(subset=list(spec.keys))
+def _reconciled(lakehouse: Lakehouse, spec: TableSpec, bronze_days: DataFrame) -> DataFrame:
     loaded = F.lit(None).cast("timestamp") if "load_ts" in spec.silver_omits else F.col("load_ts")
     silver = lakehouse.silver_table(spec).read().groupBy("bas_dd")
-    return keyed.groupBy("bas_dd").agg(F.count("*").alias("bronze_cnt")).join(
+    return bronze_days.select("bas_dd", F.col("rows").alias("bronze_cnt")).join(
         silver.agg(
             F.count("*").alias("row_cnt"),
             F.max(loaded).alias("last_load_ts"),
@@ -68,8 +67,11 @@ def silver_rebuild_from_bronze(spark: SparkSession, data_dir: str, cutoff: datet
         lakehouse.run(zone, layers=["bronze", "silver"])
     silver = map(lakehouse.silver_table, LAKEHOUSE_TABLES.values())
     concurrently(spark, lambda table: table.overwrite(table.read().limit(0)), silver)
-    lakehouse.rebuild_silver()
-    return stack({name: _reconciled(lakehouse, spec) for name, spec in LAKEHOUSE_TABLES.items()}, "table_name")
+    tallies = concurrently(spark, materialize, map(lakehouse.bronze_days, LAKEHOUSE_TABLES.values()))
+    days = dict(zip(LAKEHOUSE_TABLES, tallies))
+    lakehouse.rebuild_silver(days=days)
+    reconciled = {name: _reconciled(lakehouse, spec, days[name]) for name, spec in LAKEHOUSE_TABLES.items()}
+    return stack(reconciled, "table_name")
 
 
 def silver_file_compaction(

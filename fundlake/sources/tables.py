@@ -18,7 +18,7 @@ from fundlake.operators.balancing import cluster_for_write
 from fundlake.operators.dealing import TASK, count_groups, is_crowded, reduce_dealt, send_to_tasks
 from fundlake.operators.dedup import latest_rows
 from fundlake.operators.membership import screened, stray_share, with_keys, without_keys
-from fundlake.runtime import SMALL_SPLIT_BYTES, materialize, removing_steps, small_splits
+from fundlake.runtime import SMALL_SPLIT_BYTES, literal_rows, materialize, removing_steps, small_splits
 from fundlake.sources import files
 
 # Snapshot keys compress so well that Spark would broadcast many millions of them. Sorting instead costs little,
@@ -155,6 +155,11 @@ class Table:
         """The partitions that rows belong in: at most one value per folder of the table."""
         return [row[0] for row in rows.select(self.partitioning.value).distinct().collect()]
 
+    def partition_names(self) -> DataFrame:
+        """The partition column as the names of the table's folders spell it. No file is opened."""
+        column, listed = self.partitioning.column, self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
+        return literal_rows(self.spark, [{column: row[0].partition("=")[2]} for row in listed], f"{column} string")
+
     def ungathered(self) -> "Table":
         """The same table for rows that already lie together by partition, which it writes without a shuffle."""
         return replace(self, partitioning=replace(self.partitioning, gather=False))
