lakehouse_weekly_rerun: fetch new days without the history

Symptom: A rerun read its whole bronze load once more only to pick out the days that silver lacked.
Evidence: At ten times sf0.1 that stage read 8,376,709 holdings to pass on 1,007,624, because its filter was on the day cast to a date, which Parquet cannot skip pages by.
Fix: The load's tally now gives the scans a lower bound on the stored day text, so pages of earlier days are skipped. Late rows are fetched only from days that have some, and not at all if there are none.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2080 -> 1233 s, shuffle 4.69 -> 4.68 GB, spill 0.00 -> 0.00 GB, read 5.08 -> 3.68 GB, longest task 20 -> 12 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 8251 -> 5509 s, shuffle 30.11 -> 30.03 GB, spill 0.00 -> 0.00 GB, read 31.73 -> 23.18 GB, longest task 19 -> 10 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 1126 -> 1206 s, shuffle 4.29 -> 4.28 GB, spill 0.00 -> 0.00 GB, read 4.98 -> 3.61 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -61,6 +61,20 @@ def observed_tally(spark: SparkSession, observation: Observation, column: str) -
 
 
 def sum_groups(tallied: DataFrame, group: Column) -> pa.Table:
-    """A tally as the ``count_groups`` of a group that follows from its column."""
-    sums = (F.sum(name).alias(name) for name in ("rows", "fullest"))
-    return tallied.coalesce(1).groupBy(group.alias("_group")).agg(*sums).toArrow()
+    """A tally as the ``count_groups`` of a group that follows from its column, with a lower bound of that column.
+
+    A bound ends before the first character that is not printable ASCII, so that even broken text can be collected.
+    """
+    column, sums = tallied.columns[0], (F.sum(name).alias(name) for name in ("rows", "fullest"))
+    bound = F.min(F.regexp_extract(column, "^[ -~]*", 0)).alias(column)
+    return tallied.coalesce(1).groupBy(group.alias("_group")).agg(*sums, bound).toArrow()
+
+
+def in_groups(rows: DataFrame, group: Column, keys: Sequence[str], counted: pa.Table) -> DataFrame:
+    """The rows of some counted groups.
+
+    A filter on a derived group cannot reach a scan. The bound from ``sum_groups`` can, and skips the pages below it.
+    """
+    for key in set(keys).intersection(counted.column_names):
+        rows = rows.where(F.col(key) >= min(counted[key].to_pylist(), default=""))
+    return rows.where(group.isin(counted["_group"].to_pylist()))

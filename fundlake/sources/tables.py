@@ -11,6 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +19,7 @@ from fundlake.operators.balancing import cluster_for_write
 from fundlake.operators.dealing import TASK, count_groups, is_crowded, reduce_dealt, send_to_tasks
 from fundlake.operators.dedup import latest_rows
 from fundlake.operators.membership import screened, stray_share, with_keys, without_keys
+from fundlake.operators.tallies import in_groups
 from fundlake.runtime import SMALL_SPLIT_BYTES, literal_rows, materialize, removing_steps, small_splits
 from fundlake.sources import files
 
@@ -328,17 +330,22 @@ class Table:
     ) -> tuple[DataFrame, pa.Table]:
         """Counted rows without the known ones of the partitions that have ``stored`` rows, and their new counts.
 
-        Only keys travel for the comparison, as a load that comes again has few new ones.
+        Only keys travel for the comparison, as a load that comes again has few new ones. Whole rows are then fetched
+        only from the partitions that gain some.
         """
-        group, repeated = self.partitioning.value, counted["_group"].filter(stored > 0).to_pylist()
-        rivals, others = rows.where(group.isin(repeated)), counted.filter(stored == 0)
-        if is_crowded(rows, counted.filter(stored > 0)):
-            rivals = versions.latest(rivals, keys)
-        found = materialize(without_keys(rivals.select(*keys), self.read(repeated), keys, stored.sum()))
-        new_rows = with_keys(rivals, found, keys)
-        if others.num_rows:
-            new_rows = new_rows.union(rows.where(~group.isin(repeated)))
-        return new_rows, pa.concat_tables([others, count_groups(found, group, keys)])
+        group, repeated, others = self.partitioning.value, counted.filter(stored > 0), counted.filter(stored == 0)
+
+        def rivals(partitions: pa.Table) -> DataFrame:
+            arrived = in_groups(rows, group, keys, partitions)
+            return versions.latest(arrived, keys) if is_crowded(rows, partitions) else arrived
+
+        known = self.read(repeated["_group"].to_pylist())
+        found = materialize(without_keys(rivals(repeated).select(*keys), known, keys, stored.sum()))
+        new_rows, late = in_groups(rows, group, keys, others), count_groups(found, group, keys)
+        if late.num_rows:
+            gaining = repeated.filter(pc.is_in(repeated["_group"], late["_group"]))
+            new_rows = with_keys(rivals(gaining), found, keys).union(new_rows)
+        return new_rows, pa.concat_tables([others.select(late.column_names), late])
 
     def _stored_beside(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions that rows belong in."""

@@ -2,6 +2,7 @@
 
 import pytest
 from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from fundlake.operators import dealing, tallies
 from fundlake.plans.lakehouse import silver
@@ -10,7 +11,7 @@ from fundlake.plans.lakehouse.load_log import LoadLog
 from fundlake.runtime import materialize
 from fundlake.sources.specs import CASH
 from fundlake.sources.tables import BY_DAY
-from tests.support.compare import rows_of
+from tests.support.compare import assert_same_rows, rows_of
 from tests.support.frames import frame, land
 from tests.support.work import measured
 
@@ -85,3 +86,33 @@ def test_tallies_show_a_crowded_key_as_a_count_does(spark, monkeypatch, copies):
         counted = tallies.sum_groups(days, BY_DAY.value)
         assert counted.sort_by("_group").select(["_group", "rows"]).to_pylist() == expected
         assert dealing.is_crowded(stored, counted) == bool(copies)
+
+
+@pytest.mark.parametrize("late", ["false", "bas_dd = '2026-01-09' AND customer_id LIKE '%77'"])
+def test_a_rerun_does_not_read_the_history_again_to_fetch_new_rows(spark, namespace, zone, late):
+    lakehouse, rows = Lakehouse(namespace), balances(spark, 10 * ROWS, per_day=ROWS)
+    arriving = F.expr(f"bas_dd = '2026-01-10' OR {late}")
+    land(zone, CASH, rows.where(~arriving))
+    lakehouse.run(zone, **TO_SILVER)
+    land(zone, CASH, rows.where(arriving))
+    with measured(spark) as work:
+        lakehouse.run(zone, **TO_SILVER)
+    # Landing, the keys of bronze, and the row counts and keys of silver make four passes.
+    assert 10 * ROWS <= work.rows_read < 4.4 * 10 * ROWS
+    assert rows_of(lakehouse.silver().cash.selectExpr("count(*)", "count(DISTINCT cash_amt)")) == [(10 * ROWS,) * 2]
+
+
+def test_a_rerun_finds_new_and_late_rows_however_their_days_are_spelled(spark, namespace, zone):
+    lakehouse, stored = Lakehouse(namespace), [*ODD_KEYS, ("a", "2026-01-03"), ("b", "2026-01-03")]
+    land(zone, CASH, with_amount(stored, 1))
+    lakehouse.run(zone, **TO_SILVER)
+    # Made up for the test: spellings that sort before the usual one, and text that is deliberately not valid UTF-8.
+    arriving = [("a", " 2026-01-03"), ("a", "2026-01-05"), ("a", "2026-01-05"), ("a", "2026-1-5"), ("a", "언제")]
+    broken = balances(spark, 1).withColumn("bas_dd", F.expr("concat('2026-01-04 ', string(X'80'))"))
+    land(zone, CASH, frame(spark, CASH.schema, with_amount(arriving, 2)).union(broken))
+    lakehouse.run(zone, **TO_SILVER)
+    merged, expected = (
+        rows.selectExpr("customer_id", "hex(bas_dd) AS bas_dd", "cash_amt")
+        for rows in (lakehouse.silver().cash, silver.to_silver(zone.read(CASH), CASH))
+    )
+    assert_same_rows(merged, expected)
