portfolio_monthly_performance: shuffle holdings once by customer

Symptom: The report shuffled about ten times the bytes of its input.
Evidence: At ten times sf0.1, cleaned holdings moved by customer and fund (136 MB), by customer and day (103 MB) and by customer and month (45 MB), though all three steps stay within one customer.
Fix: One shuffle of the open positions by customer, in tasks sized by their row count, now serves the comparison and both sums. Calendar columns and broadcast prices are joined after it; prices beyond the existing limit keep their salted join. Customers too large for a task are still split by fund.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2586 -> 1546 s, shuffle 8.13 -> 4.99 GB, spill 0.00 -> 0.00 GB, read 1.34 -> 1.81 GB, longest task 62 -> 26 s, peak JVM execution memory of a task 638 -> 604 MB; at 6 GB of input CPU 19377 -> 11027 s, shuffle 53.19 -> 34.82 GB, spill 4.92 -> 0.00 GB, read 9.82 -> 15.10 GB, longest task 184 -> 66 s, peak JVM execution memory of a task 1544 -> 906 MB; with hot keys, at 1 GB of input CPU 3737 -> 2168 s, shuffle 8.21 -> 4.40 GB, spill 0.00 -> 0.00 GB, read 1.52 -> 2.52 GB, longest task 86 -> 17 s, peak JVM execution memory of a task 638 -> 604 MB.

@@ -20,24 +20,37 @@ def change_feed(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     return inserts.unionByName(deletes, allowMissingColumns=True)
 
 
-def consecutive_snapshots(df: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
+def snapshot_calendar(df: DataFrame, day: str) -> DataFrame:
+    """Each distinct ``day``, stored with the one before as ``_prev`` and the one after as ``_next``."""
+    ordered_days = df.agg(F.sort_array(F.collect_set(day)).alias("days"))
+    neighbours = f"(d, i) -> named_struct('{day}', d, '_prev', get(days, i - 1), '_next', get(days, i + 1))"
+    return materialize(ordered_days.selectExpr(f"inline(transform(days, {neighbours}))"))
+
+
+def consecutive_snapshots(df: DataFrame, keys: Sequence[str], day: str, calendar: DataFrame | None = None) -> DataFrame:
     """Pair each key's row with its row in the snapshot before, for a table with one row per key and day.
 
     The snapshots are the distinct days in ``df``. The result has the keys, ``day``, ``prev_<day>``, and the
     other columns in the structs ``before`` and ``after``, of which one is null where the key was absent.
     The first snapshot gives no rows. A window here holds one key's days, so the calendar bounds it.
+
+    If ``df`` has only some of a table's rows, pass the ``snapshot_calendar`` of the whole table.
     """
     values = [name for name in df.columns if name not in (*keys, day)]
-    ordered_days = df.agg(F.sort_array(F.collect_set(day)).alias("days"))
-    neighbours = f"(d, i) -> named_struct('{day}', d, '_prev', get(days, i - 1), '_next', get(days, i + 1))"
-    calendar = materialize(ordered_days.selectExpr(f"inline(transform(days, {neighbours}))"))
+    calendar = snapshot_calendar(df, day) if calendar is None else calendar
 
     history = Window.partitionBy(*keys).orderBy(day)
-    rows = lookup_join(df, calendar, [day]).select(*keys, day, "_prev", "_next", F.struct(*values).alias("_now"))
-    linked = rows.withColumns(
+    rows = df.select(*keys, day, F.struct(*values).alias("_now")).withColumns(
+        {
+            "_earlier": F.lag("_now").over(history),
+            "_earlier_day": F.lag(day).over(history),
+            "_later_day": F.lead(day).over(history),
+        }
+    )
+    linked = lookup_join(rows, calendar, [day]).withColumns(
         {
-            "_before": F.when(F.lag(day).over(history) == F.col("_prev"), F.lag("_now").over(history)),
-            "_stays": F.lead(day).over(history).eqNullSafe(F.col("_next")),
+            "_before": F.when(F.col("_earlier_day") == F.col("_prev"), F.col("_earlier")),
+            "_stays": F.col("_later_day").eqNullSafe(F.col("_next")),
         }
     )
     arrival = F.expr(f"named_struct('{day}', {day}, 'prev_{day}', _prev, 'before', _before, 'after', _now)")

@@ -1,12 +1,15 @@
 """Portfolio values that do not wait for a master day: carried forward to every day, and as of now."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fundlake.functions.numbers import total
 from fundlake.operators.asof import asof_join
-from fundlake.operators.changes import consecutive_snapshots
+from fundlake.operators.changes import consecutive_snapshots, snapshot_calendar
 from fundlake.operators.dedup import latest_rows
+from fundlake.operators.gathering import by_owner
 from fundlake.operators.joins import lookup_join
 from fundlake.plans.lakehouse.silver import Silver
 from fundlake.runtime import materialize
@@ -46,25 +49,32 @@ def daily_values(silver: Silver) -> DataFrame:
     )
 
 
-def monthly_performance(silver: Silver) -> DataFrame:
-    """Per customer and month: market gain, net purchases, and the growth of a unit that stayed invested.
-
-    Each snapshot is compared with the one before, at the last positive prices known on both days. Funds without a
-    price on the earlier day do not count. Prices are carried forward once per fund and pair of days.
-    """
-    step = ["etf_code", "bas_dd", "prev_bas_dd"]
-    positions = silver.holdings.select("customer_id", "etf_code", "bas_dd", "qty")
-    moves = materialize(
-        consecutive_snapshots(positions, ["customer_id", "etf_code"], "bas_dd")
-        .selectExpr("customer_id", *step, "greatest(before.qty, 0) AS prev_qty", "greatest(after.qty, 0) AS qty")
-        .where("prev_qty > 0 OR qty > 0")
+def _snapshot_prices(held: DataFrame, calendar: DataFrame, closes: DataFrame) -> DataFrame:
+    """Per held fund and day with a ``price``: the ``next_price``, and whether it ``was_priced`` the snapshot before."""
+    days = lookup_join(held, calendar, ["bas_dd"]).select("etf_code", F.explode(F.array("_prev", "bas_dd", "_next")))
+    around = days.toDF("etf_code", "bas_dd").dropna().distinct()
+    history = Window.partitionBy("etf_code").orderBy("bas_dd")
+    return (
+        asof_join(around, closes, ["etf_code"], "bas_dd")
+        .withColumn("next_price", F.lead("price").over(history))
+        .withColumn("was_priced", F.lag("price").over(history).isNotNull())
+        .where("price IS NOT NULL")
     )
-    closes = silver.prices.where("price > 0")
-    priced = asof_join(moves.select(*step).distinct(), closes, ["etf_code"], "bas_dd")
-    prices = asof_join(priced, closes.toDF("etf_code", "prev_bas_dd", "prev_price"), ["etf_code"], "prev_bas_dd")
+
+
+def _monthly_sums(steps: DataFrame) -> DataFrame:
+    """Sum the ``consecutive_snapshots`` of open, priced positions by customer and day, and then by month."""
     factors = "collect_list(struct(bas_dd, 1 + try_divide(gain, base) AS factor)) FILTER (WHERE base > 0)"
     return (
-        lookup_join(moves, prices.where("prev_price IS NOT NULL"), step)
+        steps.where("before IS NOT NULL OR after.was_priced")
+        .selectExpr(
+            "customer_id",
+            "bas_dd",
+            "zeroifnull(before.qty) AS prev_qty",
+            "zeroifnull(after.qty) AS qty",
+            "zeroifnull(before.price) AS prev_price",
+            "coalesce(after.price, before.next_price) AS price",
+        )
         .groupBy("customer_id", "bas_dd")
         .agg(
             F.expr("sum(prev_qty * prev_price) AS base"),
@@ -81,6 +91,23 @@ def monthly_performance(silver: Silver) -> DataFrame:
     )
 
 
+def monthly_performance(silver: Silver) -> DataFrame:
+    """Per customer and month: market gain, net purchases, and the growth of a unit that stayed invested.
+
+    Each snapshot is compared with the one before, at the last positive prices known on both days. Funds without a
+    price on the earlier day do not count. Prices are carried forward once per fund and day, and one shuffle by
+    customer serves the comparison and the daily and monthly sums.
+    """
+    position, fund_day = ["customer_id", "etf_code"], ["etf_code", "bas_dd"]
+    held = materialize(silver.holdings.select(*fund_day).distinct())
+    calendar = snapshot_calendar(held, "bas_dd")
+    prices = materialize(_snapshot_prices(held, calendar, silver.prices.where("price > 0")))
+    parts = by_owner(silver.holdings.select(*position, "bas_dd", "qty").where("qty > 0"), *position)
+    priced = (part.gathered_with(prices, fund_day) for part in parts)
+    steps = (consecutive_snapshots(rows, position, "bas_dd", calendar) for rows in priced)
+    return reduce(DataFrame.union, map(_monthly_sums, steps))
+
+
 def _latest(rows: DataFrame, key: str, *values: str) -> DataFrame:
     return latest_rows(rows.select(key, "bas_dd", *values), [key], ["bas_dd"]).drop("bas_dd")
 
